@@ -1,0 +1,227 @@
+"""Looser forms of the token run: wildcards, one edit, gaps and any order.
+
+Each one equi-joins on a part of the pattern that every match must have, and then checks the rest
+against the tokens of the one sequence.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from seqsieve.functions.arrays import after, bind, counted, integers, window
+from seqsieve.operators.joins import Lookup
+from seqsieve.operators.rows import attach_flags, fold_copies, with_pinned
+from seqsieve.operators.runs import RunFinder
+from seqsieve.runtime import checkpoint
+
+
+def wildcard_runs(sequences: DataFrame, patterns: DataFrame, wildcard: str = "*") -> DataFrame:
+    """Per pair, ``first_pos`` and ``occurrences`` of runs in which ``wildcard`` fits any token."""
+    tokens, pattern = F.col("tokens"), F.col("pattern")
+    start = F.col("start_pos") - F.col("lead")
+    fits = F.forall(
+        F.zip_with(
+            pattern,
+            window(tokens, start, F.size(pattern)),
+            lambda wanted, seen: (wanted == wildcard) | (wanted == seen),
+        ),
+        lambda fit: fit,
+    )
+    finder = RunFinder(_rarest_parts(_literal_parts(patterns, wildcard)), "pattern", "lead")
+    candidates = finder.occurrences(sequences, "tokens").where(
+        (start >= 0) & (start + F.size(pattern) <= F.size(tokens))
+    )
+    anchored = (
+        with_pinned(candidates, "fits", fits)
+        .where("fits")
+        .groupBy("seq_id", "pattern_id")
+        .agg(F.min(start).alias("first_pos"), F.count("*").alias("occurrences"))
+    )
+    blank = patterns.where(F.array_distinct(tokens) == F.array(F.lit(wildcard)))
+    longest_blank = blank.agg(F.max(F.size(tokens))).first()[0]
+    if longest_blank is None:
+        return anchored
+    return anchored.unionByName(_runs_of_any_tokens(sequences, blank, longest_blank))
+
+
+def _literal_parts(patterns: DataFrame, wildcard: str) -> DataFrame:
+    """The stretches between wildcards, each with its position (``lead``) in the pattern."""
+    pattern = F.col("pattern")
+    breaks = F.filter(
+        F.sequence(F.lit(-1), F.size(pattern)),
+        lambda at: F.coalesce(F.get(pattern, at) == wildcard, F.lit(True)),
+    )
+    lead = F.col("opening") + 1
+    return (
+        patterns.select("pattern_id", F.col("tokens").alias("pattern"))
+        .withColumn("breaks", breaks)
+        .select("*", F.posexplode("breaks").alias("nth", "opening"))
+        .withColumn("tokens", window(pattern, lead, F.get("breaks", F.col("nth") + 1) - lead))
+        .where(F.size("tokens") > 0)
+        .select("pattern_id", "pattern", lead.alias("lead"), "tokens")
+    )
+
+
+def _rarest_parts(parts: DataFrame) -> DataFrame:
+    """For each pattern the part that the fewest patterns share, so that hot tokens are avoided."""
+    shares = parts.groupBy("tokens").agg(F.count("*").alias("shared_by"))
+    rank = F.struct("shared_by", (-F.size("tokens")).alias("shortness"), "lead", "tokens", "pattern")
+    return checkpoint(
+        parts.join(shares, "tokens")
+        .groupBy("pattern_id")
+        .agg(F.min(rank).alias("best"))
+        .select("pattern_id", "best.pattern", "best.lead", "best.tokens")
+    )
+
+
+def _runs_of_any_tokens(sequences: DataFrame, blank: DataFrame, longest: int) -> DataFrame:
+    """Patterns of nothing but wildcards occur wherever there is room, so they join on length."""
+    length = F.size("tokens")
+    lengths = blank.select("pattern_id", length.alias("pattern_len"))
+    return (
+        sequences.select("seq_id", length.alias("seq_len"))
+        .withColumn("pattern_len", F.explode(integers(1, F.least("seq_len", F.lit(longest)))))
+        .join(Lookup.of_stored(lengths).rows, "pattern_len")
+        .select(
+            "seq_id",
+            "pattern_id",
+            F.lit(0).alias("first_pos"),
+            (F.col("seq_len") - F.col("pattern_len") + 1).cast("long").alias("occurrences"),
+        )
+    )
+
+
+def one_edit_runs(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Pairs whose pattern is at ``distance`` 0 or 1 from a run of the sequence.
+
+    An edit inserts, deletes or replaces one token. It leaves one half of the pattern whole, so
+    both halves are searched for exactly. Patterns of fewer than three tokens take no part: one
+    edit away from them lies almost anything.
+    """
+    tokens, rest = F.col("tokens"), F.col("rest")
+    middle = F.shiftright(F.size(tokens), 1)
+    head, tail = window(tokens, 0, middle), after(tokens, middle)
+    halves = F.array(
+        F.struct(head.alias("tokens"), tail.alias("rest"), F.lit(True).alias("is_head")),
+        F.struct(tail.alias("tokens"), F.reverse(head).alias("rest"), F.lit(False).alias("is_head")),
+    )
+    finder = RunFinder(
+        patterns.where(F.size(tokens) >= 3).select("pattern_id", F.inline(halves)), "rest", "is_head"
+    )
+    start, reach = F.col("start_pos"), F.size(rest) + 1
+    beyond = F.when(F.col("is_head"), window(tokens, start + F.col("pattern_len"), reach)).otherwise(
+        F.reverse(window(tokens, start - reach, F.least(start, reach)))
+    )
+    candidates = with_pinned(finder.occurrences(sequences, "tokens"), "beyond", beyond)
+    return (
+        with_pinned(candidates, "distance", _distance_to_opening(rest, F.col("beyond")))
+        .where(F.col("distance").isNotNull())
+        .groupBy("seq_id", "pattern_id")
+        .agg(F.min("distance").alias("distance"))
+    )
+
+
+def _distance_to_opening(wanted: Column, seen: Column) -> Column:
+    """0 or 1 if that many edits turn ``wanted`` into a prefix of ``seen``, else null."""
+    differences = F.filter(
+        integers(0, F.size(wanted) - 1), lambda at: ~F.get(wanted, at).eqNullSafe(F.get(seen, at))
+    )
+
+    def resumes(in_wanted: Column, in_seen: Column) -> Column:
+        return after(wanted, in_wanted) == window(seen, in_seen, F.size(wanted) - in_wanted)
+
+    def distance(at: Column) -> Column:
+        replaced, deleted, inserted = resumes(at + 1, at + 1), resumes(at + 1, at), resumes(at, at + 1)
+        return F.when(at.isNull(), 0).when(replaced | deleted | inserted, 1)
+
+    return bind(F.get(differences, 0), distance)
+
+
+def gapped_runs(sequences: DataFrame, patterns: DataFrame, max_gap: int = 2) -> DataFrame:
+    """Pairs whose pattern occurs in order with at most ``max_gap`` tokens between neighbours.
+
+    ``skipped`` is the fewest tokens that any placement skips in total. The join finds one pair of
+    neighbours; the rest of the pattern is placed outwards from there.
+    """
+    tokens, at, step = F.col("tokens"), F.col("at"), F.col("step")
+    neighbours = (
+        patterns.where(F.size(tokens) > 0)
+        .withColumn("lead", F.explode(integers(0, F.greatest(F.size(tokens) - 2, F.lit(0)))))
+        .select("pattern_id", tokens.alias("pattern"), "lead", window(tokens, F.col("lead"), 2).alias("tokens"))
+    )
+    anchors = _rarest_parts(neighbours).select(
+        "pattern_id",
+        F.get(tokens, 0).alias("first"),
+        F.get(tokens, 1).alias("second"),
+        F.reverse(window(F.col("pattern"), 0, F.col("lead"))).alias("leftwards"),
+        after(F.col("pattern"), F.col("lead") + 2).alias("rightwards"),
+    )
+    # Step 0 stands for a token by itself, which is the anchor of a one-token pattern.
+    first, second = F.get(tokens, at), F.when(step > 0, F.get(tokens, at + step))
+    bodies = sequences.select("seq_id", "tokens")
+    probes = (
+        bodies.withColumn("step", F.explode(F.lit(list(range(max_gap + 2)))))
+        .withColumn("at", F.explode(integers(0, F.size(tokens) - 1 - step)))
+        .withColumn("anchor", F.xxhash64(first, second))
+    )
+    lookup = Lookup.of_stored(anchors.withColumn("anchor", F.xxhash64("first", "second")))
+    start = F.array_max(_reachable(tokens, at, F.col("leftwards"), -1, max_gap))
+    end = F.array_min(_reachable(tokens, at + step, F.col("rightwards"), 1, max_gap))
+    moves = F.size("leftwards") + F.size("rightwards") + (step > 0).cast("int")
+    is_anchor = (first == F.col("first")) & second.eqNullSafe(F.col("second"))
+    return (
+        with_pinned(lookup.probe(bodies, probes, "anchor"), "skipped", F.when(is_anchor, end - start - moves))
+        .where(F.col("skipped").isNotNull())
+        .groupBy("seq_id", "pattern_id")
+        .agg(F.min("skipped").alias("skipped"))
+    )
+
+
+def _reachable(tokens: Column, origin: Column, wanted: Column, direction: int, max_gap: int) -> Column:
+    """All positions where the last of ``wanted`` can land when they are placed from ``origin``."""
+
+    def place(landed: Column, token: Column) -> Column:
+        def within_reach(at: Column) -> Column:
+            return F.sequence(at + direction, at + direction * (max_gap + 1))
+
+        nearby = F.array_distinct(F.flatten(F.transform(landed, within_reach)))
+        return F.filter(nearby, lambda at: F.get(tokens, at) == token)
+
+    return F.aggregate(wanted, F.array(origin), place)
+
+
+def any_order_hits(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``sequences`` with ``hits`` and ``first_pattern_id`` of the patterns that they cover.
+
+    A sequence covers a pattern if it has each token at least as often, in any order. A pattern is
+    tried only on the sequences that have its rarest token.
+    """
+    tokens = F.col("tokens")
+    bags = fold_copies(patterns.withColumn("tokens", F.sort_array(tokens)), "pattern_id", "tokens")
+    demands = bags.select("pattern_id", "copies", F.inline(counted(tokens)).alias("token", "needed"))
+    bodies = sequences.select("seq_id", "tokens")
+    probes = bodies.withColumn("token", F.explode(F.array_distinct(tokens)))
+    supply = checkpoint(probes.groupBy("token").agg(F.count("*").alias("supply")))
+    by_rarity = (
+        demands.join(supply, "token", "left")
+        .groupBy("pattern_id", "copies")
+        .agg(F.sort_array(F.collect_list(F.struct("supply", "token", "needed"))).alias("demands"))
+        .where(F.get("demands", 0).supply.isNotNull())
+        .withColumn("token", F.get("demands", 0).token)
+    )
+
+    def is_met(demand: Column) -> Column:
+        held = F.size(tokens) - F.size(F.array_remove(tokens, demand.token))
+        return F.array_contains(tokens, demand.token) & ((demand.needed == 1) | (held >= demand.needed))
+
+    second_rarest = F.coalesce(F.get("demands", 1).token, F.get("demands", 0).token)
+    candidates = Lookup.of(by_rarity).probe(bodies, probes, "token")
+    candidates = candidates.where(F.array_contains(tokens, second_rarest))
+    tallies = (
+        with_pinned(candidates, "covers", F.forall("demands", is_met))
+        .where("covers")
+        .groupBy("seq_id")
+        .agg(F.sum("copies").alias("hits"), F.min("pattern_id").alias("first_pattern_id"))
+    )
+    return attach_flags(sequences, tallies).fillna(0, ["hits"])
