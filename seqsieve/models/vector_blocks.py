@@ -1,0 +1,31 @@
+"""The part of the neighbour search that runs inside a task, on one block of token vectors."""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+
+
+def block_searcher(dimensions: int, count: int) -> Callable[[pa.Table], pa.Table]:
+    """A function that gives each token of a block its ``count`` most similar others there."""
+
+    def search(block: pa.Table) -> pa.Table:
+        axes, values = block["axes"].combine_chunks(), block["values"].combine_chunks()
+        vectors = np.zeros((block.num_rows, dimensions), dtype=np.float32)
+        vectors[axes.value_parent_indices().to_numpy(), axes.flatten().to_numpy()] = values.flatten()
+        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+        cosines = vectors @ vectors.T
+        np.fill_diagonal(cosines, 0)
+
+        kept = min(count, block.num_rows)
+        tokens = np.repeat(np.arange(block.num_rows), kept)
+        neighbours = np.argpartition(-cosines, kept - 1, axis=1)[:, :kept].ravel()
+        similarity = cosines[tokens, neighbours].astype(np.float64)
+        found = {
+            "token": block["token"].take(tokens),
+            "neighbour": block["token"].take(neighbours),
+            "similarity": similarity,
+        }
+        return pa.table(found).filter(similarity > 0)
+
+    return search
