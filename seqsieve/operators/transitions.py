@@ -24,7 +24,7 @@ from seqsieve.operators.postings import (
     sequence_postings,
 )
 from seqsieve.operators.prefix_index import PrefixIndex
-from seqsieve.operators.rows import attach_flags, with_pinned
+from seqsieve.operators.rows import attach_flags, with_flag, with_pinned
 
 # A topic join is used only while one posting meets at most this many postings of the other side.
 FAN_OUT_SETTING = "spark.seqsieve.maxTopicFanOut"
@@ -57,8 +57,9 @@ class TransitionMatcher:
 
     def flag(self, sequences: DataFrame, name: str = "matched") -> DataFrame:
         """``sequences`` with a boolean that says whether some pattern matches."""
-        flagged = self.hits(sequences).withColumn(name, F.col("first_pattern_id").isNotNull())
-        return flagged.drop("hits", "first_pattern_id")
+        if self._inline:
+            return with_pinned(sequences, name, F.size(self._inline.matches(F.col("tokens"))) > 0)
+        return with_flag(sequences, self._match_sequences(sequences, fold=True), name)
 
     def hits(self, sequences: DataFrame) -> DataFrame:
         """``sequences`` with ``hits`` (matching patterns) and their ``first_pattern_id``."""
