@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqsieve.operators.joins import Lookup
 from seqsieve.operators.rows import with_tokens
 from seqsieve.operators.transitions import TransitionMatcher
 from seqsieve.sources.versioned import VersionedTable, empty_table
 
 RESULT_SCHEMA = "seq_id bigint, line string, matched boolean, log_date date"
+LEDGER_SCHEMA = "log_date date, attempt string"
 
 
 class DailyBackfill:
     """Flags in one partition per ``log_date``, and a ledger of the days that are finished.
 
     A sequence belongs to the day on which it was logged, or else to that on which it arrived.
+    Each try at a day writes its own ``attempt`` folder, and the ledger names the one that counts.
     """
 
     def __init__(self, spark: SparkSession, path: str, sequences: DataFrame, patterns: DataFrame):
         self._spark = spark
         self._result_path = f"{path}/result"
-        self._ledger = VersionedTable(spark, f"{path}/finished", "log_date date")
+        self._ledger = VersionedTable(spark, f"{path}/finished", LEDGER_SCHEMA, ["log_date"])
         self._sequences = sequences.withColumn(
             "log_date", F.to_date(F.coalesce("logged_at", "arrived_at"))
         )
@@ -44,28 +48,30 @@ class DailyBackfill:
         return sorted(row.log_date for row in unfinished.collect())
 
     def redo(self, days: Sequence[date]) -> None:
-        """Replace the partitions of ``days``, whatever they hold, and then record the days."""
+        """Match ``days`` afresh, then record them, which replaces whatever they held before."""
+        attempt = F.lit(f"try-{uuid.uuid4().hex[:12]}").alias("attempt")
         chosen = self._sequences.where(_may_belong_to(days) & F.col("log_date").isin(*days))
         (
             self._matcher.flag(with_tokens(chosen))
-            .select("seq_id", "line", "matched", "log_date")
+            .select("seq_id", "line", "matched", "log_date", attempt)
             .hint("rebalance", "log_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("log_date")
+            .write.mode("append")
+            .partitionBy("log_date", "attempt")
             .parquet(self._result_path)
         )
         finished = self._spark.range(1, numPartitions=1).select(
-            F.explode(F.lit(list(days))).alias("log_date")
+            F.explode(F.lit(list(days))).alias("log_date"), attempt
         )
-        self._ledger.append(finished, self._ledger.version + 1)
+        self._ledger.upsert(finished, self._ledger.version + 1)
 
     def read(self) -> DataFrame:
-        """The rows of the finished days. A half-written day does not show."""
+        """The rows of the finished days. A half-written or replaced attempt does not show."""
         if self._ledger.version < 0:
             return empty_table(self._spark, RESULT_SCHEMA)
-        stored = self._spark.read.schema(RESULT_SCHEMA).parquet(self._result_path)
-        return stored.join(self._ledger.read(), "log_date", "left_semi")
+        reader = self._spark.read.schema(f"{RESULT_SCHEMA}, attempt string")
+        finished = Lookup.of(self._ledger.read()).rows
+        stored = reader.parquet(self._result_path)
+        return stored.join(finished, ["log_date", "attempt"], "left_semi").select(stored.columns[:-1])
 
 
 def _may_belong_to(days: Sequence[date]) -> Column:

@@ -1,7 +1,8 @@
 """Whole jobs from text to text: sequence lines and pattern lines in, one flag per sequence out.
 
-Each input is a file, a folder or a glob of UTF-8 text. The result is a folder of headerless
-tab-separated rows ``line_no, line, true|false``, which replaces any earlier result there.
+Each input is a file, a folder or a glob of UTF-8 text. A run writes headerless tab-separated rows
+``line_no, line, true|false`` to a new folder under the result path. Once complete, that folder
+replaces the whole earlier result: :func:`seqsieve.sources.text.current_result` names it.
 """
 
 from __future__ import annotations
@@ -21,9 +22,6 @@ from seqsieve.sources.text import (
     write_result_folder,
 )
 
-# How the names begin that Spark gives to the contents of a result folder, finished or not.
-RESULT_NAME_PREFIXES = ("part-", "_", ".")
-
 
 def match_substrings(spark: SparkSession, sequences: str, patterns: str, result: str) -> None:
     """Flag the lines whose text contains some pattern's text; write them in input order."""
@@ -75,7 +73,7 @@ def flag_text(
 
 
 def check_paths(spark: SparkSession, inputs: list[str], result: str) -> None:
-    """Fail unless all inputs exist and ``result`` holds nothing but an earlier result."""
+    """Fail unless all inputs exist and lie apart from ``result``."""
     if not all([*inputs, result]):
         raise ValueError("the paths of the sequences, the patterns and the result are all required")
     target = f"{qualified(spark, result)}/"
@@ -85,7 +83,3 @@ def check_paths(spark: SparkSession, inputs: list[str], result: str) -> None:
             raise FileNotFoundError(f"input does not exist: {path}")
         if any(source.startswith(target) or target.startswith(source) for source in found):
             raise ValueError(f"result {result} overlaps input {path}")
-    is_file = any(not entry.is_folder for entry in glob(spark, result))
-    contents = glob(spark, f"{result}/*")
-    if is_file or not all(entry.name.startswith(RESULT_NAME_PREFIXES) for entry in contents):
-        raise FileExistsError(f"{result} holds something other than an earlier result")

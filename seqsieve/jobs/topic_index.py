@@ -22,6 +22,7 @@ from seqsieve.sources.versioned import VersionedTable
 POSTINGS_SCHEMA = (
     "topic_hash bigint, from_token string, to_token string, seq_id bigint, is_first boolean"
 )
+RANGE_BITS = 20
 # A lookup with at most this many distinct topics names them in a filter on the Parquet scan.
 MAX_PUSHED_TOPICS = 4096
 
@@ -34,10 +35,11 @@ class TopicIndex:
         self._edited = EditedLines(spark, f"{path}/edited", "seq_id")
 
     def create(self, sequences: DataFrame) -> None:
-        """Index ``sequences``. Ranges include the id, so a hot topic spreads over many files."""
-        order = ["topic_hash", "seq_id"]
+        """Index ``sequences``. Each file holds a few narrow ranges of topic hashes, in order, and
+        rebalancing spreads a hot topic's range over many files."""
         rows = _index_rows(with_tokens(sequences))
-        self._postings.replace(rows.repartitionByRange(*order).sortWithinPartitions(*order), 0)
+        ranged = rows.withColumn("range", F.shiftright("topic_hash", 64 - RANGE_BITS))
+        self._postings.replace(ranged.hint("rebalance", "range").sortWithinPartitions("topic_hash"), 0)
 
     def apply(self, edits: DataFrame) -> None:
         """Withdraw the postings of the sequences that ``edits`` change, and add their new ones."""

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqsieve.functions.topics import TOPIC, transitions
-from seqsieve.operators.joins import ROW_OVERHEAD, WORD, Lookup
+from seqsieve.operators.joins import ROW_OVERHEAD, WORD, Lookup, fits_broadcast
 from seqsieve.operators.postings import marked_postings, postings, topic_totals
-from seqsieve.runtime import checkpoint
+from seqsieve.runtime import checkpoint, checkpoint_with_total
 
 
 def transition_counts(sequences: DataFrame) -> DataFrame:
@@ -38,30 +38,36 @@ def rank_tokens(sequences: DataFrame, iterations: int = 20, damping: float = 0.8
 
     A token without followers hands its score to all tokens alike. Scores sum to 1.
     """
-    distinct = sequences.select(F.explode("tokens").alias("token")).distinct()
-    tokens = checkpoint(distinct.withColumn("node", F.monotonically_increasing_id()))
-    token_count = tokens.count()
+    distinct = sequences.select(F.explode_outer("tokens").alias("token")).dropna().distinct()
+    numbered = distinct.withColumn("node", F.monotonically_increasing_id())
+    tokens, token_count = checkpoint_with_total(numbered, F.lit(1))
     numbers = Lookup.of_stored(tokens).rows
-    edges = checkpoint(
+    edges = (
         _with_probability(transition_counts(sequences))
         .join(numbers.toDF("from_token", "node"), "from_token")
         .join(numbers.toDF("to_token", "target"), "to_token")
         .select("node", "target", "probability")
-    ).persist()
+    )
+    scores_size = token_count * (ROW_OVERHEAD + 2 * WORD)
+    if fits_broadcast(sequences.sparkSession, scores_size):
+        # No iteration then shuffles, and no token has more edges than fit in a broadcast.
+        edges = edges.repartition(sequences.sparkSession.sparkContext.defaultParallelism, "target")
+    edges.persist()
 
     # A score is what the token received along edges plus an even share of everything else.
-    received = tokens.select("node", F.lit(0.0).alias("received")).limit(0)
-    score = F.lit(1 / max(token_count, 1))
+    received, passed_on = tokens.select("node", F.lit(0.0).alias("received")), 0.0
+
+    def score() -> Column:
+        return F.zeroifnull("received") + (1 - passed_on) / max(token_count, 1)
+
     try:
         for _ in range(iterations):
-            lookup = Lookup.of_stored(received, token_count * (ROW_OVERHEAD + 2 * WORD))
-            received = checkpoint(
-                edges.join(lookup.rows, "node", "left")
+            inflow = (
+                edges.join(Lookup.of_stored(received, scores_size).rows, "node", "left")
                 .groupBy(F.col("target").alias("node"))
-                .agg((damping * F.sum(score * F.col("probability"))).alias("received"))
+                .agg((damping * F.sum(score() * F.col("probability"))).alias("received"))
             )
-            even_share = received.agg((1 - F.zeroifnull(F.sum("received"))) / max(token_count, 1))
-            score = F.zeroifnull("received") + even_share.scalar()
+            received, passed_on = checkpoint_with_total(inflow, F.col("received"))
     finally:
         edges.unpersist()
-    return tokens.join(received, "node", "left").select("token", score.alias("score"))
+    return tokens.join(received, "node", "left").select("token", score().alias("score"))

@@ -38,28 +38,25 @@ def learn_vectors(sequences: DataFrame, min_contexts: int = 10) -> DataFrame:
     information = F.ln(F.col("occurrences") / F.col("token_total") * total / F.col("context_total"))
 
     context, weight = F.col("context"), F.col("weight")
-    draws = [
-        F.struct((-F.log1p(-hash_fraction(context, F.lit(nth))) / weight).alias("draw"), context)
-        for nth in range(ORDERINGS)
-    ]
-    names = [f"draw_{nth}" for nth in range(ORDERINGS)]
-    return (
+    weighted = checkpoint(
         seen.join(Lookup.of(per_token.where(F.col("token_total") >= min_contexts)).rows, "token")
         .join(Lookup.of(per_context).rows, "context")
-        .withColumn("weight", information * F.log1p("occurrences"))
+        .select("token", context, (information * F.log1p("occurrences")).alias("weight"))
         .where(weight > 0)
-        .groupBy("token", F.pmod(context, F.lit(DIMENSIONS)).cast("int").alias("axis"))
-        .agg(
-            F.sum(F.signum(context) * weight).cast("float").alias("value"),
-            *(F.min(draw).alias(name) for draw, name in zip(draws, names, strict=True)),
-        )
+    )
+    draws = (-F.log1p(-hash_fraction(context, F.lit(nth))) / weight for nth in range(ORDERINGS))
+    signatures = weighted.groupBy("token").agg(
+        F.array(*(F.min_by(context, draw) for draw in draws)).alias("signatures")
+    )
+    vectors = (
+        weighted.groupBy("token", F.pmod(context, F.lit(DIMENSIONS)).cast("short").alias("axis"))
+        .agg(F.sum(F.signum(context) * weight).cast("float").alias("value"))
+        .repartition("token")
         .groupBy("token")
-        .agg(
-            F.collect_list(F.struct("axis", "value")).alias("entries"),
-            F.array(*(F.min(name)["context"] for name in names)).alias("signatures"),
-        )
-        .select("token", F.col("entries.axis").alias("axes"), F.col("entries.value").alias("values"), "signatures")
+        .agg(F.collect_list(F.struct("axis", "value")).alias("entries"))
+        .select("token", F.col("entries.axis").alias("axes"), F.col("entries.value").alias("values"))
     )
+    return vectors.join(signatures, "token")
 
 
 def nearest_tokens(vectors: DataFrame, count: int = 5) -> DataFrame:
@@ -69,14 +66,15 @@ def nearest_tokens(vectors: DataFrame, count: int = 5) -> DataFrame:
     together that share a weighty context; each ordering is searched in blocks of a fixed size,
     and the best of all orderings are kept. A vocabulary that fits one block is searched exactly.
     """
-    placed = checkpoint(vectors).select(
-        "token", "axes", "values", F.posexplode("signatures").alias("ordering", "signature")
-    )
+    vectors = checkpoint(vectors)
+    placed = vectors.select("token", F.posexplode("signatures").alias("ordering", "signature"))
     ranked = with_sum_before(placed, "rank", F.lit(1), ["ordering"], ["signature", "token"])
     search = portable(block_searcher)(DIMENSIONS, count)
     best_first = Window.partitionBy("token").orderBy(F.desc("similarity"), "neighbour")
     return (
         ranked.withColumn("block", floor_div(F.col("rank"), BLOCK_TOKENS))
+        .join(vectors, "token")
+        .select("ordering", "block", "token", "axes", "values")
         .groupBy("ordering", "block")
         .applyInArrow(search, "token string, neighbour string, similarity double")
         .repartition("token")

@@ -13,18 +13,23 @@ depend on the number of needles.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqsieve.functions.arrays import integers, window
 from seqsieve.operators.joins import Lookup, hashed_equal, row_bytes
+from seqsieve.operators.key_filter import KeyFilter
 
 ANCHOR_ROW_BYTES = 96
-TIER_BITS = 3
+# Anchors lie within this many elements of a needle's beginning. The second join checks it whole.
 LONGEST_SPAN = 256
+TIER_BITS = 3
+TIERS_TYPE = "array<struct<number:bigint,width:int,stride:int>>"
 
 
 @dataclass(frozen=True)
@@ -35,106 +40,57 @@ class Unit:
     window: Callable[[Column, Column, Column], Column]
     tier_floors: tuple[int, ...]
 
-    def tier_of(self, needle: Column) -> Column:
-        reached = [(self.length(needle) >= floor).cast("int") for floor in self.tier_floors[1:]]
-        return sum(reached)
+    def tier_of(self, length: Column) -> Column:
+        return sum((length >= floor).cast("int") for floor in self.tier_floors[1:])
 
 
 TOKENS = Unit(F.size, window, (1, 2, 8, 32, 128))
 BYTES = Unit(F.length, lambda text, at, size: F.substring(text, at + 1, size), (1, 2, 4, 8, 16, 64))
 
 
-@dataclass(frozen=True)
-class Tier:
-    """Needles of similar length, all of which have at least ``span`` elements.
+class Tier(NamedTuple):
+    """Needles of similar length, whose anchors all have one ``width``.
 
     A needle is filed under its first ``stride`` windows, so it is enough to look at every
     ``stride``-th window of a body: exactly one of them is an anchor of each occurrence.
     """
 
     number: int
-    span: int
-
-    @property
-    def stride(self) -> int:
-        return max(1, self.span // 4)
-
-    @property
-    def width(self) -> int:
-        return self.span - self.stride + 1
+    width: int
+    stride: int
 
-
-@dataclass(frozen=True)
-class Layout:
-    """The tiers in use for one list of needles."""
-
-    unit: Unit
-    tiers: tuple[Tier, ...]
-
-    def anchors(self, needles: DataFrame) -> DataFrame:
-        """Per ``anchor``, the distinct ``shapes`` (``lead``, ``needle_len``) of its needles."""
-        needle = F.col("needle")
-        return (
-            needles.select(needle, F.inline(self._tier_array()))
-            .where(F.col("_tier") == self.unit.tier_of(needle))
-            .withColumn("lead", F.explode(integers(0, F.col("_stride") - 1)))
-            .withColumn("needle_len", self.unit.length(needle))
-            .groupBy(self._anchor(needle, F.col("lead")).alias("anchor"))
-            .agg(F.collect_set(F.struct("lead", "needle_len")).alias("shapes"))
-        )
-
-    def proposals(self, bodies: DataFrame, anchors: Lookup) -> DataFrame:
-        """``bodies`` once per ``stretch`` (``start_pos``, ``needle_len``) that could be a needle."""
-        body, start = F.col("body"), F.col("start_pos")
-        places = integers(0, self.unit.length(body) - F.col("_width"), F.col("_stride"))
-        probes = (
-            bodies.select("*", F.inline(self._tier_array()))
-            .withColumn("_at", F.explode(places))
-            .select(*bodies.columns, "_at", self._anchor(body, F.col("_at")).alias("anchor"))
-        )
-        return (
-            anchors.probe(bodies, probes, "anchor")
-            .select(*bodies.columns, "_at", F.inline("shapes"))
-            .withColumn("start_pos", F.col("_at") - F.col("lead"))
-            .where((start >= 0) & (start + F.col("needle_len") <= self.unit.length(body)))
-            .withColumn("stretch", self.unit.window(body, start, F.col("needle_len")))
-            .drop("_at", "lead")
-        )
-
-    def _tier_array(self) -> Column:
-        tiers = [F.struct(F.lit(t.number), F.lit(t.width), F.lit(t.stride)) for t in self.tiers]
-        return F.array(*tiers).cast("array<struct<_tier:int,_width:int,_stride:int>>")
-
-    def _anchor(self, values: Column, at: Column) -> Column:
-        # The tier has bits of its own, so that a hash collision cannot propose a stretch twice.
-        digest = F.xxhash64(self.unit.window(values, at, F.col("_width")))
-        tier = F.shiftleft(F.col("_tier").cast("long"), 63 - TIER_BITS)
-        return F.shiftrightunsigned(digest, TIER_BITS + 1).bitwiseOR(tier)
+    @classmethod
+    def for_needles(cls, number: int, shortest: int) -> Tier:
+        span = min(shortest, LONGEST_SPAN)
+        stride = max(1, span // 4)
+        return cls(number, span - stride + 1, stride)
 
 
 class NeedleIndex:
     """A table with a ``needle`` column, measured and ready to be searched for."""
 
     def __init__(self, needles: DataFrame, unit: Unit):
-        needle = F.col("needle")
-        needles = needles.where(unit.length(needle) > 0)
-        per_tier = (
-            needles.groupBy(unit.tier_of(needle).alias("tier"))
+        length = unit.length(F.col("needle"))
+        needles = needles.where(length > 0)
+        per_tier = sorted(
+            needles.groupBy(unit.tier_of(length).alias("tier"))
             .agg(
-                F.min(unit.length(needle)).alias("shortest"),
-                F.max(unit.length(needle)).alias("longest"),
+                F.min(length).alias("shortest"),
+                F.max(length).alias("longest"),
                 F.count("*").alias("needles"),
                 F.sum(row_bytes(needles)).alias("size"),
             )
             .collect()
         )
-        tiers = {Tier(row.tier, min(row.shortest, LONGEST_SPAN)): row for row in sorted(per_tier)}
-        anchor_rows = sum(tier.stride * row.needles for tier, row in tiers.items())
+        tiers = [Tier.for_needles(row.tier, row.shortest) for row in per_tier]
+        anchor_count = sum(tier.stride * row.needles for tier, row in zip(tiers, per_tier))
 
         self.longest: int = max((row.longest for row in per_tier), default=0)
-        self.layout = Layout(unit, tuple(tiers))
-        self.anchors = Lookup.of_size(self.layout.anchors(needles), anchor_rows * ANCHOR_ROW_BYTES)
+        self._unit = unit
+        self._tiers = F.from_json(F.lit(json.dumps([tier._asdict() for tier in tiers])), TIERS_TYPE)
         self._needles = Lookup.of_stored(needles, sum(row.size for row in per_tier))
+        self._anchors = Lookup.of_size(self._anchor_table(needles), anchor_count * ANCHOR_ROW_BYTES)
+        self._anchor_count = anchor_count
 
     def search(self, bodies: DataFrame, keep_body: bool = False) -> DataFrame:
         """Every occurrence in ``bodies`` (``seq_id``, ``body``), overlapping ones included.
@@ -142,8 +98,47 @@ class NeedleIndex:
         The result has the columns of both tables, ``start_pos`` and ``needle_len``. Set
         ``keep_body`` to get ``body`` too, or if ``bodies`` has other large columns.
         """
-        proposals = self.layout.proposals(bodies, self.anchors)
+        proposals = self._proposals(bodies)
         is_needle = hashed_equal(["stretch"], ["needle"])
         if keep_body:
             return self._needles.probe(bodies, proposals, is_needle).drop("stretch")
         return proposals.join(self._needles.rows, is_needle).drop("stretch", "body")
+
+    def _anchor_table(self, needles: DataFrame) -> DataFrame:
+        """Per ``anchor``, the distinct ``shapes`` of its needles: how far into the needle the
+        anchor lies, and the needle's length."""
+        length = self._unit.length(F.col("needle"))
+        return (
+            needles.select("needle", length.alias("needle_len"), F.explode(self._tiers).alias("tier"))
+            .where(F.col("tier.number") == self._unit.tier_of(length))
+            .withColumn("lead", F.explode(integers(0, F.col("tier.stride") - 1)))
+            .groupBy(self._anchor(F.col("needle"), F.col("lead")).alias("anchor"))
+            .agg(F.collect_set(F.struct("lead", "needle_len")).alias("shapes"))
+        )
+
+    def _proposals(self, bodies: DataFrame) -> DataFrame:
+        """``bodies`` once per ``stretch`` (``start_pos``, ``needle_len``) that could be a needle."""
+        body, start, needle_len = F.col("body"), F.col("start_pos"), F.col("needle_len")
+        length = self._unit.length(body)
+        places = integers(0, length - F.col("tier.width"), F.col("tier.stride"))
+        probes = (
+            bodies.withColumn("tier", F.explode(self._tiers))
+            .withColumn("place", F.explode(places))
+            .select(*bodies.columns, "place", self._anchor(body, F.col("place")).alias("anchor"))
+        )
+        if not self._anchors.is_broadcast:
+            anchors = KeyFilter(self._anchors.rows, F.col("anchor"), self._anchor_count)
+            probes = anchors.thin(probes, F.col("anchor"))
+        return (
+            self._anchors.probe(bodies, probes, "anchor")
+            .select(*bodies.columns, "place", F.inline("shapes"))
+            .select(*bodies.columns, (F.col("place") - F.col("lead")).alias("start_pos"), needle_len)
+            .where((start >= 0) & (start + needle_len <= length))
+            .withColumn("stretch", self._unit.window(body, start, needle_len))
+        )
+
+    def _anchor(self, values: Column, at: Column) -> Column:
+        # The tier has bits of its own, so that a hash collision cannot propose a stretch twice.
+        digest = F.xxhash64(self._unit.window(values, at, F.col("tier.width")))
+        tier = F.shiftleft(F.col("tier.number"), 63 - TIER_BITS)
+        return F.shiftrightunsigned(digest, TIER_BITS + 1).bitwiseOR(tier)

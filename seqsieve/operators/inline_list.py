@@ -1,6 +1,8 @@
 """The transition rule for a short pattern list, as one expression over a sequence's tokens.
 
 The list becomes a literal lookup table in the plan, so that matching needs no join and no shuffle.
+Each topic occurrence that a sequence shares with a pattern is a *vote* for that pattern. Once the
+votes are sorted, a pattern matches if one of its votes has another ``threshold - 1`` places on.
 """
 
 from __future__ import annotations
@@ -12,34 +14,38 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from seqsieve.functions.arrays import bind
-from seqsieve.functions.topics import TOPIC, match_threshold, pattern_topics
+from seqsieve.functions.topics import TOPIC, pattern_topics
 from seqsieve.operators.joins import fits_broadcast
 from seqsieve.operators.postings import postings
 
 # A list is short when it stays within all three limits.
 MAX_POSTINGS = 2048
+MAX_POSTINGS_PER_TOKEN = 128
 MAX_TOPIC_BYTES = 2048
-MAX_POSTINGS_PER_TOKEN = 32
 
+# Spark searches a map from end to end, so the table is an array of this many tiny maps.
 BUCKETS = 1024
-TABLE_TYPE = (
-    "array<map<string,array<struct<pattern_id:bigint,threshold:int,weight:bigint,next:string>>>>"
-)
 
 
 class InlineList:
     """A short list's postings, looked up by their first token."""
 
     def __init__(self, listed: list[Row], marker: str):
-        buckets = [defaultdict(list) for _ in range(BUCKETS)]
+        thresholds = Counter((row.pattern_id, row.weight) for row in listed)
+        patterns = sorted(thresholds)
+        number = {pattern_id: nth for nth, (pattern_id, _) in enumerate(patterns)}
+        buckets = [defaultdict(lambda: defaultdict(list)) for _ in range(BUCKETS)]
         for row in listed:
-            vote = {name: row[name] for name in ("pattern_id", "threshold", "weight")}
-            votes = buckets[row.bucket][row.topic.from_token]
-            votes.append({**vote, "next": row.topic.to_token})
-            if row.topic.to_token == marker:
-                # The token's singleton meets this posting too, whatever follows the token.
-                votes.append(vote)
-        self._table = F.from_json(F.lit(json.dumps(buckets)), TABLE_TYPE)
+            from_token, to_token = row.topic
+            buckets[row.bucket][from_token][to_token].append(number[row.pattern_id])
+
+        self._marker = marker
+        self._table = _literal(buckets, "array<map<string,map<string,array<int>>>>")
+        self._thresholds = _literal([thresholds[pattern] for pattern in patterns], "array<int>")
+        self._patterns = _literal(
+            [{"pattern_id": pattern_id, "weight": weight} for pattern_id, weight in patterns],
+            "array<struct<pattern_id:bigint,weight:bigint>>",
+        )
 
     @classmethod
     def if_short(cls, patterns: DataFrame, marker: str) -> InlineList | None:
@@ -48,14 +54,11 @@ class InlineList:
             return None
         if dict(patterns.dtypes)["pattern_id"] != "bigint":
             return None
-        threshold = match_threshold(F.size("tokens")).alias("threshold")
-        topics = pattern_topics(F.col("tokens"), marker)
-        is_small = F.octet_length(F.concat(*TOPIC)) <= MAX_TOPIC_BYTES
+        topic = F.when(F.octet_length(F.concat(*TOPIC)) <= MAX_TOPIC_BYTES, F.struct(*TOPIC))
+        bucket = _bucket(F.col("from_token"))
         listed = (
-            postings(patterns, topics, "pattern_id", "weight", threshold)
-            .withColumn("bucket", _bucket(F.col("from_token")))
-            .withColumn("topic", F.when(is_small, F.struct(*TOPIC)))
-            .drop(*TOPIC)
+            postings(patterns, pattern_topics(F.col("tokens"), marker), "pattern_id", "weight")
+            .select("pattern_id", "weight", topic.alias("topic"), bucket.alias("bucket"))
             .take(MAX_POSTINGS + 1)
         )
         if len(listed) > MAX_POSTINGS or any(row.topic is None for row in listed):
@@ -65,29 +68,35 @@ class InlineList:
             return None
         return cls(listed, marker)
 
-    def matches(self, tokens: Column) -> Column:
-        """The patterns that match, by rising id, as structs with ``pattern_id`` and ``weight``.
+    def any_matches(self, tokens: Column) -> Column:
+        """Whether some pattern matches."""
+        return F.size(self._winning_votes(tokens)) > 0
 
-        Each shared topic occurrence is a vote for a pattern. Once the votes are sorted, a pattern
-        matches if it still holds the place ``threshold - 1`` after its first vote.
-        """
+    def matches(self, tokens: Column) -> Column:
+        """The patterns that match, by rising id, as ``(pattern_id, weight)``."""
+        winners = F.array_distinct(self._winning_votes(tokens))
+        return F.transform(winners, lambda nth: F.get(self._patterns, nth))
 
+    def _winning_votes(self, tokens: Column) -> Column:
         def votes_at(token: Column, at: Column) -> Column:
-            listed = F.try_element_at(F.get(self._table, _bucket(token)), token)
-            following = F.get(tokens, at + 1)
-            met = F.filter(listed, lambda vote: vote.next.isNull() | (vote.next == following))
-            return F.coalesce(met, F.array())
+            by_next = F.try_element_at(F.get(self._table, _bucket(token)), token)
+            as_transition, as_singleton = (
+                F.coalesce(F.try_element_at(by_next, second), F.array())
+                for second in (F.get(tokens, at + 1), F.lit(self._marker))
+            )
+            return F.when(by_next.isNull(), F.array()).otherwise(F.concat(as_transition, as_singleton))
 
-        def winners(votes: Column) -> Column:
+        def winning(votes: Column) -> Column:
             return F.filter(
-                votes,
-                lambda vote, at: ~F.get(votes, at - 1).pattern_id.eqNullSafe(vote.pattern_id)
-                & (F.get(votes, at + vote.threshold - 1).pattern_id == vote.pattern_id),
+                votes, lambda nth, at: F.get(votes, at + F.get(self._thresholds, nth) - 1) == nth
             )
 
-        return bind(F.sort_array(F.flatten(F.transform(tokens, votes_at))), winners)
+        return bind(F.sort_array(F.flatten(F.transform(tokens, votes_at))), winning)
 
 
 def _bucket(token: Column) -> Column:
-    """Spark searches a map from end to end, so the table is an array of tiny maps."""
     return F.pmod(F.hash(token), F.lit(BUCKETS))
+
+
+def _literal(value: list, data_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), data_type)

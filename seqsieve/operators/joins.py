@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seqsieve.runtime import checkpoint
+from seqsieve.runtime import checkpoint, checkpoint_with_total
 
 BROADCAST_SETTING = "spark.seqsieve.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
@@ -82,8 +82,8 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
-        """For any ``rows``: compute them once, then measure them."""
-        return cls.of_stored(checkpoint(rows))
+        """For any ``rows``: compute them once, measuring them on the way."""
+        return cls.of_stored(*checkpoint_with_total(rows, row_bytes(rows)))
 
     def probe(self, sequences: DataFrame, probes: DataFrame, on: str | Column) -> DataFrame:
         """Join ``probes``, which are ``sequences`` exploded into many keys, and keep all columns.

@@ -8,13 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seqsieve.functions.arrays import integers
 from seqsieve.functions.numbers import DAWN, FOREVER, epoch_micros
 from seqsieve.operators.edits import PUT, STAMP, is_valid_edit
 from seqsieve.operators.joins import Lookup
 from seqsieve.operators.ordering import with_min_before
-from seqsieve.operators.rows import attach_flags, with_tokens
+from seqsieve.operators.rows import with_hits, with_tokens
 from seqsieve.operators.runs import RunFinder
-from seqsieve.runtime import checkpoint
+from seqsieve.runtime import checkpoint, checkpoint_with_total
 
 # A run with more distinct lifetimes than this is looked up by time cell instead of being scanned.
 MAX_SCANNED_LIFETIMES = 64
@@ -60,55 +61,55 @@ def run_hits_at(
     """
     spans = checkpoint(
         lifetimes.groupBy("tokens", "born", "ended").agg(
-            F.count("*").alias("alive"), F.min("pattern_id").alias("first_id")
+            F.min("pattern_id").alias("pattern_id"), F.count("*").alias("copies")
         )
     )
-    runs = checkpoint(
-        spans.groupBy("tokens")
-        .agg((F.count("*") > max_scanned).alias("is_crowded"))
-        .withColumn("pattern_id", F.monotonically_increasing_id())
+    crowded = spans.groupBy("tokens").count().where(F.col("count") > max_scanned)
+    crowded, crowded_count = checkpoint_with_total(
+        crowded.select("tokens", F.monotonically_increasing_id().alias("run_id")), F.lit(1)
     )
-    is_crowded, at = F.col("is_crowded"), F.col("at")
-    whole = F.array(F.struct(F.lit(-1).alias("level"), "born", "ended"))
-    cells = (
-        spans.join(runs, "tokens")
-        .select("pattern_id", "alive", "first_id", F.inline(F.when(is_crowded, _cells()).otherwise(whole)))
-        .groupBy("pattern_id", "level", "born", "ended")
-        .agg(F.sum("alive").alias("alive"), F.min("first_id").alias("first_id"))
-        .withColumn("cell", _cell_of(F.col("born")))
-    )
-    levels = F.when(is_crowded, F.lit(list(range(CELL_LEVELS)))).otherwise(F.lit([-1]))
     timed = sequences.withColumn("at", F.coalesce(epoch_micros(moment), F.lit(DAWN)))
-    tallies = (
-        RunFinder(runs, "is_crowded")
-        .held(timed, "at")
-        .withColumn("level", F.explode(levels))
-        .withColumn("cell", _cell_of(at))
-        .join(Lookup.of(cells).rows, ["pattern_id", "level", "cell"])
-        .where((F.col("born") <= at) & (at < F.col("ended")))
-        .groupBy("seq_id")
-        .agg(F.sum("alive").alias("hits"), F.min("first_id").alias("first_pattern_id"))
+    if crowded_count:
+        scanned = _alive_by_scan(timed, spans.join(crowded, "tokens", "left_anti"))
+        alive = scanned.unionByName(_alive_by_cell(timed, spans, crowded))
+    else:
+        alive = _alive_by_scan(timed, spans)
+    return with_hits(sequences, alive, "copies")
+
+
+def _alive_by_scan(timed: DataFrame, spans: DataFrame) -> DataFrame:
+    return (
+        RunFinder(spans, "copies", "born", "ended")
+        .occurrences(timed, "at")
+        .where((F.col("born") <= F.col("at")) & (F.col("at") < F.col("ended")))
+        .select("seq_id", "pattern_id", "copies")
+        .distinct()
     )
-    return attach_flags(sequences, tallies).fillna(0, ["hits"])
-
-
-def _cells() -> Column:
-    """The fewest aligned cells that tile a lifetime: at most two per level, one at each end."""
-
-    def at_level(level: Column) -> Column:
-        first = -F.call_function("shiftright", -F.col("born"), level)
-        beyond = F.call_function("shiftright", F.col("ended"), level)
 
-        def cell(number: Column, edge: Column) -> Column:
-            born, ended = (F.call_function("shiftleft", n, level) for n in (number, number + 1))
-            fields = F.struct(level.alias("level"), born.alias("born"), ended.alias("ended"))
-            return F.when((first < beyond) & (edge % 2 != 0), fields)
 
-        return F.array_compact(F.array(cell(first, first), cell(beyond - 1, beyond)))
+def _alive_by_cell(timed: DataFrame, spans: DataFrame, runs: DataFrame) -> DataFrame:
+    def cell_of(time: Column) -> Column:
+        return F.call_function("shiftright", time, F.col("level"))
 
-    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(CELL_LEVELS - 1)), at_level))
-
-
-def _cell_of(time: Column) -> Column:
-    level = F.col("level")
-    return F.when(level >= 0, F.call_function("shiftright", time, level)).otherwise(0)
+    # Of the cells of one level that lie inside a lifetime, only the outer two can lack the
+    # neighbour with which they would make a cell of the next level.
+    first, beyond = -cell_of(-F.col("born")), cell_of(F.col("ended"))
+    unpaired = F.array(F.when(first % 2 != 0, first), F.when(beyond % 2 != 0, beyond - 1))
+    levels = F.explode(integers(0, CELL_LEVELS - 1))
+    cells = (
+        spans.join(runs, "tokens")
+        .withColumn("level", levels)
+        .where(first < beyond)
+        .withColumn("cell", F.explode(unpaired))
+        .dropna(subset="cell")
+        .groupBy("run_id", "level", "cell")
+        .agg(F.min("pattern_id").alias("pattern_id"), F.sum("copies").alias("copies"))
+    )
+    return (
+        RunFinder(runs.withColumnRenamed("run_id", "pattern_id"))
+        .held(timed, "at")
+        .select("seq_id", "at", F.col("pattern_id").alias("run_id"), levels.alias("level"))
+        .withColumn("cell", cell_of(F.col("at")))
+        .join(Lookup.of(cells).rows, ["run_id", "level", "cell"])
+        .select("seq_id", "pattern_id", "copies")
+    )

@@ -11,7 +11,6 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqsieve.functions.arrays import counted
 from seqsieve.functions.numbers import floor_div
 from seqsieve.functions.topics import (
     MARKER,
@@ -51,35 +50,45 @@ def pattern_postings(patterns: DataFrame, marker: str = MARKER) -> DataFrame:
     return rows.select("pattern_id", "pos", *TOPIC, "pattern_len")
 
 
-def counted_pattern_postings(patterns: DataFrame, *keep: str, marker: str = MARKER) -> DataFrame:
-    """One row per pattern and distinct topic, with its occurrences in ``pattern_postings``.
+def marked_postings(rows: DataFrame, topics: Column, *keep: str) -> DataFrame:
+    """Postings with ``is_first`` set on one occurrence of each topic in a row.
 
-    Counting on one side keeps a repetitive sequence and a repetitive pattern from multiplying.
+    Counting those marks gives the distinct rows per topic without shuffling any ids.
     """
-    topics = counted(pattern_topics(F.col("tokens"), marker))
-    return patterns.select(
-        "pattern_id", *keep, F.size("tokens").alias("pattern_len"), F.inline(topics)
-    ).select(
-        "pattern_id",
-        *keep,
-        "pattern_len",
-        F.col("value.from_token").alias("pattern_from"),
-        F.col("value.to_token").alias("pattern_to"),
-        F.col("count").cast("long").alias("pattern_postings"),
+    is_first = ~_repeats_topic(-1)
+    return _sorted_postings(rows, topics, keep).select(*keep, "topic.*", is_first.alias("is_first"))
+
+
+def counted_postings(rows: DataFrame, topics: Column, *keep: str) -> DataFrame:
+    """One row per row and distinct topic, with its ``occurrences`` there. Needs no shuffle."""
+    repeated = F.col("pos") + 2 - F.array_position("topics", F.col("topic"))
+    occurrences = F.when(_repeats_topic(-1), repeated).otherwise(1).alias("occurrences")
+    last_of_each = _sorted_postings(rows, topics, keep).where(~_repeats_topic(1))
+    return last_of_each.select(*keep, "topic.*", occurrences)
+
+
+def _sorted_postings(rows: DataFrame, topics: Column, keep: tuple[str, ...]) -> DataFrame:
+    # With the plain explode, Catalyst adds a filter on the array that computes it a second time.
+    return (
+        rows.select(*keep, F.sort_array(topics).alias("topics"))
+        .select("*", F.posexplode_outer("topics").alias("pos", "topic"))
+        .where(F.col("pos").isNotNull())
     )
 
 
-def marked_postings(rows: DataFrame, topics: Column, *keep: str) -> DataFrame:
-    """Postings with ``is_first`` set on one occurrence of each topic in a row.
+def _repeats_topic(offset: int) -> Column:
+    return F.col("topic").eqNullSafe(F.get("topics", F.col("pos") + offset))
 
-    Counting those marks gives the distinct rows per topic without shuffling any ids.
+
+def counted_pattern_postings(patterns: DataFrame, *keep: str, marker: str = MARKER) -> DataFrame:
+    """One row per pattern and distinct topic, with its occurrences in ``pattern_postings``.
+
+    Counting on one side keeps a repetitive sequence and a repetitive pattern from multiplying.
     """
-    ordered = rows.select(*keep, F.sort_array(topics).alias("topics"))
-    exploded = ordered.select("*", F.posexplode_outer("topics").alias("pos", "topic"))
-    is_first = ~F.col("topic").eqNullSafe(F.get("topics", F.col("pos") - 1))
-    return exploded.where(F.col("pos").isNotNull()).select(
-        *keep, "topic.*", is_first.alias("is_first")
-    )
+    columns = ["pattern_id", *keep, "pattern_len"]
+    sized = patterns.withColumn("pattern_len", F.size("tokens"))
+    counted = counted_postings(sized, pattern_topics(F.col("tokens"), marker), *columns)
+    return counted.toDF(*columns, *PATTERN_TOPIC, "pattern_postings")
 
 
 def topic_totals(marked: DataFrame, *more: Column) -> DataFrame:

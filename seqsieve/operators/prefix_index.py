@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqsieve.functions.arrays import window
-from seqsieve.functions.topics import TOPIC, pattern_topics
+from seqsieve.functions.topics import match_threshold
 from seqsieve.operators.joins import UNBOUNDED, Lookup
-from seqsieve.operators.postings import PATTERN_TOPIC, postings, same_topic
+from seqsieve.operators.postings import PATTERN_TOPIC, same_topic
 from seqsieve.runtime import checkpoint
 
 # Prefixes grow one occurrence at a time and then double, which keeps the index linear in size.
@@ -29,18 +29,19 @@ PREFIX_ENDS = [*range(8), *(2**power for power in range(3, 31))]
 
 
 class PrefixIndex:
-    """Weighted patterns, arranged to be matched against sequence postings.
+    """The counted postings of weighted patterns, arranged to be matched against sequence postings.
 
     With ``fold`` a result row may stand for many patterns: it has their total ``weight`` and their
     smallest ``pattern_id``. Without it there is one row per matching pair.
     """
 
-    def __init__(self, patterns: DataFrame, marker: str, fold: bool, allow_broadcast: bool):
-        size = None if allow_broadcast else UNBOUNDED
-        wanted = postings(patterns, pattern_topics(F.col("tokens"), marker), "pattern_id", "weight")
-        self._topics = Lookup.of_stored(_numbered_topics(wanted), size).rows
-        members = _node_topics(_nodes(wanted.join(self._topics, same_topic()), fold))
-        self._members = Lookup.of_stored(members, size).rows
+    def __init__(self, wanted: DataFrame, fold: bool, allow_broadcast: bool = True):
+        def lookup(rows: DataFrame) -> DataFrame:
+            return (Lookup.of(rows) if allow_broadcast else Lookup.of_size(rows, UNBOUNDED)).rows
+
+        shares = wanted.groupBy(*PATTERN_TOPIC).agg(F.count("*").alias("shared_by"))
+        self._topics = lookup(shares.withColumn("topic_id", F.monotonically_increasing_id()))
+        self._members = lookup(_node_topics(_nodes(wanted.join(self._topics, PATTERN_TOPIC), fold)))
 
     def matches(self, offered: DataFrame) -> DataFrame:
         """``seq_id, pattern_id, weight`` for the sequence postings in ``offered``."""
@@ -75,22 +76,18 @@ class PrefixIndex:
         )
 
 
-def _numbered_topics(wanted: DataFrame) -> DataFrame:
-    shares = wanted.groupBy(*TOPIC).count().toDF(*PATTERN_TOPIC, "shared_by")
-    return checkpoint(shares.withColumn("topic_id", F.monotonically_increasing_id()))
-
-
 def _nodes(wanted: DataFrame, fold: bool) -> DataFrame:
     """One row per distinct threshold and prefix. ``parent_len`` is the previous prefix's length."""
-    by_sharing = F.sort_array(F.collect_list(F.struct("shared_by", "topic_id")), asc=False)
+    occurrences = F.array_repeat("topic_id", F.col("pattern_postings").cast("int")).alias("ids")
+    by_sharing = F.sort_array(F.collect_list(F.struct("shared_by", occurrences)), asc=False)
     steps = F.arrays_zip(
         F.lit(PREFIX_ENDS[:-1]).alias("parent_len"), F.lit(PREFIX_ENDS[1:]).alias("prefix_len")
     )
     nodes = (
-        wanted.groupBy("pattern_id", "weight")
-        .agg(by_sharing["topic_id"].alias("topic_ids"))
-        .select("*", F.size("topic_ids").alias("threshold"), F.inline(steps))
-        .where(F.col("parent_len") < F.col("threshold"))
+        wanted.groupBy("pattern_id", "weight", match_threshold(F.col("pattern_len")).alias("threshold"))
+        .agg(F.flatten(by_sharing["ids"]).alias("topic_ids"))
+        .select("*", F.inline(steps))
+        .where(F.col("parent_len") < F.size("topic_ids"))
         .withColumn("prefix", window(F.col("topic_ids"), 0, F.col("prefix_len")))
     )
     if fold:
@@ -105,7 +102,7 @@ def _node_topics(nodes: DataFrame) -> DataFrame:
     node = ["node_id", "pattern_id", "weight", "threshold"]
     in_parent = F.col("at") < F.col("parent_len")
     peak_needed = F.ceil(F.col("threshold") / (F.col("at") + 1))
-    return checkpoint(
+    return (
         nodes.select(*node, "parent_len", F.posexplode("prefix").alias("at", "topic_id"))
         .groupBy(*node, "topic_id")
         .agg(

@@ -48,6 +48,14 @@ def with_flag(sequences: DataFrame, hits: DataFrame, name: str = "matched") -> D
     return fill_flags(attach_flags(sequences, flags), name)
 
 
+def with_hits(sequences: DataFrame, matches: DataFrame, weight: str) -> DataFrame:
+    """Add ``hits``, the total ``weight`` of a sequence's ``matches``, and ``first_pattern_id``."""
+    tallies = matches.groupBy("seq_id").agg(
+        F.sum(weight).alias("hits"), F.min("pattern_id").alias("first_pattern_id")
+    )
+    return attach_flags(sequences, tallies).fillna(0, ["hits"])
+
+
 def attach_flags(sequences: DataFrame, flags: DataFrame) -> DataFrame:
     """Join per-sequence results back to all sequences. Those without a result get nulls."""
     return sequences.join(flags, "seq_id", "left")

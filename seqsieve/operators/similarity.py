@@ -12,17 +12,29 @@ from seqsieve.operators.joins import Lookup, hashed_equal
 def most_similar(probes: DataFrame, sequences: DataFrame, count: int = 5) -> DataFrame:
     """Per ``probe_id`` its ``count`` best ``seq_id`` with ``place`` and ``similarity`` above 0.
 
-    Ties go to the smaller id. Spark applies both rank limits before each shuffle, so neither a
-    group of copies nor a popular probe reaches one task whole.
+    Ties go to the smaller id. Sequences of one size that share the same transitions with the
+    probes are equally similar to each of them, so only the first ``count`` of those are paired
+    with any probe. That takes care of copies and of hot transitions. Spark applies both rank
+    limits before the shuffle, so no group reaches one task whole.
     """
-    among_copies = F.row_number().over(Window.partitionBy("tokens").orderBy("seq_id"))
-    contenders = sequences.withColumn("nth", among_copies).where(F.col("nth") <= count)
     wanted = _distinct_transitions(probes, "probe_id").toDF("probe_id", "probe_size", "wanted")
+    numbered = wanted.select("wanted").distinct().withColumn("number", F.monotonically_increasing_id())
+    numbers = Lookup.of(numbered).rows
+    among_equals = Window.partitionBy(F.xxhash64("shared", "size"), "shared", "size").orderBy("seq_id")
+    contenders = (
+        _distinct_transitions(sequences, "seq_id")
+        .join(numbers, hashed_equal(["transition"], ["wanted"]))
+        .groupBy("seq_id", "size")
+        .agg(F.sort_array(F.collect_list("number")).alias("shared"))
+        .withColumn("nth", F.row_number().over(among_equals))
+        .where(F.col("nth") <= count)
+    )
     either = F.col("probe_size") + F.col("size") - F.col("count")
     best_first = Window.partitionBy("probe_id").orderBy(F.desc("similarity"), "seq_id")
     return (
-        _distinct_transitions(contenders.repartition("seq_id"), "seq_id")
-        .join(Lookup.of_stored(wanted).rows, hashed_equal(["transition"], ["wanted"]))
+        contenders.repartition("seq_id")
+        .select("seq_id", "size", F.explode("shared").alias("number"))
+        .join(Lookup.of(wanted.join(numbers, "wanted").drop("wanted")).rows, "number")
         .groupBy("seq_id", "probe_id", "size", "probe_size")
         .count()
         .withColumn("similarity", F.col("count") / either)
@@ -34,8 +46,9 @@ def most_similar(probes: DataFrame, sequences: DataFrame, count: int = 5) -> Dat
 
 def _distinct_transitions(rows: DataFrame, id_column: str) -> DataFrame:
     texts = F.transform(transitions(F.col("tokens")), lambda t: topic_text(t.from_token, t.to_token))
+    transition = F.explode_outer("transitions").alias("transition")
     return (
         rows.select(id_column, F.array_distinct(texts).alias("transitions"))
-        .select(id_column, F.size("transitions").alias("size"), F.explode_outer("transitions").alias("transition"))
+        .select(id_column, F.size("transitions").alias("size"), transition)
         .dropna(subset="transition")
     )

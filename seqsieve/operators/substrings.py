@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqsieve.operators.anchors import BYTES, NeedleIndex
-from seqsieve.operators.rows import attach_flags, fold_copies, with_flag
+from seqsieve.operators.rows import fold_copies, with_flag, with_hits
 
 # No UTF-8 text has this byte. It opens every line and stands for the empty pattern, which is
 # thereby found once per line like any other.
@@ -44,15 +44,8 @@ def flag_by_substring(sequences: DataFrame, patterns: DataFrame, name: str = "ma
 
 def substring_hits(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
     """``sequences`` with ``hits``: how many pattern rows they contain, each counted once."""
-    tallies = (
-        _index(fold_copies(patterns, "pattern_id", "line"), "copies")
-        .search(_bodies(sequences))
-        .select("seq_id", "pattern_id", "copies")
-        .distinct()
-        .groupBy("seq_id")
-        .agg(F.sum("copies").alias("hits"))
-    )
-    return attach_flags(sequences, tallies).fillna(0, ["hits"])
+    found = _index(fold_copies(patterns, "pattern_id", "line"), "copies").search(_bodies(sequences))
+    return with_hits(sequences, found.select("seq_id", "pattern_id", "copies").distinct(), "copies")
 
 
 def _index(patterns: DataFrame, *keep: str) -> NeedleIndex:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from seqsieve.functions.arrays import after, bind, counted, integers, window
 from seqsieve.operators.joins import Lookup
-from seqsieve.operators.rows import attach_flags, fold_copies, with_pinned
+from seqsieve.operators.rows import fold_copies, with_hits, with_pinned
 from seqsieve.operators.runs import RunFinder
 from seqsieve.runtime import checkpoint
 
@@ -218,10 +218,5 @@ def any_order_hits(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
     second_rarest = F.coalesce(F.get("demands", 1).token, F.get("demands", 0).token)
     candidates = Lookup.of(by_rarity).probe(bodies, probes, "token")
     candidates = candidates.where(F.array_contains(tokens, second_rarest))
-    tallies = (
-        with_pinned(candidates, "covers", F.forall("demands", is_met))
-        .where("covers")
-        .groupBy("seq_id")
-        .agg(F.sum("copies").alias("hits"), F.min("pattern_id").alias("first_pattern_id"))
-    )
-    return attach_flags(sequences, tallies).fillna(0, ["hits"])
+    covered = with_pinned(candidates, "covers", F.forall("demands", is_met)).where("covers")
+    return with_hits(sequences, covered, "copies")

@@ -8,23 +8,26 @@ the one times its occurrences in the other. The pattern matches when the cocount
 from __future__ import annotations
 
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqsieve.functions.topics import MARKER, TOPIC
+from seqsieve.functions.topics import MARKER, TOPIC, sequence_topics
 from seqsieve.operators.inline_list import InlineList
-from seqsieve.operators.joins import UNBOUNDED, Lookup, row_bytes
+from seqsieve.operators.joins import UNBOUNDED, Lookup, fits_broadcast, row_bytes
+from seqsieve.operators.key_filter import KeyFilter
 from seqsieve.operators.postings import (
     PATTERN_TOPIC,
     Strategy,
     cocounts,
     counted_pattern_postings,
+    counted_postings,
     same_topic,
     sequence_postings,
 )
 from seqsieve.operators.prefix_index import PrefixIndex
-from seqsieve.operators.rows import attach_flags, with_flag, with_pinned
+from seqsieve.operators.rows import with_flag, with_hits, with_pinned
 
 # A topic join is used only while one posting meets at most this many postings of the other side.
 FAN_OUT_SETTING = "spark.seqsieve.maxTopicFanOut"
@@ -49,8 +52,9 @@ class TransitionMatcher:
         strategy: Strategy | str = Strategy.BROADCAST_PATTERNS,
         marker: str = MARKER,
     ):
-        weight = F.col("weight") if "weight" in patterns.columns else F.lit(1)
-        self._patterns = patterns.select("pattern_id", "tokens", weight.cast("long").alias("weight"))
+        weight = (F.col("weight") if "weight" in patterns.columns else F.lit(1)).cast("long")
+        self._patterns = patterns.select("pattern_id", "tokens", weight.alias("weight"))
+        self._spark = patterns.sparkSession
         self._strategy = Strategy(strategy)
         self._marker = marker
         self._indexes: dict[bool, PrefixIndex] = {}
@@ -58,31 +62,23 @@ class TransitionMatcher:
     def flag(self, sequences: DataFrame, name: str = "matched") -> DataFrame:
         """``sequences`` with a boolean that says whether some pattern matches."""
         if self._inline:
-            return with_pinned(sequences, name, F.size(self._inline.matches(F.col("tokens"))) > 0)
+            return with_pinned(sequences, name, self._inline.any_matches(F.col("tokens")))
         return with_flag(sequences, self._match_sequences(sequences, fold=True), name)
 
     def hits(self, sequences: DataFrame) -> DataFrame:
         """``sequences`` with ``hits`` (matching patterns) and their ``first_pattern_id``."""
         if self._inline:
-            matches = F.col("_matches")
-            hits = F.aggregate(matches.weight, F.lit(0).cast("long"), lambda total, one: total + one)
-            return with_pinned(sequences, "_matches", self._inline.matches(F.col("tokens"))).select(
-                *sequences.columns,
-                hits.alias("hits"),
-                F.get(matches, 0).pattern_id.alias("first_pattern_id"),
-            )
-        tallies = (
-            self._match_sequences(sequences, fold=True)
-            .groupBy("seq_id")
-            .agg(F.sum("weight").alias("hits"), F.min("pattern_id").alias("first_pattern_id"))
-        )
-        return attach_flags(sequences, tallies).fillna(0, ["hits"])
+            found = with_pinned(sequences, "_matches", self._inline.matches(F.col("tokens")))
+            hits = F.aggregate("_matches.weight", F.lit(0).cast("long"), lambda a, b: a + b)
+            first = F.get("_matches.pattern_id", 0)
+            return found.withColumns({"hits": hits, "first_pattern_id": first}).drop("_matches")
+        return with_hits(sequences, self._match_sequences(sequences, fold=True), "weight")
 
     def pairs(self, sequences: DataFrame, *keep: str) -> DataFrame:
         """``seq_id``, the sequence columns ``keep`` and ``pattern_id`` for every match."""
         if self._inline:
-            matches = self._inline.matches(F.col("tokens"))
-            return sequences.select("seq_id", *keep, F.explode(matches.pattern_id).alias("pattern_id"))
+            ids = self._inline.matches(F.col("tokens")).pattern_id
+            return sequences.select("seq_id", *keep, F.explode(ids).alias("pattern_id"))
         pairs = self._match_sequences(sequences, fold=False)
         if keep:
             pairs = pairs.join(sequences.select("seq_id", *keep), "seq_id")
@@ -94,23 +90,33 @@ class TransitionMatcher:
         This suits sequences too long to be one row. With ``fold``, one row may stand for several
         patterns.
         """
-        if self._joinable_patterns:
-            return _reaching_threshold(offered.join(self._joinable_patterns.rows, same_topic()))
+        size = UNBOUNDED if self._strategy is Strategy.SHUFFLE else self._profile.size
+        if not fits_broadcast(self._spark, size):
+            topics = KeyFilter(self._wanted, F.xxhash64(*PATTERN_TOPIC), self._profile.topics)
+            offered = topics.thin(offered, F.xxhash64(*TOPIC))
+        if self._profile.is_joinable:
+            wanted = Lookup.of_stored(self._wanted, size)
+            return _reaching_threshold(offered.join(wanted.rows, same_topic()))
         if fold not in self._indexes:
             allow_broadcast = self._strategy is not Strategy.SHUFFLE
-            self._indexes[fold] = PrefixIndex(self._patterns, self._marker, fold, allow_broadcast)
+            self._indexes[fold] = PrefixIndex(self._wanted, fold, allow_broadcast)
         return self._indexes[fold].matches(offered)
 
     def _match_sequences(self, sequences: DataFrame, fold: bool) -> DataFrame:
         offered = sequence_postings(sequences, self._marker).drop("pos")
-        if self._strategy is Strategy.BROADCAST_SEQUENCES:
-            counts = offered.groupBy("seq_id", *TOPIC).agg(F.count("*").alias("held"))
-            few = self._joinable(counts, TOPIC)
-            if few and few.is_broadcast:
-                joined = self._wanted.join(few.rows, same_topic())
-                shared = F.col("pattern_postings") * F.col("held")
-                return _reaching_threshold(joined.withColumn("pattern_postings", shared))
-        return self.match_postings(offered, fold)
+        if self._strategy is not Strategy.BROADCAST_SEQUENCES:
+            return self.match_postings(offered, fold)
+
+        few = counted_postings(sequences, sequence_topics(F.col("tokens"), self._marker), "seq_id")
+        profile = _Profile.of(few, TOPIC)
+        if not fits_broadcast(self._spark, profile.size):
+            return self.match_postings(offered, fold)
+        if not profile.is_joinable:
+            met = self._wanted.join(F.broadcast(few), same_topic(), "left_semi")
+            return PrefixIndex(met, fold).matches(offered)
+        joined = self._wanted.join(F.broadcast(few), same_topic())
+        shared = F.col("pattern_postings") * F.col("occurrences")
+        return _reaching_threshold(joined.withColumn("pattern_postings", shared))
 
     @cached_property
     def _inline(self) -> InlineList | None:
@@ -123,22 +129,27 @@ class TransitionMatcher:
         return counted_pattern_postings(self._patterns, "weight", marker=self._marker)
 
     @cached_property
-    def _joinable_patterns(self) -> Lookup | None:
-        return self._joinable(self._wanted, PATTERN_TOPIC)
-
-    def _joinable(self, counted_postings: DataFrame, topic: list[str]) -> Lookup | None:
-        """The postings as the lookup side of a topic join, unless one topic has too many."""
-        fan_out, size = (
-            counted_postings.groupBy(F.xxhash64(*topic))
-            .agg(F.count("*").alias("rows"), F.sum(row_bytes(counted_postings)).alias("size"))
-            .agg(F.max("rows"), F.sum("size"))
+    def _profile(self) -> _Profile:
+        return _Profile.of(self._wanted, PATTERN_TOPIC)
+
+
+class _Profile(NamedTuple):
+    """One side's counted postings: their bytes, their topics, and whether none is too crowded."""
+
+    size: int
+    topics: int
+    is_joinable: bool
+
+    @classmethod
+    def of(cls, counted: DataFrame, topic: list[str]) -> _Profile:
+        size, topics, fan_out = (
+            counted.groupBy(F.xxhash64(*topic))
+            .agg(F.count("*").alias("rows"), F.sum(row_bytes(counted)).alias("size"))
+            .agg(F.sum("size"), F.count("*"), F.max("rows"))
             .first()
         )
-        limit = counted_postings.sparkSession.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT))
-        if (fan_out or 0) > int(limit):
-            return None
-        shuffled = self._strategy is Strategy.SHUFFLE
-        return Lookup.of_stored(counted_postings, UNBOUNDED if shuffled else size or 0)
+        limit = int(counted.sparkSession.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT)))
+        return cls(size or 0, topics, (fan_out or 0) <= limit)
 
 
 def _reaching_threshold(joined: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark import SparkContext, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -66,6 +67,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_with_total(rows: DataFrame, value: Column) -> tuple[DataFrame, float]:
+    """:func:`checkpoint`, and the sum of ``value`` over the rows, taken in the same pass."""
+    observed = rows.observe("checkpointed", F.sum(value))
+    stored = checkpoint(observed)
+    # Read from the finished plan: an Observation waits for an event that a busy cluster may drop.
+    metrics = observed._jdf.queryExecution().observedMetrics().apply("checkpointed")
+    return stored, metrics.get(0) or 0
+
+
 def checkpoint_columnar(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, for wide rows that are read column by column."""
     spark = rows.sparkSession

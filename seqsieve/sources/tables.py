@@ -63,7 +63,7 @@ class Tables:
 
     def bulk_patterns(self) -> DataFrame:
         """The large pattern list, tokenised."""
-        return with_tokens(self.read("bulk_patterns"))
+        return with_tokens(spread(self.read("bulk_patterns"), "pattern_id"))
 
 
 def spread(table: DataFrame, key: str) -> DataFrame:

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqsieve.functions.tokens import file_lines
 from seqsieve.operators.joins import Lookup
 from seqsieve.operators.ordering import with_sum_before
 from seqsieve.runtime import checkpoint, checkpoint_columnar
+from seqsieve.sources.commits import (
+    MARK_SUCCESS,
+    SNAPSHOT,
+    latest_version,
+    list_commits,
+    new_commit_path,
+)
 
 RESULT_COLUMNS = ["line_no", "line", "matched"]
 RESULT_SCHEMA = "line_no bigint, line string, matched boolean"
@@ -37,18 +44,20 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     scanned = checkpoint_columnar(
         spark.read.text(path).select(
+            F.lit(path).alias("input"),
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("scan_id"),
             F.make_valid_utf8("value").alias("line"),
         )
     )
-    file = F.url_decode(F.replace(F.col("file"), F.lit("+"), F.lit("%2B")))
-    splits = scanned.groupBy(F.lit(path).alias("input"), "file", "split").agg(
-        F.min("scan_id").alias("first_id"), F.count("*").alias("lines")
-    )
-    shifts = with_sum_before(splits, "offset", F.col("lines"), ["input"], [file, "split"]).select(
-        "file", "split", (F.col("offset") - F.col("first_id")).alias("shift")
+    # The window has one row per split, which is no more than Spark lists to plan the scan.
+    plain_path = F.url_decode(F.replace(F.col("file"), F.lit("+"), F.lit("%2B")))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("input").orderBy(plain_path, "split"))
+    shifts = (
+        scanned.groupBy("input", "file", "split")
+        .agg(F.max("scan_id").alias("last_id"), F.count("*").alias("lines"))
+        .select("file", "split", (lines_so_far - 1 - F.col("last_id")).alias("shift"))
     )
     return scanned.join(Lookup.of(shifts).rows, ["file", "split"]).select(
         (F.col("scan_id") + F.col("shift")).alias("line_no"), "line"
@@ -72,32 +81,47 @@ def number_file_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def current_result(spark: SparkSession, path: str) -> str:
+    """The folder with the part files of the last result that was written to ``path`` in full."""
+    commits = list_commits(spark, path)
+    if not commits:
+        raise FileNotFoundError(f"no finished result at {path}")
+    return commits[-1].path
+
+
+def _next_result(spark: SparkSession, path: str) -> str:
+    return new_commit_path(path, latest_version(spark, path) + 1, SNAPSHOT)
+
+
 def write_result_folder(result: DataFrame, path: str) -> None:
-    """Replace ``path`` with unordered TSV parts. Lines that hold a tab or a quote are quoted."""
-    result.select(*RESULT_COLUMNS).write.mode("overwrite").options(**TSV_OPTIONS).csv(path)
+    """Replace the result at ``path`` with TSV parts. Lines that hold a tab or quote are quoted."""
+    writer = result.select(*RESULT_COLUMNS).write.options(**TSV_OPTIONS, **MARK_SUCCESS)
+    writer.csv(_next_result(result.sparkSession, path))
 
 
 def read_result_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read what :func:`write_result_folder` wrote."""
-    return spark.read.schema(RESULT_SCHEMA).options(**TSV_OPTIONS).csv(path).fillna("", ["line"])
+    """Read what :func:`write_result_folder` last wrote."""
+    reader = spark.read.schema(RESULT_SCHEMA).options(**TSV_OPTIONS)
+    return reader.csv(current_result(spark, path)).fillna("", ["line"])
 
 
 def write_ordered_result(result: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace ``path`` with unquoted TSV parts that, taken by name, are in line order.
+    """Replace the result at ``path`` with unquoted TSV parts that, by name, are in line order.
 
     ``single_file`` has one task write one part; it is for results known to be small.
     """
     parts = result.repartition(1) if single_file else result.repartitionByRange("line_no")
     row = F.concat_ws("\t", *(F.col(name).cast("string") for name in RESULT_COLUMNS))
-    parts.sortWithinPartitions("line_no").select(row).write.mode("overwrite").text(path)
+    writer = parts.sortWithinPartitions("line_no").select(row).write.options(**MARK_SUCCESS)
+    writer.text(_next_result(result.sparkSession, path))
 
 
 def read_ordered_result(spark: SparkSession, path: str) -> DataFrame:
-    """Read what :func:`write_ordered_result` wrote. The line lies between the outermost tabs."""
+    """Read what :func:`write_ordered_result` last wrote. The line lies between the outer tabs."""
     row = F.col("value")
     number, flag = F.substring_index(row, "\t", 1), F.substring_index(row, "\t", -1)
     width = F.length(row) - F.length(number) - F.length(flag) - 2
-    return spark.read.text(path).select(
+    return spark.read.text(current_result(spark, path)).select(
         number.cast("long").alias("line_no"),
         F.substring(row, F.length(number) + 2, width).alias("line"),
         flag.cast("boolean").alias("matched"),

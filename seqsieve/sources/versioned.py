@@ -1,33 +1,30 @@
 """Parquet tables that jobs can update safely without a table format.
 
-Each write goes to a new folder, named after its version, and counts only once Spark has marked it
-complete. So a stopped write leaves the earlier state readable, and repeating a version does
-nothing. Nothing is overwritten or removed. A table must have one writer at a time.
+Every write is a commit with a version number, and repeating a version does nothing.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seqsieve.sources.files import glob
+from seqsieve.sources.commits import (
+    INCREMENT,
+    MARK_SUCCESS,
+    SNAPSHOT,
+    Commit,
+    latest_version,
+    list_commits,
+    new_commit_path,
+)
 
-SNAPSHOT, INCREMENT = "snapshot", "increment"
 # After this many upserts the next one writes a snapshot, which bounds the work of a read.
 MAX_INCREMENTS = 16
 
 
-class Commit(NamedTuple):
-    version: int
-    kind: str
-    path: str
-
-
 class VersionedTable:
     """A snapshot and the increments after it.
 
@@ -45,7 +42,7 @@ class VersionedTable:
     @property
     def version(self) -> int:
         """The latest complete version, or -1 before the first write."""
-        return max((commit.version for commit in self._commits()), default=-1)
+        return latest_version(self._spark, self._path)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows, now or as they were after version ``as_of``."""
@@ -100,17 +97,10 @@ class VersionedTable:
             F.lit(version).cast("long").alias("_version"),
             F.lit(removed).alias("_removed"),
         )
-        stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            f"{self._path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-        )
+        stamped.write.options(**MARK_SUCCESS).parquet(new_commit_path(self._path, version, kind))
 
     def _commits(self) -> list[Commit]:
-        commits = []
-        for marker in glob(self._spark, f"{self._path}/*/_SUCCESS"):
-            folder = marker.path.rpartition("/")[0]
-            version, kind, _ = folder.rpartition("/")[2].split("-")
-            commits.append(Commit(int(version), kind, folder))
-        return commits
+        return list_commits(self._spark, self._path)
 
     def _live_commits(self, as_of: int | None) -> list[Commit]:
         commits = [commit for commit in self._commits() if as_of is None or commit.version <= as_of]

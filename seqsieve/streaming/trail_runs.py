@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seqsieve.functions.arrays import integers, window
 from seqsieve.functions.numbers import epoch_micros, micros
 from seqsieve.operators.histories import history_runs, trail_pieces
+from seqsieve.operators.joins import Lookup, hashed_equal
 from seqsieve.operators.rows import with_tokens
 from seqsieve.operators.runs import RunFinder
 from seqsieve.runtime import checkpoint
@@ -20,14 +22,15 @@ class TrailRunAlerts(FrontierJob):
     """Appends one alert per place where a pattern stands in a trail as an unbroken run.
 
     An event waits until no timely event can still be put before it; then it is *settled*. A run
-    is reported by the batch that settles its last event. To that end each trail's last settled
-    events are kept as its *tail*. Waiting events and tails are tables and not per-key state, so
-    that many tasks share the work on one busy trail.
+    is reported by the batch that settles its last event. To that end a trail whose last settled
+    events open a pattern keeps them as its *tail*; other trails keep nothing. Waiting events and
+    tails are tables and not per-key state, so that many tasks share the work on one busy trail.
     """
 
     def __init__(self, spark: SparkSession, path: str, patterns: DataFrame):
         super().__init__(spark, path)
         self._finder = RunFinder(with_tokens(patterns))
+        self._openings = Lookup.of(_openings(with_tokens(patterns))).rows
         self._waiting = self._table("waiting", PIECE_SCHEMA)
         self._tails = self._table("tails", PIECE_SCHEMA, "history_id")
         self._alerts = self._table("alerts", ALERT_SCHEMA)
@@ -43,7 +46,7 @@ class TrailRunAlerts(FrontierJob):
         trails = settled.unionByName(tails)
 
         self._alerts.append(self._runs_ending_in(settled, trails), version)
-        self._tails.upsert(self._last_events(trails), version)
+        self._tails.upsert(self._latest_events(trails), version, removed=F.col("spent"))
         self._waiting.replace(events.where(deadline >= frontier), version)
 
     def result(self) -> DataFrame:
@@ -62,7 +65,22 @@ class TrailRunAlerts(FrontierJob):
             )
         )
 
-    def _last_events(self, trails: DataFrame) -> DataFrame:
-        latest_first = Window.partitionBy("history_id").orderBy(F.desc("logged_at"), F.desc("piece_id"))
-        aged = trails.withColumn("age", F.row_number().over(latest_first))
-        return aged.where(F.col("age") < self._finder.longest)
+    def _latest_events(self, trails: DataFrame) -> DataFrame:
+        """Each trail's longest ending that opens a pattern, or else its last event as ``spent``."""
+        trail = Window.partitionBy("history_id")
+        latest_first = trail.orderBy(F.desc("logged_at"), F.desc("piece_id"))
+        age, tail_length = F.col("age"), F.max(F.array_size("opening")).over(trail)
+        return (
+            trails.withColumn("age", F.row_number().over(latest_first))
+            .where(age < self._finder.longest)
+            .withColumn("ending", F.reverse(F.flatten(F.collect_list("tokens").over(latest_first))))
+            .join(self._openings, hashed_equal(["ending"], ["opening"]), "left")
+            .withColumn("spent", age > F.zeroifnull(tail_length))
+            .where(~F.col("spent") | (age == 1))
+        )
+
+
+def _openings(patterns: DataFrame) -> DataFrame:
+    """The distinct runs with which some longer pattern begins."""
+    lengths = patterns.withColumn("length", F.explode(integers(1, F.size("tokens") - 1)))
+    return lengths.select(window(F.col("tokens"), 0, F.col("length")).alias("opening")).distinct()

@@ -104,7 +104,7 @@ def test_backfill_redoes_only_unfinished_days(spark, tables, tmp_path):
         return DailyBackfill(spark, str(tmp_path), tables.sequences(), tables.watch_patterns())
 
     def files_of(day):
-        return set(tmp_path.glob(f"result/log_date={day}/part-*"))
+        return set(tmp_path.glob(f"result/log_date={day}/*/part-*"))
 
     assert restarted().read().isEmpty()
     days = restarted().unfinished_days()
@@ -119,7 +119,7 @@ def test_backfill_redoes_only_unfinished_days(spark, tables, tmp_path):
     restarted().redo([days[1], date(1999, 1, 1)])
     assert restarted().run() == []
     assert finished and files_of(days[0]) == finished
-    assert half_written and files_of(days[2]).isdisjoint(half_written)
+    assert half_written and files_of(days[2]) > half_written
     result = restarted().read().select("seq_id", "log_date", "matched")
     assert_agrees_with_sql(result, upkeep.RESUMABLE_DAILY_BACKFILL_SQL, tables.data_dir)
 

@@ -9,7 +9,7 @@ from seqsieve.jobs import text_match
 from seqsieve.operators.joins import BROADCAST_SETTING
 from seqsieve.sources import text
 from tests import brute_force
-from tests.support import bag, table
+from tests.support import bag
 
 # Made-up lines with every character that a tab-separated file has trouble with.
 AWKWARD_LINES = [
@@ -28,13 +28,13 @@ JOBS = [
 
 
 def write_lines(path, lines):
-    path.parent.mkdir(exist_ok=True)
+    path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes("".join(f"{line}\n" for line in lines).encode())
     return str(path)
 
 
 def part_texts(folder):
-    return [part.read_bytes().decode() for part in sorted(folder.glob("part-*"))]
+    return [part.read_bytes().decode() for part in sorted(folder.glob("*/part-*"))]
 
 
 def test_lines_are_numbered_across_files_and_splits(spark, configure, any_size, tmp_path):
@@ -57,10 +57,11 @@ def test_every_line_end_compression_and_bad_bytes(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("job", "read_result", "rule"), JOBS)
-def test_job_keeps_every_line_and_replaces_a_stopped_run(spark, tmp_path, job, read_result, rule):
+def test_job_keeps_every_line_and_replaces_earlier_runs(spark, tmp_path, job, read_result, rule):
     write_lines(tmp_path / "a" / "1.txt", AWKWARD_LINES[:9])
     write_lines(tmp_path / "a" / "2.txt", AWKWARD_LINES[9:])
-    write_lines(tmp_path / "c" / "part-99999", ["99\tleft over\ttrue"])
+    for earlier in ("0-snapshot-done/part-0", "0-snapshot-done/_SUCCESS", "1-snapshot-half/part-0"):
+        write_lines(tmp_path / "c" / f"000000000{earlier}", ["99\tleft over\ttrue"])
     job(spark, str(tmp_path / "a"), write_lines(tmp_path / "b", PATTERNS), str(tmp_path / "c"))
     assert bag(read_result(spark, str(tmp_path / "c"))) == bag(
         (line_no, line, any(rule(line, pattern) for pattern in PATTERNS))
@@ -95,18 +96,26 @@ def test_sequences_that_are_not_few_give_ordered_parts(spark, configure, tmp_pat
 
 def test_bad_paths_are_refused_before_anything_is_written(spark, tmp_path):
     lines = write_lines(tmp_path / "in" / "part-0", ["1"])
-    notes = write_lines(tmp_path / "notes" / "keep.txt", ["precious"])
     refusals = [
         (FileNotFoundError, str(tmp_path / "missing"), str(tmp_path / "c")),
         (ValueError, lines, ""),
         (ValueError, lines, str(tmp_path / "in")),
-        (FileExistsError, lines, str(tmp_path / "notes")),
-        (FileExistsError, lines, notes),
+        (ValueError, str(tmp_path / "in"), str(tmp_path / "in" / "c")),
     ]
     for error, patterns, result in refusals:
         with pytest.raises(error):
             text_match.match_few_patterns(spark, lines, patterns, result)
-    assert sorted(path.name for path in tmp_path.rglob("*")) == ["in", "keep.txt", "notes", "part-0"]
+    assert sorted(path.name for path in tmp_path.rglob("*")) == ["in", "part-0"]
+
+
+def test_other_files_at_the_result_path_are_left_alone(spark, tmp_path):
+    lines, result = write_lines(tmp_path / "a", ["1"]), tmp_path / "c"
+    write_lines(result / "notes.txt", ["keep"])
+    with pytest.raises(FileNotFoundError):
+        text.read_result_folder(spark, str(result))
+    text_match.match_few_patterns(spark, lines, lines, str(result))
+    assert (result / "notes.txt").read_text() == "keep\n"
+    assert text.read_result_folder(spark, str(result)).collect() == [(0, "1", True)]
 
 
 def test_command_line(spark, data_root, tmp_path, capsys):
