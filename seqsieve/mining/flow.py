@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seqsieve.functions.topics import TOPIC, transitions
 from seqsieve.operators.joins import ROW_OVERHEAD, WORD, Lookup, fits_broadcast
 from seqsieve.operators.postings import marked_postings, postings, topic_totals
+from seqsieve.operators.rows import deal_out
 from seqsieve.runtime import checkpoint, checkpoint_with_total
 
 
@@ -51,7 +52,7 @@ def rank_tokens(sequences: DataFrame, iterations: int = 20, damping: float = 0.8
     scores_size = token_count * (ROW_OVERHEAD + 2 * WORD)
     if fits_broadcast(sequences.sparkSession, scores_size):
         # No iteration then shuffles, and no token has more edges than fit in a broadcast.
-        edges = edges.repartition(sequences.sparkSession.sparkContext.defaultParallelism, "target")
+        edges = deal_out(edges, "target")
     edges.persist()
 
     # A score is what the token received along edges plus an even share of everything else.

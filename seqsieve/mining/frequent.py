@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from seqsieve.functions.arrays import after, integers, window
 from seqsieve.functions.tokens import SEPARATOR, join_tokens
 from seqsieve.operators.joins import Lookup
-from seqsieve.operators.rows import fold_copies
+from seqsieve.operators.rows import deal_out, fold_copies
 from seqsieve.operators.runs import RunFinder
 from seqsieve.runtime import checkpoint
 
@@ -56,7 +56,7 @@ def _count_runs(lines: DataFrame, shortest: int, longest: int) -> DataFrame:
     first, beyond, length = F.col("first"), F.col("beyond"), F.col("pattern_len")
     run = join_tokens(window(F.col("tokens"), F.col("start"), length))
     return (
-        lines.repartition("seq_id")
+        deal_out(lines, "seq_id")
         .select("*", F.inline("stretches"))
         .withColumn("pattern_len", F.explode(integers(shortest, F.least(beyond - first, F.lit(longest)))))
         .withColumn("start", F.explode(integers(first, beyond - length)))
@@ -138,13 +138,10 @@ def mine_subsequences(
 
 def _only_tokens(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     """The lines without the tokens that are not ``wanted``."""
-    return checkpoint(
-        lines.select("seq_id", "copies", F.posexplode("tokens").alias("pos", "token"))
-        .join(Lookup.of_stored(wanted.select("token")).rows, "token")
-        .repartition(lines.sparkSession.sparkContext.defaultParallelism, "seq_id")
-        .groupBy("seq_id", "copies")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "token")))["token"].alias("tokens"))
-    )
+    placed = lines.select("seq_id", "copies", F.posexplode("tokens").alias("pos", "token"))
+    kept = deal_out(placed.join(Lookup.of_stored(wanted.select("token")).rows, "token"), "seq_id")
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "token")))
+    return checkpoint(kept.groupBy("seq_id", "copies").agg(in_order["token"].alias("tokens")))
 
 
 def _extend(states: DataFrame, tokens: Column) -> DataFrame:

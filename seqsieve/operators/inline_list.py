@@ -24,7 +24,7 @@ MAX_POSTINGS_PER_TOKEN = 128
 MAX_TOPIC_BYTES = 2048
 
 # Spark searches a map from end to end, so the table is an array of this many tiny maps.
-BUCKETS = 1024
+BUCKETS = 2**10
 
 
 class InlineList:
@@ -34,13 +34,15 @@ class InlineList:
         thresholds = Counter((row.pattern_id, row.weight) for row in listed)
         patterns = sorted(thresholds)
         number = {pattern_id: nth for nth, (pattern_id, _) in enumerate(patterns)}
-        buckets = [defaultdict(lambda: defaultdict(list)) for _ in range(BUCKETS)]
+        buckets = [defaultdict(list) for _ in range(BUCKETS)]
         for row in listed:
-            from_token, to_token = row.topic
-            buckets[row.bucket][from_token][to_token].append(number[row.pattern_id])
+            entries = buckets[row.bucket][row.topic.from_token]
+            entries.append({"vote": number[row.pattern_id], "next": row.topic.to_token})
+            if row.topic.to_token == marker:
+                # The token's singleton meets this posting too, whatever follows the token.
+                entries.append({"vote": number[row.pattern_id], "next": None})
 
-        self._marker = marker
-        self._table = _literal(buckets, "array<map<string,map<string,array<int>>>>")
+        self._table = _literal(buckets, "array<map<string,array<struct<vote:int,next:string>>>>")
         self._thresholds = _literal([thresholds[pattern] for pattern in patterns], "array<int>")
         self._patterns = _literal(
             [{"pattern_id": pattern_id, "weight": weight} for pattern_id, weight in patterns],
@@ -79,12 +81,10 @@ class InlineList:
 
     def _winning_votes(self, tokens: Column) -> Column:
         def votes_at(token: Column, at: Column) -> Column:
-            by_next = F.try_element_at(F.get(self._table, _bucket(token)), token)
-            as_transition, as_singleton = (
-                F.coalesce(F.try_element_at(by_next, second), F.array())
-                for second in (F.get(tokens, at + 1), F.lit(self._marker))
-            )
-            return F.when(by_next.isNull(), F.array()).otherwise(F.concat(as_transition, as_singleton))
+            entries = F.try_element_at(F.get(self._table, _bucket(token)), token)
+            following = F.get(tokens, at + 1)
+            met = F.filter(entries, lambda entry: entry.next.isNull() | (entry.next == following))
+            return F.coalesce(met.vote, F.array())
 
         def winning(votes: Column) -> Column:
             return F.filter(
@@ -95,7 +95,7 @@ class InlineList:
 
 
 def _bucket(token: Column) -> Column:
-    return F.pmod(F.hash(token), F.lit(BUCKETS))
+    return F.hash(token).bitwiseAND(BUCKETS - 1)
 
 
 def _literal(value: list, data_type: str) -> Column:

@@ -25,6 +25,16 @@ def with_pinned(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
+def deal_out(rows: DataFrame, key: str) -> DataFrame:
+    """Partition ``rows`` by ``key`` over at least all cores, ahead of a step that multiplies them.
+
+    Adaptive execution would size the partitions by their present bytes, and so make too few.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), key)
+
+
 def fold_copies(rows: DataFrame, id_column: str, *content: str) -> DataFrame:
     """One row per distinct ``content``, with its smallest id and its number of ``copies``.
 

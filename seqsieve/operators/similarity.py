@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seqsieve.functions.topics import topic_text, transitions
 from seqsieve.operators.joins import Lookup, hashed_equal
+from seqsieve.operators.rows import deal_out
 
 
 def most_similar(probes: DataFrame, sequences: DataFrame, count: int = 5) -> DataFrame:
@@ -32,7 +33,7 @@ def most_similar(probes: DataFrame, sequences: DataFrame, count: int = 5) -> Dat
     either = F.col("probe_size") + F.col("size") - F.col("count")
     best_first = Window.partitionBy("probe_id").orderBy(F.desc("similarity"), "seq_id")
     return (
-        contenders.repartition("seq_id")
+        deal_out(contenders, "seq_id")
         .select("seq_id", "size", F.explode("shared").alias("number"))
         .join(Lookup.of(wanted.join(numbers, "wanted").drop("wanted")).rows, "number")
         .groupBy("seq_id", "probe_id", "size", "probe_size")

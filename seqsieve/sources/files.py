@@ -12,18 +12,13 @@ class Entry(NamedTuple):
 
     path: str
     size: int
-    is_folder: bool
-
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
 
 
 def glob(spark: SparkSession, pattern: str) -> list[Entry]:
     """What matches a Hadoop glob pattern or plain path, sorted by path."""
     file_system, path = _resolve(spark, pattern)
     found = file_system.globStatus(path) or []
-    return sorted(Entry(s.getPath().toString(), s.getLen(), s.isDirectory()) for s in found)
+    return sorted(Entry(status.getPath().toString(), status.getLen()) for status in found)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
