@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -10,8 +11,11 @@ from pyspark.sql import functions as F
 
 def window(values: Column, start: Column | int, length: Column | int) -> Column:
     """Up to ``length`` elements from ``start``. Negative arguments count as zero."""
-    zero = F.lit(0)
-    return F.slice(values, F.greatest(F.lit(start), zero) + 1, F.greatest(F.lit(length), zero))
+    return F.slice(values, _at_least_zero(start) + 1, _at_least_zero(length))
+
+
+def _at_least_zero(value: Column | int) -> Column | int:
+    return max(value, 0) if isinstance(value, int) else F.greatest(value, F.lit(0))
 
 
 def after(values: Column, count: Column | int) -> Column:
@@ -19,6 +23,11 @@ def after(values: Column, count: Column | int) -> Column:
     return window(values, count, F.size(values))
 
 
+def backwards(values: Column, before: Column, length: Column) -> Column:
+    """Up to ``length`` elements that precede position ``before``, the nearest first."""
+    return F.reverse(window(values, before - length, F.least(before, length)))
+
+
 def integers(first: Column | int, last: Column | int, step: Column | int = 1) -> Column:
     """``first`` to ``last`` inclusive. Unlike ``sequence`` it is empty when ``last`` is smaller."""
     first, last = F.lit(first), F.lit(last)
@@ -30,22 +39,6 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def counted(values: Column) -> Column:
-    """The distinct elements, sorted, as ``(value, count)``. Elements must not be null."""
-
-    def runs_of(ordered: Column) -> Column:
-        edges = F.filter(
-            F.sequence(F.lit(0), F.size(ordered)),
-            lambda at: ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1)),
-        )
-        return bind(
-            edges,
-            lambda edge: F.transform(
-                after(edge, 1),
-                lambda end, run: F.struct(
-                    F.get(ordered, end - 1).alias("value"), (end - F.get(edge, run)).alias("count")
-                ),
-            ),
-        )
-
-    return bind(F.sort_array(values), runs_of)
+def literal(value: list, data_type: str) -> Column:
+    """A nested constant. As JSON it reaches the JVM in one call, not in one call per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -14,7 +14,7 @@ from seqsieve.operators.rows import with_tokens
 from seqsieve.operators.transitions import TransitionMatcher
 from seqsieve.sources.versioned import VersionedTable, empty_table
 
-RESULT_SCHEMA = "seq_id bigint, line string, matched boolean, log_date date"
+RESULT_SCHEMA = "log_date date, seq_id bigint, line string, matched boolean"
 LEDGER_SCHEMA = "log_date date, attempt string"
 
 
@@ -71,7 +71,7 @@ class DailyBackfill:
         reader = self._spark.read.schema(f"{RESULT_SCHEMA}, attempt string")
         finished = Lookup.of(self._ledger.read()).rows
         stored = reader.parquet(self._result_path)
-        return stored.join(finished, ["log_date", "attempt"], "left_semi").select(stored.columns[:-1])
+        return stored.join(finished, ["log_date", "attempt"], "left_semi").drop("attempt")
 
 
 def _may_belong_to(days: Sequence[date]) -> Column:

@@ -54,7 +54,8 @@ def screen(sequences: DataFrame, path: str) -> DataFrame:
         "seq_id", _fingerprint(window(tokens, start, F.coalesce("full_len", width)), modulus)
     )
     whole_patterns = lookup.rows.where(F.col("full_len").isNull())
-    return with_flag(sequences, whole_runs.join(whole_patterns, "fingerprint", "left_semi"), "maybe")
+    passed = whole_runs.join(whole_patterns, "fingerprint", "left_semi")
+    return with_flag(sequences, passed, "maybe")
 
 
 def _fingerprint(tokens: Column, modulus: int) -> Column:

@@ -78,7 +78,7 @@ def check_paths(spark: SparkSession, inputs: list[str], result: str) -> None:
         raise ValueError("the paths of the sequences, the patterns and the result are all required")
     target = f"{qualified(spark, result)}/"
     for path in inputs:
-        found = [f"{entry.path}/" for entry in glob(spark, path)]
+        found = [f"{source}/" for source in glob(spark, path)]
         if not found:
             raise FileNotFoundError(f"input does not exist: {path}")
         if any(source.startswith(target) or target.startswith(source) for source in found):

@@ -15,8 +15,8 @@ from seqsieve.operators.postings import (
     marked_postings,
     topic_totals,
 )
-from seqsieve.operators.rows import unfold_copies, with_tokens
-from seqsieve.operators.runs import distinct_runs
+from seqsieve.operators.rows import fold_copies, unfold_copies, with_tokens
+from seqsieve.runtime import checkpoint
 from seqsieve.sources.versioned import VersionedTable
 
 POSTINGS_SCHEMA = (
@@ -39,7 +39,8 @@ class TopicIndex:
         rebalancing spreads a hot topic's range over many files."""
         rows = _index_rows(with_tokens(sequences))
         ranged = rows.withColumn("range", F.shiftright("topic_hash", 64 - RANGE_BITS))
-        self._postings.replace(ranged.hint("rebalance", "range").sortWithinPartitions("topic_hash"), 0)
+        clustered = ranged.hint("rebalance", "range").sortWithinPartitions("topic_hash")
+        self._postings.replace(clustered, 0)
 
     def apply(self, edits: DataFrame) -> None:
         """Withdraw the postings of the sequences that ``edits`` change, and add their new ones."""
@@ -60,7 +61,7 @@ class TopicIndex:
     def lookup(self, patterns: DataFrame) -> DataFrame:
         """Per pattern: the sequences that share a topic, those that match, and the first match."""
         patterns = with_tokens(patterns)
-        folded = distinct_runs(patterns)
+        folded = checkpoint(fold_copies(patterns, "pattern_id", "tokens"))
         wanted = counted_pattern_postings(folded)
         offered = self._postings.read()
         hashes = wanted.select(F.xxhash64(*PATTERN_TOPIC)).distinct().take(MAX_PUSHED_TOPICS + 1)
@@ -77,7 +78,7 @@ class TopicIndex:
             )
         )
         return (
-            unfold_copies(patterns, folded, answers, "pattern_id")
+            unfold_copies(patterns, folded, answers)
             .select(*answers.columns)
             .fillna(0, ["candidate_count", "matched_count"])
         )

@@ -20,7 +20,7 @@ class Validated(NamedTuple):
 
 
 def validate_lines(lines: DataFrame, path: str) -> Validated:
-    """Write each row, unchanged, to ``verdict=clean`` or ``verdict=quarantine`` under a new ``path``.
+    """Write each row, unchanged, to the clean or the quarantine partition of a new ``path``.
 
     One write fills both tables, so that every row lands in exactly one.
     """

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqsieve.mining.link_batches import collapse_links
+from seqsieve.operators.joins import Lookup
 from seqsieve.runtime import checkpoint, portable
 
 LINK_SCHEMA = "node bigint, parent bigint"
@@ -35,19 +36,23 @@ def _is_settled(links: DataFrame) -> bool:
     roles = links.select("node", F.lit(True).alias("is_child")).unionByName(
         links.select(F.col("parent").alias("node"), F.lit(False).alias("is_child"))
     )
-    tallies = roles.groupBy("node").agg(F.bool_or("is_child").alias("is_child"), F.count("*").alias("links"))
+    tallies = roles.groupBy("node").agg(
+        F.bool_or("is_child").alias("is_child"), F.count("*").alias("links")
+    )
     return tallies.where(F.col("is_child") & (F.col("links") > 1)).isEmpty()
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest neighbour."""
-    lowest = links.groupBy(F.col("node").alias("middle")).agg(F.min("parent").alias("lowest"))
-    joined = links.join(lowest, F.col("parent") == F.col("middle"), "left")
+    joined = links.join(_lowest_parents(links).toDF("parent", "lowest"), "parent", "left")
     return joined.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of them."""
-    lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    return links.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("parent"))
+    return links.join(_lowest_parents(links), "node").select(moved, "lowest").toDF("node", "parent")
+
+
+def _lowest_parents(links: DataFrame) -> DataFrame:
+    return Lookup.of(links.groupBy("node").agg(F.min("parent").alias("lowest"))).rows

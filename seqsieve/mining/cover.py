@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqsieve.operators.runs import RunFinder, distinct_runs
+from seqsieve.operators.runs import RunFinder
 from seqsieve.runtime import checkpoint
 
 # How many leading patterns one pass compares. Their overlaps take at most 2 ** SHORTLIST rows.
@@ -23,7 +23,7 @@ def greedy_cover(sequences: DataFrame, patterns: DataFrame, picks: int = 20) ->
     settles several picks: all those that stay ahead of the best pattern left off the shortlist.
     """
     held_sets = checkpoint(
-        RunFinder(distinct_runs(patterns))
+        RunFinder.for_distinct(patterns)
         .occurrences(sequences)
         .groupBy("seq_id")
         .agg(F.sort_array(F.collect_set("pattern_id")).alias("held"))

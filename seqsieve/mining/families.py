@@ -25,7 +25,8 @@ def topic_families(patterns: DataFrame) -> DataFrame:
         .where(F.col("parent") < F.col("last"))
     )
     links = postings.join(Lookup.of(hubs).rows, TOPIC).where(F.col("node") > F.col("parent"))
-    members = smallest_connected(checkpoint(links.select("node", "parent"))).toDF("pattern_id", "family_id")
+    components = smallest_connected(checkpoint(links.select("node", "parent")))
+    members = components.toDF("pattern_id", "family_id")
     sizes = members.groupBy("family_id").agg((F.count("*") + 1).alias("family_size"))
     return (
         patterns.join(members, "pattern_id", "left")

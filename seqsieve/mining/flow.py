@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqsieve.functions.topics import TOPIC, transitions
-from seqsieve.operators.joins import ROW_OVERHEAD, WORD, Lookup, fits_broadcast
+from seqsieve.operators.joins import Lookup, fits_broadcast, row_bytes
 from seqsieve.operators.postings import marked_postings, postings, topic_totals
 from seqsieve.operators.rows import deal_out
-from seqsieve.runtime import checkpoint, checkpoint_with_total
+from seqsieve.runtime import checkpoint, checkpoint_with
 
 
 def transition_counts(sequences: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def transition_counts(sequences: DataFrame) -> DataFrame:
 
 
 def transition_table(sequences: DataFrame) -> DataFrame:
-    """Each transition's ``occurrences``, ``seq_count`` and ``probability`` given its first token."""
+    """Each transition's ``occurrences``, ``seq_count`` and conditional ``probability``."""
     counts = topic_totals(marked_postings(sequences, transitions(F.col("tokens"))))
     return _with_probability(counts.withColumnRenamed("postings", "occurrences"))
 
@@ -41,34 +41,37 @@ def rank_tokens(sequences: DataFrame, iterations: int = 20, damping: float = 0.8
     """
     distinct = sequences.select(F.explode_outer("tokens").alias("token")).dropna().distinct()
     numbered = distinct.withColumn("node", F.monotonically_increasing_id())
-    tokens, token_count = checkpoint_with_total(numbered, F.lit(1))
-    numbers = Lookup.of_stored(tokens).rows
-    edges = (
-        _with_probability(transition_counts(sequences))
-        .join(numbers.toDF("from_token", "node"), "from_token")
-        .join(numbers.toDF("to_token", "target"), "to_token")
-        .select("node", "target", "probability")
-    )
-    scores_size = token_count * (ROW_OVERHEAD + 2 * WORD)
-    if fits_broadcast(sequences.sparkSession, scores_size):
-        # No iteration then shuffles, and no token has more edges than fit in a broadcast.
+    tokens, measured = checkpoint_with(numbered, rows=F.count("*"), size=F.sum(row_bytes(numbered)))
+    token_count, size = max(measured["rows"], 1), measured["size"]
+
+    edges = checkpoint(_edges(sequences, tokens, size))
+    if fits_broadcast(sequences.sparkSession, size):
+        # No iteration then shuffles, and no token has more edges than there are broadcast scores.
         edges = deal_out(edges, "target")
     edges.persist()
-
-    # A score is what the token received along edges plus an even share of everything else.
-    received, passed_on = tokens.select("node", F.lit(0.0).alias("received")), 0.0
-
-    def score() -> Column:
-        return F.zeroifnull("received") + (1 - passed_on) / max(token_count, 1)
-
+    scores = tokens.select("node", F.lit(1 / token_count).alias("score"))
     try:
         for _ in range(iterations):
             inflow = (
-                edges.join(Lookup.of_stored(received, scores_size).rows, "node", "left")
+                edges.join(Lookup.of_stored(scores, size).rows, "node")
                 .groupBy(F.col("target").alias("node"))
-                .agg((damping * F.sum(score() * F.col("probability"))).alias("received"))
+                .agg((damping * F.sum(F.col("score") * F.col("probability"))).alias("score"))
             )
-            received, passed_on = checkpoint_with_total(inflow, F.col("received"))
+            inflow, measured = checkpoint_with(inflow, total=F.sum("score"))
+            even_share = (1 - measured["total"]) / token_count
+            scores = inflow.withColumn("score", F.col("score") + even_share)
     finally:
         edges.unpersist()
-    return tokens.join(received, "node", "left").select("token", score().alias("score"))
+    return tokens.join(scores, "node").select("token", "score")
+
+
+def _edges(sequences: DataFrame, tokens: DataFrame, tokens_size: int) -> DataFrame:
+    """``node, target, probability``. An empty loop keeps each node among the targets."""
+    numbers = Lookup.of_stored(tokens, tokens_size).rows
+    return (
+        _with_probability(transition_counts(sequences))
+        .join(numbers.toDF("from_token", "node"), "from_token")
+        .join(numbers.toDF("to_token", "target"), "to_token")
+        .select("node", "target", "probability")
+        .union(tokens.select("node", "node", F.lit(0.0)))
+    )

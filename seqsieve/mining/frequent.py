@@ -18,7 +18,7 @@ from seqsieve.functions.tokens import SEPARATOR, join_tokens
 from seqsieve.operators.joins import Lookup
 from seqsieve.operators.rows import deal_out, fold_copies
 from seqsieve.operators.runs import RunFinder
-from seqsieve.runtime import checkpoint
+from seqsieve.runtime import checkpoint, checkpoint_with
 
 # Each pass counts runs up to this many times as long as those of the pass before.
 LENGTH_GROWTH = 4
@@ -33,13 +33,13 @@ def mine_runs(
     of a frequent run are frequent, so each pass looks only inside the stretches that the longest
     runs of the previous pass cover without a break. The passes grow with the log of the length.
     """
-    lines = fold_copies(sequences, "seq_id", "tokens")
-    needed = _rows_needed(lines, min_rows, min_share)
+    lines, needed = _lines_and_threshold(sequences, min_rows, min_share)
     whole = F.struct(F.lit(0).alias("first"), F.size("tokens").alias("beyond"))
     lines = lines.withColumn("stretches", F.array(whole))
     passes, shortest, longest = [], 2, 2
     while True:
-        passes.append(checkpoint(_count_runs(lines, shortest, longest).where(F.col("support") >= needed)))
+        counts = _count_runs(lines, shortest, longest)
+        passes.append(checkpoint(counts.where(F.col("support") >= needed)))
         extendable = passes[-1].where(F.col("pattern_len") == longest)
         if extendable.isEmpty():
             return _with_closed(reduce(DataFrame.unionByName, passes))
@@ -47,18 +47,23 @@ def mine_runs(
         shortest, longest = longest + 1, longest * LENGTH_GROWTH
 
 
-def _rows_needed(lines: DataFrame, min_rows: int, min_share: Fraction) -> int:
-    rows = lines.where(F.size("tokens") > 0).agg(F.sum("copies")).first()[0] or 0
-    return max(min_rows, math.ceil(rows * min_share))
+def _lines_and_threshold(
+    sequences: DataFrame, min_rows: int, min_share: Fraction
+) -> tuple[DataFrame, int]:
+    """The distinct lines that have tokens, with their ``copies``, and the support needed."""
+    folded = fold_copies(sequences, "seq_id", "tokens").where(F.size("tokens") > 0)
+    lines, measured = checkpoint_with(folded, rows=F.sum("copies"))
+    return lines, max(min_rows, math.ceil(measured["rows"] * min_share))
 
 
 def _count_runs(lines: DataFrame, shortest: int, longest: int) -> DataFrame:
     first, beyond, length = F.col("first"), F.col("beyond"), F.col("pattern_len")
+    lengths = integers(shortest, F.least(beyond - first, F.lit(longest)))
     run = join_tokens(window(F.col("tokens"), F.col("start"), length))
     return (
         deal_out(lines, "seq_id")
         .select("*", F.inline("stretches"))
-        .withColumn("pattern_len", F.explode(integers(shortest, F.least(beyond - first, F.lit(longest)))))
+        .withColumn("pattern_len", F.explode(lengths))
         .withColumn("start", F.explode(integers(first, beyond - length)))
         .select("seq_id", "copies", run.alias("line"), "pattern_len")
         .distinct()
@@ -69,8 +74,9 @@ def _count_runs(lines: DataFrame, shortest: int, longest: int) -> DataFrame:
 
 def _narrow_stretches(lines: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """The lines in which ``runs`` occur at successive positions, with those ``stretches``."""
-    as_patterns = runs.select(F.lit(0).alias("pattern_id"), F.split("line", SEPARATOR).alias("tokens"))
-    streak = F.col("start_pos") - F.row_number().over(Window.partitionBy("seq_id").orderBy("start_pos"))
+    as_patterns = runs.select(F.lit(0), F.split("line", SEPARATOR)).toDF("pattern_id", "tokens")
+    in_order = Window.partitionBy("seq_id").orderBy("start_pos")
+    streak = F.col("start_pos") - F.row_number().over(in_order)
     stretches = (
         RunFinder(as_patterns)
         .occurrences(lines)
@@ -88,10 +94,8 @@ def _with_closed(runs: DataFrame) -> DataFrame:
     tokens = F.split("line", SEPARATOR)
     shortened = [join_tokens(window(tokens, start, F.col("pattern_len") - 1)) for start in (0, 1)]
     absorbed = runs.select(F.explode(F.array(*shortened)).alias("line"), "support").distinct()
-    return (
-        runs.join(absorbed.withColumn("closed", F.lit(False)), ["line", "support"], "left")
-        .select("line", "pattern_len", "support", F.col("closed").isNull().alias("closed"))
-    )
+    marked = runs.join(absorbed.withColumn("closed", F.lit(False)), ["line", "support"], "left")
+    return marked.select("line", "pattern_len", "support", "closed").fillna(True, ["closed"])
 
 
 def mine_subsequences(
@@ -105,8 +109,7 @@ def mine_subsequences(
     Orders grow one token per pass, each from its earliest place in a line. A token is tried after
     an order only if it is frequent after that order less its first token.
     """
-    lines = fold_copies(sequences, "seq_id", "tokens")
-    needed = _rows_needed(lines, min_rows, min_share)
+    lines, needed = _lines_and_threshold(sequences, min_rows, min_share)
 
     def frequent_among(states: DataFrame, tokens: Column) -> DataFrame:
         tried = states.select("prefix", "copies", F.explode(tokens).alias("token"))
@@ -129,11 +132,10 @@ def mine_subsequences(
             followers.withColumnRenamed("prefix", "shorter"), "shorter"
         )
         levels.append(frequent_among(tried, a_follower))
-    orders = [
-        level.select(F.concat("prefix", "token").alias("line"), F.lit(length).alias("pattern_len"), "support")
-        for length, level in enumerate(levels, start=2)
-    ]
-    return reduce(DataFrame.unionByName, orders)
+    line = F.concat("prefix", "token")
+    return reduce(DataFrame.unionByName, levels).select(
+        line.alias("line"), F.size(F.split(line, SEPARATOR)).alias("pattern_len"), "support"
+    )
 
 
 def _only_tokens(lines: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ def _to_stars(links: pa.Table) -> pa.RecordBatch:
     left, right = np.split(numbered, 2)
     root = np.arange(len(ids))
     while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        lower, higher = np.sort([root[left], root[right]], axis=0)
+        np.minimum.at(root, higher, lower)
         while (root[root] != root).any():
             root = root[root]
     has_parent = ids != ids[root]

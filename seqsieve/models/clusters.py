@@ -7,7 +7,9 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HASHED_TOKENS = 2**16
+from seqsieve.runtime import checkpoint_with
+
+HASHED_TOKENS = 2**15
 
 
 def cluster_by_tokens(
@@ -18,10 +20,10 @@ def cluster_by_tokens(
     Tokens are hashed, so the centres have a fixed size however large the vocabulary is.
     """
     counter = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_TOKENS)
-    vectors = counter.transform(sequences.where(F.size("tokens") > 0)).select("seq_id", "features")
-    if vectors.isEmpty():
+    counted = counter.transform(sequences.where(F.size("tokens") > 0))
+    vectors, measured = checkpoint_with(counted.select("seq_id", "features"), rows=F.count("*"))
+    if not measured["rows"]:
         return vectors.select("seq_id", F.lit(0).alias("cluster_id"))
-    k_means = KMeans(
-        k=clusters, distanceMeasure="cosine", maxIter=iterations, seed=seed, predictionCol="cluster_id"
-    )
-    return k_means.fit(vectors).transform(vectors).drop("features")
+    k_means = KMeans(k=clusters, maxIter=iterations, seed=seed, predictionCol="cluster_id")
+    model = k_means.setDistanceMeasure("cosine").setSolver("row").fit(vectors)
+    return model.transform(vectors).drop("features")

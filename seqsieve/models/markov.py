@@ -33,6 +33,7 @@ class TransitionModel:
             self._tokens.groupBy("token")
             .agg(F.count("*").alias("occurrences"))
             .agg(F.min(F.struct(rarity, "token"))["token"])
+            .scalar()
         )
         return (
             sequences.select(
@@ -42,7 +43,7 @@ class TransitionModel:
             )
             .dropna(subset="from_token")
             .join(Lookup.of(followers).rows, "from_token", "left")
-            .select("seq_id", "actual", F.coalesce("follower", commonest.scalar()).alias("predicted"))
+            .select("seq_id", "actual", F.coalesce("follower", commonest).alias("predicted"))
         )
 
     def surprise(self, sequences: DataFrame) -> DataFrame:
@@ -50,12 +51,12 @@ class TransitionModel:
         transitions under add-one smoothing, and how many of them are ``unseen``."""
         vocabulary = self._tokens.distinct().count() + 1
         seen = Lookup.of_stored(self._counts.toDF(*PATTERN_TOPIC, "occurrences"))
-        totals = Lookup.of(self._counts.groupBy("from_token").agg(F.sum("occurrences").alias("total")))
+        totals = self._counts.groupBy("from_token").agg(F.sum("occurrences").alias("total"))
         probability = (F.zeroifnull("occurrences") + 1) / (F.zeroifnull("total") + vocabulary)
         return (
             postings(sequences, transitions(F.col("tokens")), "seq_id")
             .join(seen.rows, same_topic(), "left")
-            .join(totals.rows, "from_token", "left")
+            .join(Lookup.of(totals).rows, "from_token", "left")
             .groupBy("seq_id")
             .agg(
                 F.avg(-F.ln(probability)).alias("surprise"),

@@ -27,11 +27,14 @@ def learn_vectors(sequences: DataFrame, min_contexts: int = 10) -> DataFrame:
     information with the token, damped where it was rarely seen, and hashed with a random sign
     onto a fixed number of axes. ``signatures`` are weighted min-hashes of the contexts.
     """
-    both_sides = F.array(
-        F.struct(F.col("from_token").alias("token"), F.xxhash64("to_token", F.lit(1)).alias("context")),
-        F.struct(F.col("to_token").alias("token"), F.xxhash64("from_token", F.lit(-1)).alias("context")),
+    seen = checkpoint(transition_counts(sequences)).select(
+        "occurrences",
+        F.stack(
+            F.lit(2),
+            *(F.col("from_token"), F.xxhash64("to_token", F.lit("after"))),
+            *(F.col("to_token"), F.xxhash64("from_token", F.lit("before"))),
+        ).alias("token", "context"),
     )
-    seen = checkpoint(transition_counts(sequences)).select("occurrences", F.inline(both_sides))
     per_token = seen.groupBy("token").agg(F.sum("occurrences").alias("token_total"))
     per_context = seen.groupBy("context").agg(F.sum("occurrences").alias("context_total"))
     total = seen.agg(F.sum("occurrences")).scalar()
@@ -54,7 +57,8 @@ def learn_vectors(sequences: DataFrame, min_contexts: int = 10) -> DataFrame:
         .repartition("token")
         .groupBy("token")
         .agg(F.collect_list(F.struct("axis", "value")).alias("entries"))
-        .select("token", F.col("entries.axis").alias("axes"), F.col("entries.value").alias("values"))
+        .select("token", "entries.axis", "entries.value")
+        .toDF("token", "axes", "values")
     )
     return vectors.join(signatures, "token")
 

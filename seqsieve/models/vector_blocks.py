@@ -12,7 +12,8 @@ def block_searcher(dimensions: int, count: int) -> Callable[[pa.Table], pa.Table
     def search(block: pa.Table) -> pa.Table:
         axes, values = block["axes"].combine_chunks(), block["values"].combine_chunks()
         vectors = np.zeros((block.num_rows, dimensions), dtype=np.float32)
-        vectors[axes.value_parent_indices().to_numpy(), axes.flatten().to_numpy()] = values.flatten()
+        owners = axes.value_parent_indices().to_numpy()
+        vectors[owners, axes.flatten().to_numpy()] = values.flatten().to_numpy()
         vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
         cosines = vectors @ vectors.T
         np.fill_diagonal(cosines, 0)

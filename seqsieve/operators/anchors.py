@@ -1,11 +1,11 @@
 """Exact search for many needles in many bodies, as two equi-joins.
 
 Bodies and needles are token arrays or byte strings. Needles are sorted into a few *tiers* by
-length, and each is filed under short windows from its beginning, its *anchors*.
+length, and each is filed under a few short windows of itself, its *anchors*.
 
 1. Windows of the bodies are joined with the anchors. A hit says only where a needle could start
    and how long it would be, so an anchor that a million needles share is still one row.
-2. The stretches so proposed are joined with the needles themselves.
+2. The stretches so proposed are joined with the whole needles.
 
 No body is ever paired with a needle that it does not contain, and the work per body does not
 depend on the number of needles.
@@ -13,39 +13,23 @@ depend on the number of needles.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable
-from dataclasses import dataclass
+from bisect import bisect_right
+from collections.abc import Callable, Iterable
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqsieve.functions.arrays import integers, window
+from seqsieve.functions.arrays import integers, literal, window
 from seqsieve.operators.joins import Lookup, hashed_equal, row_bytes
 from seqsieve.operators.key_filter import KeyFilter
+from seqsieve.runtime import checkpoint_with
 
 ANCHOR_ROW_BYTES = 96
-# Anchors lie within this many elements of a needle's beginning. The second join checks it whole.
-LONGEST_SPAN = 256
+MAX_STRIDE = 64
 TIER_BITS = 3
-TIERS_TYPE = "array<struct<number:bigint,width:int,stride:int>>"
-
-
-@dataclass(frozen=True)
-class Unit:
-    """What bodies and needles are made of. ``tier_floors`` are the lengths at which tiers begin."""
-
-    length: Callable[[Column], Column]
-    window: Callable[[Column, Column, Column], Column]
-    tier_floors: tuple[int, ...]
-
-    def tier_of(self, length: Column) -> Column:
-        return sum((length >= floor).cast("int") for floor in self.tier_floors[1:])
-
-
-TOKENS = Unit(F.size, window, (1, 2, 8, 32, 128))
-BYTES = Unit(F.length, lambda text, at, size: F.substring(text, at + 1, size), (1, 2, 4, 8, 16, 64))
+TIERS_TYPE = "array<struct<number:bigint,shortest:int,longest:int,width:int,stride:int>>"
 
 
 class Tier(NamedTuple):
@@ -56,41 +40,53 @@ class Tier(NamedTuple):
     """
 
     number: int
+    shortest: int
+    longest: int
     width: int
     stride: int
 
-    @classmethod
-    def for_needles(cls, number: int, shortest: int) -> Tier:
-        span = min(shortest, LONGEST_SPAN)
-        stride = max(1, span // 4)
-        return cls(number, span - stride + 1, stride)
+
+class Unit(NamedTuple):
+    """What bodies and needles are made of. ``tier_floors`` are the lengths at which tiers begin."""
+
+    length: Callable[[Column], Column]
+    window: Callable[[Column, Column, Column], Column]
+    tier_floors: tuple[int, ...]
+
+    def tiers_for(self, lengths: Iterable[int]) -> list[Tier]:
+        tiers = []
+        for number, group in groupby(sorted(lengths), lambda n: bisect_right(self.tier_floors, n)):
+            members = list(group)
+            span = min(members[0], 4 * MAX_STRIDE)
+            stride = max(1, span // 4)
+            tiers.append(Tier(number, members[0], members[-1], span - stride + 1, stride))
+        return tiers
+
+
+TOKENS = Unit(F.size, window, (1, 2, 8, 32, 128))
+BYTES = Unit(F.length, lambda text, at, size: F.substring(text, at + 1, size), (1, 2, 4, 8, 16, 64))
 
 
 class NeedleIndex:
-    """A table with a ``needle`` column, measured and ready to be searched for."""
+    """A table with a ``needle`` column, stored, measured and ready to be searched for."""
 
     def __init__(self, needles: DataFrame, unit: Unit):
         length = unit.length(F.col("needle"))
-        needles = needles.where(length > 0)
-        per_tier = sorted(
-            needles.groupBy(unit.tier_of(length).alias("tier"))
-            .agg(
-                F.min(length).alias("shortest"),
-                F.max(length).alias("longest"),
-                F.count("*").alias("needles"),
-                F.sum(row_bytes(needles)).alias("size"),
-            )
-            .collect()
+        self.needles, measured = checkpoint_with(
+            needles.where(length > 0),
+            lengths=F.collect_set(length),
+            rows=F.count("*"),
+            elements=F.sum(length),
+            size=F.sum(row_bytes(needles)),
         )
-        tiers = [Tier.for_needles(row.tier, row.shortest) for row in per_tier]
-        anchor_count = sum(tier.stride * row.needles for tier, row in zip(tiers, per_tier))
-
-        self.longest: int = max((row.longest for row in per_tier), default=0)
+        tiers = unit.tiers_for(measured["lengths"])
+        self.longest: int = max(measured["lengths"], default=0)
         self._unit = unit
-        self._tiers = F.from_json(F.lit(json.dumps([tier._asdict() for tier in tiers])), TIERS_TYPE)
-        self._needles = Lookup.of_stored(needles, sum(row.size for row in per_tier))
-        self._anchors = Lookup.of_size(self._anchor_table(needles), anchor_count * ANCHOR_ROW_BYTES)
-        self._anchor_count = anchor_count
+        self._tiers = literal([tier._asdict() for tier in tiers], TIERS_TYPE)
+        # No needle has more anchors than one, or a quarter of its length.
+        self._anchor_count = measured["rows"] + measured["elements"] // 4
+        self._anchors = self._measured_anchors()
+        self._whole_needles = Lookup.of_stored(self.needles, measured["size"])
 
     def search(self, bodies: DataFrame, keep_body: bool = False) -> DataFrame:
         """Every occurrence in ``bodies`` (``seq_id``, ``body``), overlapping ones included.
@@ -101,23 +97,24 @@ class NeedleIndex:
         proposals = self._proposals(bodies)
         is_needle = hashed_equal(["stretch"], ["needle"])
         if keep_body:
-            return self._needles.probe(bodies, proposals, is_needle).drop("stretch")
-        return proposals.join(self._needles.rows, is_needle).drop("stretch", "body")
+            return self._whole_needles.probe(bodies, proposals, is_needle).drop("stretch")
+        return proposals.join(self._whole_needles.rows, is_needle).drop("stretch", "body")
 
-    def _anchor_table(self, needles: DataFrame) -> DataFrame:
+    def _measured_anchors(self) -> Lookup:
         """Per ``anchor``, the distinct ``shapes`` of its needles: how far into the needle the
         anchor lies, and the needle's length."""
-        length = self._unit.length(F.col("needle"))
-        return (
-            needles.select("needle", length.alias("needle_len"), F.explode(self._tiers).alias("tier"))
-            .where(F.col("tier.number") == self._unit.tier_of(length))
+        anchors = (
+            self.needles.select("needle", F.explode(self._tiers).alias("tier"))
+            .withColumn("needle_len", self._unit.length(F.col("needle")))
+            .where("needle_len BETWEEN tier.shortest AND tier.longest")
             .withColumn("lead", F.explode(integers(0, F.col("tier.stride") - 1)))
             .groupBy(self._anchor(F.col("needle"), F.col("lead")).alias("anchor"))
             .agg(F.collect_set(F.struct("lead", "needle_len")).alias("shapes"))
         )
+        return Lookup.of(anchors, at_most=self._anchor_count * ANCHOR_ROW_BYTES)
 
     def _proposals(self, bodies: DataFrame) -> DataFrame:
-        """``bodies`` once per ``stretch`` (``start_pos``, ``needle_len``) that could be a needle."""
+        """``bodies`` once per ``stretch`` that could be a needle, with its place and length."""
         body, start, needle_len = F.col("body"), F.col("start_pos"), F.col("needle_len")
         length = self._unit.length(body)
         places = integers(0, length - F.col("tier.width"), F.col("tier.stride"))
@@ -132,7 +129,7 @@ class NeedleIndex:
         return (
             self._anchors.probe(bodies, probes, "anchor")
             .select(*bodies.columns, "place", F.inline("shapes"))
-            .select(*bodies.columns, (F.col("place") - F.col("lead")).alias("start_pos"), needle_len)
+            .selectExpr(*bodies.columns, "place - lead AS start_pos", "needle_len")
             .where((start >= 0) & (start + needle_len <= length))
             .withColumn("stretch", self._unit.window(body, start, needle_len))
         )
@@ -140,5 +137,5 @@ class NeedleIndex:
     def _anchor(self, values: Column, at: Column) -> Column:
         # The tier has bits of its own, so that a hash collision cannot propose a stretch twice.
         digest = F.xxhash64(self._unit.window(values, at, F.col("tier.width")))
-        tier = F.shiftleft(F.col("tier.number"), 63 - TIER_BITS)
+        tier = F.shiftleft("tier.number", 63 - TIER_BITS)
         return F.shiftrightunsigned(digest, TIER_BITS + 1).bitwiseOR(tier)

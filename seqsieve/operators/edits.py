@@ -52,5 +52,5 @@ def new_revisions(stored: DataFrame, edits: DataFrame, key: str) -> DataFrame:
     applied = stored.where(F.col("edit_id").isNotNull()).select(
         F.col(key).alias("applied_key"), F.struct(*STAMP).alias("applied_stamp")
     )
-    is_outranked = (F.col(key) == F.col("applied_key")) & (F.struct(*STAMP) <= F.col("applied_stamp"))
-    return winners.join(applied, is_outranked, "left_anti")
+    is_no_newer = F.struct(*STAMP) <= F.col("applied_stamp")
+    return winners.join(applied, (F.col(key) == F.col("applied_key")) & is_no_newer, "left_anti")

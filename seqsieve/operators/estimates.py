@@ -21,9 +21,9 @@ from seqsieve.operators.postings import (
     sequence_postings,
 )
 from seqsieve.operators.rows import unfold_copies
-from seqsieve.operators.runs import RunFinder, distinct_runs
+from seqsieve.operators.runs import RunFinder
 from seqsieve.operators.transitions import TransitionMatcher
-from seqsieve.runtime import checkpoint
+from seqsieve.runtime import checkpoint_with
 
 # The chance that a sampled estimate misses its stated error.
 FAILURE_CHANCE = 1e-6
@@ -33,7 +33,9 @@ QUANTILE_ACCURACY = 20_000
 HLL_LOG_REGISTERS = 14
 
 
-def estimate_match_rate(sequences: DataFrame, patterns: DataFrame, error: float = 0.01) -> DataFrame:
+def estimate_match_rate(
+    sequences: DataFrame, patterns: DataFrame, error: float = 0.01
+) -> DataFrame:
     """One row: the exact ``seq_count``, and the share with a transition match to within ``error``.
 
     Hoeffding's bound sets the size of the sample, which does not grow with the input.
@@ -60,8 +62,10 @@ def estimate_candidates(
     with the most pattern postings are counted exactly. For the others the sequence postings are
     sampled, at the rate that Chernoff's bound asks for the heaviest of them.
     """
-    wanted = checkpoint(pattern_postings(patterns).groupBy(*TOPIC).count().toDF(*PATTERN_TOPIC, "weight"))
-    pattern_total, size = wanted.agg(F.sum("weight"), F.sum(row_bytes(wanted))).fillna(0).first()
+    weights = pattern_postings(patterns).groupBy(*TOPIC).count().toDF(*PATTERN_TOPIC, "weight")
+    wanted, measured = checkpoint_with(
+        weights, postings=F.sum("weight"), size=F.sum(row_bytes(weights))
+    )
     topics_per_row = F.greatest(2 * F.size("tokens") - 1, F.lit(0))
     seq_total = sequences.agg(F.sum(topics_per_row)).fillna(0).first()[0]
 
@@ -72,15 +76,16 @@ def estimate_candidates(
     listed = ", ".join(f"{row.hash}L" for row in heaviest) or "NULL"
     is_exact = F.expr(f"xxhash64(from_token, to_token) IN ({listed})")
     rate = F.when(is_exact, 1.0).otherwise(min(1.0, sample_size / max(seq_total, 1)))
+    scaled_up = F.zeroifnull(F.sum(F.col("weight") / F.col("rate")))
     return (
         sequence_postings(sequences)
         .withColumn("rate", rate)
         .where(hash_fraction("seq_id", "pos") < F.col("rate"))
-        .join(Lookup.of_stored(wanted, size).rows, same_topic())
+        .join(Lookup.of_stored(wanted, measured["size"]).rows, same_topic())
         .agg(
             F.lit(seq_total).cast("long").alias("seq_postings"),
-            F.lit(pattern_total).cast("long").alias("pattern_postings"),
-            F.round(F.zeroifnull(F.sum(F.col("weight") / F.col("rate")))).cast("long").alias("candidates"),
+            F.lit(measured["postings"]).cast("long").alias("pattern_postings"),
+            F.round(scaled_up).cast("long").alias("candidates"),
         )
     )
 
@@ -91,28 +96,31 @@ def estimate_hot_topics(sequences: DataFrame, share: float = 0.001) -> DataFrame
     One pass fills frequent-item sketches, whose counts are off by under a quarter of ``share``.
     The sketches are merged in two steps, so that no task has to take in all of them.
     """
-    tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
-    topic = topic_text(F.col("from_token"), F.col("to_token"))
-    merged = [
-        F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
-        F.sum("total").alias("total"),
-    ]
+    tracked, reported = F.lit(math.ceil(16 / share)), F.lit(math.ceil(2 / share))
+    topic, sketch = topic_text(F.col("from_token"), F.col("to_token")), F.col("sketch")
     return (
         sequence_postings(sequences)
         .withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
         .groupBy("group")
         .agg(
-            F.call_function("approx_top_k_accumulate", topic, F.lit(tracked)).alias("sketch"),
+            F.call_function("approx_top_k_accumulate", topic, tracked).alias("sketch"),
             F.count("*").alias("total"),
         )
-        .agg(*merged)
-        .select("total", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reported))))
+        # Grouped, because Spark cannot serialise the unused sketch of an empty partition.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.call_function("approx_top_k_combine", sketch, tracked).alias("sketch"),
+            F.sum("total").alias("total"),
+        )
+        .select("total", F.inline(F.call_function("approx_top_k_estimate", sketch, reported)))
         .where(F.col("count") >= 0.75 * share * F.col("total"))
         .select(*parse_topic_text(F.col("item")), F.col("count").alias("postings"))
     )
 
 
-def estimate_lengths(lines: DataFrame, permilles: Sequence[int] = (500, 900, 990, 999)) -> DataFrame:
+def estimate_lengths(
+    lines: DataFrame, permilles: Sequence[int] = (500, 900, 990, 999)
+) -> DataFrame:
     """Per ``permille`` the approximate quantile ``token_count`` of the non-null lines, with their
     exact ``line_count`` and ``max_tokens``. No rows if there are no such lines."""
     length = F.size("tokens")
@@ -133,13 +141,13 @@ def estimate_lengths(lines: DataFrame, permilles: Sequence[int] = (500, 900, 990
 def estimate_reach(sequences: DataFrame, patterns: DataFrame, days: int = 7) -> DataFrame:
     """Per pattern and day on which it is held: the exact ``seq_count``, and ``week_sources``, the
     distinct sources that held it in the last ``days``, from daily HyperLogLog sketches."""
-    dated = sequences.dropna(subset=["source_id", "logged_at"]).withColumn("day", F.to_date("logged_at"))
-    folded = distinct_runs(patterns)
+    dated = sequences.withColumn("day", F.to_date("logged_at")).dropna(subset=["source_id", "day"])
+    finder = RunFinder.for_distinct(patterns)
+    sources = F.hll_sketch_agg("source_id", HLL_LOG_REGISTERS)
     weekly = (
-        RunFinder(folded)
-        .held(dated, "source_id", "day")
+        finder.held(dated, "source_id", "day")
         .groupBy("pattern_id", "day")
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("source_id", HLL_LOG_REGISTERS).alias("sources"))
+        .agg(F.count("*").alias("rows"), sources.alias("sources"))
         .withColumn("age", F.explode(F.lit(list(range(days)))))
         .groupBy("pattern_id", F.date_add("day", "age").alias("log_date"))
         .agg(
@@ -147,5 +155,5 @@ def estimate_reach(sequences: DataFrame, patterns: DataFrame, days: int = 7) ->
             F.hll_sketch_estimate(F.hll_union_agg("sources")).alias("week_sources"),
         )
     )
-    reach = unfold_copies(patterns, folded, weekly, "pattern_id")
+    reach = unfold_copies(patterns, finder.patterns, weekly)
     return reach.dropna(subset="seq_count").select(*weekly.columns)

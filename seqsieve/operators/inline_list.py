@@ -7,13 +7,12 @@ votes are sorted, a pattern matches if one of its votes has another ``threshold
 
 from __future__ import annotations
 
-import json
 from collections import Counter, defaultdict
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from seqsieve.functions.arrays import bind
+from seqsieve.functions.arrays import bind, literal
 from seqsieve.functions.topics import TOPIC, pattern_topics
 from seqsieve.operators.joins import fits_broadcast
 from seqsieve.operators.postings import postings
@@ -42,9 +41,9 @@ class InlineList:
                 # The token's singleton meets this posting too, whatever follows the token.
                 entries.append({"vote": number[row.pattern_id], "next": None})
 
-        self._table = _literal(buckets, "array<map<string,array<struct<vote:int,next:string>>>>")
-        self._thresholds = _literal([thresholds[pattern] for pattern in patterns], "array<int>")
-        self._patterns = _literal(
+        self._table = literal(buckets, "array<map<string,array<struct<vote:int,next:string>>>>")
+        self._thresholds = literal([thresholds[pattern] for pattern in patterns], "array<int>")
+        self._patterns = literal(
             [{"pattern_id": pattern_id, "weight": weight} for pattern_id, weight in patterns],
             "array<struct<pattern_id:bigint,weight:bigint>>",
         )
@@ -96,7 +95,3 @@ class InlineList:
 
 def _bucket(token: Column) -> Column:
     return F.hash(token).bitwiseAND(BUCKETS - 1)
-
-
-def _literal(value: list, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), data_type)

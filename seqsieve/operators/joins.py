@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seqsieve.runtime import checkpoint, checkpoint_with_total
+from seqsieve.runtime import checkpoint_with
 
 BROADCAST_SETTING = "spark.seqsieve.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
@@ -59,7 +59,7 @@ def measure_bytes(rows: DataFrame) -> int:
 class Lookup:
     """The lookup side of a join, hinted for broadcast or for a sort-merge join.
 
-    A side that is too large to broadcast is read from a checkpoint. Both inputs of the join then
+    A side that is too large to broadcast is read from storage. Both inputs of the join then
     come straight from a shuffle, the only shape in which adaptive execution splits a hot key.
     """
 
@@ -67,24 +67,20 @@ class Lookup:
     is_broadcast: bool
 
     @classmethod
-    def of_size(cls, rows: DataFrame, size: float) -> Lookup:
-        """For ``rows`` that are already known to take at most ``size`` bytes."""
-        if fits_broadcast(rows.sparkSession, size):
+    def of(cls, rows: DataFrame, at_most: float = UNBOUNDED) -> Lookup:
+        """Compute and measure ``rows``, unless a known bound on their bytes shows that they fit."""
+        if fits_broadcast(rows.sparkSession, at_most):
             return cls(F.broadcast(rows), True)
-        return cls(checkpoint(rows).hint("merge"), False)
+        stored, measured = checkpoint_with(rows, size=F.sum(row_bytes(rows)))
+        return cls.of_stored(stored, measured["size"])
 
     @classmethod
     def of_stored(cls, rows: DataFrame, size: float | None = None) -> Lookup:
-        """For ``rows`` that are cheap to read twice because they come straight from storage."""
+        """For ``rows`` that come straight from storage. An unknown ``size`` is measured."""
         if fits_broadcast(rows.sparkSession, measure_bytes(rows) if size is None else size):
             return cls(F.broadcast(rows), True)
         return cls(rows.hint("merge"), False)
 
-    @classmethod
-    def of(cls, rows: DataFrame) -> Lookup:
-        """For any ``rows``: compute them once, measuring them on the way."""
-        return cls.of_stored(*checkpoint_with_total(rows, row_bytes(rows)))
-
     def probe(self, sequences: DataFrame, probes: DataFrame, on: str | Column) -> DataFrame:
         """Join ``probes``, which are ``sequences`` exploded into many keys, and keep all columns.
 

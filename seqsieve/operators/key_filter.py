@@ -30,7 +30,8 @@ class KeyFilter:
         if self._words is None:
             return rows
         has_bits = _bits(hashes).bitwiseAND(F.bitwise_not("_bits")) == 0
-        return rows.join(self._words, (self._word(hashes) == F.col("_word")) & has_bits, "left_semi")
+        is_its_word = self._word(hashes) == F.col("_word")
+        return rows.join(self._words, is_its_word & has_bits, "left_semi")
 
     def _word(self, hashes: Column) -> Column:
         return F.pmod(hashes, F.lit(self._word_count))

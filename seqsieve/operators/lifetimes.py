@@ -15,7 +15,7 @@ from seqsieve.operators.joins import Lookup
 from seqsieve.operators.ordering import with_min_before
 from seqsieve.operators.rows import with_hits, with_tokens
 from seqsieve.operators.runs import RunFinder
-from seqsieve.runtime import checkpoint, checkpoint_with_total
+from seqsieve.runtime import checkpoint, checkpoint_with
 
 # A run with more distinct lifetimes than this is looked up by time cell instead of being scanned.
 MAX_SCANNED_LIFETIMES = 64
@@ -65,11 +65,11 @@ def run_hits_at(
         )
     )
     crowded = spans.groupBy("tokens").count().where(F.col("count") > max_scanned)
-    crowded, crowded_count = checkpoint_with_total(
-        crowded.select("tokens", F.monotonically_increasing_id().alias("run_id")), F.lit(1)
+    crowded, measured = checkpoint_with(
+        crowded.select("tokens", F.monotonically_increasing_id().alias("run_id")), runs=F.count("*")
     )
     timed = sequences.withColumn("at", F.coalesce(epoch_micros(moment), F.lit(DAWN)))
-    if crowded_count:
+    if measured["runs"]:
         scanned = _alive_by_scan(timed, spans.join(crowded, "tokens", "left_anti"))
         alive = scanned.unionByName(_alive_by_cell(timed, spans, crowded))
     else:

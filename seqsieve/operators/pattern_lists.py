@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from seqsieve.functions.arrays import after, window
 from seqsieve.operators.rows import unfold_copies
-from seqsieve.operators.runs import RunFinder, distinct_runs, nested_runs
+from seqsieve.operators.runs import RunFinder, nested_runs
 from seqsieve.runtime import checkpoint
 
 
 def run_support(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
     """Per pattern: the sequences and distinct sources that hold it, and when it was last seen."""
-    folded = distinct_runs(patterns)
+    finder = RunFinder.for_distinct(patterns)
     figures = (
-        RunFinder(folded)
-        .held(sequences, "source_id", "logged_at")
+        finder.held(sequences, "source_id", "logged_at")
         .groupBy("pattern_id")
         .agg(
             F.count("*").alias("seq_count"),
@@ -24,7 +23,7 @@ def run_support(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
             F.max("logged_at").alias("last_logged_at"),
         )
     )
-    return unfold_copies(patterns, folded, figures, "pattern_id").select(*figures.columns).fillna(0)
+    return unfold_copies(patterns, finder.patterns, figures).select(*figures.columns).fillna(0)
 
 
 def redundancy(patterns: DataFrame) -> DataFrame:
@@ -34,15 +33,15 @@ def redundancy(patterns: DataFrame) -> DataFrame:
     ``duplicate`` of a smaller id with equal tokens, or else ``kept``. Redundant and duplicate
     patterns are ``covered_by`` the smallest kept pattern that they hold.
     """
-    folded = distinct_runs(patterns)
-    nested = checkpoint(nested_runs(folded).distinct())
+    finder = RunFinder.for_distinct(patterns)
+    nested = checkpoint(nested_runs(finder).distinct())
     redundant = nested.select(F.col("outer_id").alias("inner_id"))
     covers = (
         nested.join(redundant, "inner_id", "left_anti")
         .groupBy(F.col("outer_id").alias("first_id"))
         .agg(F.min("inner_id").alias("inner_id"))
     )
-    verdicts = folded.select("tokens", F.col("pattern_id").alias("first_id"))
+    verdicts = finder.patterns.select("tokens", F.col("pattern_id").alias("first_id"))
     status = (
         F.when(F.size("tokens") == 0, "void")
         .when(F.col("inner_id").isNotNull(), "redundant")
@@ -50,7 +49,7 @@ def redundancy(patterns: DataFrame) -> DataFrame:
         .otherwise("kept")
     )
     covered_by = F.when(status.isin("redundant", "duplicate"), F.coalesce("inner_id", "first_id"))
-    return patterns.join(verdicts.join(covers, "first_id", "left"), "tokens").select(
+    return patterns.join(verdicts.join(covers, "first_id", "left"), "tokens", "left").select(
         *patterns.columns, status.alias("status"), covered_by.alias("covered_by")
     )
 
@@ -61,10 +60,9 @@ def cooccurrence(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
     Copies of a pattern, and sequences that hold the same set of patterns, are folded before any
     pair is formed.
     """
-    folded = distinct_runs(patterns)
+    finder = RunFinder.for_distinct(patterns)
     held_sets = (
-        RunFinder(folded)
-        .occurrences(sequences)
+        finder.occurrences(sequences)
         .groupBy("seq_id")
         .agg(F.sort_array(F.collect_set("pattern_id")).alias("runs"))
         .groupBy("runs")
@@ -78,7 +76,7 @@ def cooccurrence(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("count_both"))
     )
     totals = together.where(F.col("run_a") == F.col("run_b")).toDF("pattern_id", "run", "total")
-    members = unfold_copies(patterns, folded, totals, "pattern_id").select(
+    members = unfold_copies(patterns, finder.patterns, totals).select(
         "run", F.struct("pattern_id", "total")
     )
     smaller, larger = F.least("a", "b"), F.greatest("a", "b")
@@ -106,11 +104,11 @@ def funnel(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
         "token",
         window(F.col("tokens"), 0, depth).alias("tokens"),
     )
-    folded = distinct_runs(steps)
-    counts = RunFinder(folded).held(sequences).groupBy("pattern_id").count()
+    finder = RunFinder.for_distinct(steps)
+    counts = finder.held(sequences).groupBy("pattern_id").count()
     previous = F.lag("seq_count").over(Window.partitionBy("pattern_id").orderBy("depth"))
     return (
-        unfold_copies(steps, folded, counts, "pattern_id")
+        unfold_copies(steps, finder.patterns, counts)
         .select("pattern_id.*", "token", F.zeroifnull("count").alias("seq_count"))
         .withColumn("step_rate", F.try_divide("seq_count", previous))
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from seqsieve.functions.arrays import window
 from seqsieve.functions.topics import match_threshold
-from seqsieve.operators.joins import UNBOUNDED, Lookup
+from seqsieve.operators.joins import Lookup
 from seqsieve.operators.postings import PATTERN_TOPIC, same_topic
 from seqsieve.runtime import checkpoint
 
@@ -37,7 +37,7 @@ class PrefixIndex:
 
     def __init__(self, wanted: DataFrame, fold: bool, allow_broadcast: bool = True):
         def lookup(rows: DataFrame) -> DataFrame:
-            return (Lookup.of(rows) if allow_broadcast else Lookup.of_size(rows, UNBOUNDED)).rows
+            return Lookup.of(rows).rows if allow_broadcast else checkpoint(rows).hint("merge")
 
         shares = wanted.groupBy(*PATTERN_TOPIC).agg(F.count("*").alias("shared_by"))
         self._topics = lookup(shares.withColumn("topic_id", F.monotonically_increasing_id()))
@@ -84,7 +84,8 @@ def _nodes(wanted: DataFrame, fold: bool) -> DataFrame:
         F.lit(PREFIX_ENDS[:-1]).alias("parent_len"), F.lit(PREFIX_ENDS[1:]).alias("prefix_len")
     )
     nodes = (
-        wanted.groupBy("pattern_id", "weight", match_threshold(F.col("pattern_len")).alias("threshold"))
+        wanted.withColumn("threshold", match_threshold(F.col("pattern_len")))
+        .groupBy("pattern_id", "weight", "threshold")
         .agg(F.flatten(by_sharing["ids"]).alias("topic_ids"))
         .select("*", F.inline(steps))
         .where(F.col("parent_len") < F.size("topic_ids"))

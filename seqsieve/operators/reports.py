@@ -1,13 +1,15 @@
-"""Transition matches summed up per pattern list and per source."""
+"""Transition matches summed up per pattern list, per source and per pattern."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seqsieve.functions.arrays import integers
 from seqsieve.operators.joins import Lookup
 from seqsieve.operators.rows import fold_copies
 from seqsieve.operators.transitions import TransitionMatcher
+from seqsieve.runtime import checkpoint
 
 UNLISTED = "unlisted"
 
@@ -18,7 +20,7 @@ def hits_per_list(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
     All lists are matched in one pass over the sequences.
     """
     named = patterns.fillna(UNLISTED, ["list_name"])
-    folded = fold_copies(named, "pattern_id", "list_name", "tokens")
+    folded = checkpoint(fold_copies(named, "pattern_id", "list_name", "tokens"))
     return (
         TransitionMatcher(folded)
         .pairs(sequences)
@@ -44,3 +46,49 @@ def daily_match_rates(sequences: DataFrame, patterns: DataFrame, days: int = 7)
         .agg(F.count("*").alias("seq_count"), F.count_if("matched").alias("matched_count"))
         .withColumn("week_rate", rate)
     )
+
+
+def daily_hit_scores(sequences: DataFrame, patterns: DataFrame, days: int = 7) -> DataFrame:
+    """Per pattern and day with a match: ``seq_count``, what was ``expected``, and a ``score``.
+
+    The expectation is the day's traffic times the pattern's match rate over the ``days`` before;
+    it is null if those had no traffic. The score is the excess in Poisson standard deviations,
+    damped for patterns that hardly ever match.
+    """
+    dated = sequences.withColumn("log_date", F.to_date("logged_at")).dropna(subset="log_date")
+    age = F.col("age")
+    traffic = (
+        dated.groupBy("log_date")
+        .count()
+        .withColumn("age", F.explode(integers(0, days)))
+        .groupBy(F.date_add("log_date", age).alias("log_date"))
+        .agg(
+            F.sum(F.when(age == 0, F.col("count"))).alias("traffic"),
+            F.sum(F.when(age > 0, F.col("count"))).alias("earlier_traffic"),
+        )
+    )
+    before = Window.partitionBy("pattern_id").orderBy(F.unix_date("log_date"))
+    earlier_hits = F.zeroifnull(F.sum("seq_count").over(before.rangeBetween(-days, -1)))
+    expected = F.col("expected")
+    return (
+        TransitionMatcher(patterns)
+        .pairs(dated, "log_date")
+        .groupBy("pattern_id", "log_date")
+        .agg(F.count("*").alias("seq_count"))
+        .join(traffic, "log_date")
+        .withColumn("expected", earlier_hits / F.col("earlier_traffic") * F.col("traffic"))
+        .withColumn("score", (F.col("seq_count") - expected) / F.sqrt(expected + 1))
+        .select("pattern_id", "log_date", "seq_count", "expected", "score")
+    )
+
+
+def sole_matches(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Per pattern, the ``seq_count`` that would lose their flag if it alone were withdrawn."""
+    counts = (
+        TransitionMatcher(patterns)
+        .hits(sequences)
+        .where(F.col("hits") == 1)
+        .groupBy(F.col("first_pattern_id").alias("pattern_id"))
+        .agg(F.count("*").alias("seq_count"))
+    )
+    return patterns.select("pattern_id").join(counts, "pattern_id", "left").fillna(0)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqsieve.functions.tokens import tokenize
-from seqsieve.runtime import checkpoint
 
 
 def with_tokens(lines: DataFrame) -> DataFrame:
@@ -40,16 +39,16 @@ def fold_copies(rows: DataFrame, id_column: str, *content: str) -> DataFrame:
 
     Work done on the folded rows does not grow with the size of a group of copies.
     """
-    return checkpoint(
-        rows.groupBy(*content).agg(F.min(id_column).alias(id_column), F.count("*").alias("copies"))
+    return rows.groupBy(*content).agg(
+        F.min(id_column).alias(id_column), F.count("*").alias("copies")
     )
 
 
-def unfold_copies(rows: DataFrame, folded: DataFrame, results: DataFrame, id_column: str) -> DataFrame:
-    """Give each of ``rows`` the ``results`` of the folded row that stands for it, or nulls."""
-    content = [name for name in folded.columns if name not in (id_column, "copies")]
-    by_content = folded.drop("copies").join(results, id_column).drop(id_column)
-    return rows.join(by_content, content, "left")
+def unfold_copies(patterns: DataFrame, folded: DataFrame, results: DataFrame) -> DataFrame:
+    """Give each pattern the ``results`` of the ``folded`` row that stands for it, or nulls."""
+    content = [name for name in folded.columns if name not in ("pattern_id", "copies")]
+    by_content = folded.drop("copies").join(results, "pattern_id").drop("pattern_id")
+    return patterns.join(by_content, content, "left")
 
 
 def with_flag(sequences: DataFrame, hits: DataFrame, name: str = "matched") -> DataFrame:

@@ -1,19 +1,18 @@
-"""The three containment rules behind one call, and how their answers differ."""
+"""The three containment rules behind one call."""
 
 from __future__ import annotations
 
 from enum import Enum
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from seqsieve.functions.topics import MARKER, match_threshold, sequence_topics
-from seqsieve.operators.postings import Strategy, counted_pattern_postings, join_topics, postings
-from seqsieve.operators.rows import fold_copies, unfold_copies, with_flag, with_tokens
+from seqsieve.functions.topics import MARKER
+from seqsieve.operators.postings import Strategy
+from seqsieve.operators.rows import fold_copies, with_flag, with_tokens
 from seqsieve.operators.runs import RunFinder, flag_by_run
 from seqsieve.operators.substrings import flag_by_substring, substring_occurrences
 from seqsieve.operators.transitions import TransitionMatcher
+from seqsieve.runtime import checkpoint
 
 
 class Rule(str, Enum):
@@ -49,60 +48,8 @@ def contains_any(
 
 def flag_by_every_rule(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
     """``sequences`` with ``by_substring``, ``by_transition`` and ``by_run``."""
-    folded = fold_copies(patterns, "pattern_id", "line", "tokens")
+    folded = checkpoint(fold_copies(patterns, "pattern_id", "line", "tokens"))
     flagged = TransitionMatcher(folded).flag(sequences, "by_transition")
     flagged = with_flag(flagged, substring_occurrences(sequences, folded), "by_substring")
     flagged = with_flag(flagged, RunFinder(folded).occurrences(sequences), "by_run")
     return flagged.select(*sequences.columns, "by_substring", "by_transition", "by_run")
-
-
-def compare_rules(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Per pattern, the sequences that each rule reports, and how many of those hold no true run."""
-    lines = patterns.select("pattern_id", "line")
-    folded = fold_copies(lines, "pattern_id", "line")
-    tokenized = with_tokens(folded)
-    pairs = {
-        Rule.SUBSTRING: substring_occurrences(sequences, folded),
-        Rule.TRANSITION: TransitionMatcher(tokenized).pairs(sequences),
-        Rule.RUN: RunFinder(tokenized).occurrences(sequences),
-    }
-    reports = [
-        found.select("seq_id", "pattern_id", F.lit(rule.value).alias("rule"))
-        for rule, found in pairs.items()
-    ]
-    counts = (
-        reduce(DataFrame.unionByName, reports)
-        .groupBy("seq_id", "pattern_id")
-        .agg(*(F.bool_or(F.col("rule") == rule.value).alias(rule.value) for rule in Rule))
-        .groupBy("pattern_id")
-        .agg(
-            *(F.count_if(rule.value).alias(f"by_{rule.value}") for rule in Rule),
-            F.count_if(F.col("substring") & ~F.col("run")).alias("substring_extra"),
-            F.count_if(F.col("transition") & ~F.col("run")).alias("transition_extra"),
-        )
-    )
-    return unfold_copies(lines, folded, counts, "pattern_id").select(*counts.columns).fillna(0)
-
-
-def marker_collisions(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Pairs whose cocount is inflated because a real token equals the singleton marker.
-
-    ``clean_cocount`` lets singletons meet only singletons, and transitions only transitions.
-    """
-    tokens = F.col("tokens")
-    exposed = patterns.where((F.size(tokens) == 1) | F.array_contains(tokens, MARKER))
-    offered = postings(sequences, sequence_topics(tokens), "seq_id", F.size(tokens).alias("seq_len"))
-    same_kind = (F.col("pos") >= F.col("seq_len") - 1) == (F.col("pattern_len") == 1)
-    threshold = match_threshold(F.col("pattern_len"))
-    return (
-        join_topics(offered, counted_pattern_postings(exposed))
-        .groupBy("seq_id", "pattern_id", "pattern_len")
-        .agg(
-            F.sum("pattern_postings").alias("cocount"),
-            F.sum(F.when(same_kind, F.col("pattern_postings")).otherwise(0)).alias("clean_cocount"),
-        )
-        .where(F.col("cocount") != F.col("clean_cocount"))
-        .withColumn("matched", F.col("cocount") >= threshold)
-        .withColumn("clean_matched", F.col("clean_cocount") >= threshold)
-        .drop("pattern_len")
-    )

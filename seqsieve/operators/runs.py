@@ -19,6 +19,16 @@ class RunFinder:
         needles = patterns.select("pattern_id", *keep, F.col("tokens").alias("needle"))
         self._index = NeedleIndex(needles, TOKENS)
 
+    @classmethod
+    def for_distinct(cls, patterns: DataFrame) -> RunFinder:
+        """A finder that reports patterns with equal tokens once, under their smallest id."""
+        return cls(fold_copies(patterns, "pattern_id", "tokens"))
+
+    @property
+    def patterns(self) -> DataFrame:
+        """The indexed patterns, which are those that have a token."""
+        return self._index.needles.withColumnRenamed("needle", "tokens")
+
     @property
     def longest(self) -> int:
         """The number of tokens in the longest pattern."""
@@ -36,14 +46,9 @@ class RunFinder:
         return self.occurrences(sequences, *keep).drop("start_pos").distinct()
 
 
-def distinct_runs(patterns: DataFrame) -> DataFrame:
-    """Patterns with equal tokens, folded into one row with their smallest id."""
-    return fold_copies(patterns, "pattern_id", "tokens")
-
-
 def flag_by_run(sequences: DataFrame, patterns: DataFrame, name: str = "matched") -> DataFrame:
     """``sequences`` with a boolean that says whether they hold some pattern."""
-    return with_flag(sequences, RunFinder(distinct_runs(patterns)).occurrences(sequences), name)
+    return with_flag(sequences, RunFinder.for_distinct(patterns).occurrences(sequences), name)
 
 
 def runs_in_context(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -62,7 +67,7 @@ def runs_in_context(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
 def longest_runs(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
     """Each sequence's longest occurrence. Ties go to the earliest, then to the smallest id."""
     rank = F.struct((-F.col("pattern_len")).alias("shortness"), "start_pos", "pattern_id")
-    found = RunFinder(distinct_runs(patterns)).occurrences(sequences)
+    found = RunFinder.for_distinct(patterns).occurrences(sequences)
     return (
         found.groupBy("seq_id")
         .agg(F.min(rank).alias("best"))
@@ -79,7 +84,7 @@ def covered_spans(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
     """Occurrences that share a token, merged into spans. Those that only touch stay apart."""
     in_order = Window.partitionBy("seq_id").orderBy("start_pos", "end_pos")
     reach = F.max("end_pos").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    found = RunFinder(distinct_runs(patterns)).occurrences(sequences)
+    found = RunFinder.for_distinct(patterns).occurrences(sequences)
     return (
         found.withColumn("end_pos", F.col("start_pos") + F.col("pattern_len") - 1)
         .withColumn("opens_span", F.col("start_pos") > reach)
@@ -94,9 +99,9 @@ def covered_spans(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
     )
 
 
-def nested_runs(folded: DataFrame) -> DataFrame:
-    """Every occurrence of one of the distinct runs (``inner_id``) in a longer one (``outer_id``)."""
-    found = RunFinder(folded).occurrences(folded.withColumnRenamed("pattern_id", "seq_id"))
+def nested_runs(finder: RunFinder) -> DataFrame:
+    """Every occurrence of one of the finder's patterns (``inner_id``) in another (``outer_id``)."""
+    found = finder.occurrences(finder.patterns.withColumnRenamed("pattern_id", "seq_id"))
     return found.where(F.col("seq_id") != F.col("pattern_id")).select(
         F.col("seq_id").alias("outer_id"), F.col("pattern_id").alias("inner_id")
     )
@@ -105,14 +110,14 @@ def nested_runs(folded: DataFrame) -> DataFrame:
 def containers(sequences: DataFrame) -> DataFrame:
     """For each sequence that lies whole inside a longer one, the smallest such ``container_id``."""
     as_patterns = sequences.select(F.col("seq_id").alias("pattern_id"), "tokens")
-    folded = distinct_runs(as_patterns)
+    finder = RunFinder.for_distinct(as_patterns)
     smallest = (
-        nested_runs(folded)
+        nested_runs(finder)
         .groupBy(F.col("inner_id").alias("pattern_id"))
         .agg(F.min("outer_id").alias("container_id"))
     )
     return (
-        unfold_copies(as_patterns, folded, smallest, "pattern_id")
+        unfold_copies(as_patterns, finder.patterns, smallest)
         .where(F.col("container_id").isNotNull())
         .select(F.col("pattern_id").alias("seq_id"), "container_id")
     )

@@ -19,9 +19,9 @@ def most_similar(probes: DataFrame, sequences: DataFrame, count: int = 5) -> Dat
     limits before the shuffle, so no group reaches one task whole.
     """
     wanted = _distinct_transitions(probes, "probe_id").toDF("probe_id", "probe_size", "wanted")
-    numbered = wanted.select("wanted").distinct().withColumn("number", F.monotonically_increasing_id())
-    numbers = Lookup.of(numbered).rows
-    among_equals = Window.partitionBy(F.xxhash64("shared", "size"), "shared", "size").orderBy("seq_id")
+    distinct = wanted.select("wanted").distinct()
+    numbers = Lookup.of(distinct.withColumn("number", F.monotonically_increasing_id())).rows
+    among_equals = Window.partitionBy("size", "shared").orderBy("seq_id")
     contenders = (
         _distinct_transitions(sequences, "seq_id")
         .join(numbers, hashed_equal(["transition"], ["wanted"]))
@@ -46,7 +46,8 @@ def most_similar(probes: DataFrame, sequences: DataFrame, count: int = 5) -> Dat
 
 
 def _distinct_transitions(rows: DataFrame, id_column: str) -> DataFrame:
-    texts = F.transform(transitions(F.col("tokens")), lambda t: topic_text(t.from_token, t.to_token))
+    pairs = transitions(F.col("tokens"))
+    texts = F.transform(pairs, lambda pair: topic_text(pair.from_token, pair.to_token))
     transition = F.explode_outer("transitions").alias("transition")
     return (
         rows.select(id_column, F.array_distinct(texts).alias("transitions"))

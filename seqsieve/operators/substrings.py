@@ -36,7 +36,9 @@ def first_substring_offsets(sequences: DataFrame, patterns: DataFrame) -> DataFr
     )
 
 
-def flag_by_substring(sequences: DataFrame, patterns: DataFrame, name: str = "matched") -> DataFrame:
+def flag_by_substring(
+    sequences: DataFrame, patterns: DataFrame, name: str = "matched"
+) -> DataFrame:
     """``sequences`` with a boolean that says whether they contain some pattern's text."""
     folded = fold_copies(patterns, "pattern_id", "line")
     return with_flag(sequences, substring_occurrences(sequences, folded), name)

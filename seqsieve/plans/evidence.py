@@ -31,8 +31,8 @@ def _joined_postings(sequences: DataFrame, patterns: DataFrame, strategy: Strate
 
 def topic_join_broadcast_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sequence posting with the watched patterns that have its topic; those are broadcast."""
-    tables = Tables(spark, data_dir)
-    return _joined_postings(tables.sequences(), tables.watch_patterns(), Strategy.BROADCAST_PATTERNS)
+    tables, strategy = Tables(spark, data_dir), Strategy.BROADCAST_PATTERNS
+    return _joined_postings(tables.sequences(), tables.watch_patterns(), strategy)
 
 
 TOPIC_JOIN_BROADCAST_PATTERNS_SQL = _WATCHED + _JOINED_POSTINGS

@@ -55,7 +55,7 @@ HAVING count(*) = pattern_len AND first_seq_id <> last_seq_id"""
 def trail_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trail, put together from its events and flagged by transitions against the watch list.
 
-    Only the ``line`` column needs a whole trail in one row. Leave it out, and Spark drops that step.
+    Only ``line`` needs a whole trail in one row. Leave it out, and Spark drops that step.
     """
     tables = Tables(spark, data_dir)
     pieces = checkpoint(trail_pieces(tables.read("token_events")))

@@ -30,9 +30,8 @@ def line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def issues(side: str, table: str, key: str) -> DataFrame:
         quarantine = validate_lines(spread(tables.read(table), key), f"{path}/{table}").quarantine
-        return quarantine.select(
-            F.lit(side).alias("side"), F.col(key).alias("line_id"), F.explode("issues").alias("issue")
-        )
+        listed = quarantine.select(F.lit(side), key, F.explode("issues"))
+        return listed.toDF("side", "line_id", "issue")
 
     return issues("A", "seq_lines", "seq_id").union(issues("B", "bulk_patterns", "pattern_id"))
 

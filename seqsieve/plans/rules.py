@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seqsieve.operators.rules import compare_rules, flag_by_every_rule, marker_collisions
+from seqsieve.operators.audits import compare_rules, false_matches, marker_collisions
+from seqsieve.operators.rules import flag_by_every_rule
 from seqsieve.plans import sql
 from seqsieve.runtime import checkpoint
 from seqsieve.sources.tables import Tables, spread
@@ -65,6 +66,34 @@ FROM usual LEFT JOIN clean USING (seq_id, pattern_id)
 WHERE usual.cocount IS DISTINCT FROM clean.cocount"""
 
 
+def false_match_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each watched pair that is no true token run still matches by transitions."""
+    tables = Tables(spark, data_dir)
+    return false_matches(tables.sequences(), tables.watch_patterns())
+
+
+FALSE_MATCH_REASONS_SQL = f"""
+WITH {sql.SEQUENCES}, {sql.WATCH}, {sql.RUNS},
+usual AS (WITH {sql.COCOUNTS} SELECT * FROM cocounts WHERE matched),
+clean AS (WITH {_CLEAN_COCOUNTS} SELECT seq_id, pattern_id, true AS stays FROM matches),
+met AS (
+    WITH {_CLEAN_COCOUNTS}
+    SELECT seq_id, pattern_id, from_token, to_token,
+           least(count(DISTINCT a_postings.pos), count(DISTINCT b_postings.pos)) AS topics
+    FROM a_postings JOIN b_postings USING (from_token, to_token) GROUP BY ALL),
+explained AS (
+    SELECT seq_id, pattern_id, stays,
+           (greatest(1, pattern_len - 1) - coalesce(sum(topics), 0))::BIGINT AS missing
+    FROM (FROM usual ANTI JOIN held USING (seq_id, pattern_id))
+    LEFT JOIN clean USING (seq_id, pattern_id) LEFT JOIN met USING (seq_id, pattern_id)
+    GROUP BY seq_id, pattern_id, stays, pattern_len)
+SELECT seq_id, pattern_id,
+       CASE WHEN stays IS NULL THEN 'marker' WHEN missing > 0 THEN 'repeats' ELSE 'scattered' END
+           AS reason,
+       missing
+FROM explained"""
+
+
 def order_quantity_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's line quantities against the watch list, under all three rules."""
     tables = Tables(spark, data_dir)
@@ -108,7 +137,7 @@ SELECT user_id, event_date, line, {_FLAGS} FROM a"""
 
 
 def document_passage_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that contain one of the listed passages, word by word, under all three rules."""
+    """The documents that contain one of the listed passages, as words, under all three rules."""
     tables = Tables(spark, data_dir)
     documents = word_lines(spread(tables.read("documents"), "doc_id"), "doc_id", "seq_id")
     passages = word_lines(tables.read("benchmark"), "item_id", "pattern_id")

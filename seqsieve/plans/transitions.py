@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seqsieve.operators.postings import Strategy
-from seqsieve.operators.reports import daily_match_rates, hits_per_list
+from seqsieve.operators.reports import (
+    daily_hit_scores,
+    daily_match_rates,
+    hits_per_list,
+    sole_matches,
+)
 from seqsieve.operators.rules import contains_any
 from seqsieve.operators.similarity import most_similar
 from seqsieve.operators.transitions import TransitionMatcher
@@ -88,6 +93,40 @@ SELECT *, sum(matched_count) OVER w / sum(seq_count) OVER w AS week_rate FROM da
 WINDOW w AS (PARTITION BY source_id ORDER BY log_date RANGE INTERVAL 6 DAYS PRECEDING)"""
 
 
+def pattern_hit_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each watched pattern's daily matches exceed what the week before predicts."""
+    tables = Tables(spark, data_dir)
+    return daily_hit_scores(tables.sequences(), tables.watch_patterns())
+
+
+PATTERN_HIT_SPIKES_SQL = f"""
+WITH {sql.SEQUENCES}, {sql.WATCH}, {sql.COCOUNTS},
+traffic AS (SELECT logged_at::DATE AS log_date, count(*) AS total FROM a GROUP BY ALL),
+daily AS (
+    SELECT pattern_id, logged_at::DATE AS log_date, count(*) AS seq_count
+    FROM matches JOIN a USING (seq_id) GROUP BY ALL),
+predicted AS (
+    SELECT pattern_id, log_date, seq_count,
+           (SELECT coalesce(sum(seq_count), 0) FROM daily e
+            WHERE e.pattern_id = d.pattern_id AND d.log_date - e.log_date BETWEEN 1 AND 7)
+           / (SELECT sum(total) FROM traffic e WHERE d.log_date - e.log_date BETWEEN 1 AND 7)
+           * total AS expected
+    FROM daily d JOIN traffic USING (log_date))
+SELECT *, (seq_count - expected) / sqrt(expected + 1) AS score FROM predicted"""
+
+
+def sole_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many flags depend on each pattern of the large list alone, to see what can be retired."""
+    tables = Tables(spark, data_dir)
+    return sole_matches(tables.sequences(), tables.bulk_patterns())
+
+
+SOLE_MATCH_COUNTS_SQL = f"""
+WITH {sql.SEQUENCES}, {sql.BULK}, {sql.COCOUNTS},
+sole AS (FROM matches QUALIFY count(*) OVER (PARTITION BY seq_id) = 1)
+SELECT pattern_id, count(seq_id) AS seq_count FROM b LEFT JOIN sole USING (pattern_id) GROUP BY 1"""
+
+
 def nearest_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five sequences that share the greatest part of their transitions with each probe."""
     tables = Tables(spark, data_dir)

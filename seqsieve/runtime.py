@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import atexit
+import json
 import shutil
 import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
+from typing import Any
 
 from pyspark import SparkContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -67,13 +68,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_with_total(rows: DataFrame, value: Column) -> tuple[DataFrame, float]:
-    """:func:`checkpoint`, and the sum of ``value`` over the rows, taken in the same pass."""
-    observed = rows.observe("checkpointed", F.sum(value))
+def checkpoint_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`checkpoint`, and some ``aggregates`` of the rows, taken in the same pass.
+
+    An aggregate that is null, such as a sum over no rows, is given as 0.
+    """
+    observed = rows.observe("stored", *(value.alias(name) for name, value in aggregates.items()))
     stored = checkpoint(observed)
     # Read from the finished plan: an Observation waits for an event that a busy cluster may drop.
-    metrics = observed._jdf.queryExecution().observedMetrics().apply("checkpointed")
-    return stored, metrics.get(0) or 0
+    metrics = json.loads(observed._jdf.queryExecution().observedMetrics().apply("stored").json())
+    return stored, {name: 0 if value is None else value for name, value in metrics.items()}
 
 
 def checkpoint_columnar(rows: DataFrame) -> DataFrame:

@@ -9,17 +9,18 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from seqsieve.sources.files import glob
+from seqsieve.sources.files import exists, glob
 
 SNAPSHOT, INCREMENT = "snapshot", "increment"
 # Writer options that ask for the completion mark even on clusters that have turned it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-_MARK_PATH = re.compile(rf"(.*/(\d+)-({SNAPSHOT}|{INCREMENT})-\w+)/_SUCCESS")
+_COMMIT_PATH = re.compile(rf".*/(\d+)-({SNAPSHOT}|{INCREMENT})-\w+")
 
 
 class Commit(NamedTuple):
@@ -30,15 +31,17 @@ class Commit(NamedTuple):
     path: str
 
 
-def list_commits(spark: SparkSession, path: str) -> list[Commit]:
-    """The finished writes under ``path``, oldest first."""
-    marks = (_MARK_PATH.fullmatch(mark.path) for mark in glob(spark, f"{path}/*/_SUCCESS"))
-    return [Commit(int(mark[2]), mark[3], mark[1]) for mark in marks if mark]
+def commits_newest_first(spark: SparkSession, path: str) -> Iterator[Commit]:
+    """The finished writes under ``path``. Only those that are taken cost a look at their mark."""
+    for folder in glob(spark, f"{path}/*"):
+        named = _COMMIT_PATH.fullmatch(folder)
+        if named and exists(spark, f"{folder}/_SUCCESS"):
+            yield Commit(int(named[1]), named[2], folder)
 
 
 def latest_version(spark: SparkSession, path: str) -> int:
     """The version of the last finished write under ``path``, or -1 if there is none."""
-    return max((commit.version for commit in list_commits(spark, path)), default=-1)
+    return next((commit.version for commit in commits_newest_first(spark, path)), -1)
 
 
 def new_commit_path(path: str, version: int, kind: str) -> str:

@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-class Entry(NamedTuple):
-    """A file or folder. ``path`` is fully qualified."""
-
-    path: str
-    size: int
+def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The full paths that match a Hadoop glob or plain path, lazily, from the last by name."""
+    file_system, path = _resolve(spark, pattern)
+    for status in reversed(file_system.globStatus(path) or []):
+        yield status.getPath().toString()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[Entry]:
-    """What matches a Hadoop glob pattern or plain path, sorted by path."""
-    file_system, path = _resolve(spark, pattern)
-    found = file_system.globStatus(path) or []
-    return sorted(Entry(status.getPath().toString(), status.getLen()) for status in found)
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -27,6 +25,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def files_and_bytes(scan: DataFrame) -> tuple[int, int]:
+    """The number and total size of a scan's files, without fetching their list."""
+    return len(scan._jdf.inputFiles()), int(scan._jdf.logicalPlan().stats().sizeInBytes())
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

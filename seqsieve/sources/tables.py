@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from seqsieve.operators.rows import with_tokens
-from seqsieve.sources.files import glob
+from seqsieve.sources.files import files_and_bytes
 
 _EDIT_COLUMNS = "edit_kind string, line string, edited_at timestamp_ntz, arrived_at timestamp_ntz"
 
@@ -72,10 +72,7 @@ def spread(table: DataFrame, key: str) -> DataFrame:
     Spark splits a scan by bytes, but matching does much work per byte. A table of a few megabytes
     would otherwise keep one core busy and the rest idle.
     """
-    spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = table.inputFiles()
-    if len(files) >= cores:
-        return table
-    share = sum(entry.size for file in files for entry in glob(spark, file)) / cores
-    return table.repartition(cores, key) if MIN_SPREAD_BYTES <= share <= MAX_SPREAD_BYTES else table
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    files, size = files_and_bytes(table)
+    is_compact = files < cores and MIN_SPREAD_BYTES <= size / cores <= MAX_SPREAD_BYTES
+    return table.repartition(cores, key) if is_compact else table

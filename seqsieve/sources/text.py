@@ -12,8 +12,8 @@ from seqsieve.runtime import checkpoint, checkpoint_columnar
 from seqsieve.sources.commits import (
     MARK_SUCCESS,
     SNAPSHOT,
+    commits_newest_first,
     latest_version,
-    list_commits,
     new_commit_path,
 )
 
@@ -66,8 +66,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def split_files(files: DataFrame, *keep: str) -> DataFrame:
     """Rows of whole ``file_text`` as ``keep, line_no, line``, numbered within each file."""
-    lines = files.select(*keep, F.posexplode(file_lines(F.col("file_text"))).alias("line_no", "line"))
-    return lines.withColumn("line_no", F.col("line_no").cast("long"))
+    lines = F.posexplode(file_lines(F.col("file_text"))).alias("line_no", "line")
+    return files.select(*keep, lines).withColumn("line_no", F.col("line_no").cast("long"))
 
 
 def number_file_lines(files: DataFrame) -> DataFrame:
@@ -83,10 +83,9 @@ def number_file_lines(files: DataFrame) -> DataFrame:
 
 def current_result(spark: SparkSession, path: str) -> str:
     """The folder with the part files of the last result that was written to ``path`` in full."""
-    commits = list_commits(spark, path)
-    if not commits:
-        raise FileNotFoundError(f"no finished result at {path}")
-    return commits[-1].path
+    for commit in commits_newest_first(spark, path):
+        return commit.path
+    raise FileNotFoundError(f"no finished result at {path}")
 
 
 def _next_result(spark: SparkSession, path: str) -> str:

@@ -5,7 +5,8 @@ Every write is a commit with a version number, and repeating a version does noth
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from seqsieve.sources.commits import (
     MARK_SUCCESS,
     SNAPSHOT,
     Commit,
+    commits_newest_first,
     latest_version,
-    list_commits,
     new_commit_path,
 )
 
@@ -46,50 +47,46 @@ class VersionedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows, now or as they were after version ``as_of``."""
-        commits = self._live_commits(as_of)
-        increments = [commit for commit in commits if commit.kind == INCREMENT]
+        snapshots, increments = self._live_commits(as_of)
         if not (self._keys and increments):
-            return self._scan(commits).select(*self._columns)
-        changes = self._scan(increments)
-        newest = F.max("_version").over(Window.partitionBy(*self._keys))
+            return self._scan(snapshots + increments).select(*self._columns)
+        changes = current = self._scan(increments)
         if len(increments) > 1:
+            newest = F.max("_version").over(Window.partitionBy(*self._keys))
             current = changes.withColumn("_newest", newest).where("_version = _newest")
-        else:
-            current = changes
-        rows = current.where(~F.col("_removed")).select(*self._columns)
-        if commits[0].kind == INCREMENT:
-            return rows
-        unchanged = self._scan(commits[:1]).join(changes, self._keys, "left_anti")
-        return rows.unionByName(unchanged.select(*self._columns))
+        unchanged = self._scan(snapshots).join(changes, self._keys, "left_anti")
+        changed = current.where("NOT _removed").select(*self._columns)
+        return changed.unionByName(unchanged.select(*self._columns))
 
     def keys_written_after(self, version: int) -> DataFrame:
         """The keys that may have changed since ``version``, possibly with repeats."""
-        later = [commit for commit in self._commits() if commit.version > version]
-        return self._scan(later).select(*self._keys)
+        later = takewhile(lambda commit: commit.version > version, self._commits())
+        return self._scan(list(later)).select(*self._keys)
 
     def superseded_paths(self) -> list[str]:
         """The folders that the current rows no longer need, for a retention policy to expire."""
-        live = self._live_commits(None)
-        return [commit.path for commit in self._commits() if commit not in live]
+        snapshots, increments = self._live_commits(None)
+        return [commit.path for commit in self._commits()][len(snapshots + increments) :]
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, version, SNAPSHOT)
+        self._commit(rows, version, SNAPSHOT, removed=False)
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add ``rows`` to a table without keys."""
-        self._commit(rows, version, INCREMENT)
+        self._commit(rows, version, INCREMENT, removed=False)
 
-    def upsert(self, rows: DataFrame, version: int, removed: Column | None = None) -> None:
-        """Replace the rows of each key in ``rows``. A row that is ``removed`` only clears its key."""
-        removed = F.lit(False) if removed is None else removed
-        if len(self._live_commits(None)) <= MAX_INCREMENTS:
+    def upsert(self, rows: DataFrame, version: int, removed: Column | bool = False) -> None:
+        """Replace the rows of each key in ``rows``. A ``removed`` row only clears its key."""
+        _, increments = self._live_commits(None)
+        if len(increments) < MAX_INCREMENTS:
             self._commit(rows, version, INCREMENT, removed)
         else:
             unchanged = self.read().join(rows, self._keys, "left_anti")
-            self.replace(unchanged.unionByName(rows.where(~removed).select(*self._columns)), version)
+            changed = rows.where(~F.lit(removed)).select(*self._columns)
+            self.replace(unchanged.unionByName(changed), version)
 
-    def _commit(self, rows: DataFrame, version: int, kind: str, removed: Column | bool = False) -> None:
+    def _commit(self, rows: DataFrame, version: int, kind: str, removed: Column | bool) -> None:
         if version <= self.version:
             return
         stamped = rows.select(
@@ -99,13 +96,18 @@ class VersionedTable:
         )
         stamped.write.options(**MARK_SUCCESS).parquet(new_commit_path(self._path, version, kind))
 
-    def _commits(self) -> list[Commit]:
-        return list_commits(self._spark, self._path)
+    def _commits(self) -> Iterator[Commit]:
+        return commits_newest_first(self._spark, self._path)
 
-    def _live_commits(self, as_of: int | None) -> list[Commit]:
-        commits = [commit for commit in self._commits() if as_of is None or commit.version <= as_of]
-        snapshots = [place for place, commit in enumerate(commits) if commit.kind == SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+    def _live_commits(self, as_of: int | None) -> tuple[list[Commit], list[Commit]]:
+        """The last snapshot, if there is one, and the increments since."""
+        increments = []
+        for commit in self._commits():
+            if as_of is None or commit.version <= as_of:
+                if commit.kind == SNAPSHOT:
+                    return [commit], increments
+                increments.append(commit)
+        return [], increments
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         schema = f"{self._schema}, _version bigint, _removed boolean"
@@ -116,5 +118,5 @@ class VersionedTable:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that Catalyst knows to be empty."""
-    fields = StructType.fromDDL(schema)
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields)).limit(0)
+    nothing = F.lit(None).cast(StructType.fromDDL(schema)).alias("row")
+    return spark.range(1).select(nothing).select("row.*").limit(0)

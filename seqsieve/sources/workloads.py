@@ -18,11 +18,12 @@ def order_sequences(lineitem: DataFrame) -> DataFrame:
     Equal order lines are counted first, so that a huge order is gathered from few rows.
     """
     quantity = F.col("l_quantity")
+    token = quantity.cast("long").cast("string")
     pieces = (
         lineitem.where((quantity >= -(2.0**63)) & (quantity < 2.0**63))
         .groupBy(F.col("l_orderkey").alias("seq_id"), "l_linenumber", "l_quantity")
         .agg(F.count("*").cast("int").alias("repeats"))
-        .withColumn("tokens", F.array_repeat(quantity.cast("long").cast("string"), F.col("repeats")))
+        .withColumn("tokens", F.array_repeat(token, F.col("repeats")))
     )
     nulls_last = F.col("l_linenumber").isNull().alias("unnumbered")
     orders = concatenate(pieces, ["seq_id"], [nulls_last, "l_linenumber", "l_quantity"])
@@ -31,8 +32,8 @@ def order_sequences(lineitem: DataFrame) -> DataFrame:
 
 def click_sequences(events: DataFrame) -> DataFrame:
     """Each user's event types on one date, in order. ``seq_id`` is ``(user_id, event_date)``."""
-    pieces = events.dropna(subset=["user_id", "ts", "event_type"]).select(
-        "user_id", F.to_date("ts").alias("event_date"), "ts", "event_id", F.array("event_type").alias("tokens")
+    pieces = events.dropna(subset=["user_id", "ts", "event_type"]).withColumns(
+        {"event_date": F.to_date("ts"), "tokens": F.array("event_type")}
     )
     return concatenate_by_time(pieces, ["user_id", "event_date"], "ts", "event_id").select(
         F.struct("user_id", "event_date").alias("seq_id"),
@@ -43,8 +44,7 @@ def click_sequences(events: DataFrame) -> DataFrame:
 
 def word_lines(texts: DataFrame, id_column: str, as_id: str) -> DataFrame:
     """Rows of ``text`` as lines whose tokens are words."""
-    text = F.col("text")
-    return texts.select(F.col(id_column).alias(as_id), text.alias("line"), words(text).alias("tokens"))
+    return texts.select(id_column, "text", words(F.col("text"))).toDF(as_id, "line", "tokens")
 
 
 def listed_patterns(spark: SparkSession, lines: Sequence[str]) -> DataFrame:

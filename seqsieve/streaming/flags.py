@@ -36,7 +36,8 @@ class FileFlags(StreamJob):
         self._flags = self._table("flags", "file_name string, line_no bigint, matched boolean")
 
     def process(self, batch: DataFrame, version: int) -> None:
-        lines = split_files(batch, "file_name").withColumn("seq_id", F.struct("file_name", "line_no"))
+        line_id = F.struct("file_name", "line_no")
+        lines = split_files(batch, "file_name").withColumn("seq_id", line_id)
         self._flags.append(self._matcher.flag(with_tokens(lines)), version)
 
     def result(self) -> DataFrame:
@@ -49,7 +50,8 @@ class ProbeHits(StreamJob):
     def __init__(self, spark: SparkSession, path: str, sequences: DataFrame):
         super().__init__(spark, path)
         self._sequences = with_tokens(sequences).select("seq_id", "tokens")
-        self._hits = self._table("hits", "seq_id bigint, hits bigint, first_pattern_id bigint", "seq_id")
+        schema = "seq_id bigint, hits bigint, first_pattern_id bigint"
+        self._hits = self._table("hits", schema, "seq_id")
 
     def process(self, batch: DataFrame, version: int) -> None:
         matcher = TransitionMatcher(with_tokens(batch), Strategy.BROADCAST_SEQUENCES)

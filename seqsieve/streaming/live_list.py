@@ -11,6 +11,8 @@ from seqsieve.operators.rows import with_tokens
 from seqsieve.sources.tables import SCHEMAS
 from seqsieve.streaming.job import FrontierJob
 
+WAITING_SCHEMA = "seq_id bigint, line string, arrived_at timestamp_ntz"
+
 
 class LiveListFlags(FrontierJob):
     """Appends ``seq_id, matched``: whether a sequence holds, as a run, a pattern of the list that
@@ -24,7 +26,7 @@ class LiveListFlags(FrontierJob):
         super().__init__(spark, path)
         self._patterns = patterns
         self._edits = self._table("edits", SCHEMAS["pattern_edits"])
-        self._waiting = self._table("waiting", "seq_id bigint, line string, arrived_at timestamp_ntz")
+        self._waiting = self._table("waiting", WAITING_SCHEMA)
         self._flags = self._table("flags", "seq_id bigint, matched boolean")
 
     def process(self, batch: DataFrame, version: int) -> None:

@@ -42,7 +42,8 @@ class TrailRunAlerts(FrontierJob):
         arrived = trail_pieces(batch.where(is_on_time() & (deadline >= previous)))
         events = checkpoint(self._waiting.read(as_of=version - 1).unionByName(arrived).distinct())
         settled = events.where(deadline < frontier)
-        tails = self._tails.read(as_of=version - 1).join(settled, "history_id", "left_semi")
+        active = settled.select("history_id").distinct()
+        tails = self._tails.read(as_of=version - 1).join(active, "history_id", "left_semi")
         trails = settled.unionByName(tails)
 
         self._alerts.append(self._runs_ending_in(settled, trails), version)

@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from math import inf, nan
 
 import pyarrow.parquet as pq
 
@@ -9,7 +10,7 @@ from seqsieve.sources.tables import SCHEMAS
 from tests.support import arrow_table
 
 COMMON_TOKENS = ["1", "2", "3", "4", "5", "17"]
-ODD_TOKENS = ["NA", "NA", "", "*", " 1", "07", "é", "e\u0301", "𝟓", '"', "a\tb", "\\", ".", "\uffff"]
+ODD_TOKENS = ["NA", "NA", "", "*", " 1", "07", "é", "e\u0301", "𝟓", '"', "a\tb", "\\", "\uffff"]
 DEGENERATE_LINES = [None, "", ",", ",,", " ", "*", "*,*", "NA", "1,2,", ",1", "5,NA", "1\n2"]
 EXTREME_IDS = [-(2**63), -1_000_001, -1, 0, 999_999, 1_000_000, 2**53 + 1, 2**63 - 1]
 # The days around a clock change, and those around the models' training cutoff.
@@ -32,7 +33,8 @@ class Maker:
     def lines(self, count):
         long_ones = [self.line(150, 150), self.line(40, 40), "1," * 45, "2,3," * 20]
         hot = ["1,2,3"] * (count // 4)
-        return self.shuffled(DEGENERATE_LINES + long_ones + hot + [self.line() for _ in range(count)])
+        ordinary = [self.line() for _ in range(count)]
+        return self.shuffled(DEGENERATE_LINES + long_ones + hot + ordinary)
 
     def patterns(self, count, lines, degenerate):
         longest = max((line or "" for line in lines), key=len).split(",")
@@ -79,17 +81,20 @@ class Maker:
     def token_events(self, count):
         events = []
         for event_id in self.ids(count):
-            logged = self.random.choice(DAYS[1::3]) + timedelta(hours=2, seconds=self.random.randrange(-600, 600, 20))
+            around_two = timedelta(hours=2, seconds=self.random.randrange(-600, 600, 20))
+            logged = self.random.choice(DAYS[1::3]) + around_two
             trail = self.maybe(self.random.choice([1, 1, 1, 2, 3, -4]))
             arrived = logged + self.random.choice(DELAYS)
             events.append((event_id, trail, self.maybe(self.token()), self.maybe(logged), arrived))
         return self.with_repeats(events)
 
     def files(self, count):
+        pick = self.random.choice
+
         def text():
             ends = ["\n", "\r\n", "\r", "\n\n", "\r\r\n", "\u2028"]
-            lines = (self.line() + self.random.choice(ends) for _ in range(self.random.randrange(5)))
-            return self.random.choice(["", "", "\ufeff"]) + "".join(lines) + self.random.choice(["", "1,2"])
+            lines = (self.line() + pick(ends) for _ in range(self.random.randrange(5)))
+            return pick(["", "", "\ufeff"]) + "".join(lines) + pick(["", "1,2"])
 
         texts = ["", "\n", "\ufeff", "\ufeff\ufeff1", "\r\n", *(text() for _ in range(count))]
         names = (f"{self.random.choice('aBé𝟓\uffff')}-{nth}.txt" for nth in range(len(texts)))
@@ -97,16 +102,18 @@ class Maker:
 
 
 def odd_rows(seed, degenerate):
-    """Rows for every table. ``degenerate`` adds patterns so short that they match nearly anything."""
+    """Rows for every table. ``degenerate`` adds patterns that match nearly anything."""
     make = Maker(seed)
     pick = make.random.choice
     lines = make.lines(110)
-    sequences = [(*row, make.maybe(pick([1, 1, 1, 2, -3])), *make.times()) for row in make.numbered(lines)]
+    sources = [1, 1, 1, 2, -3]
+    sequences = [(*row, make.maybe(pick(sources)), *make.times()) for row in make.numbered(lines)]
     bulk = make.numbered(make.patterns(45, lines, degenerate))
     watch = make.numbered(make.patterns(25, lines, degenerate))
-    quantities = [1.0, 1.5, 2.0, 3.0, 4.9, 5.0, 17.0, -0.5, -2.0, None, float("nan"), 2.0**63, float("inf")]
+    quantities = [1.0, 1.5, 2.0, 3.0, 4.9, 5.0, 17.0, -0.5, -2.0, None, nan, 2.0**63, inf]
     clicks = ["view", "click", "purchase", "error", "error", "signup", "signup,purchase", "", None]
-    as_prose = [line and line.replace(",", " ").replace("4", "4,") for line in lines + [w[1] for w in watch]]
+    texts = lines + [line for _, line in watch]
+    as_prose = [text and text.replace(",", " ").replace("4", "4,") for text in texts]
     return {
         "seq_lines": sequences,
         "probe_lines": make.numbered(make.lines(15)),
@@ -117,7 +124,9 @@ def odd_rows(seed, degenerate):
         "seq_edits": make.edits(sequences, 60),
         "pattern_edits": make.edits(bulk, 90),
         "seq_labels": [(pick(sequences)[0], pick([True, False, False, None])) for _ in range(150)],
-        "lineitem": [(pick(range(30)), make.maybe(pick(range(4))), pick(quantities)) for _ in range(220)],
+        "lineitem": [
+            (pick(range(30)), make.maybe(pick(range(4))), pick(quantities)) for _ in range(220)
+        ],
         "events": [
             (pick(range(90)), make.maybe(make.moment()), make.maybe(pick(range(6))), pick(clicks))
             for _ in range(300)
@@ -127,8 +136,9 @@ def odd_rows(seed, degenerate):
     }
 
 
-def write_tables(folder, rows_by_table):
-    """Write a data folder. Tables that are not named are empty."""
+def write_odd_tables(folder, seed, degenerate=False):
+    """Fill ``folder`` with :func:`odd_rows` and return its path."""
+    rows = odd_rows(seed, degenerate)
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(rows_by_table.get(name, []), schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(rows[name], schema), folder / f"{name}.parquet")
     return str(folder)

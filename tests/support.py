@@ -55,8 +55,7 @@ def bag(rows):
 
 
 def executed_plan(rows):
-    """Run ``rows`` and return the physical plan that was finally used, as text."""
-    rows.collect()
+    """The physical plan that was finally used for ``rows``, which have been collected."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 

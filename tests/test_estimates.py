@@ -8,19 +8,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from seqsieve.jobs.screen import screen, write_summary
-from seqsieve.operators.estimates import estimate_candidates, estimate_hot_topics, estimate_match_rate
+from seqsieve.operators.estimates import (
+    estimate_candidates,
+    estimate_hot_topics,
+    estimate_match_rate,
+)
 from seqsieve.operators.rows import with_tokens
 from seqsieve.plans import estimates
 from tests import brute_force
-from tests.odd_tables import odd_rows, write_tables
-from tests.support import patterns_of, sequences_of, stored_rows
+from tests.odd_tables import write_odd_tables
+from tests.support import bag, patterns_of, sequences_of, stored_rows
 
 
 @pytest.fixture(scope="module", params=["sample", "odd"])
 def data_dir(request, spark, data_root, tmp_path_factory):
     if request.param == "sample":
         return str(data_root / "sf0.001")
-    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows(seed=5, degenerate=False))
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=5)
 
 
 def lines(data_dir, name):
@@ -51,7 +55,7 @@ def test_match_rate(spark, data_dir):
 
 def test_match_rate_from_a_sample_is_close_and_repeatable(spark):
     line = F.when(F.col("id") % 10 < 3, "1,2").when(F.col("id") % 10 < 9, "2,1")
-    sequences = with_tokens(spark.range(600_000).select(F.col("id").alias("seq_id"), line.alias("line")))
+    sequences = with_tokens(spark.range(600_000).select("id", line).toDF("seq_id", "line"))
     patterns = patterns_of(spark, ["1,2"])
     found = estimate_match_rate(sequences, patterns).first()
     assert found == (600_000, pytest.approx(0.3, abs=0.01))
@@ -69,7 +73,7 @@ def test_candidate_count(spark, data_dir):
 
 def test_candidate_count_from_a_sample_is_close(spark):
     line = F.concat(F.lit("hot,"), (F.col("id") % 5000).cast("string"))
-    sequences = with_tokens(spark.range(500_000).select(F.col("id").alias("seq_id"), line.alias("line")))
+    sequences = with_tokens(spark.range(500_000).select("id", line).toDF("seq_id", "line"))
     patterns = patterns_of(spark, ["hot"] * 2 + [f"hot,{nth}" for nth in range(5000)])
     found = estimate_candidates(sequences, patterns).first()
     assert found == (1_500_000, 5002, pytest.approx(1_500_000, rel=0.1))
@@ -89,6 +93,11 @@ def test_hot_topics_when_the_tail_overflows_the_sketch(spark):
     assert_hot_topics(estimate_hot_topics(sequences_of(spark, made)), counts)
 
 
+def test_hot_topics_of_few_or_no_postings(spark, any_size):
+    assert estimate_hot_topics(sequences_of(spark, ["1", None])).collect() == [("1", "NA", 1)]
+    assert estimate_hot_topics(sequences_of(spark, [",", None])).collect() == []
+
+
 def test_length_profile(spark, data_dir):
     found = estimates.approx_length_profile(spark, data_dir).collect()
     assert len(found) == 8
@@ -97,7 +106,8 @@ def test_length_profile(spark, data_dir):
         lengths = sorted(len(brute_force.tokens_of(line)) for line in side if line is not None)
         target, slack = len(lengths) * row.permille / 1000, len(lengths) / 2000 + 1
         assert (row.line_count, row.max_tokens) == (len(lengths), lengths[-1])
-        assert row.token_count in [n for at, n in enumerate(lengths, 1) if abs(at - target) <= slack]
+        near = [length for place, length in enumerate(lengths, 1) if abs(place - target) <= slack]
+        assert row.token_count in near
 
 
 def test_pattern_reach(spark, data_dir):
@@ -109,7 +119,7 @@ def test_pattern_reach(spark, data_dir):
                 if brute_force.by_run(row["line"], pattern["line"]):
                     sources[pattern["pattern_id"], row["logged_at"].date()].append(row["source_id"])
     found = estimates.approx_pattern_reach(spark, data_dir).collect()
-    assert sorted(row[:3] for row in found) == sorted((*key, len(ids)) for key, ids in sources.items())
+    assert bag(row[:3] for row in found) == bag((*key, len(ids)) for key, ids in sources.items())
     for pattern_id, day, _, estimate in found:
         week = {source for age in range(7) for source in sources[pattern_id, day - timedelta(age)]}
         assert estimate == pytest.approx(len(week), rel=0.05)
@@ -130,5 +140,6 @@ def test_screen_checks_long_patterns_whole_and_stores_no_text(spark, any_size, t
     path = tmp_path / "summary"
     write_summary(patterns_of(spark, [long, ",", None]), str(path))
     sequences = sequences_of(spark, [f"1,{long},2", long.removesuffix("9"), ",", None])
-    assert [row.maybe for row in sorted(screen(sequences, str(path)).collect())] == [True] + [False] * 3
+    screened = sorted(screen(sequences, str(path)).collect())
+    assert [row.maybe for row in screened] == [True, False, False, False]
     assert not any(b"token" in part.read_bytes() for part in path.iterdir())

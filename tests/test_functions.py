@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from seqsieve.functions.arrays import counted, integers, window
+from seqsieve.functions.arrays import backwards, integers, window
 from seqsieve.functions.issues import line_issues
 from seqsieve.functions.numbers import epoch_micros, floor_div, hash_fraction, hour_start, micros
 from seqsieve.functions.tokens import file_lines, tokenize, words
@@ -69,16 +69,12 @@ def test_topic_text_is_reversible(spark):
     assert rows.select(*parse_topic_text(topic_text(F.col("a"), F.col("b")))).collect() == topics
 
 
-def test_counted_counts_each_value(evaluate):
-    arrays = [[], [4], [2, 1, 2, 2, 3, 1]]
-    expected = [sorted(Counter(values).items()) for values in arrays]
-    assert evaluate(counted, arrays, "array<int>") == expected
-
-
 def test_array_helpers_accept_any_bounds(evaluate):
     assert evaluate(lambda last: integers(1, last), [-1, 0, 2], "int") == [[], [], [1, 2]]
     found = evaluate(lambda size: window(F.lit([1, 2, 3]), 1, size), [-1, 1, 9], "int")
     assert found == [[], [2], [2, 3]]
+    found = evaluate(lambda at: backwards(F.lit([1, 2, 3]), at, F.lit(2)), [0, 1, 3], "int")
+    assert found == [[], [1], [3, 2]]
 
 
 def test_floor_div_is_exact_for_all_longs(evaluate):

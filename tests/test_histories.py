@@ -22,10 +22,12 @@ EPOCH = datetime(1970, 1, 1)
 
 def random_pieces(seed, count, histories):
     draw = random.Random(seed)
-    return [
-        (draw.choice(histories), EPOCH + timedelta(seconds=nth // 5), nth, draw.choices("abc", k=draw.choice([1, 1, 2, 11])))
-        for nth in range(count)
-    ]
+
+    def piece(nth):
+        tokens = draw.choices("abc", k=draw.choice([1, 1, 2, 11]))
+        return draw.choice(histories), EPOCH + timedelta(seconds=nth // 5), nth, tokens
+
+    return [piece(nth) for nth in range(count)]
 
 
 def test_running_aggregates_carry_across_slabs(spark, any_size):
@@ -76,7 +78,10 @@ def test_cocounts_add_up_across_chunks(spark, any_size):
 def test_passages_longer_than_one_pass_and_across_time_blocks(spark):
     draw = random.Random(5)
     seconds = accumulate(draw.choices([0, 1, 2, 9], k=900))
-    events = [(draw.choice([1, 1, 2]), second, nth, draw.choice("abx")) for nth, second in enumerate(seconds)]
+    events = [
+        (draw.choice([1, 1, 2]), second, nth, draw.choice("abx"))
+        for nth, second in enumerate(seconds)
+    ]
     patterns = ["a", "a,a,a", *(",".join(draw.choices("ab", k=k)) for k in (9, 10, 12, 18, 19, 70))]
 
     def durations(trail, wanted):
@@ -92,8 +97,9 @@ def test_passages_longer_than_one_pass_and_across_time_blocks(spark):
         for pattern_id, pattern in enumerate(patterns)
         if (found := list(durations([e for e in events if e[0] == trail], pattern.split(","))))
     ]
-    pieces = [(trail, EPOCH + timedelta(seconds=s), nth, [token]) for trail, s, nth, token in events]
-    found = fastest_passages(table(spark, pieces, PIECE_SCHEMA), patterns_of(spark, patterns), timedelta(seconds=150))
+    rows = [(trail, EPOCH + timedelta(seconds=s), nth, [token]) for trail, s, nth, token in events]
+    pieces = table(spark, rows, PIECE_SCHEMA)
+    found = fastest_passages(pieces, patterns_of(spark, patterns), timedelta(seconds=150))
     assert any(pattern_id == 6 for _, pattern_id, _ in expected)
     assert bag(found) == bag(expected)
 

@@ -12,7 +12,7 @@ from seqsieve.mining.components import smallest_connected
 from seqsieve.mining.frequent import mine_runs
 from seqsieve.plans import mining
 from tests.brute_force import by_run, pattern_topics, tokens_of
-from tests.odd_tables import odd_rows, write_tables
+from tests.odd_tables import write_odd_tables
 from tests.support import AS_IF_HUGE, bag, sequences_of, table
 
 
@@ -21,7 +21,7 @@ def data_dir(request, configure, data_root, tmp_path):
     if request.param == "sample":
         return str(data_root / "sf0.001")
     configure(AS_IF_HUGE)
-    return write_tables(tmp_path, odd_rows(seed=3, degenerate=False))
+    return write_odd_tables(tmp_path, seed=3)
 
 
 def lines_by_id(data_dir, name):
@@ -30,7 +30,7 @@ def lines_by_id(data_dir, name):
 
 
 def token_rows(data_dir):
-    return [tokens for tokens in map(tokens_of, lines_by_id(data_dir, "seq_lines").values()) if tokens]
+    return list(filter(None, map(tokens_of, lines_by_id(data_dir, "seq_lines").values())))
 
 
 def expected_runs(rows):

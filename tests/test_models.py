@@ -69,7 +69,9 @@ def test_classifier_ranks_held_out_rows_well(spark, data_dir):
     assert wins / (len(flagged) * len(others)) >= 0.8
 
 
-@pytest.mark.parametrize(("lines", "score"), [([], 0.5), (["1"], 1.0), (["1", None, "1", ","], 0.25)])
+@pytest.mark.parametrize(
+    ("lines", "score"), [([], 0.5), (["1"], 1.0), (["1", None, "1", ","], 0.25)]
+)
 def test_classifier_with_nothing_to_learn_gives_the_flagged_share(spark, lines, score):
     examples = sequences_of(spark, lines).withColumn("flagged", F.col("seq_id") == 0)
     scored = FlagClassifier(examples).score(sequences_of(spark, ["1", None]))

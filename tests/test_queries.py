@@ -2,12 +2,13 @@
 
 import importlib
 import pkgutil
+import re
 
 import pytest
 
 from seqsieve import plans
-from tests.odd_tables import odd_rows, write_tables
-from tests.support import AS_IF_HUGE, assert_agrees_with_sql
+from tests.odd_tables import write_odd_tables
+from tests.support import AS_IF_HUGE, assert_agrees_with_sql, executed_plan
 
 
 def stated_queries():
@@ -24,12 +25,12 @@ pytestmark = pytest.mark.parametrize(("query", "statement"), list(stated_queries
 
 @pytest.fixture(scope="module")
 def odd_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows(seed=1, degenerate=True))
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1, degenerate=True)
 
 
 @pytest.fixture(scope="module")
 def selective_odd_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("selective"), odd_rows(seed=2, degenerate=False))
+    return write_odd_tables(tmp_path_factory.mktemp("selective"), seed=2)
 
 
 def test_on_the_sample_tables(spark, data_root, query, statement):
@@ -43,4 +44,6 @@ def test_on_odd_rows(spark, odd_dir, query, statement):
 
 def test_on_the_routes_for_huge_inputs(spark, configure, selective_odd_dir, query, statement):
     configure(AS_IF_HUGE)
-    assert_agrees_with_sql(query(spark, selective_odd_dir), statement, selective_odd_dir)
+    result = query(spark, selective_odd_dir)
+    assert_agrees_with_sql(result, statement, selective_odd_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", executed_plan(result))

@@ -119,8 +119,9 @@ def test_counts_never_pool_across_patterns(spark, any_size):
 @pytest.mark.parametrize("rule", Rule)
 def test_empty_tables(spark, any_size, rule):
     lines = ["1", "", None]
-    assert flags(contains_any(sequences_of(spark, lines), patterns_of(spark, []), rule)) == [False] * 3
-    assert flags(contains_any(sequences_of(spark, []), patterns_of(spark, lines), rule)) == []
+    for sequences, patterns in [(lines, []), ([], lines)]:
+        result = contains_any(sequences_of(spark, sequences), patterns_of(spark, patterns), rule)
+        assert flags(result) == [False] * len(sequences)
 
 
 def test_other_columns_pass_through(spark):
@@ -142,8 +143,9 @@ def test_transition_hits_equal_brute_force(spark, any_size, strategy, sequences,
 
 
 @with_random_tables
-def test_transition_pairs_equal_brute_force_and_include_all_runs(spark, any_size, sequences, patterns):
-    found = bag(TransitionMatcher(patterns_of(spark, patterns)).pairs(sequences_of(spark, sequences)))
+def test_transition_pairs_equal_brute_force(spark, any_size, sequences, patterns):
+    matcher = TransitionMatcher(patterns_of(spark, patterns))
+    found = bag(matcher.pairs(sequences_of(spark, sequences)))
     assert found == bag(brute_force.pairs(brute_force.by_transition, sequences, patterns))
     assert found >= bag(brute_force.pairs(brute_force.by_run, sequences, patterns))
 

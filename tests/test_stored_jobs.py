@@ -16,13 +16,13 @@ from seqsieve.plans import upkeep
 from seqsieve.sources.tables import Tables
 from seqsieve.sources.versioned import MAX_INCREMENTS, VersionedTable
 from seqsieve.streaming.replay import delivery_filters
-from tests.odd_tables import odd_rows, write_tables
+from tests.odd_tables import write_odd_tables
 from tests.support import Stopped, assert_agrees_with_sql, bag, patterns_of, stop_at_write, table
 
 
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
-    return Tables(spark, write_tables(tmp_path_factory.mktemp("odd"), odd_rows(8, degenerate=False)))
+    return Tables(spark, write_odd_tables(tmp_path_factory.mktemp("odd"), seed=8))
 
 
 def backwards_then_again(edits):
@@ -39,7 +39,7 @@ def test_upserts_follow_a_dict_through_compaction(spark, tmp_path):
         states.append({k: v for k, v in {**states[-1], **changes}.items() if v is not None})
     for version in (-1, 0, 5, MAX_INCREMENTS + 1, stored.version):
         assert bag(stored.read(as_of=version)) == bag(states[version + 1].items())
-    assert len(stored.superseded_paths()) == MAX_INCREMENTS + 1
+    assert len(stored.superseded_paths()) == MAX_INCREMENTS
 
 
 def test_a_failed_write_is_invisible_and_a_version_counts_once(spark, tmp_path):
@@ -63,7 +63,8 @@ def test_pattern_list_ignores_order_and_repeats(spark, tables, tmp_path):
     for batch in backwards_then_again(edits):
         stored.merge(batch)
     assert_agrees_with_sql(stored.patterns.read(), upkeep.MERGE_PATTERN_EDITS_SQL, tables.data_dir)
-    invalid = {e for e in edits.collect() if e.pattern_id is None or e.edit_kind not in ("put", "delete")}
+    kinds = ("put", "delete")
+    invalid = {e for e in edits.collect() if e.pattern_id is None or e.edit_kind not in kinds}
     assert bag(stored.quarantine.read()) == bag(invalid)
 
 
@@ -134,4 +135,5 @@ def test_validation_puts_each_row_unchanged_in_one_table(tables, tmp_path):
 def test_minimal_list_is_written(spark, tmp_path):
     patterns = patterns_of(spark, ["1,2,3", "2,3", "2,3,", "4", "5,4", ",", None, "3,2"])
     write_minimal_list(patterns, str(tmp_path / "kept"))
-    assert bag(spark.read.parquet(str(tmp_path / "kept"))) == bag([(1, "2,3"), (3, "4"), (7, "3,2")])
+    kept = spark.read.parquet(str(tmp_path / "kept"))
+    assert bag(kept) == bag([(1, "2,3"), (3, "4"), (7, "3,2")])

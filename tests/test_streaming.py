@@ -1,6 +1,8 @@
 """Streaming jobs under other batch sizes, stops in mid-batch, and feeds that run apart."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
+from typing import NamedTuple
 from unittest import mock
 
 import pytest
@@ -15,25 +17,36 @@ from seqsieve.streaming.job import Inbox
 from seqsieve.streaming.live_list import LiveListFlags
 from seqsieve.streaming.replay import delivery_filters, replay
 from seqsieve.streaming.trail_runs import TrailRunAlerts
-from tests.odd_tables import odd_rows, write_tables
+from tests.odd_tables import write_odd_tables
 from tests.support import Stopped, assert_agrees_with_sql, bag, patterns_of, stop_at_write, table
 
-# The job, its fixed input, its streamed tables, the table that it writes last, and its query.
-JOBS = [
-    (SequenceFlags, Tables.watch_patterns, ["seq_lines"], "flags", "SEQUENCE_MATCH"),
-    (FileFlags, Tables.watch_patterns, ["line_files"], "flags", "FILE_MATCH"),
-    (ProbeHits, Tables.probes, ["bulk_patterns"], "hits", "PATTERN_MATCH"),
-    (HourlyPatternHits, Tables.watch_patterns, ["seq_lines"], "counts", "HOURLY_PATTERN_HITS"),
-    (AlertEpisodes, Tables.watch_patterns, ["seq_lines"], "episodes", "ALERT_EPISODES"),
-    (TopicCounts, None, ["seq_lines"], "counts", "TOPIC_COUNTS"),
-    (TrailRunAlerts, Tables.watch_patterns, ["token_events"], "waiting", "TRAIL_RUNS"),
-    (LiveListFlags, Tables.bulk_patterns, ["seq_lines", "pattern_edits"], "waiting", "LIVE_LIST_MATCH"),
+
+class Case(NamedTuple):
+    query: str
+    kind: type
+    fixed_input: Callable | None
+    streamed: list[str]
+    last_written: str
+
+
+LINES = ["seq_lines"]
+CASES = [
+    Case("sequence_match", SequenceFlags, Tables.watch_patterns, LINES, "flags"),
+    Case("file_match", FileFlags, Tables.watch_patterns, ["line_files"], "flags"),
+    Case("pattern_match", ProbeHits, Tables.probes, ["bulk_patterns"], "hits"),
+    Case("hourly_pattern_hits", HourlyPatternHits, Tables.watch_patterns, LINES, "counts"),
+    Case("alert_episodes", AlertEpisodes, Tables.watch_patterns, LINES, "episodes"),
+    Case("topic_counts", TopicCounts, None, LINES, "counts"),
+    Case("trail_runs", TrailRunAlerts, Tables.watch_patterns, ["token_events"], "waiting"),
+    Case(
+        "live_list_match", LiveListFlags, Tables.bulk_patterns, [*LINES, "pattern_edits"], "waiting"
+    ),
 ]
 
 
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
-    return Tables(spark, write_tables(tmp_path_factory.mktemp("odd"), odd_rows(10, degenerate=False)))
+    return Tables(spark, write_odd_tables(tmp_path_factory.mktemp("odd"), seed=10))
 
 
 def at(minutes):
@@ -45,11 +58,14 @@ class Feed(Inbox):
 
     def __init__(self, spark, folder, name):
         super().__init__(spark, str(folder / name), SCHEMAS[name])
-        self.send = lambda *rows: self.deliver(table(spark, rows, SCHEMAS[name]))
+
+    def send(self, *rows):
+        self.deliver(table(self._spark, rows, self._schema))
 
 
-@pytest.mark.parametrize(("kind", "fixed", "streamed", "last_table", "query"), JOBS, ids=[j[4] for j in JOBS])
-def test_stops_lose_and_double_nothing(spark, tables, tmp_path, kind, fixed, streamed, last_table, query):
+@pytest.mark.parametrize("case", CASES, ids=lambda case: case.query)
+def test_stops_lose_and_double_nothing(spark, tables, tmp_path, case):
+    query, kind, fixed, streamed, last_table = case
     inboxes = {name: Inbox(spark, str(tmp_path / name), SCHEMAS[name]) for name in streamed}
     inputs = [inbox.stream() for inbox in inboxes.values()]
     due = iter(delivery_filters(tables.read(streamed[0]), 3))
@@ -75,8 +91,8 @@ def test_stops_lose_and_double_nothing(spark, tables, tmp_path, kind, fixed, str
     job = restarted_after_delivery()
     job.finish(*inputs)
 
-    result = job.result().withColumnRenamed("seq_id", "probe_id") if kind is ProbeHits else job.result()
-    assert_agrees_with_sql(result, getattr(streams, f"STREAM_{query}_SQL"), tables.data_dir)
+    result = job.result().withColumnsRenamed({"seq_id": "probe_id"} if kind is ProbeHits else {})
+    assert_agrees_with_sql(result, getattr(streams, f"STREAM_{query.upper()}_SQL"), tables.data_dir)
 
 
 def test_late_rows_are_set_aside_unchanged(spark, tables, tmp_path):

@@ -44,7 +44,8 @@ def test_lines_are_numbered_across_files_and_splits(spark, configure, any_size,
     for name, size in sizes.items():
         write_lines(tmp_path / name, range(first, first + size))
         first += size
-    assert bag(text.read_numbered_lines(spark, str(tmp_path))) == bag((n, str(n)) for n in range(first))
+    numbered = text.read_numbered_lines(spark, str(tmp_path))
+    assert bag(numbered) == bag((number, str(number)) for number in range(first))
 
 
 def test_every_line_end_compression_and_bad_bytes(spark, tmp_path):
@@ -81,14 +82,16 @@ def test_job_on_empty_inputs(spark, tmp_path, job, read_result):
 
 def test_few_sequences_give_one_unquoted_file_in_order(spark, tmp_path):
     sequences = write_lines(tmp_path / "a", ['"x"\t', "", "6,7"])
-    text_match.match_few_sequences(spark, sequences, write_lines(tmp_path / "b", ["7"]), str(tmp_path / "c"))
+    patterns = write_lines(tmp_path / "b", ["7"])
+    text_match.match_few_sequences(spark, sequences, patterns, str(tmp_path / "c"))
     assert part_texts(tmp_path / "c") == ['0\t"x"\t\tfalse\n1\t\tfalse\n2\t6,7\ttrue\n']
 
 
 def test_sequences_that_are_not_few_give_ordered_parts(spark, configure, tmp_path):
     configure({BROADCAST_SETTING: "1000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     sequences = write_lines(tmp_path / "a", range(500))
-    text_match.match_few_sequences(spark, sequences, write_lines(tmp_path / "b", ["7"]), str(tmp_path / "c"))
+    patterns = write_lines(tmp_path / "b", ["7"])
+    text_match.match_few_sequences(spark, sequences, patterns, str(tmp_path / "c"))
     parts = part_texts(tmp_path / "c")
     assert len(parts) > 1
     assert "".join(parts) == "".join(f"{n}\t{n}\t{str(n == 7).lower()}\n" for n in range(500))
@@ -120,11 +123,12 @@ def test_other_files_at_the_result_path_are_left_alone(spark, tmp_path):
 
 def test_command_line(spark, data_root, tmp_path, capsys):
     sequences, patterns = write_lines(tmp_path / "a", ["17"]), write_lines(tmp_path / "b", ["7"])
-    cli.main(["substrings", "--sequences", sequences, "--patterns", patterns, "--result", str(tmp_path / "c")])
+    inputs = ["--sequences", sequences, "--patterns", patterns]
+    cli.main(["substrings", *inputs, "--result", str(tmp_path / "c")])
     assert part_texts(tmp_path / "c") == ["0\t17\ttrue\n"]
 
-    lengths = str(tmp_path / "lengths")
-    cli.main(["query", "pattern_lengths", "--data", str(data_root / "sf0.001"), "--result", lengths])
+    data_dir, lengths = str(data_root / "sf0.001"), str(tmp_path / "lengths")
+    cli.main(["query", "pattern_lengths", "--data", data_dir, "--result", lengths])
     assert spark.read.parquet(lengths).columns == ["pattern_id", "pattern_len"]
 
     cli.main(["list"])
