@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from seqsieve.functions.topics import TOPIC, transitions
 from seqsieve.operators.joins import Lookup, fits_broadcast, row_bytes
 from seqsieve.operators.postings import marked_postings, postings, topic_totals
-from seqsieve.operators.rows import deal_out
 from seqsieve.runtime import checkpoint, checkpoint_with
 
+EDGES_PER_TASK = 250_000
+
 
 def transition_counts(sequences: DataFrame) -> DataFrame:
     """``from_token, to_token, occurrences`` over all sequences."""
@@ -44,10 +45,10 @@ def rank_tokens(sequences: DataFrame, iterations: int = 20, damping: float = 0.8
     tokens, measured = checkpoint_with(numbered, rows=F.count("*"), size=F.sum(row_bytes(numbered)))
     token_count, size = max(measured["rows"], 1), measured["size"]
 
-    edges = checkpoint(_edges(sequences, tokens, size))
+    edges, measured = checkpoint_with(_edges(sequences, tokens, size), rows=F.count("*"))
     if fits_broadcast(sequences.sparkSession, size):
         # No iteration then shuffles, and no token has more edges than there are broadcast scores.
-        edges = deal_out(edges, "target")
+        edges = edges.repartition(measured["rows"] // EDGES_PER_TASK + 1, "target")
     edges.persist()
     scores = tokens.select("node", F.lit(1 / token_count).alias("score"))
     try:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seqsieve.functions.arrays import bind, integers, window
 from seqsieve.functions.tokens import join_tokens
-from seqsieve.runtime import checkpoint
+from seqsieve.runtime import checkpoint, checkpoint_with
 
 # The chi-squared value that a run unrelated to the label exceeds once in a thousand times.
 SIGNIFICANT = 10.83
@@ -53,17 +53,22 @@ class FlagClassifier:
     """
 
     def __init__(self, examples: DataFrame):
-        examples = checkpoint(self._with_runs(examples).select("runs", "flagged"))
-        flagged, total = examples.agg(F.count_if("flagged"), F.count("*")).first()
+        examples, measured = checkpoint_with(
+            self._with_runs(examples).select("runs", "flagged"),
+            flagged=F.count_if("flagged"),
+            total=F.count("*"),
+        )
+        flagged, total = measured["flagged"], measured["total"]
         self._prior = flagged / total if total else 0.5
         self._model = None
         vocabulary = _telling_runs(examples, flagged, total) if 0 < flagged < total else []
         if vocabulary:
             self._encoder = CountVectorizerModel.from_vocabulary(vocabulary, "runs", "features")
+            # Most examples have few of the features or none, so equal ones are fitted as one.
             encoded = self._encoder.transform(examples)
-            self._model = LogisticRegression(regParam=0.02, maxIter=20, tol=1e-4).fit(
-                encoded.withColumn("label", F.col("flagged").cast("double"))
-            )
+            distinct = encoded.groupBy("features", F.col("flagged").cast("int").alias("label"))
+            regression = LogisticRegression(weightCol="count", regParam=0.02, maxIter=20, tol=1e-4)
+            self._model = regression.fit(checkpoint(distinct.count()))
 
     def score(self, sequences: DataFrame) -> DataFrame:
         """``seq_id`` and ``score``, the estimated chance that the sequence would be flagged."""

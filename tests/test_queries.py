@@ -1,49 +1,51 @@
-"""Every ready-made query that has a SQL statement, against that statement."""
+"""Every ready-made query that has a SQL statement, against that statement, in three settings.
 
-import importlib
-import pkgutil
+On tables this small Spark mostly waits between jobs, so the selected cases run side by side.
+"""
+
+import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from seqsieve import plans
+from seqsieve.cli import ready_made_queries
 from tests.odd_tables import write_odd_tables
 from tests.support import AS_IF_HUGE, assert_agrees_with_sql, executed_plan
 
-
-def stated_queries():
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, statement in vars(module).items():
-            if name.endswith("_SQL"):
-                query = getattr(module, name.removesuffix("_SQL").lower())
-                yield pytest.param(query, statement, id=query.__name__)
-
-
-pytestmark = pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
+QUERIES = ready_made_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}
 
 
-@pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1, degenerate=True)
+def check(name, session, data_dir):
+    result = QUERIES[name](session, data_dir)
+    assert_agrees_with_sql(result, STATEMENTS[name], data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", executed_plan(result))
 
 
 @pytest.fixture(scope="module")
-def selective_odd_dir(spark, tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("selective"), seed=2)
-
-
-def test_on_the_sample_tables(spark, data_root, query, statement):
-    data_dir = str(data_root / "sf0.001")
-    assert_agrees_with_sql(query(spark, data_dir), statement, data_dir)
-
-
-def test_on_odd_rows(spark, odd_dir, query, statement):
-    assert_agrees_with_sql(query(spark, odd_dir), statement, odd_dir)
-
-
-def test_on_the_routes_for_huge_inputs(spark, configure, selective_odd_dir, query, statement):
-    configure(AS_IF_HUGE)
-    result = query(spark, selective_odd_dir)
-    assert_agrees_with_sql(result, statement, selective_odd_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", executed_plan(result))
+def checks(request, spark, data_root, tmp_path_factory):
+    as_if_huge = spark.newSession()
+    for name, value in AS_IF_HUGE.items():
+        as_if_huge.conf.set(name, value)
+    folder = tmp_path_factory.mktemp
+    settings = {
+        "sample": (spark, str(data_root / "sf0.001")),
+        "odd": (spark, write_odd_tables(folder("odd"), seed=1, degenerate=True)),
+        "odd_as_if_huge": (as_if_huge, write_odd_tables(folder("odd"), seed=2)),
+    }
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["setting"]) for item in items]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(name, setting): pool.submit(check, name, *settings[setting]) for name, setting in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("setting", ["sample", "odd", "odd_as_if_huge"])
+def test_query_agrees_with_its_sql(checks, name, setting):
+    checks[name, setting].result()
