@@ -13,7 +13,7 @@ FOREVER = 2**62
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Integer division that rounds down, also for negative and for 64-bit values."""
+    """The floor of an integer division, exact also for negative and for 64-bit values."""
     divisor_column = F.lit(divisor).cast("long")
     truncated = F.call_function("div", value, divisor_column)
     return truncated - (value % divisor_column < 0).cast("long")
@@ -39,3 +39,8 @@ def micros(duration: timedelta) -> int:
 def hash_fraction(*columns: Column | str) -> Column:
     """A number in ``[0, 1)`` that looks random but depends only on the given values."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)
+
+
+def one_bit(selector: Column) -> Column:
+    """A long in which only the bit is set that the low six bits of ``selector`` name."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), selector.bitwiseAND(63).cast("int"))

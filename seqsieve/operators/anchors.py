@@ -15,20 +15,22 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Callable, Iterable
+from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqsieve.functions.arrays import integers, literal, window
-from seqsieve.operators.joins import Lookup, hashed_equal, row_bytes
+from seqsieve.operators.joins import Lookup, fits_broadcast, hashed_equal, rejoin, row_bytes
 from seqsieve.operators.key_filter import KeyFilter
 from seqsieve.runtime import checkpoint_with
 
 ANCHOR_ROW_BYTES = 96
-MAX_STRIDE = 64
-TIER_BITS = 3
+MAX_ANCHOR_WIDTH = 64
+STRIDE_DIVISOR = 4
+TIER_BITS = 5
 TIERS_TYPE = "array<struct<number:bigint,shortest:int,longest:int,width:int,stride:int>>"
 
 
@@ -57,36 +59,41 @@ class Unit(NamedTuple):
         tiers = []
         for number, group in groupby(sorted(lengths), lambda n: bisect_right(self.tier_floors, n)):
             members = list(group)
-            span = min(members[0], 4 * MAX_STRIDE)
-            stride = max(1, span // 4)
-            tiers.append(Tier(number, members[0], members[-1], span - stride + 1, stride))
+            stride = max(1, members[0] // STRIDE_DIVISOR)
+            width = min(members[0] - stride + 1, MAX_ANCHOR_WIDTH)
+            tiers.append(Tier(number, members[0], members[-1], width, stride))
         return tiers
 
 
-TOKENS = Unit(F.size, window, (1, 2, 8, 32, 128))
-BYTES = Unit(F.length, lambda text, at, size: F.substring(text, at + 1, size), (1, 2, 4, 8, 16, 64))
+def _byte_window(text: Column, start: Column, length: Column) -> Column:
+    return F.substring(text, start + 1, length)
+
+
+TOKENS = Unit(F.size, window, (1, *(2 * 4**power for power in range(15))))
+BYTES = Unit(F.length, _byte_window, (1, 2, 4, 8, *(16 * 4**power for power in range(14))))
 
 
 class NeedleIndex:
-    """A table with a ``needle`` column, stored, measured and ready to be searched for."""
+    """A table with a ``needle`` column, stored, measured and ready to be searched for.
+
+    If it is too large to broadcast, its small tiers are broadcast all the same. Among them are the
+    shortest needles, which are few but occur everywhere and would be the shuffle's hot keys.
+    """
 
     def __init__(self, needles: DataFrame, unit: Unit):
         length = unit.length(F.col("needle"))
+        size = F.sum(row_bytes(needles) + (F.floor(length / STRIDE_DIVISOR) + 1) * ANCHOR_ROW_BYTES)
         self.needles, measured = checkpoint_with(
-            needles.where(length > 0),
-            lengths=F.collect_set(length),
-            rows=F.count("*"),
-            elements=F.sum(length),
-            size=F.sum(row_bytes(needles)),
+            needles.where(length > 0), lengths=F.collect_set(length), size=size
         )
-        tiers = unit.tiers_for(measured["lengths"])
         self.longest: int = max(measured["lengths"], default=0)
-        self._unit = unit
-        self._tiers = literal([tier._asdict() for tier in tiers], TIERS_TYPE)
-        # No needle has more anchors than one, or a quarter of its length.
-        self._anchor_count = measured["rows"] + measured["elements"] // 4
-        self._anchors = self._measured_anchors()
-        self._whole_needles = Lookup.of_stored(self.needles, measured["size"])
+        tiers = unit.tiers_for(measured["lengths"])
+        if len(tiers) < 2 or fits_broadcast(needles.sparkSession, measured["size"]):
+            groups = [(tiers, measured["size"])]
+        else:
+            size_by_length = dict(self.needles.groupBy(length).agg(size).collect())
+            groups = _small_and_large(needles.sparkSession, tiers, size_by_length)
+        self._groups = [_TierGroup(self.needles, unit, *group) for group in groups]
 
     def search(self, bodies: DataFrame, keep_body: bool = False) -> DataFrame:
         """Every occurrence in ``bodies`` (``seq_id``, ``body``), overlapping ones included.
@@ -94,44 +101,88 @@ class NeedleIndex:
         The result has the columns of both tables, ``start_pos`` and ``needle_len``. Set
         ``keep_body`` to get ``body`` too, or if ``bodies`` has other large columns.
         """
-        proposals = self._proposals(bodies)
-        is_needle = hashed_equal(["stretch"], ["needle"])
-        if keep_body:
-            return self._whole_needles.probe(bodies, proposals, is_needle).drop("stretch")
-        return proposals.join(self._whole_needles.rows, is_needle).drop("stretch", "body")
+        found = (group.search(bodies, keep_body) for group in self._groups)
+        return reduce(DataFrame.unionByName, found)
 
-    def _measured_anchors(self) -> Lookup:
-        """Per ``anchor``, the distinct ``shapes`` of its needles: how far into the needle the
-        anchor lies, and the needle's length."""
-        anchors = (
-            self.needles.select("needle", F.explode(self._tiers).alias("tier"))
-            .withColumn("needle_len", self._unit.length(F.col("needle")))
+
+def _small_and_large(
+    spark: SparkSession, tiers: list[Tier], size_by_length: dict[int, int]
+) -> list[tuple[list[Tier], int]]:
+    """The smallest tiers that fit in one broadcast, and the others, each with their bytes."""
+
+    def size_of(*chosen: Tier) -> int:
+        return sum(
+            size
+            for length, size in size_by_length.items()
+            if any(tier.shortest <= length <= tier.longest for tier in chosen)
+        )
+
+    small, large = [], []
+    for tier in sorted(tiers, key=size_of):
+        (small if fits_broadcast(spark, size_of(*small, tier)) else large).append(tier)
+    return [(group, size_of(*group)) for group in (small, large) if group]
+
+
+class _TierGroup:
+    """The two joins for some tiers, whose needles and anchors take at most ``size`` bytes."""
+
+    def __init__(self, needles: DataFrame, unit: Unit, tiers: list[Tier], size: int):
+        self._unit = unit
+        self._tiers = literal([tier._asdict() for tier in tiers], TIERS_TYPE)
+        self._most_anchors = size // ANCHOR_ROW_BYTES
+        tiered = (
+            needles.withColumn("tier", F.explode(self._tiers))
+            .withColumn("needle_len", unit.length(F.col("needle")))
             .where("needle_len BETWEEN tier.shortest AND tier.longest")
-            .withColumn("lead", F.explode(integers(0, F.col("tier.stride") - 1)))
+        )
+        # An anchor's shapes say how far into a needle it lies, and how long that needle is.
+        anchors = (
+            tiered.withColumn("lead", F.explode(integers(0, F.col("tier.stride") - 1)))
             .groupBy(self._anchor(F.col("needle"), F.col("lead")).alias("anchor"))
             .agg(F.collect_set(F.struct("lead", "needle_len")).alias("shapes"))
         )
-        return Lookup.of(anchors, at_most=self._anchor_count * ANCHOR_ROW_BYTES)
+        self._anchors = Lookup.of(anchors, at_most=size)
+        self._needles = Lookup.of(tiered.select(*needles.columns), at_most=size)
+
+    def search(self, bodies: DataFrame, keep_body: bool) -> DataFrame:
+        is_needle = hashed_equal(["stretch"], ["needle"])
+        found = self._proposals(bodies).join(self._needles.rows, is_needle).drop("stretch")
+        if not keep_body:
+            return found.drop("body")
+        if self._anchors.is_broadcast and self._needles.is_broadcast:
+            return found
+        return rejoin(found, bodies)
 
     def _proposals(self, bodies: DataFrame) -> DataFrame:
         """``bodies`` once per ``stretch`` that could be a needle, with its place and length."""
-        body, start, needle_len = F.col("body"), F.col("start_pos"), F.col("needle_len")
-        length = self._unit.length(body)
-        places = integers(0, length - F.col("tier.width"), F.col("tier.stride"))
+        body, place, unit = F.col("body"), F.col("place"), self._unit
+        places = integers(0, unit.length(body) - F.col("tier.width"), F.col("tier.stride"))
         probes = (
             bodies.withColumn("tier", F.explode(self._tiers))
             .withColumn("place", F.explode(places))
-            .select(*bodies.columns, "place", self._anchor(body, F.col("place")).alias("anchor"))
+            .withColumn("anchor", self._anchor(body, place))
         )
-        if not self._anchors.is_broadcast:
-            anchors = KeyFilter(self._anchors.rows, F.col("anchor"), self._anchor_count)
-            probes = anchors.thin(probes, F.col("anchor"))
+        if self._anchors.is_broadcast:
+            nearby, start = body, F.col("start_pos")
+        else:
+            # A probe takes along just the part of its body that a needle of its tier can reach.
+            anchors = KeyFilter(self._anchors.rows, F.col("anchor"), self._most_anchors)
+            origin = F.col("origin")
+            probes = (
+                anchors.thin(probes, F.col("anchor"))
+                .withColumn("origin", F.greatest(place + 1 - F.col("tier.stride"), F.lit(0)))
+                .withColumn("reach", place - origin + F.col("tier.longest"))
+                .withColumn("nearby", unit.window(body, origin, F.col("reach")))
+            )
+            nearby, start = F.col("nearby"), F.col("start_pos") - origin
+        length = F.col("needle_len")
+        stretch = unit.window(nearby, start, length).alias("stretch")
         return (
-            self._anchors.probe(bodies, probes, "anchor")
-            .select(*bodies.columns, "place", F.inline("shapes"))
-            .selectExpr(*bodies.columns, "place - lead AS start_pos", "needle_len")
-            .where((start >= 0) & (start + needle_len <= length))
-            .withColumn("stretch", self._unit.window(body, start, needle_len))
+            probes.join(self._anchors.rows, "anchor")
+            .select("*", F.inline("shapes"))
+            .withColumn("start_pos", place - F.col("lead"))
+            .where((start >= 0) & (start + length <= unit.length(nearby)))
+            .select(*bodies.columns, "start_pos", length, stretch)
         )
 
     def _anchor(self, values: Column, at: Column) -> Column:

@@ -1,6 +1,6 @@
 """Sequences that come in pieces and may be far too long for one row.
 
-*Pieces* have ``history_id``, ``logged_at``, a unique ``piece_id`` and at least one token. A
+*Pieces* have ``history_id``, ``logged_at``, a unique ``piece_id`` and ``tokens``. A
 history is the tokens of its pieces in order of time, then id. A source's lines and a trail's
 events are both such pieces.
 """
@@ -25,16 +25,12 @@ CHUNK_TOKENS = 1024
 
 
 def source_pieces(sequences: DataFrame) -> DataFrame:
-    """Each source's lines as pieces. Lines without a source, a time or a token are left out."""
-    return (
-        sequences.dropna(subset=["source_id", "logged_at"])
-        .where(F.size("tokens") > 0)
-        .select(
-            F.col("source_id").alias("history_id"),
-            "logged_at",
-            F.col("seq_id").alias("piece_id"),
-            "tokens",
-        )
+    """Each source's lines as pieces. Lines without a source or a time are left out."""
+    return sequences.dropna(subset=["source_id", "logged_at"]).select(
+        F.col("source_id").alias("history_id"),
+        "logged_at",
+        F.col("seq_id").alias("piece_id"),
+        "tokens",
     )
 
 
@@ -75,9 +71,13 @@ def history_chunks(pieces: DataFrame, size: int, overlap: int) -> DataFrame:
     )
     arrays = ("tokens", "piece_ids", "piece_positions")
     return (
-        placed.withColumn("chunk", F.explode(F.sequence(first_chunk, last_chunk)))
+        placed.where(length > 0)
+        .withColumn("chunk", F.explode(F.sequence(first_chunk, last_chunk)))
+        .select("history_id", "chunk", part.alias("part"))
+        # Collecting before the shuffle would shrink nothing and copy every array once more.
+        .repartition("history_id", "chunk")
         .groupBy("history_id", "chunk")
-        .agg(F.sort_array(F.collect_list(part)).alias("parts"))
+        .agg(F.sort_array(F.collect_list("part")).alias("parts"))
         .select("history_id", "chunk", *(F.flatten(f"parts.{name}").alias(name) for name in arrays))
     )
 

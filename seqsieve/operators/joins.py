@@ -82,15 +82,19 @@ class Lookup:
         return cls(rows.hint("merge"), False)
 
     def probe(self, sequences: DataFrame, probes: DataFrame, on: str | Column) -> DataFrame:
-        """Join ``probes``, which are ``sequences`` exploded into many keys, and keep all columns.
-
-        Through a shuffle only the keys travel. The other columns are joined back to the hits
-        afterwards, so that a long sequence is not copied once per key.
-        """
-        if self.is_broadcast:
-            return probes.join(self.rows, on)
-        payload = [name for name in sequences.columns if name != "seq_id"]
-        return probes.drop(*payload).join(self.rows, on).join(sequences.hint("merge"), "seq_id")
+        """Join ``probes``, which are ``sequences`` exploded into many keys, keeping all columns."""
+        hits = probes.join(self.rows, on)
+        return hits if self.is_broadcast else rejoin(hits, sequences)
+
+
+def rejoin(hits: DataFrame, sequences: DataFrame) -> DataFrame:
+    """``hits`` with the columns of their ``sequences`` fetched anew.
+
+    Catalyst then prunes those columns from the shuffles that made the hits, so that a long
+    sequence does not travel once for each of its keys.
+    """
+    payload = [name for name in sequences.columns if name != "seq_id"]
+    return hits.drop(*payload).join(sequences.hint("merge"), "seq_id")
 
 
 def hashed_equal(left: list[str], right: list[str]) -> Column:

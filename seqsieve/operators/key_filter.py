@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seqsieve.functions.numbers import one_bit
 from seqsieve.operators.joins import ROW_OVERHEAD, WORD, fits_broadcast
 
 # Eight keys per 64-bit word and three bits per key let about one foreign key in 25 pass.
@@ -29,18 +30,16 @@ class KeyFilter:
         """``rows`` without most of those whose hash is not in the filter. Drops no other."""
         if self._words is None:
             return rows
+        rows, hashes = rows.withColumn("_hash", hashes), F.col("_hash")
         has_bits = _bits(hashes).bitwiseAND(F.bitwise_not("_bits")) == 0
         is_its_word = self._word(hashes) == F.col("_word")
-        return rows.join(self._words, is_its_word & has_bits, "left_semi")
+        # An inner join: Catalyst would move a semi-join below ``hashes`` and compute it four times.
+        return rows.join(self._words, is_its_word & has_bits).drop("_hash", "_word", "_bits")
 
     def _word(self, hashes: Column) -> Column:
         return F.pmod(hashes, F.lit(self._word_count))
 
 
 def _bits(hashes: Column) -> Column:
-    one = F.lit(1).cast("long")
-    first, second, third = (
-        F.call_function("shiftleft", one, F.shiftright(hashes, shift).bitwiseAND(63).cast("int"))
-        for shift in BIT_SELECTORS
-    )
+    first, second, third = (one_bit(F.shiftright(hashes, shift)) for shift in BIT_SELECTORS)
     return first.bitwiseOR(second).bitwiseOR(third)

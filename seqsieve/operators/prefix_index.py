@@ -35,13 +35,12 @@ class PrefixIndex:
     smallest ``pattern_id``. Without it there is one row per matching pair.
     """
 
-    def __init__(self, wanted: DataFrame, fold: bool, allow_broadcast: bool = True):
-        def lookup(rows: DataFrame) -> DataFrame:
-            return Lookup.of(rows).rows if allow_broadcast else checkpoint(rows).hint("merge")
-
+    def __init__(self, wanted: DataFrame, fold: bool):
         shares = wanted.groupBy(*PATTERN_TOPIC).agg(F.count("*").alias("shared_by"))
-        self._topics = lookup(shares.withColumn("topic_id", F.monotonically_increasing_id()))
-        self._members = lookup(_node_topics(_nodes(wanted.join(self._topics, PATTERN_TOPIC), fold)))
+        numbered = shares.withColumn("topic_id", F.monotonically_increasing_id())
+        self._topics = Lookup.of(numbered).rows
+        nodes = _nodes(wanted.join(self._topics, PATTERN_TOPIC), fold)
+        self._members = Lookup.of(_node_topics(nodes)).rows
 
     def matches(self, offered: DataFrame) -> DataFrame:
         """``seq_id, pattern_id, weight`` for the sequence postings in ``offered``."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seqsieve.functions.numbers import one_bit
 from seqsieve.operators.joins import Lookup, hashed_equal
 from seqsieve.operators.rows import fold_copies, with_hits, with_pinned
 from seqsieve.runtime import checkpoint
@@ -14,16 +15,19 @@ def any_order_hits(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
     """``sequences`` with ``hits`` and ``first_pattern_id`` of the patterns that they cover.
 
     A sequence covers a pattern if it has each of the pattern's tokens at least as often. A pattern
-    is tried only on the sequences that have its two rarest tokens.
+    meets only the sequences that have its rarest token, and two quick tests on hashes turn most of
+    those away before the tokens are compared.
     """
     tokens = F.col("tokens")
-    bodies = sequences.select("seq_id", "tokens")
-    probes = bodies.withColumn("token", F.explode(F.array_distinct(tokens)))
-    supply = checkpoint(probes.groupBy("token").agg(F.count("*").alias("supply")))
+    token = F.explode(F.array_distinct(tokens)).alias("token")
+    supply = checkpoint(sequences.select(token).groupBy("token").agg(F.count("*").alias("supply")))
+    bodies = with_pinned(sequences.select("seq_id", tokens), "hashes", _hashes(tokens))
+    probes = bodies.withColumn("held_bits", _signature(F.col("hashes"))).select("*", token)
+    may_cover = F.col("wanted_bits").bitwiseAND(F.bitwise_not("held_bits")) == 0
     candidates = (
         Lookup.of(_demands_by_rarity(patterns, supply))
-        .probe(bodies, probes, hashed_equal(["token"], ["rarest"]))
-        .where(F.array_contains(tokens, F.col("next_rarest")))
+        .probe(bodies, probes, hashed_equal(["token"], ["rarest"]) & may_cover)
+        .where(F.size(F.array_except("wanted_hashes", "hashes")) == 0)
     )
 
     def is_met(demand: Column) -> Column:
@@ -39,7 +43,8 @@ def _demands_by_rarity(patterns: DataFrame, supply: DataFrame) -> DataFrame:
     """Each distinct bag of tokens, rarest first. A bag with an unseen token is left out."""
     unordered = patterns.withColumn("tokens", F.sort_array("tokens"))
     bags = fold_copies(unordered, "pattern_id", "tokens")
-    rarest, runner_up = F.get("demands", 0), F.get("demands", 1)
+    demand = F.struct("supply", "token", "needed", F.hash("token").alias("hash"))
+    rarest = F.array_min("demands")
     return (
         bags.select("pattern_id", "copies", F.explode("tokens").alias("token"))
         .join(supply, "token", "left")
@@ -47,8 +52,20 @@ def _demands_by_rarity(patterns: DataFrame, supply: DataFrame) -> DataFrame:
         .groupBy("pattern_id", "copies", "token", "supply")
         .agg(F.count("*").alias("needed"))
         .groupBy("pattern_id", "copies")
-        .agg(F.sort_array(F.collect_list(F.struct("supply", "token", "needed"))).alias("demands"))
+        .agg(
+            F.collect_list(demand).alias("demands"),
+            F.bit_or(one_bit(F.hash("token"))).alias("wanted_bits"),
+        )
         .where(rarest.supply.isNotNull())
-        .withColumn("rarest", rarest.token)
-        .withColumn("next_rarest", F.coalesce(runner_up.token, rarest.token))
+        .withColumns({"rarest": rarest.token, "wanted_hashes": F.col("demands.hash")})
     )
+
+
+def _hashes(tokens: Column) -> Column:
+    return F.array_distinct(F.transform(tokens, lambda token: F.hash(token)))
+
+
+def _signature(hashes: Column) -> Column:
+    """One of 64 bits per token. A sequence that lacks one of a pattern's bits lacks a token."""
+    nothing = F.lit(0).cast("long")
+    return F.aggregate(hashes, nothing, lambda bits, hashed: bits.bitwiseOR(one_bit(hashed)))

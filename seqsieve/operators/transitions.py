@@ -7,15 +7,16 @@ the one times its occurrences in the other. The pattern matches when the cocount
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqsieve.functions.topics import MARKER, TOPIC, sequence_topics
 from seqsieve.operators.inline_list import InlineList
-from seqsieve.operators.joins import UNBOUNDED, Lookup, fits_broadcast, row_bytes
+from seqsieve.operators.joins import Lookup, fits_broadcast, row_bytes
 from seqsieve.operators.key_filter import KeyFilter
 from seqsieve.operators.postings import (
     PATTERN_TOPIC,
@@ -28,10 +29,13 @@ from seqsieve.operators.postings import (
 )
 from seqsieve.operators.prefix_index import PrefixIndex
 from seqsieve.operators.rows import with_flag, with_hits, with_pinned
+from seqsieve.runtime import checkpoint
 
-# A topic join is used only while one posting meets at most this many postings of the other side.
+# A topic is crowded when more rows of a broadcast side have it than this. A shuffled join makes
+# all of a topic's pairs in few tasks, so it allows only a fraction of that.
 FAN_OUT_SETTING = "spark.seqsieve.maxTopicFanOut"
 DEFAULT_FAN_OUT = 128
+SHUFFLED_FAN_OUT_SHARE = 1 / 8
 
 
 class TransitionMatcher:
@@ -40,8 +44,8 @@ class TransitionMatcher:
     The measurements choose among three routes that give the same answers:
 
     * a short list is inlined into the plan, and the sequences are not shuffled at all;
-    * a list whose topics are each shared by few patterns is joined on topics;
-    * any other list goes through a :class:`PrefixIndex`.
+    * a longer list is joined on topics;
+    * except its patterns that have a *crowded* topic, which go through a :class:`PrefixIndex`.
 
     Patterns may have a ``weight``, which they add to ``hits`` in place of 1.
     """
@@ -54,9 +58,9 @@ class TransitionMatcher:
     ):
         weight = (F.col("weight") if "weight" in patterns.columns else F.lit(1)).cast("long")
         self._patterns = patterns.select("pattern_id", "tokens", weight.alias("weight"))
-        self._spark = patterns.sparkSession
         self._strategy = Strategy(strategy)
         self._marker = marker
+        self._fan_out = int(patterns.sparkSession.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT)))
         self._indexes: dict[bool, PrefixIndex] = {}
 
     def flag(self, sequences: DataFrame, name: str = "matched") -> DataFrame:
@@ -90,17 +94,19 @@ class TransitionMatcher:
         This suits sequences too long to be one row. With ``fold``, one row may stand for several
         patterns.
         """
-        size = UNBOUNDED if self._strategy is Strategy.SHUFFLE else self._profile.size
-        if not fits_broadcast(self._spark, size):
-            topics = KeyFilter(self._wanted, F.xxhash64(*PATTERN_TOPIC), self._profile.topics)
-            offered = topics.thin(offered, F.xxhash64(*TOPIC))
-        if self._profile.is_joinable:
-            wanted = Lookup.of_stored(self._wanted, size)
-            return _reaching_threshold(offered.join(wanted.rows, same_topic()))
+        if self._profile.fan_out <= self._pattern_fan_out:
+            return self._join(offered, self._wanted)
+        ordinary, crowded = self._by_crowding
         if fold not in self._indexes:
-            allow_broadcast = self._strategy is not Strategy.SHUFFLE
-            self._indexes[fold] = PrefixIndex(self._wanted, fold, allow_broadcast)
-        return self._indexes[fold].matches(offered)
+            self._indexes[fold] = PrefixIndex(crowded, fold)
+        return self._join(offered, ordinary).unionByName(self._indexes[fold].matches(offered))
+
+    def _join(self, offered: DataFrame, wanted: DataFrame) -> DataFrame:
+        if self._broadcasts_patterns:
+            return _reaching_threshold(offered.join(F.broadcast(wanted), same_topic()))
+        topics = KeyFilter(wanted, F.xxhash64(*PATTERN_TOPIC), self._profile.topics)
+        thinned = topics.thin(offered, F.xxhash64(*TOPIC))
+        return _reaching_threshold(thinned.join(wanted.hint("merge"), same_topic()))
 
     def _match_sequences(self, sequences: DataFrame, fold: bool) -> DataFrame:
         offered = sequence_postings(sequences, self._marker).drop("pos")
@@ -109,9 +115,9 @@ class TransitionMatcher:
 
         few = counted_postings(sequences, sequence_topics(F.col("tokens"), self._marker), "seq_id")
         profile = _Profile.of(few, TOPIC)
-        if not fits_broadcast(self._spark, profile.size):
+        if not fits_broadcast(sequences.sparkSession, profile.size):
             return self.match_postings(offered, fold)
-        if not profile.is_joinable:
+        if profile.fan_out > self._fan_out:
             met = self._wanted.join(F.broadcast(few), same_topic(), "left_semi")
             return PrefixIndex(met, fold).matches(offered)
         joined = self._wanted.join(F.broadcast(few), same_topic())
@@ -132,24 +138,47 @@ class TransitionMatcher:
     def _profile(self) -> _Profile:
         return _Profile.of(self._wanted, PATTERN_TOPIC)
 
+    @cached_property
+    def _broadcasts_patterns(self) -> bool:
+        fits = fits_broadcast(self._patterns.sparkSession, self._profile.size)
+        return fits and self._strategy is not Strategy.SHUFFLE
+
+    @property
+    def _pattern_fan_out(self) -> int:
+        share = 1 if self._broadcasts_patterns else SHUFFLED_FAN_OUT_SHARE
+        return math.ceil(self._fan_out * share)
+
+    @cached_property
+    def _by_crowding(self) -> tuple[DataFrame, DataFrame]:
+        """The postings of the patterns without a crowded topic, and of those with one."""
+        is_crowded = F.col("fan_out") > self._pattern_fan_out
+        topics = Lookup.of(_per_topic(self._wanted, PATTERN_TOPIC).where(is_crowded)).rows
+        has_crowded = F.count("fan_out").over(Window.partitionBy("pattern_id")) > 0
+        marked = checkpoint(
+            self._wanted.withColumn("topic_hash", F.xxhash64(*PATTERN_TOPIC))
+            .join(topics, "topic_hash", "left")
+            .select(*self._wanted.columns, has_crowded.alias("has_crowded"))
+        )
+        return marked.where("NOT has_crowded"), marked.where("has_crowded")
+
 
 class _Profile(NamedTuple):
-    """One side's counted postings: their bytes, their topics, and whether none is too crowded."""
+    """One side's counted postings: their bytes, their topics, and the most rows on one topic."""
 
     size: int
     topics: int
-    is_joinable: bool
+    fan_out: int
 
     @classmethod
     def of(cls, counted: DataFrame, topic: list[str]) -> _Profile:
-        size, topics, fan_out = (
-            counted.groupBy(F.xxhash64(*topic))
-            .agg(F.count("*").alias("rows"), F.sum(row_bytes(counted)).alias("size"))
-            .agg(F.sum("size"), F.count("*"), F.max("rows"))
-            .first()
-        )
-        limit = int(counted.sparkSession.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT)))
-        return cls(size or 0, topics, (fan_out or 0) <= limit)
+        totals = _per_topic(counted, topic).agg(F.sum("size"), F.count("*"), F.max("fan_out"))
+        return cls(*(total or 0 for total in totals.first()))
+
+
+def _per_topic(counted: DataFrame, topic: list[str]) -> DataFrame:
+    return counted.groupBy(F.xxhash64(*topic).alias("topic_hash")).agg(
+        F.sum(row_bytes(counted)).alias("size"), F.count("*").alias("fan_out")
+    )
 
 
 def _reaching_threshold(joined: DataFrame) -> DataFrame:

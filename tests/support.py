@@ -17,11 +17,11 @@ from seqsieve.operators.rows import with_tokens
 from seqsieve.operators.transitions import FAN_OUT_SETTING
 from seqsieve.sources.tables import SCHEMAS
 
-# Nothing is broadcast, no topic join is allowed, and small partitions are not merged. The zone is
-# one whose clocks jump during the test data's March.
+# Nothing is broadcast, every shared topic is crowded, and small partitions are not merged. The
+# zone is one whose clocks jump during the test data's March.
 AS_IF_HUGE = {
     BROADCAST_SETTING: "0",
-    FAN_OUT_SETTING: "0",
+    FAN_OUT_SETTING: "1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.session.timeZone": "America/New_York",

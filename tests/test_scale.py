@@ -93,12 +93,15 @@ def test_key_filter_keeps_all_its_keys_and_few_others(spark):
     assert foreign < 0.05 * 200_000
 
 
-def test_filtered_shuffle_finds_the_same_runs(spark, configure):
+def test_small_tiers_are_broadcast_and_large_ones_filtered_and_shuffled(spark, configure):
     configure({BROADCAST_SETTING: "50000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    finder = RunFinder(lines_like(spark, "#,b,c", "pattern_id", 2000))
-    found = finder.occurrences(lines_like(spark, "a,#,b,c,d", "seq_id", 9000))
-    assert bag(found.select("seq_id", "pattern_id")) == bag((n, n) for n in range(2000))
-    assert re.search("SortMergeJoin.*BroadcastHashJoin.*LeftSemi", plan_of(found), re.DOTALL)
+    finder = RunFinder(patterns_of(spark, [*(f"{n},b,c" for n in range(2000)), "d"]))
+    found = finder.occurrences(lines_like(spark, "a,#,b,c,d", "seq_id", 9000), "tokens")
+    expected = [(n, n, str(n)) for n in range(2000)] + [(n, 2000, "d") for n in range(9000)]
+    assert bag(found.select("seq_id", "pattern_id", F.get("tokens", "start_pos"))) == bag(expected)
+    plan = plan_of(found)
+    assert "BroadcastHashJoin [anchor" in plan and "SortMergeJoin [anchor" in plan
+    assert "_bits" in plan
 
 
 @pytest.mark.parametrize("strategy", Strategy)
