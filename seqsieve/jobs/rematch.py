@@ -35,6 +35,7 @@ class ResultUnderPatternEdits:
 
         If an earlier call stopped between the two, its changes are caught up with as well.
         """
+        self._hits.require_written()
         self._patterns.merge(edits)
         moves = (
             TransitionMatcher(self._net_changes(self._hits.version))
@@ -79,6 +80,7 @@ class ResultUnderSequenceEdits:
 
     def apply(self, edits: DataFrame) -> None:
         """Match only the sequences that ``edits`` change, and upsert or delete their rows."""
+        self._table.require_written()
         revisions = new_revisions(self._table.read(), edits, "seq_id")
         self._table.upsert(self._matcher.flag(with_tokens(revisions)), self._table.version + 1)
 

@@ -44,6 +44,7 @@ class TopicIndex:
 
     def apply(self, edits: DataFrame) -> None:
         """Withdraw the postings of the sequences that ``edits`` change, and add their new ones."""
+        self._postings.require_written()
         self._edited.merge(edits)
         changed = self._edited.keys_changed_after(self._postings.version)
         lines = self._edited.read().join(changed, "seq_id", "left_semi")
@@ -60,6 +61,7 @@ class TopicIndex:
 
     def lookup(self, patterns: DataFrame) -> DataFrame:
         """Per pattern: the sequences that share a topic, those that match, and the first match."""
+        self._postings.require_written()
         patterns = with_tokens(patterns)
         folded = checkpoint(fold_copies(patterns, "pattern_id", "tokens"))
         wanted = counted_pattern_postings(folded)

@@ -23,8 +23,9 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     Both ``links`` and the result have ``node > parent``, so that smallest node has no row.
     """
     while True:
-        # Ranges bring the links of one parent together, and split those of a hot one.
-        clustered = links.repartitionByRange("parent", "node")
+        # Ranges bring the links of one parent together and split those of a hot one. The order
+        # also makes a task that is run again cut the same batches.
+        clustered = links.orderBy("parent", "node")
         links = checkpoint(clustered.mapInArrow(portable(collapse_links), LINK_SCHEMA).distinct())
         if _is_settled(links):
             return links

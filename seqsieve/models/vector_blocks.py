@@ -10,6 +10,7 @@ def block_searcher(dimensions: int, count: int) -> Callable[[pa.Table], pa.Table
     """A function that gives each token of a block its ``count`` most similar others there."""
 
     def search(block: pa.Table) -> pa.Table:
+        block = block.sort_by("token")
         axes, values = block["axes"].combine_chunks(), block["values"].combine_chunks()
         vectors = np.zeros((block.num_rows, dimensions), dtype=np.float32)
         owners = axes.value_parent_indices().to_numpy()

@@ -24,16 +24,10 @@ def substring_occurrences(sequences: DataFrame, patterns: DataFrame) -> DataFram
 
 def first_substring_offsets(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
     """One row per pair with the ``first_offset`` of the pattern's text, in code points."""
-    firsts = (
-        _index(patterns)
-        .search(_bodies(sequences))
-        .groupBy("seq_id", "pattern_id")
-        .agg(F.min("start_pos").alias("start_pos"))
-    )
-    text_before = F.substring(F.col("line").cast("binary"), 1, F.col("start_pos") - 1)
-    return firsts.join(sequences, "seq_id").select(
-        "seq_id", "pattern_id", F.length(text_before.cast("string")).alias("first_offset")
-    )
+    index = _index(patterns.withColumn("text", F.col("line")), "text")
+    first_offset = (F.instr("line", F.col("text")) - 1).alias("first_offset")
+    found = index.search(_bodies(sequences, "line"), keep_body=True)
+    return found.select("seq_id", "pattern_id", first_offset).distinct()
 
 
 def flag_by_substring(
@@ -56,6 +50,6 @@ def _index(patterns: DataFrame, *keep: str) -> NeedleIndex:
     return NeedleIndex(patterns.select("pattern_id", *keep, needle.alias("needle")), BYTES)
 
 
-def _bodies(sequences: DataFrame) -> DataFrame:
+def _bodies(sequences: DataFrame, *keep: str) -> DataFrame:
     body = F.concat(F.lit(LINE_START), F.col("line").cast("binary"))
-    return sequences.select("seq_id", body.alias("body"))
+    return sequences.select("seq_id", *keep, body.alias("body"))

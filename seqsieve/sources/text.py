@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqsieve.functions.tokens import file_lines
@@ -52,7 +52,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     # The window has one row per split, which is no more than Spark lists to plan the scan.
-    plain_path = F.url_decode(F.replace(F.col("file"), F.lit("+"), F.lit("%2B")))
+    plain_path = _decoded(F.col("file"))
     lines_so_far = F.sum("lines").over(Window.partitionBy("input").orderBy(plain_path, "split"))
     shifts = (
         scanned.groupBy("input", "file", "split")
@@ -64,6 +64,18 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def stream_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """A stream of ``file_name, file_text``, with a row for each file that appears in ``path``."""
+    return spark.readStream.text(path, wholetext=True).select(
+        _decoded(F.col("_metadata.file_name")).alias("file_name"),
+        F.make_valid_utf8("value").alias("file_text"),
+    )
+
+
+def _decoded(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def split_files(files: DataFrame, *keep: str) -> DataFrame:
     """Rows of whole ``file_text`` as ``keep, line_no, line``, numbered within each file."""
     lines = F.posexplode(file_lines(F.col("file_text"))).alias("line_no", "line")

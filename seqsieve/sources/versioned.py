@@ -45,6 +45,11 @@ class VersionedTable:
         """The latest complete version, or -1 before the first write."""
         return latest_version(self._spark, self._path)
 
+    def require_written(self) -> None:
+        """Fail if the table has no version yet."""
+        if self.version < 0:
+            raise FileNotFoundError(f"no table has been created at {self._path}")
+
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows, now or as they were after version ``as_of``."""
         snapshots, increments = self._live_commits(as_of)

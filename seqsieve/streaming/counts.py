@@ -18,7 +18,7 @@ from seqsieve.streaming.job import StreamJob, is_on_time
 class TopicCounts(StreamJob):
     """Each topic's postings, distinct sequences and first sighting. No row is too late.
 
-    The counts live in Spark's state store; for many topics, choose its RocksDB provider.
+    The counts live in Spark's state store, which ``build_session`` keeps on disk with RocksDB.
     """
 
     output_mode = "update"

@@ -28,7 +28,10 @@ class SequenceFlags(StreamJob):
 
 
 class FileFlags(StreamJob):
-    """Appends ``file_name, line_no, matched`` for each line of each arriving ``file_text``."""
+    """Appends ``file_name, line_no, matched`` for each line of each arriving ``file_text``.
+
+    :func:`seqsieve.sources.text.stream_text_files` makes such a stream from a folder.
+    """
 
     def __init__(self, spark: SparkSession, path: str, patterns: DataFrame):
         super().__init__(spark, path)

@@ -25,14 +25,14 @@ class LiveListFlags(FrontierJob):
     def __init__(self, spark: SparkSession, path: str, patterns: DataFrame):
         super().__init__(spark, path)
         self._patterns = patterns
-        self._edits = self._table("edits", SCHEMAS["pattern_edits"])
+        self._edits = self._table("edits", SCHEMAS["pattern_edits"], "edit_id")
         self._waiting = self._table("waiting", WAITING_SCHEMA)
         self._flags = self._table("flags", "seq_id bigint, matched boolean")
 
     def process(self, batch: DataFrame, version: int) -> None:
         arrival, is_edit = epoch_micros(F.col("arrived_at")), F.col("edit_id").isNotNull()
         _, frontier = self._advance(batch, F.when(is_edit, arrival), version)
-        self._edits.append(batch.where(is_edit), version)
+        self._edits.upsert(batch.where(is_edit), version)
 
         waiting = self._waiting.read(as_of=version - 1)
         sequences = waiting.unionByName(batch.dropna(subset="seq_id").select(*waiting.columns))

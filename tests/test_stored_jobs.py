@@ -100,6 +100,14 @@ def test_topic_index_survives_a_stop_and_any_order(spark, tables, tmp_path):
     assert_agrees_with_sql(index.topics(), upkeep.REFRESH_TOPIC_INDEX_SQL, tables.data_dir)
 
 
+def test_an_index_that_was_never_created_is_not_taken_for_an_empty_one(spark, tables, tmp_path):
+    index = TopicIndex(spark, str(tmp_path / "misspelt"))
+    with pytest.raises(FileNotFoundError):
+        index.lookup(tables.watch_patterns())
+    with pytest.raises(FileNotFoundError):
+        index.apply(tables.read("seq_edits"))
+
+
 def test_backfill_redoes_only_unfinished_days(spark, tables, tmp_path):
     def restarted():
         return DailyBackfill(spark, str(tmp_path), tables.sequences(), tables.watch_patterns())

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from seqsieve.plans import streams
 from seqsieve.sources.tables import SCHEMAS, Tables
+from seqsieve.sources.text import stream_text_files
 from seqsieve.streaming.counts import HourlyPatternHits, TopicCounts
 from seqsieve.streaming.episodes import AlertEpisodes
 from seqsieve.streaming.flags import FileFlags, ProbeHits, SequenceFlags
@@ -95,6 +96,17 @@ def test_stops_lose_and_double_nothing(spark, tables, tmp_path, case):
     assert_agrees_with_sql(result, getattr(streams, f"STREAM_{query.upper()}_SQL"), tables.data_dir)
 
 
+def test_text_files_are_taken_once_from_a_folder(spark, tmp_path):
+    folder = tmp_path / "delivered"
+    folder.mkdir()
+    job = FileFlags(spark, str(tmp_path / "job"), patterns_of(spark, ["1,2"]))
+    for name, text in {"a b+c.txt": b"1,2\r\n\n", "d.txt": b"\xef\xbb\xbf1,2,3"}.items():
+        (folder / name).write_bytes(text)
+        job.catch_up(stream_text_files(spark, str(folder)))
+    expected = [("a b+c.txt", 0, True), ("a b+c.txt", 1, False), ("d.txt", 0, True)]
+    assert bag(job.result()) == bag(expected)
+
+
 def test_late_rows_are_set_aside_unchanged(spark, tables, tmp_path):
     job = HourlyPatternHits(spark, str(tmp_path), tables.watch_patterns())
     replay(job, tables.read("seq_lines"))
