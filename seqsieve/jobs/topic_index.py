@@ -31,16 +31,14 @@ class TopicIndex:
     """One stored row per topic occurrence, clustered by topic so that lookups skip row groups."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._postings = VersionedTable(spark, f"{path}/postings", POSTINGS_SCHEMA, ["seq_id"])
+        self._postings = VersionedTable(
+            spark, f"{path}/postings", POSTINGS_SCHEMA, ["seq_id"], arrange=_cluster_by_topic
+        )
         self._edited = EditedLines(spark, f"{path}/edited", "seq_id")
 
     def create(self, sequences: DataFrame) -> None:
-        """Index ``sequences``. Each file holds a few narrow ranges of topic hashes, in order, and
-        rebalancing spreads a hot topic's range over many files."""
-        rows = _index_rows(with_tokens(sequences))
-        ranged = rows.withColumn("range", F.shiftright("topic_hash", 64 - RANGE_BITS))
-        clustered = ranged.hint("rebalance", "range").sortWithinPartitions("topic_hash")
-        self._postings.replace(clustered, 0)
+        """Index ``sequences``. Does nothing if that has been done."""
+        self._postings.replace(_index_rows(with_tokens(sequences)), 0)
 
     def apply(self, edits: DataFrame) -> None:
         """Withdraw the postings of the sequences that ``edits`` change, and add their new ones."""
@@ -89,3 +87,9 @@ class TopicIndex:
 def _index_rows(sequences: DataFrame) -> DataFrame:
     rows = marked_postings(sequences, sequence_topics(F.col("tokens")), "seq_id")
     return rows.withColumn("topic_hash", F.xxhash64(*TOPIC))
+
+
+def _cluster_by_topic(rows: DataFrame) -> DataFrame:
+    """Give each file some narrow ranges of topic hashes. Rebalancing splits a hot topic's range."""
+    ranged = rows.withColumn("range", F.shiftright("topic_hash", 64 - RANGE_BITS))
+    return ranged.hint("rebalance", "range").sortWithinPartitions("topic_hash")

@@ -7,7 +7,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqsieve.runtime import checkpoint
+from seqsieve.runtime import checkpoint_with
+
+Aggregate = Callable[[Column | str], Column]
+BEFORE = (Window.unboundedPreceding, -1)
 
 
 def with_sum_before(
@@ -32,7 +35,7 @@ def _with_running(
     value: Column,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    aggregate: Callable[[Column | str], Column],
+    aggregate: Aggregate,
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """A window over ``keys`` would give each key to one task. Instead the rows are cut into even
@@ -40,19 +43,26 @@ def _with_running(
 
     ``keys`` must not be null, and ``order`` must tell the rows of a key apart.
     """
-    slabs = checkpoint(
-        rows.repartitionByRange(*keys, *order).withColumn("_slab", F.spark_partition_id())
-    )
-    before = (Window.unboundedPreceding, -1)
-    earlier_slabs = Window.partitionBy(*keys).orderBy("_slab").rowsBetween(*before)
-    carries = (
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_slab", F.spark_partition_id())
+    slabs, measured = checkpoint_with(ranged, last_slab=F.max("_slab"))
+    if measured["last_slab"]:
+        # Only a slab's first key can continue from an earlier slab: at most one carry per slab.
+        carries = F.broadcast(_carries(slabs, value, keys, aggregate))
+        carried = slabs.join(carries, [*keys, "_slab"], "left")
+    else:
+        carried = slabs.withColumn("_carry", F.lit(None))
+    earlier_rows = Window.partitionBy(*keys, "_slab").orderBy(*order).rowsBetween(*BEFORE)
+    running = combine(aggregate(value).over(earlier_rows), F.col("_carry"))
+    return carried.select(*rows.columns, running.alias(name))
+
+
+def _carries(
+    slabs: DataFrame, value: Column, keys: Sequence[str], aggregate: Aggregate
+) -> DataFrame:
+    earlier_slabs = Window.partitionBy(*keys).orderBy("_slab").rowsBetween(*BEFORE)
+    return (
         slabs.groupBy(*keys, "_slab")
         .agg(aggregate(value).alias("_total"))
         .select(*keys, "_slab", aggregate("_total").over(earlier_slabs).alias("_carry"))
-        .where(F.col("_carry").isNotNull())
-    )
-    earlier_rows = Window.partitionBy(*keys, "_slab").orderBy(*order).rowsBetween(*before)
-    # Only a slab's first key can continue from an earlier slab: at most one carry per slab.
-    return slabs.join(F.broadcast(carries), [*keys, "_slab"], "left").select(
-        *rows.columns, combine(aggregate(value).over(earlier_rows), F.col("_carry")).alias(name)
+        .dropna(subset="_carry")
     )

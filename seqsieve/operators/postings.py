@@ -11,6 +11,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seqsieve.functions.arrays import window
 from seqsieve.functions.numbers import floor_div
 from seqsieve.functions.topics import (
     MARKER,
@@ -22,6 +23,7 @@ from seqsieve.functions.topics import (
 from seqsieve.operators.joins import UNBOUNDED, Lookup, hashed_equal
 
 PATTERN_TOPIC = ["pattern_from", "pattern_to"]
+SHORT_STREAK = 32
 
 
 class Strategy(str, Enum):
@@ -61,7 +63,11 @@ def marked_postings(rows: DataFrame, topics: Column, *keep: str) -> DataFrame:
 
 def counted_postings(rows: DataFrame, topics: Column, *keep: str) -> DataFrame:
     """One row per row and distinct topic, with its ``occurrences`` there. Needs no shuffle."""
-    repeated = F.col("pos") + 2 - F.array_position("topics", F.col("topic"))
+    # Sorted, a topic's occurrences are adjacent. Only a long streak is sought from the beginning.
+    so_far = F.col("pos") + 1
+    reach = F.when(_repeats_topic(-SHORT_STREAK), so_far).otherwise(SHORT_STREAK)
+    recent = window(F.col("topics"), so_far - reach, F.least(so_far, reach))
+    repeated = F.least(so_far, reach) + 1 - F.array_position(recent, F.col("topic"))
     occurrences = F.when(_repeats_topic(-1), repeated).otherwise(1).alias("occurrences")
     last_of_each = _sorted_postings(rows, topics, keep).where(~_repeats_topic(1))
     return last_of_each.select(*keep, "topic.*", occurrences)
@@ -156,13 +162,10 @@ def join_topics(
 
 def topic_evidence(joined: DataFrame) -> DataFrame:
     """Per sequence, pattern and shared topic: the occurrences on each side and their product."""
-    return (
-        joined.groupBy("seq_id", "pattern_id", *TOPIC)
-        .agg(
-            F.count("*").alias("seq_postings"),
-            F.max("pattern_postings").alias("pattern_postings"),
-            F.sum("pattern_postings").alias("candidates"),
-        )
+    return joined.groupBy("seq_id", "pattern_id", *TOPIC).agg(
+        F.count("*").alias("seq_postings"),
+        F.max("pattern_postings").alias("pattern_postings"),
+        F.sum("pattern_postings").alias("candidates"),
     )
 
 

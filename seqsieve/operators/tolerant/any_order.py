@@ -29,13 +29,16 @@ def any_order_hits(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
         .probe(bodies, probes, hashed_equal(["token"], ["rarest"]) & may_cover)
         .where(F.size(F.array_except("wanted_hashes", "hashes")) == 0)
     )
-
-    def is_met(demand: Column) -> Column:
-        held = F.size(tokens) - F.size(F.array_remove(tokens, demand.token))
-        often_enough = (demand.needed == 1) | (held >= demand.needed)
-        return F.array_contains(tokens, demand.token) & often_enough
-
-    covered = with_pinned(candidates, "covers", F.forall("demands", is_met)).where("covers")
+    # One row per demand keeps the test in generated code, where the tokens are never copied.
+    wanted, needed = F.col("demand.token"), F.col("demand.needed")
+    held = F.size(tokens) - F.size(F.array_remove(tokens, wanted))
+    is_met = F.when(needed == 1, F.array_contains(tokens, wanted)).otherwise(held >= needed)
+    covered = (
+        candidates.withColumn("demand", F.explode("demands"))
+        .groupBy("seq_id", "pattern_id", "copies")
+        .agg(F.bool_and(is_met).alias("covers"))
+        .where("covers")
+    )
     return with_hits(sequences, covered, "copies")
 
 

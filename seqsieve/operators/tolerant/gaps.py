@@ -79,4 +79,6 @@ def _fewest_skips(wanted: Column, seen: Column, max_gap: int) -> Column:
         nearby = F.array_distinct(F.flatten(F.transform(landings, within_reach)))
         return F.filter(nearby, lambda at: F.get(seen, at) == token)
 
-    return F.array_min(F.aggregate(wanted, F.array(F.lit(-1)), place)) + 1 - F.size(wanted)
+    length = F.size(wanted)
+    skips = F.array_min(F.aggregate(wanted, F.array(F.lit(-1)), place)) + 1 - length
+    return F.when(window(seen, 0, length) == wanted, 0).when(F.size(seen) > length, skips)

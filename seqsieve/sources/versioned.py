@@ -5,7 +5,7 @@ Every write is a commit with a version number, and repeating a version does noth
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,10 +30,18 @@ class VersionedTable:
     """A snapshot and the increments after it.
 
     With ``keys``, an increment replaces all earlier rows of the keys that it has. Without, it is
-    simply appended.
+    simply appended. ``arrange`` partitions and sorts the rows of every snapshot.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self._arrange = arrange
         self._spark = spark
         self._path = path
         self._schema = schema
@@ -75,7 +83,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, version, SNAPSHOT, removed=False)
+        self._commit(self._arrange(rows), version, SNAPSHOT, removed=False)
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add ``rows`` to a table without keys."""

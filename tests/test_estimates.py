@@ -143,3 +143,9 @@ def test_screen_checks_long_patterns_whole_and_stores_no_text(spark, any_size, t
     screened = sorted(screen(sequences, str(path)).collect())
     assert [row.maybe for row in screened] == [True, False, False, False]
     assert not any(b"token" in part.read_bytes() for part in path.iterdir())
+
+
+def test_summary_takes_about_three_bytes_per_pattern(spark, tmp_path):
+    path = tmp_path / "summary"
+    write_summary(patterns_of(spark, [f"a,{nth},b" for nth in range(20_000)]), str(path))
+    assert sum(part.stat().st_size for part in path.glob("*.parquet")) < 3.5 * 20_000
