@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqsieve.mining.link_batches import collapse_links
-from seqsieve.operators.joins import Lookup
-from seqsieve.runtime import checkpoint, portable
+from seqsieve.runtime import checkpoint, ship_package
 
 LINK_SCHEMA = "node bigint, parent bigint"
 
@@ -22,11 +21,12 @@ def smallest_connected(links: DataFrame) -> DataFrame:
 
     Both ``links`` and the result have ``node > parent``, so that smallest node has no row.
     """
+    ship_package(links.sparkSession)
     while True:
         # Ranges bring the links of one parent together and split those of a hot one. The order
         # also makes a task that is run again cut the same batches.
         clustered = links.orderBy("parent", "node")
-        links = checkpoint(clustered.mapInArrow(portable(collapse_links), LINK_SCHEMA).distinct())
+        links = checkpoint(clustered.mapInArrow(collapse_links, LINK_SCHEMA).distinct())
         if _is_settled(links):
             return links
         links = checkpoint(_small_star(_large_star(links)))
@@ -56,4 +56,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
-    return Lookup.of(links.groupBy("node").agg(F.min("parent").alias("lowest"))).rows
+    """Stored first, so that adaptive execution can split a hot node in the join that follows."""
+    return checkpoint(links.groupBy("node").agg(F.min("parent").alias("lowest"))).hint("merge")

@@ -13,7 +13,7 @@ from seqsieve.mining.flow import transition_counts
 from seqsieve.models.vector_blocks import block_searcher
 from seqsieve.operators.joins import Lookup
 from seqsieve.operators.ordering import with_sum_before
-from seqsieve.runtime import checkpoint, portable
+from seqsieve.runtime import checkpoint, ship_package
 
 DIMENSIONS = 512
 ORDERINGS = 6
@@ -73,7 +73,8 @@ def nearest_tokens(vectors: DataFrame, count: int = 5) -> DataFrame:
     vectors = checkpoint(vectors)
     placed = vectors.select("token", F.posexplode("signatures").alias("ordering", "signature"))
     ranked = with_sum_before(placed, "rank", F.lit(1), ["ordering"], ["signature", "token"])
-    search = portable(block_searcher)(DIMENSIONS, count)
+    ship_package(vectors.sparkSession)
+    search = block_searcher(DIMENSIONS, count)
     best_first = Window.partitionBy("token").orderBy(F.desc("similarity"), "neighbour")
     return (
         ranked.withColumn("block", floor_div(F.col("rank"), BLOCK_TOKENS))

@@ -3,17 +3,26 @@
 from __future__ import annotations
 
 import atexit
+import io
 import json
 import shutil
-import sys
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Mapping
+import weakref
+import zipfile
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager, suppress
+from contextvars import ContextVar
+from importlib import resources
 from typing import Any
 
-from pyspark import SparkContext, cloudpickle
+from py4j.protocol import Py4JError
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from seqsieve.sources.files import resolve, write_bytes
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
@@ -29,6 +38,13 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PROCESS_SCRATCH = ExitStack()
+atexit.register(_PROCESS_SCRATCH.close)
+_scratch: ContextVar[ExitStack] = ContextVar("scratch", default=_PROCESS_SCRATCH)
+
+_has_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_shipping = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -62,10 +78,37 @@ def _temporary_folder(context: SparkContext) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """Return an unused path inside the shared folder."""
+    """Return an unused path inside the shared folder.
+
+    What is written there is removed when the enclosing :func:`scratch_scope` ends, or else when
+    the process does.
+    """
+    location = _unused_path(spark, label)
+    _scratch.get().callback(_release, *resolve(spark, location))
+    return location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch paths made inside the block. Results must be written before it ends."""
+    with ExitStack() as made_here:
+        outer = _scratch.set(made_here)
+        try:
+            yield
+        finally:
+            _scratch.reset(outer)
+
+
+def _unused_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def _release(file_system: Any, path: Any) -> None:
+    # A lost JVM or an unreachable store must not turn a finished job into a failed one.
+    with suppress(Py4JError, ConnectionError):
+        file_system.delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from there."""
     shared_folder(rows.sparkSession)
@@ -88,11 +131,28 @@ def checkpoint_columnar(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, for wide rows that are read column by column."""
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def portable(function: Callable) -> Callable:
-    """Let tasks run ``function`` on executors where this package is not installed."""
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
-    return function
+def ship_package(spark: SparkSession) -> None:
+    """Let tasks import this package on executors where it is not installed."""
+    with _shipping:
+        if spark.sparkContext in _has_package:
+            return
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w") as archive:
+            for name, source in _sources(resources.files(__package__), __package__):
+                archive.writestr(name, source)
+        location = f"{_unused_path(spark, 'package')}.zip"
+        _PROCESS_SCRATCH.callback(_release, *resolve(spark, location))
+        spark.sparkContext.addPyFile(write_bytes(spark, location, packed.getvalue()))
+        _has_package.add(spark.sparkContext)
+
+
+def _sources(folder: Any, prefix: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _sources(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry.read_bytes()

@@ -1,4 +1,4 @@
-"""Read-only questions about paths on any file system that Spark can reach."""
+"""Paths and small files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The full paths that match a Hadoop glob or plain path, lazily, from the last by name."""
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = resolve(spark, pattern)
     for status in reversed(file_system.globStatus(path) or []):
         yield status.getPath().toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` with its scheme and absolute path, whether or not it exists."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toString()
 
 
@@ -30,6 +30,18 @@ def files_and_bytes(scan: DataFrame) -> tuple[int, int]:
     return len(scan._jdf.inputFiles()), int(scan._jdf.logicalPlan().stats().sizeInBytes())
 
 
-def _resolve(spark: SparkSession, location: str):
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> str:
+    """Create a small file, which must not exist yet, and return its full path."""
+    file_system, path = resolve(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return file_system.makeQualified(path).toString()
+
+
+def resolve(spark: SparkSession, location: str):
+    """Hadoop's file system and path for ``location``."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
