@@ -144,12 +144,24 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(packed, "w") as archive:
             for name, source in _sources(resources.files(__package__), __package__):
                 archive.writestr(name, source)
-        location = f"{_unused_path(spark, 'package')}.zip"
-        _PROCESS_SCRATCH.callback(_release, *resolve(spark, location))
-        spark.sparkContext.addPyFile(write_bytes(spark, location, packed.getvalue()))
+        spark.sparkContext.addPyFile(_lasting_file(spark, "package", ".zip", packed.getvalue()))
         _has_package.add(spark.sparkContext)
 
 
+def ship_file(spark: SparkSession, label: str, content: bytes) -> str:
+    """Give every executor a local copy of ``content``; return its name for ``SparkFiles.get``."""
+    location = _lasting_file(spark, label, ".bin", content)
+    spark.sparkContext.addFile(location)
+    return location.rpartition("/")[2]
+
+
+def _lasting_file(spark: SparkSession, label: str, suffix: str, content: bytes) -> str:
+    """A shared file that outlives any scope, since an executor may join at any time to fetch it."""
+    location = _unused_path(spark, label) + suffix
+    _PROCESS_SCRATCH.callback(_release, *resolve(spark, location))
+    return write_bytes(spark, location, content)
+
+
 def _sources(folder: Any, prefix: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():
