@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from seqsieve import plans
 from seqsieve.jobs import text_match
 from seqsieve.runtime import build_session
-from seqsieve.sources.text import current_result
 
 TEXT_JOBS = {
     "substrings": text_match.match_substrings,
@@ -49,9 +48,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         else:
             result.show(truncate=60)
     else:
-        spark = build_session()
-        TEXT_JOBS[options.command](spark, options.sequences, options.patterns, options.result)
-        print(current_result(spark, options.result))
+        paths = options.sequences, options.patterns, options.result
+        print(TEXT_JOBS[options.command](build_session(), *paths, direct=options.direct))
 
 
 def _parser(query_names: list[str]) -> argparse.ArgumentParser:
@@ -62,6 +60,7 @@ def _parser(query_names: list[str]) -> argparse.ArgumentParser:
         command.add_argument("--sequences", required=True, help="text file, folder or glob")
         command.add_argument("--patterns", required=True, help="text file, folder or glob")
         command.add_argument("--result", required=True, help="folder that keeps the results")
+        command.add_argument("--direct", action="store_true", help="write into a new --result")
     command = commands.add_parser("query", help="Run a ready-made query on a folder of tables.")
     command.add_argument("name", choices=query_names, metavar="name")
     command.add_argument("--data", required=True, help="folder of Parquet tables")

@@ -1,8 +1,11 @@
 """Whole jobs from text to text: sequence lines and pattern lines in, one flag per sequence out.
 
 Each input is a file, a folder or a glob of UTF-8 text. A run writes headerless tab-separated rows
-``line_no, line, true|false`` to a new folder under the result path. Once complete, that folder
-replaces the whole earlier result: :func:`seqsieve.sources.text.current_result` names it.
+``line_no, line, true|false`` and returns the folder that holds them.
+
+That folder is a new one under the result path. Once complete, it supersedes the whole earlier
+result, and :func:`seqsieve.sources.text.current_result` names it. With ``direct``, the folder is
+the result path itself, which must not exist yet. No job deletes or overwrites anything there.
 """
 
 from __future__ import annotations
@@ -10,10 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqsieve.operators.joins import fits_broadcast, measure_bytes
 from seqsieve.operators.postings import Strategy
 from seqsieve.operators.rules import Rule, contains_any
-from seqsieve.runtime import checkpoint
+from seqsieve.runtime import checkpoint, scratch_scope
 from seqsieve.sources.files import glob, qualified
 from seqsieve.sources.text import (
     read_numbered_lines,
@@ -23,36 +25,58 @@ from seqsieve.sources.text import (
 )
 
 
-def match_substrings(spark: SparkSession, sequences: str, patterns: str, result: str) -> None:
+@scratch_scope()
+def match_substrings(
+    spark: SparkSession, sequences: str, patterns: str, result: str, direct: bool = False
+) -> str:
     """Flag the lines whose text contains some pattern's text; write them in input order."""
-    write_ordered_result(flag_text(spark, sequences, patterns, result, Rule.SUBSTRING), result)
+    flagged = flag_text(spark, sequences, patterns, result, Rule.SUBSTRING)
+    return write_ordered_result(flagged, result, direct)
 
 
-def match_few_patterns(spark: SparkSession, sequences: str, patterns: str, result: str) -> None:
+@scratch_scope()
+def match_few_patterns(
+    spark: SparkSession, sequences: str, patterns: str, result: str, direct: bool = False
+) -> str:
     """Flag a large input by the transitions that it shares with a small pattern file."""
-    write_result_folder(flag_text(spark, sequences, patterns, result, Rule.TRANSITION), result)
+    flagged = flag_text(spark, sequences, patterns, result, Rule.TRANSITION)
+    return write_result_folder(flagged, result, direct)
 
 
-def match_few_sequences(spark: SparkSession, sequences: str, patterns: str, result: str) -> None:
+@scratch_scope()
+def match_few_sequences(
+    spark: SparkSession,
+    sequences: str,
+    patterns: str,
+    result: str,
+    direct: bool = False,
+    single_file: bool = True,
+) -> str:
     """Flag a small file against a large pattern input; write one part file in input order.
 
-    If the sequences turn out not to be small, the result is several ordered parts.
+    It is one file whatever its size, unless ``single_file`` is turned off.
     """
     strategy = Strategy.BROADCAST_SEQUENCES
     flagged = flag_text(spark, sequences, patterns, result, Rule.TRANSITION, strategy)
-    is_small = fits_broadcast(spark, measure_bytes(read_text_lines(spark, sequences)))
-    write_ordered_result(flagged, result, single_file=is_small)
+    return write_ordered_result(flagged, result, direct, single_file)
 
 
-def match_both_large(spark: SparkSession, sequences: str, patterns: str, result: str) -> None:
+@scratch_scope()
+def match_both_large(
+    spark: SparkSession, sequences: str, patterns: str, result: str, direct: bool = False
+) -> str:
     """Flag by shared transitions with a shuffled join, for two large inputs."""
     flagged = flag_text(spark, sequences, patterns, result, Rule.TRANSITION, Strategy.SHUFFLE)
-    write_result_folder(flagged, result)
+    return write_result_folder(flagged, result, direct)
 
 
-def match_runs(spark: SparkSession, sequences: str, patterns: str, result: str) -> None:
+@scratch_scope()
+def match_runs(
+    spark: SparkSession, sequences: str, patterns: str, result: str, direct: bool = False
+) -> str:
     """Flag the lines in which some pattern's tokens stand as an unbroken run."""
-    write_result_folder(flag_text(spark, sequences, patterns, result, Rule.RUN), result)
+    flagged = flag_text(spark, sequences, patterns, result, Rule.RUN)
+    return write_result_folder(flagged, result, direct)
 
 
 def flag_text(
@@ -66,9 +90,11 @@ def flag_text(
     """Check the three paths and return the rows that belong in ``result``."""
     check_paths(spark, [sequences, patterns], result)
     numbered = read_numbered_lines(spark, sequences).withColumnRenamed("line_no", "seq_id")
-    # A flag depends neither on the order of the patterns nor on their repeats.
-    distinct = read_text_lines(spark, patterns).distinct()
-    listed = checkpoint(distinct.withColumn("pattern_id", F.monotonically_increasing_id()))
+    lines = read_text_lines(spark, patterns)
+    if strategy is not Strategy.BROADCAST_SEQUENCES:
+        # Repeats change no flag. Against few sequences they also cost less than a shuffle.
+        lines = lines.distinct()
+    listed = checkpoint(lines.withColumn("pattern_id", F.monotonically_increasing_id()))
     return contains_any(numbered, listed, rule, strategy).withColumnRenamed("seq_id", "line_no")
 
 

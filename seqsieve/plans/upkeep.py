@@ -15,8 +15,6 @@ from seqsieve.runtime import scratch_path
 from seqsieve.sources.tables import Tables
 from seqsieve.streaming.replay import delivery_filters
 
-FIRST_SITTING_DAYS = 7
-
 _EDITED_PATTERNS = sql.edited("bulk_patterns", "pattern_edits", "pattern_id")
 _EDITED_SEQUENCES = sql.tokenized("a", sql.edited("seq_lines", "seq_edits", "seq_id"))
 
@@ -112,11 +110,10 @@ FROM a LEFT JOIN held_then USING (seq_id) GROUP BY ALL"""
 
 
 def resumable_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All days' flags against the watch list, from a backfill that is done in two sittings."""
+    """All days' flags against the watch list, from a backfill that can resume after a stop."""
     tables = Tables(spark, data_dir)
     path = scratch_path(spark, "backfill")
     backfill = DailyBackfill(spark, path, tables.sequences(), tables.watch_patterns())
-    backfill.run(max_days=FIRST_SITTING_DAYS)
     backfill.run()
     return backfill.read().select("seq_id", "log_date", "matched")
 

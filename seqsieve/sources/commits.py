@@ -7,6 +7,7 @@ must have one writer at a time.
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Iterator
@@ -20,30 +21,42 @@ SNAPSHOT, INCREMENT = "snapshot", "increment"
 # Writer options that ask for the completion mark even on clusters that have turned it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-_COMMIT_PATH = re.compile(rf".*/(\d+)-({SNAPSHOT}|{INCREMENT})-\w+")
+_COMMIT_PATH = re.compile(rf".*/(\d+)-({SNAPSHOT}|{INCREMENT})(?:-since-(\d+))?-\w+")
 
 
 class Commit(NamedTuple):
-    """A finished write. A snapshot stands alone; an increment builds on what came before."""
+    """A write. A snapshot stands alone; an increment has the changes from version ``since`` on."""
 
     version: int
     kind: str
+    since: int
     path: str
 
 
-def commits_newest_first(spark: SparkSession, path: str) -> Iterator[Commit]:
-    """The finished writes under ``path``. Only those that are taken cost a look at their mark."""
+def attempts(spark: SparkSession, path: str) -> Iterator[Commit]:
+    """All writes under ``path``, finished or not, the newest first."""
     for folder in glob(spark, f"{path}/*"):
-        named = _COMMIT_PATH.fullmatch(folder)
-        if named and exists(spark, f"{folder}/_SUCCESS"):
-            yield Commit(int(named[1]), named[2], folder)
+        if named := _COMMIT_PATH.fullmatch(folder):
+            yield Commit(int(named[1]), named[2], int(named[3] or named[1]), folder)
+
+
+def live_commits(spark: SparkSession, path: str, as_of: int | None = None) -> Iterator[Commit]:
+    """The finished writes that make up a version, by default the latest, the newest first."""
+    wanted = math.inf if as_of is None else as_of
+    for commit in attempts(spark, path):
+        if commit.version <= wanted and exists(spark, f"{commit.path}/_SUCCESS"):
+            yield commit
+            if commit.kind == SNAPSHOT:
+                return
+            wanted = commit.since - 1
 
 
 def latest_version(spark: SparkSession, path: str) -> int:
     """The version of the last finished write under ``path``, or -1 if there is none."""
-    return next((commit.version for commit in commits_newest_first(spark, path)), -1)
+    return next((commit.version for commit in live_commits(spark, path)), -1)
 
 
-def new_commit_path(path: str, version: int, kind: str) -> str:
+def new_commit_path(path: str, version: int, kind: str, since: int | None = None) -> str:
     """A folder for one attempt at writing ``version``."""
-    return f"{path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+    reach = "" if since is None else f"-since-{since}"
+    return f"{path}/{version:010d}-{kind}{reach}-{uuid.uuid4().hex[:8]}"

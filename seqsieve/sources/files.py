@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
@@ -25,9 +25,10 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def files_and_bytes(scan: DataFrame) -> tuple[int, int]:
-    """The number and total size of a scan's files, without fetching their list."""
-    return len(scan._jdf.inputFiles()), int(scan._jdf.logicalPlan().stats().sizeInBytes())
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The total size of the files at or under ``location``."""
+    file_system, path = resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
 
 
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> str:

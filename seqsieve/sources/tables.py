@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from seqsieve.operators.rows import with_tokens
-from seqsieve.sources.files import files_and_bytes
 
 _EDIT_COLUMNS = "edit_kind string, line string, edited_at timestamp_ntz, arrived_at timestamp_ntz"
 
@@ -33,9 +32,7 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
 }
 
-# A table in few files is dealt out to all cores if each core's share lies between these sizes.
-MIN_SPREAD_BYTES = 2**17
-MAX_SPREAD_BYTES = 2**25
+SPREAD_SETTING = "spark.seqsieve.inputPartitions"
 
 
 @dataclass(frozen=True)
@@ -67,12 +64,10 @@ class Tables:
 
 
 def spread(table: DataFrame, key: str) -> DataFrame:
-    """Deal a compact table out to all cores by its unique ``key``; leave any other as it is.
+    """Deal a table out by its unique ``key``, if the session sets a number of input partitions.
 
-    Spark splits a scan by bytes, but matching does much work per byte. A table of a few megabytes
-    would otherwise keep one core busy and the rest idle.
+    Spark splits a scan by bytes, but matching does much work per byte. The setting is for tables
+    stored as one small file, which would keep one core busy and the rest idle.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    files, size = files_and_bytes(table)
-    is_compact = files < cores and MIN_SPREAD_BYTES <= size / cores <= MAX_SPREAD_BYTES
-    return table.repartition(cores, key) if is_compact else table
+    partitions = table.sparkSession.conf.get(SPREAD_SETTING, None)
+    return table.repartition(int(partitions), key) if partitions else table

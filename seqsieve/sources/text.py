@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,23 +14,32 @@ from seqsieve.runtime import checkpoint, checkpoint_columnar
 from seqsieve.sources.commits import (
     MARK_SUCCESS,
     SNAPSHOT,
-    commits_newest_first,
     latest_version,
+    live_commits,
     new_commit_path,
 )
+from seqsieve.sources.files import exists, write_bytes
 
 RESULT_COLUMNS = ["line_no", "line", "matched"]
 RESULT_SCHEMA = "line_no bigint, line string, matched boolean"
 
-# Quote only where needed, double inner quotes, and leave every other character as it is.
+# Quote only where needed, double inner quotes, and leave every other character as it is. An empty
+# line is written as two quotes, and a null as nothing.
 TSV_OPTIONS = {
     "sep": "\t",
+    "lineSep": "\n",
     "escape": '"',
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Spark reads a folder of folders as no rows. This note is plain text named as if compressed, so
+# that such a read fails instead, with the note's name in the error.
+READ_GUARD = "read-the-newest-finished-subfolder-not-this-folder.gz"
+READ_GUARD_TEXT = (
+    b"Each run has a numbered subfolder here. The result is the last one with a _SUCCESS file.\n"
+)
+
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """One ``line`` per line of a file, folder or glob. Blank lines count; nothing is unquoted."""
@@ -95,36 +106,58 @@ def number_file_lines(files: DataFrame) -> DataFrame:
 
 def current_result(spark: SparkSession, path: str) -> str:
     """The folder with the part files of the last result that was written to ``path`` in full."""
-    for commit in commits_newest_first(spark, path):
+    if exists(spark, f"{path}/_SUCCESS"):
+        return path
+    for commit in live_commits(spark, path):
         return commit.path
     raise FileNotFoundError(f"no finished result at {path}")
 
 
-def _next_result(spark: SparkSession, path: str) -> str:
+def _next_result(spark: SparkSession, path: str, direct: bool) -> str:
+    if exists(spark, path if direct else f"{path}/_SUCCESS"):
+        raise FileExistsError(f"{path} is in use, and nothing there is ever overwritten")
+    if direct:
+        return path
+    if not exists(spark, f"{path}/{READ_GUARD}"):
+        write_bytes(spark, f"{path}/{READ_GUARD}", READ_GUARD_TEXT)
     return new_commit_path(path, latest_version(spark, path) + 1, SNAPSHOT)
 
 
-def write_result_folder(result: DataFrame, path: str) -> None:
-    """Replace the result at ``path`` with TSV parts. Lines that hold a tab or quote are quoted."""
-    writer = result.select(*RESULT_COLUMNS).write.options(**TSV_OPTIONS, **MARK_SUCCESS)
-    writer.csv(_next_result(result.sparkSession, path))
+def write_result_folder(result: DataFrame, path: str, direct: bool = False) -> str:
+    """Write TSV parts, quoting lines where needed, and return the folder that holds them.
+
+    That is a new subfolder of ``path``, which supersedes the earlier ones once it is complete.
+    With ``direct`` it is ``path`` itself, which must not exist yet.
+    """
+    folder = _next_result(result.sparkSession, path, direct)
+    result.select(*RESULT_COLUMNS).write.options(**TSV_OPTIONS, **MARK_SUCCESS).csv(folder)
+    return folder
 
 
 def read_result_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read what :func:`write_result_folder` last wrote."""
-    reader = spark.read.schema(RESULT_SCHEMA).options(**TSV_OPTIONS)
-    return reader.csv(current_result(spark, path)).fillna("", ["line"])
+    """Read what :func:`write_result_folder` last wrote. A malformed row fails the read."""
+    # Spark takes a quoted empty field for null too, unless null is spelt as no line is.
+    strict = {"multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+    reader = spark.read.schema(RESULT_SCHEMA).options(**TSV_OPTIONS, **strict)
+    return reader.csv(current_result(spark, path))
 
 
-def write_ordered_result(result: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace the result at ``path`` with unquoted TSV parts that, by name, are in line order.
+def write_ordered_result(
+    result: DataFrame, path: str, direct: bool = False, single_file: bool = False
+) -> str:
+    """Like :func:`write_result_folder`, but unquoted and, by the parts' names, in line order.
 
-    ``single_file`` has one task write one part; it is for results known to be small.
+    A line that is null or holds a line break cannot be written so, and fails the write.
+    ``single_file`` has one task write one part.
     """
+    folder = _next_result(result.sparkSession, path, direct)
     parts = result.repartition(1) if single_file else result.repartitionByRange("line_no")
     row = F.concat_ws("\t", *(F.col(name).cast("string") for name in RESULT_COLUMNS))
-    writer = parts.sortWithinPartitions("line_no").select(row).write.options(**MARK_SUCCESS)
-    writer.text(_next_result(result.sparkSession, path))
+    is_plain = ~F.col("line").contains("\n") & ~F.col("line").contains("\r")
+    refusal = F.raise_error(F.format_string("line %s is null or holds a line break", "line_no"))
+    rows = parts.sortWithinPartitions("line_no").select(F.when(is_plain, row).otherwise(refusal))
+    rows.write.options(**MARK_SUCCESS).text(folder)
+    return folder
 
 
 def read_ordered_result(spark: SparkSession, path: str) -> DataFrame:

@@ -5,8 +5,7 @@ Every write is a commit with a version number, and repeating a version does noth
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import takewhile
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,20 +16,24 @@ from seqsieve.sources.commits import (
     MARK_SUCCESS,
     SNAPSHOT,
     Commit,
-    commits_newest_first,
+    attempts,
     latest_version,
+    live_commits,
     new_commit_path,
 )
+from seqsieve.sources.files import stored_bytes
 
-# After this many upserts the next one writes a snapshot, which bounds the work of a read.
+# A read meets at most this many increments: the next write takes the recent ones into its own.
 MAX_INCREMENTS = 16
+# The snapshot is rewritten only once the increments have grown to this share of its size.
+REWRITE_SHARE = 0.5
 
 
 class VersionedTable:
-    """A snapshot and the increments after it.
+    """A snapshot and the increments after it. Over time, writes cost what they change.
 
     With ``keys``, an increment replaces all earlier rows of the keys that it has. Without, it is
-    simply appended. ``arrange`` partitions and sorts the rows of every snapshot.
+    simply appended. ``arrange`` partitions and sorts the rows of every write.
     """
 
     def __init__(
@@ -61,66 +64,76 @@ class VersionedTable:
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows, now or as they were after version ``as_of``."""
         snapshots, increments = self._live_commits(as_of)
-        if not (self._keys and increments):
-            return self._scan(snapshots + increments).select(*self._columns)
-        changes = current = self._scan(increments)
-        if len(increments) > 1:
-            newest = F.max("_version").over(Window.partitionBy(*self._keys))
-            current = changes.withColumn("_newest", newest).where("_version = _newest")
-        unchanged = self._scan(snapshots).join(changes, self._keys, "left_anti")
-        changed = current.where("NOT _removed").select(*self._columns)
-        return changed.unionByName(unchanged.select(*self._columns))
+        if not increments:
+            return self._scan(snapshots).select(*self._columns)
+        changes = self._scan(increments)
+        newest = self._newest(changes) if len(increments) > 1 else changes
+        return self._applied(snapshots, changes, newest).select(*self._columns)
 
     def keys_written_after(self, version: int) -> DataFrame:
         """The keys that may have changed since ``version``, possibly with repeats."""
-        later = takewhile(lambda commit: commit.version > version, self._commits())
-        return self._scan(list(later)).select(*self._keys)
+        later = [c for c in live_commits(self._spark, self._path) if c.version > version]
+        return self._scan(later).where(F.col("_version") > version).select(*self._keys)
 
     def superseded_paths(self) -> list[str]:
         """The folders that the current rows no longer need, for a retention policy to expire."""
-        snapshots, increments = self._live_commits(None)
-        return [commit.path for commit in self._commits()][len(snapshots + increments) :]
+        live = list(live_commits(self._spark, self._path))
+        written = attempts(self._spark, self._path) if live else []
+        return [c.path for c in written if c.version <= live[0].version and c not in live]
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(self._arrange(rows), version, SNAPSHOT, removed=False)
+        if version > self.version:
+            self._write(self._stamped(rows, version, removed=False), version, SNAPSHOT)
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add ``rows`` to a table without keys."""
-        self._commit(rows, version, INCREMENT, removed=False)
+        self.upsert(rows, version)
 
     def upsert(self, rows: DataFrame, version: int, removed: Column | bool = False) -> None:
         """Replace the rows of each key in ``rows``. A ``removed`` row only clears its key."""
-        _, increments = self._live_commits(None)
-        if len(increments) < MAX_INCREMENTS:
-            self._commit(rows, version, INCREMENT, removed)
-        else:
-            unchanged = self.read().join(rows, self._keys, "left_anti")
-            changed = rows.where(~F.lit(removed)).select(*self._columns)
-            self.replace(unchanged.unionByName(changed), version)
-
-    def _commit(self, rows: DataFrame, version: int, kind: str, removed: Column | bool) -> None:
         if version <= self.version:
             return
-        stamped = rows.select(
-            *self._columns,
-            F.lit(version).cast("long").alias("_version"),
-            F.lit(removed).alias("_removed"),
-        )
-        stamped.write.options(**MARK_SUCCESS).parquet(new_commit_path(self._path, version, kind))
-
-    def _commits(self) -> Iterator[Commit]:
-        return commits_newest_first(self._spark, self._path)
+        changes = self._stamped(rows, version, removed)
+        snapshots, increments = self._live_commits(None)
+        if len(increments) < MAX_INCREMENTS:
+            self._write(changes, version, INCREMENT)
+            return
+        sizes = [stored_bytes(self._spark, commit.path) for commit in increments]
+        if sum(sizes) >= REWRITE_SHARE * sum(stored_bytes(self._spark, c.path) for c in snapshots):
+            changes = changes.unionByName(self._scan(increments))
+            self._write(self._applied(snapshots, changes, self._newest(changes)), version, SNAPSHOT)
+        else:
+            # An increment is taken in only together with as much that is newer, so each of its
+            # rows is rewritten a logarithmic number of times.
+            count = max(n for n in range(1, len(sizes)) if n == 1 or sizes[n] <= sum(sizes[:n])) + 1
+            merged = self._newest(changes.unionByName(self._scan(increments[:count])))
+            self._write(merged, version, INCREMENT, increments[count - 1].since)
+
+    def _stamped(self, rows: DataFrame, version: int, removed: Column | bool) -> DataFrame:
+        stamp = F.lit(version).cast("long").alias("_version")
+        return rows.select(*self._columns, stamp, F.lit(removed).alias("_removed"))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        if not self._keys:
+            return changes
+        newest = F.max("_version").over(Window.partitionBy(*self._keys))
+        return changes.withColumn("_newest", newest).where("_version = _newest").drop("_newest")
+
+    def _applied(self, snapshots: list[Commit], changes: DataFrame, newest: DataFrame) -> DataFrame:
+        unchanged = self._scan(snapshots)
+        if self._keys:
+            unchanged = unchanged.join(changes, self._keys, "left_anti")
+        return newest.where("NOT _removed").unionByName(unchanged)
+
+    def _write(self, rows: DataFrame, version: int, kind: str, since: int | None = None) -> None:
+        folder = new_commit_path(self._path, version, kind, since)
+        self._arrange(rows).write.options(**MARK_SUCCESS).parquet(folder)
 
     def _live_commits(self, as_of: int | None) -> tuple[list[Commit], list[Commit]]:
-        """The last snapshot, if there is one, and the increments since."""
-        increments = []
-        for commit in self._commits():
-            if as_of is None or commit.version <= as_of:
-                if commit.kind == SNAPSHOT:
-                    return [commit], increments
-                increments.append(commit)
-        return [], increments
+        """The last snapshot, if there is one, and the increments since, the newest first."""
+        commits = list(live_commits(self._spark, self._path, as_of))
+        return tuple([c for c in commits if c.kind == kind] for kind in (SNAPSHOT, INCREMENT))
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         schema = f"{self._schema}, _version bigint, _removed boolean"

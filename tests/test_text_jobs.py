@@ -1,6 +1,7 @@
 """Text in, text out: line numbers, result files, and the jobs that join the two."""
 
 import gzip
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +10,7 @@ from seqsieve.jobs import text_match
 from seqsieve.operators.joins import BROADCAST_SETTING
 from seqsieve.sources import text
 from tests import brute_force
-from tests.support import bag
+from tests.support import bag, table
 
 # Made-up lines with every character that a tab-separated file has trouble with.
 AWKWARD_LINES = [
@@ -63,11 +64,55 @@ def test_job_keeps_every_line_and_replaces_earlier_runs(spark, tmp_path, job, re
     write_lines(tmp_path / "a" / "2.txt", AWKWARD_LINES[9:])
     for earlier in ("0-snapshot-done/part-0", "0-snapshot-done/_SUCCESS", "1-snapshot-half/part-0"):
         write_lines(tmp_path / "c" / f"000000000{earlier}", ["99\tleft over\ttrue"])
-    job(spark, str(tmp_path / "a"), write_lines(tmp_path / "b", PATTERNS), str(tmp_path / "c"))
-    assert bag(read_result(spark, str(tmp_path / "c"))) == bag(
+    result = str(tmp_path / "c")
+    folder = job(spark, str(tmp_path / "a"), write_lines(tmp_path / "b", PATTERNS), result)
+    assert bag(read_result(spark, result)) == bag(
         (line_no, line, any(rule(line, pattern) for pattern in PATTERNS))
         for line_no, line in enumerate(AWKWARD_LINES)
     )
+    assert spark.read.text(folder).count() == len(AWKWARD_LINES)
+
+
+def test_a_plain_read_gives_the_last_run_or_fails(spark, tmp_path):
+    lines, result = write_lines(tmp_path / "a", ["1", "2"]), str(tmp_path / "c")
+    for pattern in "12":
+        patterns = write_lines(tmp_path / "b", [pattern])
+        folder = text_match.match_few_patterns(spark, lines, patterns, result)
+    reader = spark.read.schema(text.RESULT_SCHEMA).option("sep", "\t")
+    assert bag(reader.csv(folder)) == bag([(0, "1", False), (1, "2", True)])
+    for all_runs in (result, f"{result}/*"):
+        with pytest.raises(Exception, match=text.READ_GUARD):
+            reader.csv(all_runs).collect()
+
+
+def test_a_direct_result_lies_at_its_path_and_is_never_overwritten(spark, tmp_path):
+    lines, result = write_lines(tmp_path / "a", ["1"]), str(tmp_path / "c")
+    assert text_match.match_runs(spark, lines, lines, result, direct=True) == result
+    for direct in (True, False):
+        with pytest.raises(FileExistsError):
+            text_match.match_runs(spark, lines, lines, result, direct)
+    assert spark.read.text(result).collect() == [("0\t1\ttrue",)]
+
+
+def test_quoted_results_keep_nulls_and_line_breaks(spark, tmp_path):
+    lines = [*AWKWARD_LINES, None, "a\nb", "\r", "a\r\n", '"\n"', "\n\n"]
+    rows = [(line_no, line, True) for line_no, line in enumerate(lines)]
+    text.write_result_folder(table(spark, rows, text.RESULT_SCHEMA), str(tmp_path))
+    assert bag(text.read_result_folder(spark, str(tmp_path))) == bag(rows)
+
+
+@pytest.mark.parametrize("line", [None, "a\nb", "a\r"])
+def test_unquoted_results_refuse_what_they_cannot_keep(spark, tmp_path, line):
+    rows = table(spark, [(7, line, True)], text.RESULT_SCHEMA)
+    with pytest.raises(Exception, match="line 7 is null or holds a line break"):
+        text.write_ordered_result(rows, str(tmp_path))
+
+
+def test_a_job_releases_its_copy_of_the_input(spark, tmp_path):
+    shared, lines = Path(spark.conf.get("spark.checkpoint.dir")), write_lines(tmp_path / "a", "1")
+    earlier = set(shared.glob("rows-*"))
+    text_match.match_substrings(spark, lines, lines, str(tmp_path / "c"))
+    assert set(shared.glob("rows-*")) == earlier
 
 
 @pytest.mark.parametrize(("job", "read_result"), [case[:2] for case in JOBS[:3]])
@@ -87,13 +132,14 @@ def test_few_sequences_give_one_unquoted_file_in_order(spark, tmp_path):
     assert part_texts(tmp_path / "c") == ['0\t"x"\t\tfalse\n1\t\tfalse\n2\t6,7\ttrue\n']
 
 
-def test_sequences_that_are_not_few_give_ordered_parts(spark, configure, tmp_path):
+@pytest.mark.parametrize("options", [{}, {"single_file": False}])
+def test_only_a_request_splits_the_one_file(spark, configure, tmp_path, options):
     configure({BROADCAST_SETTING: "1000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     sequences = write_lines(tmp_path / "a", range(500))
     patterns = write_lines(tmp_path / "b", ["7"])
-    text_match.match_few_sequences(spark, sequences, patterns, str(tmp_path / "c"))
+    text_match.match_few_sequences(spark, sequences, patterns, str(tmp_path / "c"), **options)
     parts = part_texts(tmp_path / "c")
-    assert len(parts) > 1
+    assert (len(parts) > 1) == bool(options)
     assert "".join(parts) == "".join(f"{n}\t{n}\t{str(n == 7).lower()}\n" for n in range(500))
 
 
