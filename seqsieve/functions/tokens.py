@@ -28,6 +28,15 @@ def join_tokens(tokens: Column) -> Column:
     return F.array_join(tokens, SEPARATOR)
 
 
+def fenced(tokens: Column) -> Column:
+    """A text that contains that of other ``tokens`` exactly when it holds them as a run.
+
+    Each token stands between two bytes that no UTF-8 text has. Without tokens it is null.
+    """
+    fence, ends = F.lit(b"\xff").cast("string"), F.lit("")
+    return F.when(F.size(tokens) > 0, F.call_function("concat_ws", fence, ends, tokens, ends))
+
+
 def words(text: Column) -> Column:
     """Split prose at every single space, keeping empty tokens. Null text has no tokens."""
     return F.coalesce(F.split(text, " "), F.array())

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +60,26 @@ def with_flag(sequences: DataFrame, hits: DataFrame, name: str = "matched") -> D
     return fill_flags(attach_flags(sequences, flags), name)
 
 
+def with_flags(sequences: DataFrame, evidence: Mapping[str, Column | DataFrame]) -> DataFrame:
+    """Add a boolean for each name, given as a test on the row or as rows of hits.
+
+    All hits are gathered by one aggregation and joined back once.
+    """
+    hits = {name: rows for name, rows in evidence.items() if isinstance(rows, DataFrame)}
+    for name, test in evidence.items():
+        if name not in hits:
+            sequences = with_pinned(sequences, name, test)
+    if not hits:
+        return sequences
+    tagged = (rows.select("seq_id", F.lit(name).alias("flag")) for name, rows in hits.items())
+    flags = (
+        reduce(DataFrame.union, tagged)
+        .groupBy("seq_id")
+        .agg(*(F.bool_or(F.col("flag") == name).alias(name) for name in hits))
+    )
+    return reduce(fill_flags, hits, attach_flags(sequences, flags))
+
+
 def with_hits(sequences: DataFrame, matches: DataFrame, weight: str) -> DataFrame:
     """Add ``hits``, the total ``weight`` of a sequence's ``matches``, and ``first_pattern_id``."""
     tallies = matches.groupBy("seq_id").agg(

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 
 from seqsieve.functions.topics import MARKER
 from seqsieve.operators.postings import Strategy
-from seqsieve.operators.rows import fold_copies, with_flag, with_tokens
-from seqsieve.operators.runs import RunFinder, flag_by_run
-from seqsieve.operators.substrings import flag_by_substring, substring_occurrences
+from seqsieve.operators.rows import with_flags, with_tokens
+from seqsieve.operators.runs import flag_by_run, run_evidence
+from seqsieve.operators.substrings import flag_by_substring, substring_evidence
 from seqsieve.operators.transitions import TransitionMatcher
-from seqsieve.runtime import checkpoint
 
 
 class Rule(str, Enum):
@@ -47,9 +46,13 @@ def contains_any(
 
 
 def flag_by_every_rule(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
-    """``sequences`` with ``by_substring``, ``by_transition`` and ``by_run``."""
-    folded = checkpoint(fold_copies(patterns, "pattern_id", "line", "tokens"))
-    flagged = TransitionMatcher(folded).flag(sequences, "by_transition")
-    flagged = with_flag(flagged, substring_occurrences(sequences, folded), "by_substring")
-    flagged = with_flag(flagged, RunFinder(folded).occurrences(sequences), "by_run")
-    return flagged.select(*sequences.columns, "by_substring", "by_transition", "by_run")
+    """``sequences`` with ``by_substring``, ``by_transition`` and ``by_run``.
+
+    A short list takes one pass and no join. A longer one reads the sequences once more per rule.
+    """
+    evidence = {
+        "by_substring": substring_evidence(sequences, patterns),
+        "by_transition": TransitionMatcher(patterns).evidence(sequences),
+        "by_run": run_evidence(sequences, patterns),
+    }
+    return with_flags(sequences, evidence).select(*sequences.columns, *evidence)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seqsieve.functions.arrays import after, integers, window
+from seqsieve.functions.tokens import fenced, join_tokens
 from seqsieve.operators.anchors import TOKENS, NeedleIndex
-from seqsieve.operators.rows import fold_copies, unfold_copies, with_flag
+from seqsieve.operators.inline_needles import contains_listed
+from seqsieve.operators.rows import fold_copies, unfold_copies, with_flags
 
 
 class RunFinder:
@@ -48,7 +51,13 @@ class RunFinder:
 
 def flag_by_run(sequences: DataFrame, patterns: DataFrame, name: str = "matched") -> DataFrame:
     """``sequences`` with a boolean that says whether they hold some pattern."""
-    return with_flag(sequences, RunFinder.for_distinct(patterns).occurrences(sequences), name)
+    return with_flags(sequences, {name: run_evidence(sequences, patterns)})
+
+
+def run_evidence(sequences: DataFrame, patterns: DataFrame) -> Column | DataFrame:
+    """A test on each sequence's own row if the list is short, or else rows of hits."""
+    test = contains_listed(fenced(F.col("tokens")), patterns, fenced(F.col("tokens")))
+    return RunFinder.for_distinct(patterns).occurrences(sequences) if test is None else test
 
 
 def runs_in_context(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -99,6 +108,67 @@ def covered_spans(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
     )
 
 
+def replace_runs(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``seq_id, line, replaced``, with runs replaced by ``<pattern_id>`` from left to right.
+
+    Of the occurrences that start first, the longest wins, and then the smallest id. A line in
+    which nothing is replaced stays as it is.
+    """
+    start, length = F.col("start_pos"), F.col("pattern_len")
+    best = F.min(F.struct((-start - length).alias("reach"), "pattern_id")).alias("best")
+    run = F.struct(start.alias("start"), (-F.col("best.reach")).alias("end"), "best.pattern_id")
+    runs = (
+        RunFinder.for_distinct(patterns)
+        .occurrences(sequences)
+        .repartition("seq_id")
+        .groupBy("seq_id", start)
+        .agg(best)
+        .groupBy("seq_id")
+        .agg(F.sort_array(F.collect_list(run)).alias("runs"))
+    )
+    tokens, taken = F.col("tokens"), F.col("taken")
+
+    def up_to_marker(run: Column, nth: Column) -> Column:
+        resume = F.zeroifnull(F.get(taken, nth - 1).end)
+        marker = F.concat(F.lit("<"), run.pattern_id, F.lit(">"))
+        return F.array_append(window(tokens, resume, run.start - resume), marker)
+
+    rest = after(tokens, F.element_at(taken, -1).end)
+    line = join_tokens(F.concat(F.flatten(F.transform(taken, up_to_marker)), rest))
+    chosen = runs.select("seq_id", _without_overlaps(F.col("runs")).alias("taken"))
+    return sequences.join(chosen.hint("merge"), "seq_id", "left").select(
+        "seq_id",
+        F.when(taken.isNull(), F.col("line")).otherwise(line).alias("line"),
+        F.zeroifnull(F.array_size(taken)).cast("long").alias("replaced"),
+    )
+
+
+def _without_overlaps(runs: Column) -> Column:
+    """Of ``runs`` sorted by start, each that starts after the last one taken has ended.
+
+    Appending copies an array, so the runs are taken block by block to keep the copies short.
+    """
+
+    def progress(taken: Column, end: Column) -> Column:
+        return F.struct(taken.alias("taken"), end.alias("end"))
+
+    def take_run(so_far: Column, run: Column) -> Column:
+        longer = progress(F.concat(so_far.taken, F.array(run)), run.end)
+        return F.when(run.start >= so_far.end, longer).otherwise(so_far)
+
+    def take_block(so_far: Column, first: Column) -> Column:
+        return F.aggregate(
+            window(runs, first, size),
+            progress(nothing, so_far.end),
+            take_run,
+            lambda block: progress(F.concat(so_far.taken, block.taken), block.end),
+        )
+
+    nothing, size = window(runs, 0, 0), F.ceil(F.sqrt(F.size(runs)) + 16).cast("int")
+    firsts = integers(0, F.size(runs) - 1, size)
+    return F.aggregate(firsts, progress(nothing, F.lit(0)), take_block).taken
+
+
 def nested_runs(finder: RunFinder) -> DataFrame:
     """Every occurrence of one of the finder's patterns (``inner_id``) in another (``outer_id``)."""
     found = finder.occurrences(finder.patterns.withColumnRenamed("pattern_id", "seq_id"))

@@ -6,11 +6,12 @@ string occurs in another as bytes exactly when it does as characters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqsieve.operators.anchors import BYTES, NeedleIndex
-from seqsieve.operators.rows import fold_copies, with_flag, with_hits
+from seqsieve.operators.inline_needles import contains_listed
+from seqsieve.operators.rows import fold_copies, with_flags, with_hits
 
 # No UTF-8 text has this byte. It opens every line and stands for the empty pattern, which is
 # thereby found once per line like any other.
@@ -34,8 +35,15 @@ def flag_by_substring(
     sequences: DataFrame, patterns: DataFrame, name: str = "matched"
 ) -> DataFrame:
     """``sequences`` with a boolean that says whether they contain some pattern's text."""
-    folded = fold_copies(patterns, "pattern_id", "line")
-    return with_flag(sequences, substring_occurrences(sequences, folded), name)
+    return with_flags(sequences, {name: substring_evidence(sequences, patterns)})
+
+
+def substring_evidence(sequences: DataFrame, patterns: DataFrame) -> Column | DataFrame:
+    """A test on each sequence's own row if the list is short, or else rows of hits."""
+    test = contains_listed(F.col("line"), patterns, F.col("line"))
+    if test is not None:
+        return test
+    return substring_occurrences(sequences, fold_copies(patterns, "pattern_id", "line"))
 
 
 def substring_hits(sequences: DataFrame, patterns: DataFrame) -> DataFrame:

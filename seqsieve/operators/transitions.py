@@ -11,7 +11,7 @@ import math
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqsieve.functions.topics import MARKER, TOPIC, sequence_topics
@@ -28,7 +28,7 @@ from seqsieve.operators.postings import (
     sequence_postings,
 )
 from seqsieve.operators.prefix_index import PrefixIndex
-from seqsieve.operators.rows import with_flag, with_hits, with_pinned
+from seqsieve.operators.rows import with_flags, with_hits, with_pinned
 from seqsieve.runtime import checkpoint
 
 # A topic is crowded when more rows of a broadcast side have it than this. A shuffled join makes
@@ -38,6 +38,11 @@ DEFAULT_FAN_OUT = 128
 SHUFFLED_FAN_OUT_SHARE = 1 / 8
 
 
+def max_fan_out(spark: SparkSession) -> int:
+    """The most patterns that one join key may bring to each sequence that has it."""
+    return int(spark.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT)))
+
+
 class TransitionMatcher:
     """A pattern list, measured once and then matched against any number of sequence tables.
 
@@ -60,14 +65,23 @@ class TransitionMatcher:
         self._patterns = patterns.select("pattern_id", "tokens", weight.alias("weight"))
         self._strategy = Strategy(strategy)
         self._marker = marker
-        self._fan_out = int(patterns.sparkSession.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT)))
+        self._fan_out = max_fan_out(patterns.sparkSession)
         self._indexes: dict[bool, PrefixIndex] = {}
 
+    @property
+    def is_inlined(self) -> bool:
+        """Whether each sequence is matched on its own, which also works on a stream."""
+        return self._inline is not None
+
     def flag(self, sequences: DataFrame, name: str = "matched") -> DataFrame:
         """``sequences`` with a boolean that says whether some pattern matches."""
+        return with_flags(sequences, {name: self.evidence(sequences)})
+
+    def evidence(self, sequences: DataFrame) -> Column | DataFrame:
+        """A test on each sequence's own row if the list is short, or else rows of hits."""
         if self._inline:
-            return with_pinned(sequences, name, self._inline.any_matches(F.col("tokens")))
-        return with_flag(sequences, self._match_sequences(sequences, fold=True), name)
+            return self._inline.any_matches(F.col("tokens"))
+        return self._match_sequences(sequences, fold=True)
 
     def hits(self, sequences: DataFrame) -> DataFrame:
         """``sequences`` with ``hits`` (matching patterns) and their ``first_pattern_id``."""

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from seqsieve.operators.audits import compare_rules, false_matches, marker_collisions
 from seqsieve.operators.rules import flag_by_every_rule
 from seqsieve.plans import sql
-from seqsieve.runtime import checkpoint
 from seqsieve.sources.tables import Tables, spread
 from seqsieve.sources.workloads import click_sequences, listed_patterns, order_sequences, word_lines
 
@@ -97,7 +96,7 @@ FROM explained"""
 def order_quantity_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's line quantities against the watch list, under all three rules."""
     tables = Tables(spark, data_dir)
-    orders = checkpoint(order_sequences(tables.read("lineitem")))
+    orders = order_sequences(tables.read("lineitem"))
     flagged = flag_by_every_rule(orders, tables.watch_patterns())
     return flagged.drop("tokens").withColumnRenamed("seq_id", "l_orderkey")
 
@@ -116,7 +115,7 @@ SELECT seq_id AS l_orderkey, line, {_FLAGS} FROM a"""
 
 def daily_click_path_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user-days whose ordered events contain one of four click paths, under all three rules."""
-    days = checkpoint(click_sequences(Tables(spark, data_dir).read("events")))
+    days = click_sequences(Tables(spark, data_dir).read("events"))
     flagged = flag_by_every_rule(days, listed_patterns(spark, CLICK_PATHS))
     return flagged.select("seq_id.*", "line", "by_substring", "by_transition", "by_run")
 

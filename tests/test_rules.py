@@ -13,9 +13,10 @@ from seqsieve.operators.postings import (
     join_topics,
     sequence_postings,
 )
+from seqsieve.operators.rules import flag_by_every_rule
 from seqsieve.operators.substrings import first_substring_offsets, substring_occurrences
 from tests import brute_force
-from tests.support import bag, patterns_of, sequences_of
+from tests.support import bag, patterns_of, sequences_of, table
 
 EXAMPLE_PATTERNS = ["44,1", "100,33", "2,3", "7,28", "99,100,101", "100,101", "7", "1,44,3"]
 EXAMPLE_FLAGS = {
@@ -142,6 +143,24 @@ def test_transition_hits_equal_brute_force(spark, any_size, strategy, sequences,
     )
 
 
+@with_random_tables
+def test_flags_of_every_rule_equal_brute_force(spark, any_size, sequences, patterns):
+    patterns = [None, *(line for line in patterns if line and len(line) > 4)][:8]
+    rules = brute_force.by_substring, brute_force.by_transition, brute_force.by_run
+    flagged = flag_by_every_rule(sequences_of(spark, sequences), patterns_of(spark, patterns))
+    assert bag(flagged.drop("tokens")) == bag(
+        (seq_id, line, *(any(rule(line, pattern) for pattern in patterns) for rule in rules))
+        for seq_id, line in enumerate(sequences)
+    )
+
+
+def test_runs_respect_tokens_that_hold_commas(spark, any_size):
+    rows = enumerate([["a,b", "c"], ["a", "b,c"], ["", "a", "b,c", ""], [], None])
+    sequences = table(spark, rows, "seq_id bigint, tokens array<string>")
+    patterns = table(spark, [(0, ["a", "b,c"]), (1, [])], "pattern_id bigint, tokens array<string>")
+    assert flags(contains_any(sequences, patterns, Rule.RUN)) == [False, True, True, False, False]
+
+
 @with_random_tables
 def test_transition_pairs_equal_brute_force(spark, any_size, sequences, patterns):
     matcher = TransitionMatcher(patterns_of(spark, patterns))
