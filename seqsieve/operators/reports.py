@@ -9,7 +9,7 @@ from seqsieve.functions.arrays import integers
 from seqsieve.operators.joins import Lookup
 from seqsieve.operators.rows import fold_copies
 from seqsieve.operators.transitions import TransitionMatcher
-from seqsieve.runtime import checkpoint
+from seqsieve.runtime import checkpoint, checkpoint_with
 
 UNLISTED = "unlisted"
 
@@ -30,6 +30,30 @@ def hits_per_list(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
     )
 
 
+def list_scorecard(examples: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Per ``list_name``: the ``flagged`` examples that it ``caught`` and ``missed``, its
+    ``false_alarms``, and its ``precision`` and ``recall``, which are null for a divisor of zero.
+    """
+    examples, measured = checkpoint_with(
+        examples.select("seq_id", "tokens", "flagged"), flagged=F.count_if("flagged")
+    )
+    # The label travels inside the id, which saves joining it back.
+    carrying = examples.withColumn("seq_id", F.struct("seq_id", "flagged"))
+    flagged, caught, false_alarms = F.col("seq_id.flagged"), F.col("caught"), F.col("false_alarms")
+    tallies = (
+        hits_per_list(carrying, patterns)
+        .groupBy("list_name")
+        .agg(F.count_if(flagged).alias("caught"), F.count_if(~flagged).alias("false_alarms"))
+    )
+    names = patterns.select("list_name").fillna(UNLISTED).distinct()
+    figures = {
+        "missed": measured["flagged"] - caught,
+        "precision": F.try_divide(caught, caught + false_alarms),
+        "recall": F.try_divide(caught, F.lit(measured["flagged"])),
+    }
+    return names.join(tallies, "list_name", "left").fillna(0).withColumns(figures)
+
+
 def daily_match_rates(sequences: DataFrame, patterns: DataFrame, days: int = 7) -> DataFrame:
     """Per source and day: its rows, its matches, and its ``week_rate`` over the last ``days``.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seqsieve.jobs.rewrite import write_rewritten
 from seqsieve.operators.runs import (
     containers,
     covered_spans,
@@ -12,6 +13,7 @@ from seqsieve.operators.runs import (
     runs_in_context,
 )
 from seqsieve.plans import sql
+from seqsieve.runtime import scratch_path
 from seqsieve.sources.tables import Tables
 
 _BULK_RUNS = f"WITH {sql.SEQUENCES}, {sql.BULK}, {sql.RUNS}"
@@ -83,3 +85,28 @@ framed AS (
 SELECT part.seq_id, min(whole.seq_id) AS container_id
 FROM framed part JOIN framed whole ON contains(whole.text, part.text) AND whole.text <> part.text
 GROUP BY ALL"""
+
+
+def replace_pattern_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new table of all sequences, with the runs of the large list replaced by their ids."""
+    tables, path = Tables(spark, data_dir), scratch_path(spark, "rewritten")
+    return write_rewritten(tables.sequences(), tables.bulk_patterns(), path)
+
+
+REPLACE_PATTERN_RUNS_SQL = f"""
+WITH RECURSIVE {sql.SEQUENCES}, {sql.BULK}, {sql.RUNS},
+ranked AS MATERIALIZED (
+    SELECT seq_id, [start_pos, -pattern_len, pattern_id] AS run FROM runs),
+taken AS (
+    SELECT seq_id, min(run) AS run FROM ranked GROUP BY seq_id
+    UNION ALL
+    SELECT seq_id, min(ranked.run) FROM taken JOIN ranked USING (seq_id)
+    WHERE ranked.run[1] >= taken.run[1] - taken.run[2] GROUP BY seq_id),
+rewritten AS (
+    SELECT t.seq_id, string_agg(coalesce('<' || run[3] || '>', token), ',' ORDER BY pos) AS text,
+           count(run) AS replaced
+    FROM a_tokens t
+    LEFT JOIN taken ON taken.seq_id = t.seq_id AND pos >= run[1] AND pos < run[1] - run[2]
+    WHERE run IS NULL OR pos = run[1] GROUP BY t.seq_id HAVING count(run) > 0)
+SELECT seq_id, coalesce(text, line) AS line, coalesce(replaced, 0) AS replaced
+FROM a LEFT JOIN rewritten USING (seq_id)"""

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seqsieve.models.labels import labelled
 from seqsieve.operators.postings import Strategy
 from seqsieve.operators.reports import (
     daily_hit_scores,
     daily_match_rates,
     hits_per_list,
+    list_scorecard,
     sole_matches,
 )
 from seqsieve.operators.rules import contains_any
@@ -77,6 +79,29 @@ SELECT seq_id, coalesce(list_name, 'unlisted') AS list_name, count(*) AS hits,
 FROM matches JOIN b USING (pattern_id) GROUP BY 1, 2"""
 
 
+def pattern_list_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each watch list catches, misses and falsely reports among the labelled sequences."""
+    tables = Tables(spark, data_dir)
+    examples = labelled(tables.sequences(), tables.read("seq_labels"))
+    return list_scorecard(examples, tables.watch_patterns())
+
+
+PATTERN_LIST_SCORECARD_SQL = f"""
+WITH {sql.SEQUENCES}, {sql.WATCH}, {sql.COCOUNTS},
+agreed AS (
+    SELECT seq_id, bool_or(flagged) AS flagged FROM seq_labels JOIN a USING (seq_id)
+    GROUP BY seq_id HAVING count(DISTINCT flagged) = 1),
+tallies AS (
+    SELECT coalesce(list_name, 'unlisted') AS list_name,
+           count(DISTINCT seq_id) FILTER (flagged) AS caught,
+           count(DISTINCT seq_id) FILTER (NOT flagged) AS false_alarms
+    FROM b LEFT JOIN matches USING (pattern_id) LEFT JOIN agreed USING (seq_id) GROUP BY 1),
+suspects AS (SELECT count(*) AS total FROM agreed WHERE flagged)
+SELECT tallies.*, total - caught AS missed,
+       caught / nullif(caught + false_alarms, 0) AS "precision", caught / nullif(total, 0) AS recall
+FROM tallies, suspects"""
+
+
 def source_match_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's daily matches against the watch list, and its rate over the trailing week."""
     tables = Tables(spark, data_dir)
