@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 # Stand-ins for open ends of a time span, in microseconds. They lie beyond any real timestamp.
 DAWN = -(2**62)
 FOREVER = 2**62
+# The longest IN list that Spark, by default, hands to Parquet value by value.
+PUSHED_IN_VALUES = 10
 
 
 def floor_div(value: Column, divisor: int) -> Column:
@@ -41,6 +44,22 @@ def hash_fraction(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)
 
 
+def pushable_in(name: str, values: Sequence[int]) -> Column:
+    """Whether a column is one of the sorted ``values``, in a form that lets Parquet skip pages.
+
+    A long IN list is tested only against its least and greatest value. A balanced tree of short
+    ones keeps each value visible, and costs a row few comparisons.
+    """
+
+    def spell(some: Sequence[int]) -> str:
+        if len(some) <= PUSHED_IN_VALUES:
+            return f"{name} IN ({', '.join(f'{value}L' for value in some) or 'NULL'})"
+        low, high = some[: len(some) // 2], some[len(some) // 2 :]
+        return f"({name} <= {low[-1]}L AND {spell(low)} OR {name} >= {high[0]}L AND {spell(high)})"
+
+    return F.expr(spell(values))
+
+
 def one_bit(selector: Column) -> Column:
     """A long in which only the bit is set that the low six bits of ``selector`` name."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), selector.bitwiseAND(63).cast("int"))

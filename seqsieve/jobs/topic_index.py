@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqsieve.functions.numbers import pushable_in
 from seqsieve.functions.topics import TOPIC, sequence_topics
 from seqsieve.jobs.edited_lines import EditedLines
 from seqsieve.operators.postings import (
@@ -22,13 +25,14 @@ from seqsieve.sources.versioned import VersionedTable
 POSTINGS_SCHEMA = (
     "topic_hash bigint, from_token string, to_token string, seq_id bigint, is_first boolean"
 )
-RANGE_BITS = 20
-# A lookup with at most this many distinct topics names them in a filter on the Parquet scan.
-MAX_PUSHED_TOPICS = 4096
+# A lookup with at most this many distinct topics names them in filters on the Parquet scan.
+MAX_PUSHED_TOPICS = 8192
+# More topics in one filter would outgrow a generated method.
+TOPICS_PER_SCAN = 1024
 
 
 class TopicIndex:
-    """One stored row per topic occurrence, clustered by topic so that lookups skip row groups."""
+    """One stored row per topic occurrence, clustered by topic so lookups skip files and pages."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._postings = VersionedTable(
@@ -66,8 +70,7 @@ class TopicIndex:
         offered = self._postings.read()
         hashes = wanted.select(F.xxhash64(*PATTERN_TOPIC)).distinct().take(MAX_PUSHED_TOPICS + 1)
         if len(hashes) <= MAX_PUSHED_TOPICS:
-            listed = ", ".join(f"{row[0]}L" for row in hashes) or "NULL"
-            offered = offered.where(f"topic_hash IN ({listed})")
+            offered = _having_topics(offered, sorted(row[0] for row in hashes))
         answers = (
             cocounts(join_topics(offered, wanted))
             .groupBy("pattern_id")
@@ -90,6 +93,11 @@ def _index_rows(sequences: DataFrame) -> DataFrame:
 
 
 def _cluster_by_topic(rows: DataFrame) -> DataFrame:
-    """Give each file some narrow ranges of topic hashes. Rebalancing splits a hot topic's range."""
-    ranged = rows.withColumn("range", F.shiftright("topic_hash", 64 - RANGE_BITS))
-    return ranged.hint("rebalance", "range").sortWithinPartitions("topic_hash")
+    """Give each file one range of topic hashes. A hot topic spans several files, by ``seq_id``."""
+    return rows.orderBy("topic_hash", "seq_id")
+
+
+def _having_topics(postings: DataFrame, hashes: list[int]) -> DataFrame:
+    starts = range(0, max(len(hashes), 1), TOPICS_PER_SCAN)
+    tests = (pushable_in("topic_hash", hashes[at : at + TOPICS_PER_SCAN]) for at in starts)
+    return reduce(DataFrame.union, map(postings.where, tests))

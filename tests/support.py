@@ -59,6 +59,23 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(rows, column):
+    """How many rows the Parquet scans of ``column`` gave when ``rows`` were collected."""
+
+    def scans(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from scans(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from scans(node.plan())
+        elif kind == "FileSourceScanExec" and column in node.requiredSchema().fieldNames():
+            yield node.metrics().apply("numOutputRows").value()
+        for nth in range(node.children().size()):
+            yield from scans(node.children().apply(nth))
+
+    return sum(scans(rows._jdf.queryExecution().executedPlan()))
+
+
 def assert_agrees_with_sql(result, statement, data_dir):
     with duckdb.connect() as database:
         for name in SCHEMAS:

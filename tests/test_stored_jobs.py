@@ -2,7 +2,9 @@
 
 import random
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from seqsieve.jobs.backfill import DailyBackfill
 from seqsieve.jobs.edited_lines import PatternList
 from seqsieve.jobs.minimal_list import write_minimal_list
 from seqsieve.jobs.rematch import ResultUnderPatternEdits, ResultUnderSequenceEdits
+from seqsieve.jobs.rewrite import write_rewritten
 from seqsieve.jobs.topic_index import TopicIndex
 from seqsieve.jobs.validation import validate_lines
 from seqsieve.plans import upkeep
@@ -17,7 +20,16 @@ from seqsieve.sources.tables import Tables
 from seqsieve.sources.versioned import MAX_INCREMENTS, VersionedTable
 from seqsieve.streaming.replay import delivery_filters
 from tests.odd_tables import write_odd_tables
-from tests.support import Stopped, assert_agrees_with_sql, bag, patterns_of, stop_at_write, table
+from tests.support import (
+    Stopped,
+    assert_agrees_with_sql,
+    bag,
+    patterns_of,
+    rows_scanned,
+    sequences_of,
+    stop_at_write,
+    table,
+)
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +54,35 @@ def test_upserts_follow_a_dict_through_compaction(spark, tmp_path):
     assert len(stored.superseded_paths()) == MAX_INCREMENTS
 
 
+def test_small_edit_batches_never_rewrite_untouched_rows(spark, tmp_path):
+    schema, draw = "key bigint, value bigint", random.Random(3)
+    stored = VersionedTable(spark, str(tmp_path), schema, ["key"])
+    stored.replace(spark.range(200_000).select("id", F.xxhash64("id")).toDF("key", "value"), 0)
+    edited, touched = {}, {}
+    for version in range(1, 41):
+        changes = {key: draw.choice([None, version]) for key in draw.sample(range(60), 3)}
+        stored.upsert(table(spark, changes.items(), schema).coalesce(1), version, F.isnull("value"))
+        edited, touched = edited | changes, touched | dict.fromkeys(changes, version)
+
+    later_parts = [part for part in tmp_path.glob("*/part-*") if "increment" in part.parent.name]
+    assert len(list(tmp_path.glob("*snapshot*"))) == 1
+    assert sum(pq.read_metadata(part).num_rows for part in later_parts) <= 2 * 3 * 40
+    live = set(tmp_path.iterdir()) - {tmp_path / Path(p).name for p in stored.superseded_paths()}
+    assert len(live) <= MAX_INCREMENTS + 1
+    current = stored.read().where(F.col("key").isin(*edited))
+    assert bag(current) == bag(item for item in edited.items() if item[1] is not None)
+    recent = {row.key for row in stored.keys_written_after(25).collect()}
+    assert recent == {key for key, version in touched.items() if version > 25}
+
+
+def test_appends_are_compacted(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), "id bigint")
+    for version in range(MAX_INCREMENTS + 2):
+        stored.append(spark.range(1, numPartitions=1), version)
+    assert stored.read().count() == MAX_INCREMENTS + 2
+    assert len(stored.superseded_paths()) == MAX_INCREMENTS
+
+
 def test_a_failed_write_is_invisible_and_a_version_counts_once(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path), "id bigint")
     stored.append(spark.range(2), 0)
@@ -100,6 +141,17 @@ def test_topic_index_survives_a_stop_and_any_order(spark, tables, tmp_path):
     assert_agrees_with_sql(index.topics(), upkeep.REFRESH_TOPIC_INDEX_SQL, tables.data_dir)
 
 
+def test_a_lookup_of_rare_topics_skips_most_of_the_index(spark, configure, tmp_path):
+    page_rows, sequences = 1000, 300_000
+    configure({"parquet.page.row.count.limit": str(page_rows)})
+    index = TopicIndex(spark, str(tmp_path))
+    index.create(spark.range(sequences).selectExpr("id AS seq_id", "string(id) AS line"))
+    for topics in (30, 1500):
+        answers = index.lookup(patterns_of(spark, map(str, range(topics))))
+        assert bag(answers) == bag((n, 1, 1, n) for n in range(topics))
+        assert topics <= rows_scanned(answers, "topic_hash") <= topics * page_rows
+
+
 def test_an_index_that_was_never_created_is_not_taken_for_an_empty_one(spark, tables, tmp_path):
     index = TopicIndex(spark, str(tmp_path / "misspelt"))
     with pytest.raises(FileNotFoundError):
@@ -145,3 +197,18 @@ def test_minimal_list_is_written(spark, tmp_path):
     write_minimal_list(patterns, str(tmp_path / "kept"))
     kept = spark.read.parquet(str(tmp_path / "kept"))
     assert bag(kept) == bag([(1, "2,3"), (3, "4"), (7, "3,2")])
+
+
+def test_runs_are_replaced_from_the_left_longest_first(spark, tmp_path):
+    patterns = patterns_of(spark, ["5,5", "5,5", "1", "1,2", "2,3,4", ""])
+    cases = {
+        "5,5,5,": ("<0>,5", 1),
+        "1,2,3,4,1": ("<3>,3,4,<2>", 2),
+        "9,,9": ("9,<5>,9", 1),
+        "9,": ("9,", 0),
+        None: (None, 0),
+        "5," * 40_001: ("<0>," * 20_000 + "5", 20_000),
+    }
+    write_rewritten(sequences_of(spark, cases), patterns, str(tmp_path / "new"))
+    stored = spark.read.parquet(str(tmp_path / "new"))
+    assert bag(stored) == bag((n, *expected) for n, expected in enumerate(cases.values()))
