@@ -22,6 +22,12 @@ MAX_SCANNED_LIFETIMES = 64
 CELL_LEVELS = 63
 
 
+def unedited_lifetimes(patterns: DataFrame) -> DataFrame:
+    """The :func:`pattern_lifetimes` of a list that nobody has edited."""
+    span = F.lit(DAWN).alias("born"), F.lit(FOREVER).alias("ended")
+    return with_tokens(patterns).select("pattern_id", "tokens", *span)
+
+
 def pattern_lifetimes(patterns: DataFrame, edits: DataFrame, clock: str) -> DataFrame:
     """``pattern_id, tokens, born, ended`` for every line that a pattern has had.
 

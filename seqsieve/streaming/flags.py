@@ -2,49 +2,77 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from seqsieve.operators.postings import Strategy
 from seqsieve.operators.rows import with_tokens
 from seqsieve.operators.transitions import TransitionMatcher
+from seqsieve.sources.files import exists
 from seqsieve.sources.text import split_files
 from seqsieve.streaming.job import StreamJob
 
 
-class SequenceFlags(StreamJob):
-    """Appends ``seq_id, line, matched`` for each arriving sequence, against fixed patterns."""
+class _AppendedFlags(StreamJob):
+    """Flags arriving rows against fixed patterns, without state.
+
+    With a short list this is a plain streaming query into Spark's Parquet sink, so any reader finds
+    the result at ``<path>/result``. A long list needs an aggregation within each batch, which only
+    ``foreachBatch`` allows. A job keeps to the way in which it began.
+    """
+
+    schema: str
 
     def __init__(self, spark: SparkSession, path: str, patterns: DataFrame):
         super().__init__(spark, path)
         self._matcher = TransitionMatcher(with_tokens(patterns))
-        self._flags = self._table("flags", "seq_id bigint, line string, matched boolean")
+        self._sink = f"{path}/result"
+        self._batches = self._table("flags", self.schema)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        self._flags.append(self._matcher.flag(with_tokens(batch)), version)
+        self._batches.append(self._flag(batch), version)
 
     def result(self) -> DataFrame:
-        return self._flags.read()
+        if exists(self._spark, self._sink):
+            return self._spark.read.schema(self.schema).parquet(self._sink)
+        return self._batches.read()
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        if self._matcher.is_inlined and self._batches.version < 0:
+            return self._flag(stream).writeStream.format("parquet").option("path", self._sink)
+        if exists(self._spark, self._sink):
+            raise ValueError(f"the job at {self._path} began with a short list; use a new path")
+        return super()._writer(stream)
+
+    @abstractmethod
+    def _flag(self, rows: DataFrame) -> DataFrame:
+        """The result rows of a batch, or of the stream itself."""
+
+
+class SequenceFlags(_AppendedFlags):
+    """Appends ``seq_id, line, matched`` for each arriving sequence, against fixed patterns."""
+
+    schema = "seq_id bigint, line string, matched boolean"
+
+    def _flag(self, rows: DataFrame) -> DataFrame:
+        return self._matcher.flag(with_tokens(rows)).select("seq_id", "line", "matched")
 
 
-class FileFlags(StreamJob):
+class FileFlags(_AppendedFlags):
     """Appends ``file_name, line_no, matched`` for each line of each arriving ``file_text``.
 
     :func:`seqsieve.sources.text.stream_text_files` makes such a stream from a folder.
     """
 
-    def __init__(self, spark: SparkSession, path: str, patterns: DataFrame):
-        super().__init__(spark, path)
-        self._matcher = TransitionMatcher(with_tokens(patterns))
-        self._flags = self._table("flags", "file_name string, line_no bigint, matched boolean")
+    schema = "file_name string, line_no bigint, matched boolean"
 
-    def process(self, batch: DataFrame, version: int) -> None:
+    def _flag(self, rows: DataFrame) -> DataFrame:
         line_id = F.struct("file_name", "line_no")
-        lines = split_files(batch, "file_name").withColumn("seq_id", line_id)
-        self._flags.append(self._matcher.flag(with_tokens(lines)), version)
-
-    def result(self) -> DataFrame:
-        return self._flags.read()
+        lines = split_files(rows, "file_name").withColumn("seq_id", line_id)
+        return self._matcher.flag(with_tokens(lines)).select("file_name", "line_no", "matched")
 
 
 class ProbeHits(StreamJob):

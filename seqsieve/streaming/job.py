@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from seqsieve.functions.numbers import DAWN, FOREVER, micros
@@ -53,12 +53,8 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume on ``streams``. ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        writer = (
-            self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self._path}/progress")
-            .foreachBatch(lambda batch, batch_id: self.process(batch, batch_id + 1))
-        )
+        writer = self._writer(self.prepare(*streams)).outputMode(self.output_mode)
+        writer = writer.option("checkpointLocation", f"{self._path}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
@@ -81,6 +77,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's stored result so far."""
 
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(lambda batch, nth: self.process(batch, nth + 1))
+
     def _table(self, name: str, schema: str, *keys: str) -> VersionedTable:
         return VersionedTable(self._spark, f"{self._path}/{name}", schema, keys)
 

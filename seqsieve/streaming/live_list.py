@@ -5,13 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqsieve.functions.arrays import integers, window
 from seqsieve.functions.numbers import epoch_micros
-from seqsieve.operators.lifetimes import pattern_lifetimes, run_hits_at
+from seqsieve.operators.edits import is_valid_edit
+from seqsieve.operators.joins import Lookup
+from seqsieve.operators.lifetimes import pattern_lifetimes, run_hits_at, unedited_lifetimes
 from seqsieve.operators.rows import with_tokens
+from seqsieve.runtime import checkpoint, checkpoint_with
 from seqsieve.sources.tables import SCHEMAS
 from seqsieve.streaming.job import FrontierJob
 
 WAITING_SCHEMA = "seq_id bigint, line string, arrived_at timestamp_ntz"
+INDEX_SCHEMA = "pattern_id bigint, opening bigint, tokens array<string>, born bigint, ended bigint"
+# A pattern is filed under the hash of at most this many of its first tokens.
+OPENING_TOKENS = 3
 
 
 class LiveListFlags(FrontierJob):
@@ -20,27 +27,65 @@ class LiveListFlags(FrontierJob):
 
     A sequence waits until the edit feed has passed its arrival time. Its answer is then final and
     does not depend on which stream ran ahead or on how they were cut into batches.
+
+    The lifetimes of all lines that the patterns have had are stored once. A batch redoes those of
+    the ids that it edits, and fetches those whose opening stands in one of its sequences. Ended
+    lifetimes stay, because the sequences may lag behind the edits by any time.
     """
 
     def __init__(self, spark: SparkSession, path: str, patterns: DataFrame):
         super().__init__(spark, path)
         self._patterns = patterns
-        self._edits = self._table("edits", SCHEMAS["pattern_edits"], "edit_id")
-        self._waiting = self._table("waiting", WAITING_SCHEMA)
+        self._edits = self._table("edits", SCHEMAS["pattern_edits"])
+        self._index = self._table("index", INDEX_SCHEMA, "pattern_id")
+        self._waiting = self._table("waiting", WAITING_SCHEMA, "seq_id")
         self._flags = self._table("flags", "seq_id bigint, matched boolean")
 
     def process(self, batch: DataFrame, version: int) -> None:
         arrival, is_edit = epoch_micros(F.col("arrived_at")), F.col("edit_id").isNotNull()
         _, frontier = self._advance(batch, F.when(is_edit, arrival), version)
-        self._edits.upsert(batch.where(is_edit), version)
+        self._index.replace(_filed(unedited_lifetimes(self._patterns)), 0)
+        edits = batch.where(is_edit & is_valid_edit("pattern_id"))
+        if not edits.isEmpty():
+            self._apply(edits, version)
 
-        waiting = self._waiting.read(as_of=version - 1)
-        sequences = waiting.unionByName(batch.dropna(subset="seq_id").select(*waiting.columns))
-        ready = with_tokens(sequences.where(arrival < frontier))
-        lifetimes = pattern_lifetimes(self._patterns, self._edits.read(version), "arrived_at")
-        hits = run_hits_at(ready, F.col("arrived_at"), lifetimes)
-        self._flags.append(hits.withColumn("matched", F.col("hits") > 0), version)
-        self._waiting.replace(sequences.where(arrival >= frontier), version)
+        is_ready = arrival < frontier
+        released = self._waiting.read(as_of=version - 1).where(is_ready)
+        arrived = batch.dropna(subset="seq_id").select(*released.columns)
+        ready, measured = checkpoint_with(
+            with_tokens(released.unionByName(arrived.where(is_ready))), rows=F.count("*")
+        )
+        if measured["rows"]:
+            self._flags.append(self._flag(ready, version), version)
+        self._waiting.upsert(released.unionByName(arrived.where(~is_ready)), version, is_ready)
 
     def result(self) -> DataFrame:
         return self._flags.read()
+
+    def _apply(self, edits: DataFrame, version: int) -> None:
+        self._edits.append(edits, version)
+        edited = checkpoint(edits.select("pattern_id").distinct())
+        wanted = Lookup.of_stored(edited).rows
+        originals, history = (
+            rows.join(wanted, "pattern_id", "left_semi")
+            for rows in (self._patterns, self._edits.read(version))
+        )
+        lifetimes = _filed(pattern_lifetimes(originals, checkpoint(history), "arrived_at"))
+        rows = lifetimes.unionByName(edited, allowMissingColumns=True)
+        self._index.upsert(rows, version, removed=F.isnull("born"))
+
+    def _flag(self, ready: DataFrame, version: int) -> DataFrame:
+        openings = (
+            ready.select("tokens", F.posexplode("tokens"))
+            .withColumn("length", F.explode(integers(1, OPENING_TOKENS)))
+            .select(F.xxhash64(window(F.col("tokens"), F.col("pos"), F.col("length"))))
+            .toDF("opening")
+            .distinct()
+        )
+        nearby = self._index.read(version).join(Lookup.of(openings).rows, "opening", "left_semi")
+        hits = run_hits_at(ready, F.col("arrived_at"), nearby)
+        return hits.withColumn("matched", F.col("hits") > 0)
+
+
+def _filed(lifetimes: DataFrame) -> DataFrame:
+    return lifetimes.withColumn("opening", F.xxhash64(window(F.col("tokens"), 0, OPENING_TOKENS)))

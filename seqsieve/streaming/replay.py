@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqsieve.functions.numbers import DAWN, FOREVER, epoch_micros, hash_fraction
-from seqsieve.runtime import scratch_path
+from seqsieve.runtime import scratch_path, scratch_scope
 from seqsieve.streaming.job import Inbox, StreamJob
 
 DELIVERIES = 2
@@ -29,10 +29,12 @@ def delivery_filters(table: DataFrame, deliveries: int = DELIVERIES) -> list[Col
     return [(arrival >= start) & (arrival < end) for start, end in pairwise([DAWN, *cuts, FOREVER])]
 
 
+@scratch_scope()
 def replay(job: StreamJob, *tables: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Stream all rows of ``tables`` through ``job`` and return its result.
 
-    The job is stopped after each delivery and resumed from its checkpoint for the next.
+    The job is stopped after each delivery and resumed from its checkpoint for the next. The
+    copies that were delivered are released at the end.
     """
     spark = tables[0].sparkSession
     inboxes = [Inbox(spark, scratch_path(spark, "inbox"), table.schema) for table in tables]

@@ -12,6 +12,7 @@ from seqsieve.operators.joins import Lookup, hashed_equal
 from seqsieve.operators.rows import with_tokens
 from seqsieve.operators.runs import RunFinder
 from seqsieve.runtime import checkpoint
+from seqsieve.sources.tables import SCHEMAS
 from seqsieve.streaming.job import ALLOWED_LATENESS, FrontierJob, is_on_time
 
 PIECE_SCHEMA = "history_id bigint, logged_at timestamp_ntz, piece_id bigint, tokens array<string>"
@@ -25,6 +26,8 @@ class TrailRunAlerts(FrontierJob):
     is reported by the batch that settles its last event. To that end a trail whose last settled
     events open a pattern keeps them as its *tail*; other trails keep nothing. Waiting events and
     tails are tables and not per-key state, so that many tasks share the work on one busy trail.
+
+    The feed must come in order of arrival. Every event that is not used is set aside.
     """
 
     def __init__(self, spark: SparkSession, path: str, patterns: DataFrame):
@@ -34,12 +37,19 @@ class TrailRunAlerts(FrontierJob):
         self._waiting = self._table("waiting", PIECE_SCHEMA)
         self._tails = self._table("tails", PIECE_SCHEMA, "history_id")
         self._alerts = self._table("alerts", ALERT_SCHEMA)
+        self._set_aside = self._table("set_aside", f"{SCHEMAS['token_events']}, reason string")
 
     def process(self, batch: DataFrame, version: int) -> None:
         previous, frontier = self._advance(batch, epoch_micros(F.col("arrived_at")), version)
         deadline = epoch_micros(F.col("logged_at")) + micros(ALLOWED_LATENESS)
-        # A timely event whose deadline has passed can only be one that is delivered again.
-        arrived = trail_pieces(batch.where(is_on_time() & (deadline >= previous)))
+        reason = (
+            F.when(F.isnull("trail_id") | F.isnull("token") | F.isnull("logged_at"), "incomplete")
+            .when(~is_on_time(), "late")
+            .when(deadline < previous, "overtaken")
+        )
+        judged = batch.where(F.isnull("complete_before")).withColumn("reason", reason)
+        self._set_aside.append(judged.where(F.isnotnull("reason")), version)
+        arrived = trail_pieces(judged.where(F.isnull("reason")))
         events = checkpoint(self._waiting.read(as_of=version - 1).unionByName(arrived).distinct())
         settled = events.where(deadline < frontier)
         active = settled.select("history_id").distinct()
@@ -53,6 +63,14 @@ class TrailRunAlerts(FrontierJob):
     def result(self) -> DataFrame:
         return self._alerts.read()
 
+    def set_aside(self) -> DataFrame:
+        """The events that were not used, each with its ``reason``.
+
+        That is ``incomplete``, ``late`` or ``overtaken``. An overtaken event arrived on time but
+        was read after its place had been settled: it is a repeat, or its file came out of order.
+        """
+        return self._set_aside.read()
+
     def _runs_ending_in(self, settled: DataFrame, trails: DataFrame) -> DataFrame:
         last_events = settled.select(F.col("piece_id").alias("last_piece_id"))
         return (

@@ -7,7 +7,9 @@ from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from seqsieve.operators.joins import BROADCAST_SETTING
 from seqsieve.plans import streams
 from seqsieve.sources.tables import SCHEMAS, Tables
 from seqsieve.sources.text import stream_text_files
@@ -65,8 +67,11 @@ class Feed(Inbox):
 
 
 @pytest.mark.parametrize("case", CASES, ids=lambda case: case.query)
-def test_stops_lose_and_double_nothing(spark, tables, tmp_path, case):
+def test_stops_lose_and_double_nothing(spark, configure, tables, tmp_path, case):
     query, kind, fixed, streamed, last_table = case
+    if kind in (SequenceFlags, FileFlags):
+        # Only a list that is not inlined is written batch by batch.
+        configure({BROADCAST_SETTING: "0"})
     inboxes = {name: Inbox(spark, str(tmp_path / name), SCHEMAS[name]) for name in streamed}
     inputs = [inbox.stream() for inbox in inboxes.values()]
     due = iter(delivery_filters(tables.read(streamed[0]), 3))
@@ -96,6 +101,30 @@ def test_stops_lose_and_double_nothing(spark, tables, tmp_path, case):
     assert_agrees_with_sql(result, getattr(streams, f"STREAM_{query.upper()}_SQL"), tables.data_dir)
 
 
+def test_the_file_sink_takes_a_replayed_batch_once(spark, configure, tmp_path):
+    def restarted():
+        return SequenceFlags(spark, str(tmp_path / "job"), patterns_of(spark, ["1"]))
+
+    feed = Feed(spark, tmp_path, "seq_lines")
+    feed.send((1, "1"), (2, "2"))
+    failing = F.when(F.col("seq_id") == 2, F.raise_error("Stopped")).otherwise(F.col("line"))
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        restarted().catch_up(feed.stream().withColumn("line", failing))
+    restarted().catch_up(feed.stream())
+    # As if the job had stopped after the sink took the batch and before that was recorded.
+    for record in (tmp_path / "job" / "progress" / "commits").iterdir():
+        record.unlink()
+    feed.send((3, "2,1"))
+    restarted().catch_up(feed.stream())
+    expected = bag([(1, "1", True), (2, "2", False), (3, "2,1", True)])
+    assert bag(spark.read.parquet(str(tmp_path / "job" / "result"))) == expected
+
+    configure({BROADCAST_SETTING: "0"})
+    with pytest.raises(ValueError, match="began with a short list"):
+        restarted().catch_up(feed.stream())
+    assert bag(restarted().result()) == expected
+
+
 def test_text_files_are_taken_once_from_a_folder(spark, tmp_path):
     folder = tmp_path / "delivered"
     folder.mkdir()
@@ -143,6 +172,41 @@ def test_trail_alerts_wait_for_stragglers_and_bridge_long_pauses(spark, tmp_path
     assert bag(job.result()) == bag([(1, 1, 2, 7), (2, 2, 4, 7)])
 
 
+def test_no_trail_event_vanishes_unrecorded(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "token_events")
+    job = TrailRunAlerts(spark, str(tmp_path / "job"), patterns_of(spark, ["a,b"]))
+    feed.send((9, 8, "a", at(500), at(500)))
+    job.catch_up(feed.stream())
+    unused = {
+        "overtaken": (1, 7, "a", at(0), at(0)),
+        "late": (2, 7, "b", at(1), at(600)),
+        "incomplete": (3, None, "b", at(600), at(600)),
+    }
+    feed.send(*unused.values(), (10, 8, "b", at(600), at(600)))
+    job.finish(feed.stream())
+    assert bag(job.result()) == bag([(9, 0, 10, 8)])
+    assert bag(job.set_aside()) == bag((*event, reason) for reason, event in unused.items())
+
+
+def test_the_live_index_is_redone_only_for_edited_ids(spark, tmp_path):
+    lines, edits = Feed(spark, tmp_path, "seq_lines"), Feed(spark, tmp_path, "pattern_edits")
+    job = LiveListFlags(spark, str(tmp_path / "job"), patterns_of(spark, map(str, range(500))))
+
+    def ids_written(*rows):
+        earlier = set(tmp_path.glob("job/index/*"))
+        lines.send(*rows)
+        job.declare_complete(before=rows[-1][-1] + timedelta(minutes=1))
+        job.catch_up(lines.stream(), edits.stream())
+        written = set(tmp_path.glob("job/index/*")) - earlier
+        return {row[0] for folder in written for row in spark.read.parquet(str(folder)).collect()}
+
+    assert len(ids_written((1, "7", 0, None, at(1)))) == 500
+    assert ids_written((2, "x", 0, None, at(5))) == set()
+    edits.send((1, 7, "put", "x", at(10), at(10)), (2, 900, "delete", None, at(10), at(10)))
+    assert ids_written((3, "7", 0, None, at(11)), (4, "x", 0, None, at(11))) == {7, 900}
+    assert bag(job.result()) == bag([(1, True), (2, False), (3, False), (4, True)])
+
+
 def test_sequences_wait_for_an_edit_feed_that_lags(spark, tmp_path):
     lines, edits = Feed(spark, tmp_path, "seq_lines"), Feed(spark, tmp_path, "pattern_edits")
     job = LiveListFlags(spark, str(tmp_path / "job"), patterns_of(spark, ["1"]))
