@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqsieve.functions.arrays import bind, integers, window
 from seqsieve.functions.tokens import join_tokens
+from seqsieve.operators.joins import Lookup, row_bytes
 from seqsieve.runtime import checkpoint, checkpoint_with
 
 # The chi-squared value that a run unrelated to the label exceeds once in a thousand times.
 SIGNIFICANT = 10.83
-MAX_FEATURES = 4096
+FEATURE_SLOTS = 2**18
 
 
 def labelled(sequences: DataFrame, labels: DataFrame) -> DataFrame:
@@ -48,47 +49,59 @@ def separating_runs(examples: DataFrame, count: int = 100, smoothing: int = 10)
 class FlagClassifier:
     """Logistic regression on the tokens and transitions that differ most between the labels.
 
-    Choosing features by a significance test bounds the model, however large the vocabulary. With
-    nothing to learn from, every sequence gets the flagged share of the examples.
+    Every run that passes a significance test is a feature. They stay in a table and are hashed
+    onto ``slots`` coefficients, which bounds the model however many they are. With nothing to
+    learn from, every sequence gets the flagged share of the examples.
     """
 
-    def __init__(self, examples: DataFrame):
+    def __init__(self, examples: DataFrame, slots: int = FEATURE_SLOTS):
         examples, measured = checkpoint_with(
-            self._with_runs(examples).select("runs", "flagged"),
+            self._with_runs(examples).select("seq_id", "runs", "flagged"),
             flagged=F.count_if("flagged"),
             total=F.count("*"),
         )
         flagged, total = measured["flagged"], measured["total"]
         self._prior = flagged / total if total else 0.5
+        self._hasher = HashingTF(numFeatures=slots, inputCol="telling", outputCol="features")
         self._model = None
-        vocabulary = _telling_runs(examples, flagged, total) if 0 < flagged < total else []
-        if vocabulary:
-            self._encoder = CountVectorizerModel.from_vocabulary(vocabulary, "runs", "features")
+        telling = _telling_runs(examples, self._prior, total)
+        telling, measured = checkpoint_with(telling, size=F.sum(row_bytes(telling)))
+        self._telling = Lookup.of_stored(telling, measured["size"]).rows
+        if measured["size"]:
             # Most examples have few of the features or none, so equal ones are fitted as one.
-            encoded = self._encoder.transform(examples)
-            distinct = encoded.groupBy("features", F.col("flagged").cast("int").alias("label"))
+            label = F.col("flagged").cast("int").alias("label")
+            distinct = self._with_telling(examples).groupBy("telling", label).count()
             regression = LogisticRegression(weightCol="count", regParam=0.02, maxIter=20, tol=1e-4)
-            self._model = regression.fit(checkpoint(distinct.count()))
+            self._model = regression.fit(self._hasher.transform(checkpoint(distinct)))
 
     def score(self, sequences: DataFrame) -> DataFrame:
         """``seq_id`` and ``score``, the estimated chance that the sequence would be flagged."""
         if self._model is None:
             return sequences.select("seq_id", F.lit(self._prior).alias("score"))
-        scored = self._model.transform(self._encoder.transform(self._with_runs(sequences)))
+        described = self._hasher.transform(self._with_telling(self._with_runs(sequences)))
+        scored = self._model.transform(described)
         return scored.select("seq_id", vector_to_array(F.col("probability"))[1].alias("score"))
 
     @staticmethod
     def _with_runs(sequences: DataFrame) -> DataFrame:
         return sequences.withColumn("runs", _distinct_runs(F.col("tokens"), 1, 2))
 
+    def _with_telling(self, sequences: DataFrame) -> DataFrame:
+        found = (
+            sequences.select("seq_id", F.explode_outer("runs").alias("line"))
+            .join(self._telling, "line", "left_semi")
+            .groupBy("seq_id")
+            .agg(F.sort_array(F.collect_list("line")).alias("telling"))
+        )
+        joined = sequences.join(found.hint("merge"), "seq_id", "left")
+        return joined.withColumn("telling", F.coalesce("telling", F.array()))
+
 
-def _telling_runs(examples: DataFrame, flagged: int, total: int) -> list[str]:
-    prior = flagged / total
+def _telling_runs(examples: DataFrame, prior: float, total: int) -> DataFrame:
     having = F.col("flagged_count") + F.col("other_count")
     variance = having * prior * (1 - prior) * (1 - having / total)
     chi_squared = F.try_divide((F.col("flagged_count") - having * prior) ** 2, variance)
-    significant = _label_counts(examples).where(chi_squared >= SIGNIFICANT)
-    return [row.line for row in significant.orderBy(chi_squared.desc(), "line").take(MAX_FEATURES)]
+    return _label_counts(examples).where(chi_squared >= SIGNIFICANT).select("line")
 
 
 def _label_counts(examples: DataFrame) -> DataFrame:

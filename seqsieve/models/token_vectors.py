@@ -8,24 +8,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqsieve.functions.numbers import floor_div, hash_fraction
 from seqsieve.mining.flow import transition_counts
-from seqsieve.models.vector_blocks import block_searcher
 from seqsieve.operators.joins import Lookup
-from seqsieve.operators.ordering import with_sum_before
-from seqsieve.runtime import checkpoint, ship_package
+from seqsieve.operators.rows import deal_out
+from seqsieve.runtime import checkpoint
 
-DIMENSIONS = 512
-ORDERINGS = 6
-BLOCK_TOKENS = 512
+VISITS = 512
+SHORTLISTED_PER_NEIGHBOUR = 2
 
 
-def learn_vectors(sequences: DataFrame, min_contexts: int = 10) -> DataFrame:
-    """A sparse vector (``axes``, ``values``) per token with ``min_contexts`` observed neighbours.
+def learn_vectors(sequences: DataFrame) -> DataFrame:
+    """A sparse vector of length 1 for every token that has a context, one row per component.
 
-    A context is a neighbouring token and its side. It is weighted by its positive pointwise mutual
-    information with the token, damped where it was rarely seen, and hashed with a random sign
-    onto a fixed number of axes. ``signatures`` are weighted min-hashes of the contexts.
+    A ``context`` is a neighbouring token and its side. Its ``weight`` is its pointwise mutual
+    information with the ``token``, smoothed to stay positive and damped where it was rarely seen.
+    ``support`` is how often the token had any context: a measure of how far to trust its vector.
     """
     seen = checkpoint(transition_counts(sequences)).select(
         "occurrences",
@@ -35,56 +32,77 @@ def learn_vectors(sequences: DataFrame, min_contexts: int = 10) -> DataFrame:
             *(F.col("to_token"), F.xxhash64("from_token", F.lit("before"))),
         ).alias("token", "context"),
     )
-    per_token = seen.groupBy("token").agg(F.sum("occurrences").alias("token_total"))
+    per_token = seen.groupBy("token").agg(F.sum("occurrences").alias("support"))
     per_context = seen.groupBy("context").agg(F.sum("occurrences").alias("context_total"))
     total = seen.agg(F.sum("occurrences")).scalar()
-    information = F.ln(F.col("occurrences") / F.col("token_total") * total / F.col("context_total"))
-
-    context, weight = F.col("context"), F.col("weight")
+    lift = F.col("occurrences") / F.col("support") * total / F.col("context_total")
+    weight = (F.log1p(lift) * F.log1p("occurrences")).alias("weight")
     weighted = checkpoint(
-        seen.join(Lookup.of(per_token.where(F.col("token_total") >= min_contexts)).rows, "token")
+        seen.join(Lookup.of(per_token).rows, "token")
         .join(Lookup.of(per_context).rows, "context")
-        .select("token", context, (information * F.log1p("occurrences")).alias("weight"))
-        .where(weight > 0)
-    )
-    draws = (-F.log1p(-hash_fraction(context, F.lit(nth))) / weight for nth in range(ORDERINGS))
-    signatures = weighted.groupBy("token").agg(
-        F.array(*(F.min_by(context, draw) for draw in draws)).alias("signatures")
+        .select("token", "support", "context", weight)
     )
-    vectors = (
-        weighted.groupBy("token", F.pmod(context, F.lit(DIMENSIONS)).cast("short").alias("axis"))
-        .agg(F.sum(F.signum(context) * weight).cast("float").alias("value"))
-        .repartition("token")
-        .groupBy("token")
-        .agg(F.collect_list(F.struct("axis", "value")).alias("entries"))
-        .select("token", "entries.axis", "entries.value")
-        .toDF("token", "axes", "values")
-    )
-    return vectors.join(signatures, "token")
+    lengths = weighted.groupBy("token").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    scaled = weighted.join(Lookup.of(lengths).rows, "token")
+    return scaled.withColumn("weight", F.col("weight") / F.col("length")).drop("length")
 
 
-def nearest_tokens(vectors: DataFrame, count: int = 5) -> DataFrame:
-    """``token, place, neighbour, similarity``: each token's ``count`` nearest by cosine.
+def nearest_tokens(vectors: DataFrame, count: int = 5, visits: int = VISITS) -> DataFrame:
+    """``token, place, neighbour, similarity, support``: each token's ``count`` nearest by cosine.
 
-    The search is approximate, and linear in the vocabulary. Sorting by a signature brings tokens
-    together that share a weighty context; each ordering is searched in blocks of a fixed size,
-    and the best of all orderings are kept. A vocabulary that fits one block is searched exactly.
+    A token has fewer neighbours if fewer share a context with it, and with none it gets one row of
+    nulls. Similarities are exact, but the search is approximate and linear in the vectors' size: a
+    token shares out its ``visits`` among its contexts by squared weight, and in each visits the
+    tokens that weigh most there. The tests hold its recall to 0.95; more visits raise it.
     """
     vectors = checkpoint(vectors)
-    placed = vectors.select("token", F.posexplode("signatures").alias("ordering", "signature"))
-    ranked = with_sum_before(placed, "rank", F.lit(1), ["ordering"], ["signature", "token"])
-    ship_package(vectors.sparkSession)
-    search = block_searcher(DIMENSIONS, count)
-    best_first = Window.partitionBy("token").orderBy(F.desc("similarity"), "neighbour")
+    shortlist = _best(_partial_cosines(vectors, visits), count * SHORTLISTED_PER_NEIGHBOUR)
+    nearest = _best(_cosines(vectors, shortlist), count)
+    tokens = vectors.select("token", "support").distinct()
+    return tokens.join(nearest.hint("merge"), "token", "left").select(
+        "token", "place", "neighbour", "similarity", "support"
+    )
+
+
+def _partial_cosines(vectors: DataFrame, visits: int) -> DataFrame:
+    """The part of each visited pair's cosine that its visited contexts make up."""
+    # Spark applies the limit on the rank before the shuffle, so a hot context arrives short.
+    heaviest_first = Window.partitionBy("context").orderBy(F.desc("weight"), "token")
+    host = F.struct("rank", "token", "support", "weight")
+    hosts = (
+        vectors.withColumn("rank", F.row_number().over(heaviest_first))
+        .where(F.col("rank") <= visits + 1)
+        .groupBy("context")
+        .agg(F.sort_array(F.collect_list(host)).alias("hosts"))
+    )
+    share = F.ceil(visits * F.col("weight") ** 2).cast("int") + 1
     return (
-        ranked.withColumn("block", floor_div(F.col("rank"), BLOCK_TOKENS))
-        .join(vectors, "token")
-        .select("ordering", "block", "token", "axes", "values")
-        .groupBy("ordering", "block")
-        .applyInArrow(search, "token string, neighbour string, similarity double")
-        .repartition("token")
+        deal_out(vectors, "token")
+        .join(Lookup.of(hosts).rows, "context")
+        .withColumn("host", F.explode(F.slice("hosts", 1, share)))
+        .where(F.col("host.token") != F.col("token"))
+        .groupBy("token", F.col("host.token").alias("neighbour"))
+        .agg(
+            F.sum(F.col("weight") * F.col("host.weight")).cast("float").alias("similarity"),
+            F.bool_or(F.col("support") <= F.col("host.support")).alias("is_rarer"),
+        )
+    )
+
+
+def _cosines(vectors: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The whole cosine of each pair, summed over the contexts of its rarer token."""
+    ends = F.when(F.col("is_rarer"), F.array("token", "neighbour"))
+    ends = ends.otherwise(F.array("neighbour", "token"))
+    components = Lookup.of_stored(vectors.select("token", "context", "weight")).rows
+    return (
+        pairs.select("token", "neighbour", ends[0].alias("rarer"), ends[1].alias("commoner"))
+        .join(components.toDF("rarer", "context", "weight"), "rarer")
+        .join(components.toDF("commoner", "context", "other_weight"), ["commoner", "context"])
         .groupBy("token", "neighbour")
-        .agg(F.round(F.max("similarity"), 5).alias("similarity"))
-        .select("token", F.row_number().over(best_first).alias("place"), "neighbour", "similarity")
-        .where(F.col("place") <= count)
+        .agg(F.round(F.sum(F.col("weight") * F.col("other_weight")), 5).alias("similarity"))
     )
+
+
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    best_first = Window.partitionBy("token").orderBy(F.desc("similarity"), "neighbour")
+    return pairs.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= count)

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from seqsieve.models.labels import FlagClassifier
 from seqsieve.models.markov import TransitionModel
 from seqsieve.models.token_vectors import learn_vectors, nearest_tokens
 from seqsieve.plans import models
+from seqsieve.sources.tables import Tables
 from tests.brute_force import tokens_of
 from tests.support import sequences_of, stored_rows
 
@@ -78,6 +80,15 @@ def test_classifier_with_nothing_to_learn_gives_the_flagged_share(spark, lines,
     assert scored.collect() == [(0, score), (1, score)]
 
 
+def test_classifier_uses_every_significant_feature(spark):
+    tokens = 6000
+    token = (F.col("id") % tokens).cast("string")
+    examples = spark.range(14 * tokens).select("id", F.array(token), F.col("id") % 2 == 0)
+    classifier = FlagClassifier(examples.toDF("seq_id", "tokens", "flagged"), slots=2**20)
+    scores = classifier.score(sequences_of(spark, map(str, range(tokens)))).collect()
+    assert sum(abs(score - (n % 2 == 0)) < 0.4 for n, score in scores) >= 0.99 * tokens
+
+
 def test_clusters_are_cohesive(spark, data_dir):
     rows = {row["seq_id"]: tokens_of(row["line"]) for row in stored_rows(data_dir, "seq_lines")}
     cluster = dict(models.sequence_clusters(spark, data_dir).collect())
@@ -118,11 +129,24 @@ def test_planted_synonyms_are_each_others_nearest_tokens(spark):
     assert sum(row.token[:-1] == row.neighbour[:-1] for row in nearest) >= 0.9 * 2 * kinds
 
 
-def test_interchangeable_tokens_are_ranked(spark, data_dir):
+def test_every_token_with_a_context_gets_its_true_neighbours(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
     neighbours = defaultdict(list)
-    for row in sorted(models.interchangeable_tokens(spark, data_dir).collect()):
-        neighbours[row.token].append(row)
-    assert len(neighbours) > 1000
+    for row in models.interchangeable_tokens(spark, data_dir).orderBy("place").collect():
+        neighbours[row.token] += [row] if row.place else []
+    lines = (tokens_of(row["line"]) for row in stored_rows(data_dir, "seq_lines"))
+    assert set(neighbours) == {token for tokens in lines if len(tokens) > 1 for token in tokens}
     for rows in neighbours.values():
-        assert [row.place for row in rows] == [1, 2, 3, 4, 5]
+        assert [row.place for row in rows] == [1, 2, 3, 4, 5][: len(rows)]
         assert all(a.similarity >= b.similarity for a, b in pairwise(rows))
+
+    with duckdb.connect() as database:
+        database.register("vectors", learn_vectors(Tables(spark, data_dir).sequences()).toArrow())
+        nearest = database.sql(
+            """SELECT a.token, b.token, round(sum(a.weight * b.weight), 5) AS cosine
+            FROM vectors a JOIN vectors b USING (context)
+            WHERE a.token <> b.token AND hash(a.token) % 10 = 0 GROUP BY 1, 2
+            QUALIFY row_number() OVER (PARTITION BY a.token ORDER BY cosine DESC, b.token) <= 5"""
+        ).fetchall()
+    found = {(r.token, r.neighbour, r.similarity) for rows in neighbours.values() for r in rows}
+    assert len(found.intersection(nearest)) >= 0.95 * len(nearest) > 5000
