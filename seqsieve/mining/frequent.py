@@ -10,15 +10,15 @@ import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqsieve.functions.arrays import after, integers, window
+from seqsieve.functions.arrays import integers, window
 from seqsieve.functions.tokens import SEPARATOR, join_tokens
 from seqsieve.operators.joins import Lookup
 from seqsieve.operators.rows import deal_out, fold_copies
 from seqsieve.operators.runs import RunFinder
-from seqsieve.runtime import checkpoint, checkpoint_with
+from seqsieve.runtime import checkpoint, checkpoint_columnar, checkpoint_with, scratch_scope
 
 # Each pass counts runs up to this many times as long as those of the pass before.
 LENGTH_GROWTH = 4
@@ -98,6 +98,7 @@ def _with_closed(runs: DataFrame) -> DataFrame:
     return marked.select("line", "pattern_len", "support", "closed").fillna(True, ["closed"])
 
 
+@scratch_scope()
 def mine_subsequences(
     sequences: DataFrame,
     max_length: int = 5,
@@ -106,51 +107,49 @@ def mine_subsequences(
 ) -> DataFrame:
     """Every frequent order of 2 to ``max_length`` tokens, with gaps of any size between them.
 
-    Orders grow one token per pass, each from its earliest place in a line. A token is tried after
-    an order only if it is frequent after that order less its first token.
+    Orders grow one token per pass. A *state* is a frequent order and the earliest position at
+    which a line completes it, so no line is ever copied. A token is tried after an order only if
+    it is frequent after that order less its first token.
     """
     lines, needed = _lines_and_threshold(sequences, min_rows, min_share)
 
-    def frequent_among(states: DataFrame, tokens: Column) -> DataFrame:
-        tried = states.select("prefix", "copies", F.explode(tokens).alias("token"))
-        counts = tried.groupBy("prefix", "token").agg(F.sum("copies").alias("support"))
+    def frequent_among(tried: DataFrame, key: str) -> DataFrame:
+        counts = tried.groupBy(key).agg(F.sum("copies").alias("support"))
         return checkpoint(counts.where(F.col("support") >= needed))
 
-    def at_start(rows: DataFrame) -> DataFrame:
-        return rows.select("copies", F.lit("").alias("prefix"), F.col("tokens").alias("rest"))
-
-    any_token, a_follower = F.array_distinct("rest"), F.array_intersect("rest", "followers")
-    common_tokens = frequent_among(at_start(lines), any_token)
-    states = _extend(at_start(_only_tokens(lines, common_tokens)), any_token)
-    levels = [frequent_among(states, any_token)]
-    for _ in range(3, max_length + 1):
-        by_prefix = levels[-1].groupBy("prefix").agg(F.collect_list("token").alias("followers"))
-        followers = Lookup.of(by_prefix).rows
-        states = _extend(states.join(followers, "prefix"), a_follower)
-        less_first = F.substr("prefix", F.instr("prefix", SEPARATOR) + 1)
-        tried = states.withColumn("shorter", less_first).join(
-            followers.withColumnRenamed("prefix", "shorter"), "shorter"
+    def listed(frequent: DataFrame, name: str) -> DataFrame:
+        return Lookup.of_stored(frequent.drop("support").toDF(name)).rows
+
+    token = F.explode(F.array_distinct("tokens")).alias("token")
+    common_tokens = frequent_among(lines.select("copies", token), "token")
+    places = checkpoint_columnar(_places(lines, listed(common_tokens, "token")))
+    states = places.select("seq_id", "token", F.get("positions", 0)).toDF("seq_id", "prefix", "pos")
+    levels = []
+    for length in range(2, max_length + 1):
+        tried = (
+            deal_out(states, "seq_id")
+            .join(places.hint("merge"), "seq_id")
+            .where(F.col("last") > F.col("pos"))
+            .withColumn("line", F.concat("prefix", F.lit(SEPARATOR), "token"))
+            .withColumn("shorter", F.substr("line", F.instr("line", SEPARATOR) + 1))
         )
-        levels.append(frequent_among(tried, a_follower))
-    line = F.concat("prefix", "token")
+        hopeful = tried.join(listed(levels[-1], "shorter"), "shorter") if levels else tried
+        levels.append(frequent_among(hopeful, "line"))
+        if length < max_length:
+            reached = F.array_min(F.filter("positions", lambda at: at > F.col("pos")))
+            grown = tried.join(listed(levels[-1], "line"), "line").select("seq_id", "line", reached)
+            states = checkpoint_columnar(grown.toDF(*states.columns))
     return reduce(DataFrame.unionByName, levels).select(
-        line.alias("line"), F.size(F.split(line, SEPARATOR)).alias("pattern_len"), "support"
+        "line", F.size(F.split("line", SEPARATOR)).alias("pattern_len"), "support"
     )
 
 
-def _only_tokens(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The lines without the tokens that are not ``wanted``."""
-    placed = lines.select("seq_id", "copies", F.posexplode("tokens").alias("pos", "token"))
-    kept = deal_out(placed.join(Lookup.of_stored(wanted.select("token")).rows, "token"), "seq_id")
-    in_order = F.sort_array(F.collect_list(F.struct("pos", "token")))
-    return checkpoint(kept.groupBy("seq_id", "copies").agg(in_order["token"].alias("tokens")))
-
-
-def _extend(states: DataFrame, tokens: Column) -> DataFrame:
-    """Grow each ``prefix`` by each of ``tokens``; ``rest`` is what follows in the line."""
-    rest, token = F.col("rest"), F.col("token")
-    return states.withColumn("token", F.explode(tokens)).select(
-        "copies",
-        F.concat("prefix", token, F.lit(SEPARATOR)).alias("prefix"),
-        after(rest, F.array_position(rest, token).cast("int")).alias("rest"),
+def _places(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Per line and ``wanted`` token that it has: the token's ``positions`` and the ``last``."""
+    return (
+        deal_out(lines, "seq_id")
+        .select("seq_id", "copies", F.posexplode("tokens").alias("pos", "token"))
+        .join(wanted, "token")
+        .groupBy("seq_id", "copies", "token")
+        .agg(F.sort_array(F.collect_list("pos")).alias("positions"), F.max("pos").alias("last"))
     )

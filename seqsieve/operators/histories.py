@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from seqsieve.functions.arrays import window
 from seqsieve.functions.numbers import floor_div, hour_start
+from seqsieve.functions.tokens import join_tokens
 from seqsieve.functions.topics import singletons, transitions
 from seqsieve.operators.ordering import with_sum_before
 from seqsieve.operators.postings import postings
@@ -108,16 +109,19 @@ def history_runs(pieces: DataFrame, finder: RunFinder, size: int = CHUNK_TOKENS)
 def flag_histories(
     pieces: DataFrame, matcher: TransitionMatcher, size: int = CHUNK_TOKENS
 ) -> DataFrame:
-    """``history_id, token_count, matched`` under the transition rule.
+    """``history_id, token_count, line, matched`` under the transition rule.
 
-    Cocounts add up across chunks, so no history is ever put together.
+    Cocounts add up across chunks, and each chunk is spelt on its own. Only the text of ``line``
+    is ever put together; leave that column out, and Spark drops the step.
     """
     chunks = history_chunks(pieces, size, overlap=1).withColumnRenamed("history_id", "seq_id")
     own_tokens = window(F.col("tokens"), 0, size)
     topics = F.concat(transitions(F.col("tokens")), singletons(own_tokens))
     hits = matcher.match_postings(postings(chunks, topics, "seq_id").drop("pos"))
-    totals = pieces.groupBy(F.col("history_id").alias("seq_id")).agg(
-        F.sum(F.size("tokens")).alias("token_count")
+    spelt = F.struct("chunk", join_tokens(own_tokens).alias("text"))
+    totals = chunks.groupBy("seq_id").agg(
+        F.sum(F.size(own_tokens)).alias("token_count"),
+        join_tokens(F.sort_array(F.collect_list(spelt))["text"]).alias("line"),
     )
     return with_flag(totals, hits).withColumnRenamed("seq_id", "history_id")
 

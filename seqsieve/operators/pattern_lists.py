@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqsieve.functions.arrays import after, window
-from seqsieve.operators.rows import unfold_copies
+from seqsieve.functions.tokens import fenced
+from seqsieve.operators.joins import Lookup
+from seqsieve.operators.rows import fold_copies, unfold_copies, with_pinned
 from seqsieve.operators.runs import RunFinder, nested_runs
 from seqsieve.runtime import checkpoint
 
+# Openings up to this length are searched for at every position of a sequence.
+SHALLOW_STEPS = 8
+
 
 def run_support(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
     """Per pattern: the sequences and distinct sources that hold it, and when it was last seen."""
@@ -97,18 +102,42 @@ def cooccurrence(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def funnel(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Per pattern and ``depth``: the sequences that hold its first ``depth`` tokens as a run."""
-    depth = F.col("pos") + 1
-    steps = patterns.select("*", F.posexplode("tokens").alias("pos", "token")).select(
-        F.struct("pattern_id", depth.alias("depth")).alias("pattern_id"),
-        "token",
-        window(F.col("tokens"), 0, depth).alias("tokens"),
+    """Per pattern and ``depth``: the sequences that hold its first ``depth`` tokens as a run.
+
+    Searching for all openings of a long pattern at every position would cost the square of its
+    length. So the deep ones are tested once per sequence, and only where the shallow ones stand.
+    """
+    depth, tokens = F.col("depth"), F.col("tokens")
+    steps = (
+        patterns.select("pattern_id", tokens, F.posexplode(tokens).alias("pos", "token"))
+        .withColumn("depth", F.col("pos") + 1)
+        .select("pattern_id", depth, "token", window(tokens, 0, depth).alias("tokens"))
     )
-    finder = RunFinder.for_distinct(steps)
-    counts = finder.held(sequences).groupBy("pattern_id").count()
+    named = steps.select(F.struct("pattern_id", depth).alias("pattern_id"), "token", tokens)
+    distinct = checkpoint(fold_copies(named, "pattern_id", "tokens"))
+    shallow = distinct.where(F.size(tokens) <= SHALLOW_STEPS)
+    held = RunFinder(shallow).held(sequences).select("pattern_id")
+    held = held.union(_deep_steps_held(sequences, distinct.where(F.size(tokens) > SHALLOW_STEPS)))
     previous = F.lag("seq_count").over(Window.partitionBy("pattern_id").orderBy("depth"))
     return (
-        unfold_copies(steps, finder.patterns, counts)
+        unfold_copies(named, distinct, held.groupBy("pattern_id").count())
         .select("pattern_id.*", "token", F.zeroifnull("count").alias("seq_count"))
         .withColumn("step_rate", F.try_divide("seq_count", previous))
     )
+
+
+def _deep_steps_held(sequences: DataFrame, steps: DataFrame) -> DataFrame:
+    """The ``pattern_id`` of each deep step, once for every sequence that holds it."""
+    tokens = F.col("tokens")
+    opening = window(tokens, 0, SHALLOW_STEPS)
+    openings = steps.select(fenced(opening), opening).toDF("pattern_id", "tokens").distinct()
+    entered = RunFinder(openings).held(sequences).withColumnRenamed("pattern_id", "opening")
+    deeper = steps.withColumns({"opening": fenced(opening), "run": fenced(tokens)}).drop("tokens")
+    lines = sequences.join(Lookup.of(entered).rows, "seq_id")
+    return (
+        with_pinned(lines, "text", fenced(tokens))
+        .select("opening", "text")
+        .join(Lookup.of(deeper).rows, "opening")
+        .where(F.contains("text", "run"))
+        .select("pattern_id")
+    )

@@ -2,52 +2,93 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqsieve.functions.numbers import one_bit
-from seqsieve.operators.joins import Lookup, hashed_equal
-from seqsieve.operators.rows import fold_copies, with_hits, with_pinned
-from seqsieve.runtime import checkpoint
+from seqsieve.operators.joins import Lookup, row_bytes
+from seqsieve.operators.rows import deal_out, fold_copies, with_hits
+from seqsieve.operators.transitions import max_fan_out
+from seqsieve.runtime import checkpoint, checkpoint_columnar, checkpoint_with
 
 
 def any_order_hits(sequences: DataFrame, patterns: DataFrame) -> DataFrame:
     """``sequences`` with ``hits`` and ``first_pattern_id`` of the patterns that they cover.
 
-    A sequence covers a pattern if it has each of the pattern's tokens at least as often. A pattern
-    meets only the sequences that have its rarest token, and two quick tests on hashes turn most of
-    those away before the tokens are compared.
+    A sequence covers a pattern if it has each of the pattern's tokens at least as often. Each
+    demand of a candidate is checked by a join, so it costs the same in a line of any length.
     """
-    tokens = F.col("tokens")
-    token = F.explode(F.array_distinct(tokens)).alias("token")
-    supply = checkpoint(sequences.select(token).groupBy("token").agg(F.count("*").alias("supply")))
-    bodies = with_pinned(sequences.select("seq_id", tokens), "hashes", _hashes(tokens))
-    probes = bodies.withColumn("held_bits", _signature(F.col("hashes"))).select("*", token)
-    may_cover = F.col("wanted_bits").bitwiseAND(F.bitwise_not("held_bits")) == 0
-    candidates = (
-        Lookup.of(_demands_by_rarity(patterns, supply))
-        .probe(bodies, probes, hashed_equal(["token"], ["rarest"]) & may_cover)
-        .where(F.size(F.array_except("wanted_hashes", "hashes")) == 0)
-    )
-    # One row per demand keeps the test in generated code, where the tokens are never copied.
-    wanted, needed = F.col("demand.token"), F.col("demand.needed")
-    held = F.size(tokens) - F.size(F.array_remove(tokens, wanted))
-    is_met = F.when(needed == 1, F.array_contains(tokens, wanted)).otherwise(held >= needed)
+    stock = token_stock(sequences)
     covered = (
-        candidates.withColumn("demand", F.explode("demands"))
-        .groupBy("seq_id", "pattern_id", "copies")
-        .agg(F.bool_and(is_met).alias("covers"))
-        .where("covers")
+        any_order_candidates(stock, patterns)
+        .select("*", F.size("demands").alias("wanted"), F.inline("demands"))
+        .join(stock.hint("merge"), ["seq_id", "token"])
+        .where(F.col("held") >= F.col("needed"))
+        .groupBy("seq_id", "pattern_id", "copies", "wanted")
+        .count()
+        .where(F.col("count") == F.col("wanted"))
     )
     return with_hits(sequences, covered, "copies")
 
 
+def token_stock(sequences: DataFrame) -> DataFrame:
+    """Stored rows of ``seq_id, token``, how often it is ``held``, and the line's ``held_bits``."""
+    return checkpoint_columnar(
+        deal_out(sequences.select("seq_id", "tokens"), "seq_id")
+        .select("seq_id", F.explode("tokens").alias("token"))
+        .groupBy("seq_id", "token")
+        .agg(F.count("*").alias("held"))
+        .withColumn("held_bits", _signature().over(Window.partitionBy("seq_id")))
+    )
+
+
+def any_order_candidates(stock: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The pairs of a sequence and a distinct bag of tokens that are worth checking.
+
+    A bag meets the sequences that have its rarest token. Where that token is crowded with bags, it
+    meets only those that have its two rarest, and so on. So the work on a sequence follows the
+    bags that it nearly covers, not the size of the list, however small the alphabet is.
+    """
+    supply = stock.groupBy("token").agg(F.count("*").alias("supply"))
+    may_cover = F.col("wanted_bits").bitwiseAND(F.bitwise_not("held_bits")) == 0
+    met = reduce(DataFrame.unionByName, _meetings(stock, _demands_by_rarity(patterns, supply)))
+    return met.where(may_cover).select("seq_id", "pattern_id", "copies", "demands")
+
+
+def _meetings(stock: DataFrame, bags: DataFrame) -> Iterator[DataFrame]:
+    """For each depth, the pairs that meet on ``key``, the hash of that many rarest tokens."""
+    bags, probes = bags.withColumn("key", F.lit(0)), stock.withColumn("key", F.lit(0))
+    for depth in count(1):
+        bags = checkpoint(
+            bags.withColumn("key", F.xxhash64("key", F.col("demands")[depth - 1].token))
+        )
+        probes = probes.select("seq_id", "held_bits", F.xxhash64("key", "token").alias("key"))
+        has_more = F.size("demands") > depth
+        sizes = bags.where(has_more).groupBy("key").agg(F.count("*").alias("bags"))
+        crowded, measured = checkpoint_with(
+            sizes.where(F.col("bags") > max_fan_out(stock.sparkSession)),
+            size=F.sum(row_bytes(sizes)),
+        )
+        if not measured["size"]:
+            yield probes.join(Lookup.of_stored(bags).rows, "key")
+            return
+        crowded = Lookup.of_stored(crowded, measured["size"]).rows
+        marked, goes_deeper = bags.join(crowded, "key", "left"), has_more & F.isnotnull("bags")
+        yield probes.join(Lookup.of(marked.where(~goes_deeper).drop("bags")).rows, "key")
+        bags = marked.where(goes_deeper).drop("bags")
+        arrived = checkpoint(probes.join(crowded, "key", "left_semi").drop("held_bits"))
+        probes = arrived.join(stock.hint("merge"), "seq_id")
+
+
 def _demands_by_rarity(patterns: DataFrame, supply: DataFrame) -> DataFrame:
     """Each distinct bag of tokens, rarest first. A bag with an unseen token is left out."""
     unordered = patterns.withColumn("tokens", F.sort_array("tokens"))
     bags = fold_copies(unordered, "pattern_id", "tokens")
-    demand = F.struct("supply", "token", "needed", F.hash("token").alias("hash"))
-    rarest = F.array_min("demands")
+    demands = F.sort_array(F.collect_list(F.struct("supply", "token", "needed")))
     return (
         bags.select("pattern_id", "copies", F.explode("tokens").alias("token"))
         .join(supply, "token", "left")
@@ -55,20 +96,11 @@ def _demands_by_rarity(patterns: DataFrame, supply: DataFrame) -> DataFrame:
         .groupBy("pattern_id", "copies", "token", "supply")
         .agg(F.count("*").alias("needed"))
         .groupBy("pattern_id", "copies")
-        .agg(
-            F.collect_list(demand).alias("demands"),
-            F.bit_or(one_bit(F.hash("token"))).alias("wanted_bits"),
-        )
-        .where(rarest.supply.isNotNull())
-        .withColumns({"rarest": rarest.token, "wanted_hashes": F.col("demands.hash")})
+        .agg(demands.alias("demands"), _signature().alias("wanted_bits"))
+        .where(F.col("demands")[0].supply.isNotNull())
     )
 
 
-def _hashes(tokens: Column) -> Column:
-    return F.array_distinct(F.transform(tokens, lambda token: F.hash(token)))
-
-
-def _signature(hashes: Column) -> Column:
+def _signature() -> Column:
     """One of 64 bits per token. A sequence that lacks one of a pattern's bits lacks a token."""
-    nothing = F.lit(0).cast("long")
-    return F.aggregate(hashes, nothing, lambda bits, hashed: bits.bitwiseOR(one_bit(hashed)))
+    return F.bit_or(one_bit(F.hash("token")))

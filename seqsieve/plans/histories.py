@@ -7,14 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqsieve.functions.tokens import join_tokens
-from seqsieve.operators.histories import (
-    concatenate_by_time,
-    flag_histories,
-    history_runs,
-    source_pieces,
-    trail_pieces,
-)
+from seqsieve.operators.histories import flag_histories, history_runs, source_pieces, trail_pieces
 from seqsieve.operators.passages import fastest_passages
 from seqsieve.operators.runs import RunFinder
 from seqsieve.operators.transitions import TransitionMatcher
@@ -60,13 +53,7 @@ def trail_match(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     pieces = checkpoint(trail_pieces(tables.read("token_events")))
     flags = flag_histories(pieces, TransitionMatcher(tables.watch_patterns()))
-    spelt = concatenate_by_time(pieces, ["history_id"], "logged_at", "piece_id")
-    return flags.join(spelt, "history_id", "left").select(
-        F.col("history_id").alias("trail_id"),
-        "token_count",
-        join_tokens(F.col("tokens")).alias("line"),
-        "matched",
-    )
+    return flags.withColumnRenamed("history_id", "trail_id")
 
 
 TRAIL_MATCH_SQL = f"""

@@ -1,6 +1,8 @@
 """What makes the plans hold at scale: size checks, pruning, and linear work under hot keys."""
 
+import random
 import re
+from collections import Counter
 from pathlib import Path
 from unittest import mock
 
@@ -8,14 +10,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from seqsieve import Rule, RunFinder, Strategy, TransitionMatcher, contains_any
+from seqsieve.mining.frequent import mine_subsequences
 from seqsieve.operators.joins import BROADCAST_SETTING, Lookup, measure_bytes
 from seqsieve.operators.key_filter import KeyFilter
+from seqsieve.operators.pattern_lists import funnel
 from seqsieve.operators.rows import with_tokens
 from seqsieve.operators.runs import containers
 from seqsieve.operators.substrings import substring_hits
 from seqsieve.operators.tolerant import any_order_hits
-from seqsieve.plans import evidence, models, transitions
-from seqsieve.runtime import checkpoint, scratch_path, shared_folder
+from seqsieve.operators.tolerant.any_order import any_order_candidates, token_stock
+from seqsieve.operators.transitions import FAN_OUT_SETTING
+from seqsieve.plans import evidence, models, rules, substrings, transitions
+from seqsieve.runtime import checkpoint, scratch_path, scratch_scope, shared_folder
+from seqsieve.sources.tables import SPREAD_SETTING
 from tests.support import AS_IF_HUGE, bag, executed_plan, patterns_of, sequences_of
 
 HOT_ROWS = 60_000
@@ -32,10 +39,30 @@ def lines_like(spark, template, id_column, count=HOT_ROWS):
     return with_tokens(spark.range(count).select("id", line).toDF(id_column, "line"))
 
 
-def test_a_short_list_needs_no_shuffle_and_reads_two_columns(spark, data_root):
-    plan = plan_of(transitions.match_broadcast_patterns(spark, str(data_root / "sf0.001")))
+@pytest.mark.parametrize(
+    "query", [transitions.match_broadcast_patterns, substrings.match_substring]
+)
+def test_a_short_list_needs_no_shuffle_and_reads_two_columns(spark, data_root, query):
+    plan = plan_of(query(spark, str(data_root / "sf0.1")))
     assert "Exchange" not in plan
-    assert "ReadSchema: struct<seq_id:bigint,line:string>" in plan
+    assert re.findall("ReadSchema: (.*)", plan) == ["struct<seq_id:bigint,line:string>"]
+
+
+def test_inputs_are_dealt_out_on_request(spark, configure, data_root):
+    configure({SPREAD_SETTING: "3"})
+    plan = plan_of(transitions.match_broadcast_patterns(spark, str(data_root / "sf0.001")))
+    assert re.search(r"hashpartitioning\(seq_id#\w+, 3\)", plan)
+
+
+@pytest.mark.parametrize("query", [rules.order_quantity_match, rules.daily_click_path_match])
+def test_three_rules_on_a_short_list_take_one_scan(spark, data_root, query):
+    plan = plan_of(query(spark, str(data_root / "sf0.001")))
+    assert plan.count("Scan") == 1 and "Join" not in plan
+
+
+def test_three_rules_on_a_long_list_join_back_once(spark, data_root):
+    plan = plan_of(rules.document_passage_match(spark, str(data_root / "sf0.1")))
+    assert plan.count("LeftOuter") == 1
 
 
 def test_time_filters_reach_the_scan(spark, data_root):
@@ -127,6 +154,42 @@ def test_copies_on_both_sides_of_a_self_match_make_no_pairs(spark):
     assert containers(sequences).groupBy("container_id").count().collect() == [(1, HOT_ROWS)]
 
 
+def test_any_order_matching_stays_selective_on_a_small_alphabet(spark, configure):
+    configure({FAN_OUT_SETTING: "8"})
+    draw, alphabet = random.Random(5), [str(token) for token in range(50)]
+    lines = [draw.choices(alphabet, k=8) for _ in range(150)]
+    bags = [draw.choices(alphabet, k=draw.randint(1, 5)) for _ in range(8000)]
+    sequences = sequences_of(spark, map(",".join, lines))
+    patterns = patterns_of(spark, map(",".join, bags))
+    wanted = list(map(Counter, bags))
+    assert bag(any_order_hits(sequences, patterns).select("seq_id", "hits")) == bag(
+        (n, sum(map(held.__ge__, wanted))) for n, held in enumerate(map(Counter, lines))
+    )
+    # With all bits set, no signature hides the pairs that the joins form. By the rarest token
+    # alone they would be an eighth of all.
+    stock = token_stock(sequences).withColumn("held_bits", F.lit(-1))
+    assert any_order_candidates(stock, patterns).count() < len(lines) * len(bags) / 50
+
+
+def test_one_huge_line_is_matched_and_mined_exactly(spark):
+    sequences = sequences_of(spark, ["7," * 250_000 + ",".join(map(str, range(8000)))] + ["7,7,1"])
+    patterns = patterns_of(spark, ["7," * 300, *(f"{n},{n + 1}" for n in range(7990, 8010))])
+    assert bag(any_order_hits(sequences, patterns).select("hits")) == bag([(10,), (0,)])
+    steps = funnel(sequences, patterns).where("pattern_id = 0").select("depth", "seq_count")
+    assert bag(steps) == bag((depth, 1 + (depth <= 2)) for depth in range(1, 301))
+    orders = mine_subsequences(sequences, min_rows=2)
+    assert bag(orders) == bag([("7,7", 2, 2), ("7,1", 2, 2), ("7,7,1", 3, 2)])
+
+
+def test_a_scope_releases_only_the_scratch_made_in_it(spark):
+    outer = Path(scratch_path(spark, "outer"))
+    outer.mkdir()
+    with scratch_scope():
+        inner = Path(scratch_path(spark, "inner"))
+        inner.mkdir()
+    assert outer.exists() and not inner.exists()
+
+
 def test_checkpoints_and_scratch_go_to_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     earlier = set(Path(configured).glob("*/rdd-*"))
