@@ -1,7 +1,8 @@
 """Reading one HTML page into the nodes and text blocks that it adds to its site's style tree.
 
 A node is a block element, named by its path from the root. Siblings with the same tag and classes
-are one node, as the paragraphs of an article are; bare containers differ by their position.
+are one node, as the paragraphs of an article are. Digits in names are ignored, since they often
+number the page, so bare and numbered containers differ by their position instead.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ SIDE_WORDS = set(
 )
 
 PAGE_SCHEMA = (
-    "digest bigint, nodes array<struct<path bigint, parent int, role int>>, "
+    "digest bigint, nodes array<struct<path bigint, parent int, role int, heading int>>, "
     "features array<struct<node int, feature bigint, chars bigint, link_chars bigint>>, "
     "blocks array<struct<node int, text string>>"
 )
@@ -182,13 +183,14 @@ def read_page(html: str) -> tuple[int, list[tuple], list[tuple], list[tuple]]:
     reader.read(html)
     _assign_roles(reader.elements, reader.blocks)
 
-    nodes = [(0, -1, reader.elements[0].role)]
+    nodes = [(0, -1, reader.elements[0].role, 0)]
     children: list[dict[str, int]] = [{}]
     for element in reader.elements[1:]:
         parent, name = element.parent.node, f"{element.name}:{element.role}"
         element.node = children[parent].setdefault(name, len(nodes))
         if element.node == len(nodes):
-            nodes.append((_hash(name, nodes[parent][0]), parent, element.role))
+            heading = int(element.tag[1]) if element.tag in HEADINGS else 0
+            nodes.append((_hash(name, nodes[parent][0]), parent, element.role, heading))
             children.append({})
 
     features = {(node, _hash(" ".join(names))): [0, 0] for node, names in enumerate(children)}
@@ -208,7 +210,7 @@ def _child(parent: _Element, tag: str, values: dict[str, str]) -> _Element:
     names = f"{values.get('class', '')} {'' if tag in HEADINGS else values.get('id', '')}"
     words = {word.lower() for word in _NAME_WORD.findall(names)}
     name = ".".join([tag, *sorted(words)])
-    if tag in CONTAINERS and not words:
+    if tag in CONTAINERS and (not words or any(map(str.isdigit, names))):
         parent.children[tag] += 1
         name += f"[{parent.children[tag]}]"
     role = values.get("role")

@@ -10,7 +10,8 @@ a node that ``m`` distinct pages have:
 
 A branch's importance blends its root's presentation with what lies below. Branches of low
 importance are removed from each page. Entropy cannot expose adverts or comments that change with
-every page, nor anything on a host with one page, so the markup's own hints scale it as a prior.
+every page, nor anything on a host with one page. So two priors scale it: the markup's own hints,
+and whether a node lies in the main branch, which holds the page's title and most of its information.
 
 Null or empty HTML gives an empty text. A page without a host is a site of its own. Pages with the
 same content count once in the tree, and every row gets its result, whatever its id.
@@ -36,6 +37,7 @@ HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]+)"
 PRIORS = {Role.SIDE: 0.1, Role.BESIDE_ARTICLE: 0.25, Role.UNMARKED: 1.0, Role.ARTICLE: 1.0}
 # The weight of what lies below a node with one style; it fades as the styles multiply.
 ATTENUATION = 0.9
+MAIN_SHARE = 0.5
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -47,11 +49,12 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
     parsed = parse_pages(pages)
     layouts = parsed.select(_layout(), "site", "nodes").distinct()
     nodes = layouts.select("layout", "site", F.posexplode("nodes")).select("*", "col.*")
-    node = F.struct("pos", "parent", "role", "styles", "presentation", "content", "mean_chars")
+    # Only a page that was folded into a copy of itself can have a node that the tree lacks.
+    unknown = {"styles": 1, "presentation": 0.0, "content": 1.0, "mean_chars": 1.0}
+    node = F.struct("pos", "parent", "role", "heading", *unknown)
     trees = (
         nodes.join(Lookup.of(style_trees(parsed)).rows, ["site", "path"], "left")
-        # Only a page that was folded into a copy of itself can have a node that the tree lacks.
-        .fillna({"styles": 1, "presentation": 0.0, "content": 1.0, "mean_chars": 1.0})
+        .fillna(unknown)
         .groupBy("layout")
         .agg(F.sort_array(F.collect_list(node)).alias("tree"))
     )
@@ -115,25 +118,64 @@ def _prune_trees(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterato
 
 def _prune(nodes: list[dict], threshold: float) -> list[bool]:
     """Whether each node, listed after its parent, keeps its own text."""
+    numbers = range(len(nodes))
     own = [node["content"] * PRIORS[node["role"]] for node in nodes]
     chars = [node["mean_chars"] for node in nodes]
-    information = [importance * size for importance, size in zip(own, chars, strict=True)]
     in_article = [node["role"] == Role.ARTICLE for node in nodes]
-    richest = max(range(len(nodes)), key=lambda n: (in_article[n] and own[n] > 0, information[n]))
-    # On a site of near copies even the article repeats, so its parts are judged against its best.
-    limits = [threshold * (own[richest] if inside else 1) for inside in in_article]
-
-    survives = [False] * len(nodes)
-    for number, node in reversed(list(enumerate(nodes))):
-        below = information[number] / chars[number] if chars[number] else 0.0
+    # On a site of near copies even the article repeats, so its parts are judged against its body.
+    body = max(numbers, key=lambda n: in_article[n] * own[n] * chars[n])
+    limits = [threshold * (own[body] if inside else 1) for inside in in_article]
+    information = [own[n] * chars[n] * (own[n] >= limits[n]) for n in numbers]
+    richest = information.index(max(information))
+    for number, is_inside in enumerate(_main_branch(nodes, information, richest)):
+        own[number] *= 1 if is_inside else PRIORS[Role.BESIDE_ARTICLE]
+
+    # However much template surrounds the richest node, the way down to it stays open.
+    branches, stays_open = _branch_importance(nodes, own), set(_way_up(nodes, richest))
+    survives = []
+    for n, node in enumerate(nodes):
+        is_important = n in stays_open or max(branches[n], own[n]) >= limits[n]
+        survives.append(is_important and (n == 0 or survives[node["parent"]]))
+    return [survives[n] and own[n] >= limits[n] for n in numbers]
+
+
+def _branch_importance(nodes: list[dict], own: list[float]) -> list[float]:
+    """Each node's presentation, blended with the importance of its text and of its branches."""
+    chars = [node["mean_chars"] for node in nodes]
+    information = [importance * size for importance, size in zip(own, chars, strict=True)]
+    branches = [0.0] * len(nodes)
+    for n, node in reversed(list(enumerate(nodes))):
+        below = information[n] / chars[n] if chars[n] else 0.0
         weight = ATTENUATION ** node["styles"]
-        branch = (1 - weight) * node["presentation"] * PRIORS[node["role"]] + weight * below
-        # However much template surrounds the richest node, the way down to it stays open.
-        survives[number] = number == richest or max(branch, own[number]) >= limits[number]
-        if (parent := node["parent"]) >= 0:
-            information[parent] += branch * chars[number]
-            chars[parent] += chars[number]
-            richest = parent if number == richest else richest
-    for number, node in enumerate(nodes[1:], start=1):
-        survives[number] &= survives[node["parent"]]
-    return [survives[number] and own[number] >= limits[number] for number in range(len(nodes))]
+        branches[n] = (1 - weight) * node["presentation"] * PRIORS[node["role"]] + weight * below
+        if n:
+            information[node["parent"]] += branches[n] * chars[n]
+            chars[node["parent"]] += chars[n]
+    return branches
+
+
+def _main_branch(nodes: list[dict], information: list[float], richest: int) -> list[bool]:
+    """Which nodes lie in the least branch with the title, the richest node and most information.
+
+    The title is the first informative heading of the highest level. Without one, all nodes do.
+    """
+    headings = [n for n, node in enumerate(nodes) if node["heading"] and information[n]]
+    if not headings:
+        return [True] * len(nodes)
+    title = min(headings, key=lambda n: nodes[n]["heading"])
+    above_richest = set(_way_up(nodes, richest))
+    held = list(information)
+    for n in range(len(nodes) - 1, 0, -1):
+        held[nodes[n]["parent"]] += held[n]
+    above_title = _way_up(nodes, nodes[title]["parent"])
+    root = next(n for n in above_title if n in above_richest and held[n] >= MAIN_SHARE * held[0])
+    inside = [root == 0]
+    for n, node in enumerate(nodes[1:], start=1):
+        inside.append(n == root or inside[node["parent"]])
+    return inside
+
+
+def _way_up(nodes: list[dict], number: int) -> Iterator[int]:
+    while number >= 0:
+        yield number
+        number = nodes[number]["parent"]

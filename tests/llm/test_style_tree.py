@@ -58,6 +58,18 @@ def test_entropy_alone_removes_a_template(spark, any_size):
     assert_extracts(spark, [*cases, ("http://other.test", f"<div><p>{elsewhere[0]}", elsewhere)])
 
 
+def test_changing_text_beside_the_main_branch_is_removed(spark):
+    def page(n, title, first, second):
+        return (
+            f"<div class='k1'><h1>The site</h1>{sentence(f'advert {n}')}</div><div class='k2'>"
+            f"<div class='k3'><div><h2>{title}</h2></div><div><p>{first}</div><p>{second}</div>"
+            f"<div class='k4'><h3>{n} replies</h3><p>{sentence(f'reply {n}')}</div></div>"
+        )
+
+    texts = [[sentence(n, 5), sentence(-n, 70), sentence(n + 0.5)] for n in range(1, 7)]
+    assert_extracts(spark, [("//b.test", page(n, *text), text) for n, text in enumerate(texts)])
+
+
 def test_importance_is_entropy_over_the_pages_of_a_host(spark):
     pages = [f"<div><{tag}>{n}</{tag}></div><p>same" for n, tag in enumerate(["h2", "h3"] * 2)]
     parsed = parse_pages(table(spark, [(1, "http://a.test/", page) for page in pages], SCHEMA))
@@ -115,5 +127,5 @@ def test_null_ids_and_repeated_rows_each_get_a_result(spark):
 @given(st.lists(st.sampled_from("< </ > <![ <!-- &# ; p div a li td h1 svg x".split() + [" "])))
 def test_any_tag_soup_is_a_tree(pieces):
     _, nodes, _, blocks = read_page("".join(pieces))
-    assert all(parent < number for number, (_, parent, _) in enumerate(nodes))
+    assert all(parent < number for number, (_, parent, *_) in enumerate(nodes))
     assert all(node < len(nodes) and text == " ".join(text.split()) for node, text in blocks)
