@@ -21,7 +21,7 @@ from seqsieve.llm.queries import MIX, WORD_TOKENIZER, read_table
 from seqsieve.llm.secret_scan import redact_secrets
 from seqsieve.llm.simhash import SimHash, drop_near_duplicates
 from seqsieve.llm.token_ids import tokenizer_file
-from seqsieve.runtime import build_session, checkpoint_columnar
+from seqsieve.runtime import build_session, checkpoint_columnar, scratch_path, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,15 +59,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result in the shared folder."""
+@scratch_scope()
+def write(spark: SparkSession, sf_dir: str, result: str) -> None:
+    """Apply all stages to the folder's documents and write a new Parquet table at ``result``.
+
+    The tables between the stages lie in the shared folder, and are released at the end.
+    """
+    *filters, last = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
+    for stage in filters:
         docs = checkpoint_columnar(stage(spark, docs, sf_dir))
-    return docs
+    last(spark, docs, sf_dir).write.parquet(result)
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The result of all stages on the folder's documents."""
+    result = scratch_path(spark, "tokens")
+    write(spark, sf_dir, result)
+    return spark.read.parquet(result)
 
 
 if __name__ == "__main__":
     if len(sys.argv) != 3:
         sys.exit(__doc__)
-    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])
+    write(build_session(), *sys.argv[1:])
