@@ -4,11 +4,9 @@ A text is its words, with A to Z lower-cased, and one end token. Each token has
 
     P(class | class of the token before) * P(token | class)
 
-Spark counts every word and every adjacent pair of the training texts. Classes come from exchange
-clustering of *units*: each frequent word is a unit, and the rarer words, which have too few
-contexts of their own, move together with all that end in like letters. So every word has a class,
-unseen ones too, while the matrix of unit pairs has the same size for any corpus. Every word keeps
-its exact count. Those of a bounded list are broadcast, and the rest are fetched by a join.
+Classes come from exchange clustering (:mod:`seqsieve.llm.word_classes`). Spark counts every word
+and every adjacent pair of the training texts, and every word keeps its exact count. Those of a
+bounded list are broadcast, and the rest are fetched by a join.
 
 Both factors are smoothed: a transition towards the share of its class, and an emission by adding
 ``smoothing`` to each word and to one unknown word per ending.
@@ -20,7 +18,6 @@ training rows count repeatedly. A model without training texts still gives finit
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,15 +28,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqsieve.llm import ragged
-from seqsieve.llm.exchange import BOUNDARY, class_pairs, exchange_classes
-from seqsieve.llm.texts import map_texts, store_scan, text_portions
+from seqsieve.llm.exchange import BOUNDARY
+from seqsieve.llm.texts import map_texts, store_scan
+from seqsieve.llm.word_classes import (
+    FIRST_WORD,
+    WordClasses,
+    cluster_words,
+    ending_unit,
+    ending_units,
+)
 from seqsieve.llm.words import most_frequent, split_words, word_counts
 from seqsieve.runtime import checkpoint_columnar
 
-# A word's ending is its last two bytes, as a number modulo this prime.
-ENDINGS = 509
-MAX_UNITS = 2**15
-
 _PARTLY_SCORED = (
     "n_tokens bigint, n_listed bigint, listed_score double, class_score double, "
     "unlisted array<string>"
@@ -48,51 +48,22 @@ _PARTLY_SCORED = (
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """``listed_words`` bounds the broadcast and does not change scores; the rest shape the model.
+    """A word is clustered on its own if it is among the ``core_words`` most frequent, or occurs
+    ``min_count`` times and is among the ``listed_words``, which bounds the broadcast.
 
-    Clustering holds ``8 * (unit_words + 510) ** 2`` bytes in the application's own process.
+    Clustering holds ``8 * (core_words + 510) ** 2`` bytes in the application's own process.
     """
 
     classes: int = 48
-    unit_words: int = 2048
+    core_words: int = 2048
     max_sweeps: int = 12
-    smoothing: float = 0.1
+    min_count: int = 30
     listed_words: int = 2**18
+    smoothing: float = 0.1
 
     def __post_init__(self) -> None:
         if self.classes < 2 or self.smoothing <= 0:
             raise ValueError("a model needs two classes and some smoothing")
-        if not self.unit_words <= min(self.listed_words, MAX_UNITS - ENDINGS - 1):
-            raise ValueError("unit_words must be within listed_words and the limit on units")
-
-
-@dataclass(frozen=True)
-class Units:
-    """Numbers the boundary, then the endings, then the frequent ``words``."""
-
-    words: pa.StringArray
-
-    def __len__(self) -> int:
-        return 1 + ENDINGS + len(self.words)
-
-    def of(self, words: pa.StringArray) -> np.ndarray:
-        """The unit of each word."""
-        places = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        return 1 + np.where(places >= 0, ENDINGS + places, _endings(words))
-
-    def chain(self, words: pa.StringArray, n_words: np.ndarray) -> np.ndarray:
-        """The units of several texts, with a boundary before, between and after them."""
-        return np.insert(self.of(words), ragged.offsets(n_words), BOUNDARY)
-
-    def tally_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One task's ``pair, count`` rows, where a pair is a cell of the square of units."""
-        counts = np.zeros(len(self) ** 2, dtype=np.int64)
-        for batch in batches:
-            for texts in text_portions(batch["text"]):
-                units = self.chain(*split_words(pc.ascii_lower(texts)))
-                np.add.at(counts, units[:-1] * len(self) + units[1:], 1)
-        pairs = np.flatnonzero(counts)
-        yield pa.record_batch({"pair": pairs.astype(np.int32), "count": counts[pairs]})
 
 
 @dataclass(frozen=True)
@@ -103,8 +74,7 @@ class ClassTables:
     of ``b``. Adding the log of a word's own smoothed count completes its probability.
     """
 
-    units: Units
-    classes: np.ndarray
+    classes: WordClasses
     steps: np.ndarray
     listed: pa.StringArray
     listed_scores: np.ndarray
@@ -112,7 +82,7 @@ class ClassTables:
     def score(self, texts: pa.StringArray) -> pa.StructArray:
         """All that can be scored without the counts of the ``unlisted`` words."""
         words, n_words = split_words(pc.ascii_lower(texts))
-        classes = self.classes[self.units.chain(words, n_words)]
+        classes = self.classes.of_unit[self.classes.chain(words, n_words)]
         places = pc.index_in(words, self.listed).fill_null(-1).to_numpy()
         n_listed = ragged.sums(places >= 0, n_words)
         return ragged.to_structs(
@@ -140,20 +110,22 @@ class ClassModel:
         """Learn from all texts of ``docs``."""
         counts = checkpoint_columnar(word_counts(docs, lower_case=True))
         listed = most_frequent(counts, settings.listed_words)
-        units = Units(_whole_ties(listed, settings.unit_words))
-        bigrams = _count_pairs(docs, units)
-        classes = exchange_classes(bigrams, settings.classes, settings.max_sweeps)
-        pairs = class_pairs(bigrams, classes, settings.classes)
+        core, further = listed[: settings.core_words], listed[settings.core_words :]
+        further = further.filter(further["count"].to_numpy() >= settings.min_count)
+        classes, pairs = cluster_words(
+            docs, core["word"], further["word"], settings.classes, settings.max_sweeps
+        )
 
-        words_per_unit = _words_per_unit(counts, units)
+        words_per_unit = _words_per_unit(counts, classes)
         # The end token, and the unknown word of each ending, can be emitted too.
-        outcomes = words_per_unit + (np.arange(len(units)) <= ENDINGS)
-        mass = pairs.sum(axis=0) + settings.smoothing * np.bincount(classes, outcomes, len(pairs))
+        outcomes = words_per_unit + (np.arange(len(words_per_unit)) < FIRST_WORD)
+        per_class = np.bincount(classes.of_unit, outcomes, settings.classes)
+        mass = pairs.sum(axis=0) + settings.smoothing * per_class
         smoothed = pairs + settings.classes * mass / mass.sum()
         transitions = smoothed / smoothed.sum(axis=1, keepdims=True)
         steps = np.log10(np.divide(transitions, mass, out=np.ones_like(pairs), where=mass > 0))
         listed_scores = np.log10(listed["count"].to_numpy() + settings.smoothing)
-        tables = ClassTables(units, classes, steps, listed["word"], listed_scores)
+        tables = ClassTables(classes, steps, listed["word"], listed_scores)
         texts = int(pairs[BOUNDARY].sum())
         return cls(
             counts=counts,
@@ -200,33 +172,8 @@ class ClassModel:
         )
 
 
-def _whole_ties(listed: pa.RecordBatch, limit: int) -> pa.StringArray:
-    """The first listed words, without a tie that ``limit`` would cut."""
-    counts = listed["count"].to_numpy()
-    return listed["word"].filter(counts > counts[limit:].max(initial=0))
-
-
-def _count_pairs(docs: DataFrame, units: Units) -> np.ndarray:
-    tallies = docs.select(F.col("text").cast("string")).mapInArrow(
-        units.tally_pairs, "pair int, count bigint"
-    )
-    cells = tallies.groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
-    bigrams = np.zeros(len(units) ** 2)
-    for batch in cells.to_batches():
-        bigrams[batch["pair"].to_numpy()] = batch["count"].to_numpy()
-    return bigrams.reshape(len(units), len(units))
-
-
-def _words_per_unit(counts: DataFrame, units: Units) -> np.ndarray:
-    last_bytes = F.substring(F.col("word").cast("binary"), -2, 2)
-    ending = F.conv(F.hex(last_bytes), 16, 10).cast("int") % ENDINGS
-    per_ending = -np.bincount(_endings(units.words), minlength=ENDINGS)
-    for number, words in counts.groupBy(ending).count().collect():
-        per_ending[number] += words
-    return np.concatenate([[0], per_ending, np.ones(len(units.words), dtype=np.int64)])
-
-
-def _endings(words: pa.StringArray) -> np.ndarray:
-    data, sizes = ragged.from_strings(words)
-    last = sizes.cumsum() - 1
-    return (data[last - 1].astype(np.int64) * (sizes > 1) << 8 | data[last]) % ENDINGS
+def _words_per_unit(counts: DataFrame, classes: WordClasses) -> np.ndarray:
+    per_ending = -np.bincount(ending_units(classes.words), minlength=FIRST_WORD)
+    for unit, words in counts.groupBy(ending_unit(F.col("word"))).count().collect():
+        per_ending[unit] += words
+    return np.append(per_ending, np.ones(len(classes.words), dtype=np.int64))

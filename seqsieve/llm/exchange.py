@@ -22,7 +22,6 @@ def exchange_classes(bigrams: np.ndarray, n_classes: int, max_sweeps: int) -> np
     classes = np.zeros(len(weights), dtype=np.int64)
     classes[heaviest_first] = 1 + np.arange(len(heaviest_first)) % (n_classes - 1)
     pairs = class_pairs(bigrams, classes, n_classes)
-    noise = TOLERANCE * _n_log_n(weights.sum())
 
     for _ in range(max_sweeps):
         earlier = classes.copy()
@@ -32,18 +31,33 @@ def exchange_classes(bigrams: np.ndarray, n_classes: int, max_sweeps: int) -> np
             before = np.bincount(classes, bigrams[:, unit], n_classes)
             after[old] -= repeats
             before[old] -= repeats
+            classes[unit] = best_class(pairs, old, after, before, repeats)
             _add(pairs, old, -after, -before, -repeats)
-            sizes = pairs.sum(axis=1) + before
-            gains = _pair_gains(pairs, after, before, repeats)
-            gains -= 2 * (_n_log_n(sizes + weights[unit]) - _n_log_n(sizes))
-            gains[BOUNDARY] = -np.inf
-            classes[unit] = gains.argmax() if gains.max() > gains[old] + noise else old
             _add(pairs, classes[unit], after, before, repeats)
         if (classes == earlier).all():
             break
     return classes
 
 
+def best_class(
+    pairs: np.ndarray, old: int, after: np.ndarray, before: np.ndarray, repeats: float
+) -> int:
+    """Where a unit of class ``old`` adds most, given the classes of the other units beside it."""
+    others, weight = pairs.copy(), after.sum() + repeats
+    _add(others, old, -after, -before, -repeats)
+    sizes = others.sum(axis=1) + before
+    gains = _pair_gains(others, after, before, repeats)
+    gains -= 2 * (_n_log_n(sizes + weight) - _n_log_n(sizes))
+    gains[BOUNDARY] = -np.inf
+    is_better = gains.max() > gains[old] + TOLERANCE * _n_log_n(sizes.sum())
+    return int(gains.argmax()) if is_better else old
+
+
+def log_likelihood(pairs: np.ndarray) -> float:
+    """The part of the log likelihood that depends on the classes."""
+    return _n_log_n(pairs).sum() - 2 * _n_log_n(pairs.sum(axis=1)).sum()
+
+
 def class_pairs(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
     """How often each class is followed by each."""
     membership = np.eye(n_classes)[classes]

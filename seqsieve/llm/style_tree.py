@@ -11,7 +11,7 @@ a node that ``m`` distinct pages have:
 A branch's importance blends its root's presentation with what lies below. Branches of low
 importance are removed from each page. Entropy cannot expose adverts or comments that change with
 every page, nor anything on a host with one page. So two priors scale it: the markup's own hints,
-and whether a node lies in the main branch, which holds the page's title and most of its information.
+and whether a node lies in the main branch, which holds the title and most of the information.
 
 Null or empty HTML gives an empty text. A page without a host is a site of its own. Pages with the
 same content count once in the tree, and every row gets its result, whatever its id.

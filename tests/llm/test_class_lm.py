@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from seqsieve.llm.class_lm import ENDINGS, ClassModel, ModelSettings
+from seqsieve.llm.class_lm import ClassModel, ModelSettings
 from seqsieve.llm.exchange import class_pairs, exchange_classes
 from seqsieve.llm.queries import class_model_scores
+from seqsieve.llm.word_classes import FIRST_WORD
 from tests.llm.corpus import awkward_rows, documents, sample_rows, words_of
 
 GRAMMAR = [["the", "a", "one"], ["cat", "dog", "fox", "hen"], ["sees", "likes", "hears"]]
@@ -54,19 +55,19 @@ def test_classes_beat_unigrams_on_held_out_documents(spark, data_root):
 
 def test_scores_are_those_of_a_normalised_class_bigram_model(spark):
     rows = [*sentences(100), (100, "a rare zèbre sees x", "a"), (101, None, "a")]
-    settings = ModelSettings(classes=4, unit_words=10, listed_words=10)
+    settings = ModelSettings(classes=4, core_words=10, listed_words=10)
     model = ClassModel.fit(documents(spark, rows), settings)
-    tables = model.tables.value
+    classes = model.tables.value.classes
 
     def class_of(word):
-        return tables.classes[tables.units.of(pa.array([word]))[0]] if word else 0
+        return classes.of_unit[classes.units(pa.array([word]))[0]] if word else 0
 
     assert sorted(list(set(map(class_of, kind))) for kind in GRAMMAR) == [[1], [2], [3]]
 
     texts = [["", *words_of(text), ""] for _, text, _ in rows]
     counts = Counter(word for words in texts for word in words[1:])
     pairs = Counter(pair for words in texts for pair in pairwise(map(class_of, words)))
-    mass = 0.1 * np.bincount(tables.classes[1 : ENDINGS + 1], minlength=4)
+    mass = 0.1 * np.bincount(classes.of_unit[1:FIRST_WORD], minlength=4)
     for word, count in counts.items():
         mass[class_of(word)] += count + 0.1
 
@@ -84,6 +85,17 @@ def test_scores_are_those_of_a_normalised_class_bigram_model(spark):
         assert row.perplexity == pytest.approx(likelihood ** (-1 / row.n_tokens))
 
 
+def test_words_beyond_the_core_leave_the_class_of_their_ending(spark):
+    chance = random.Random(1)
+    rarer = [[f"{kind}-{n}-ly" for n in range(40)] for kind in range(3)]
+    kinds = [[*common * 60, *rare] for common, rare in zip(GRAMMAR, rarer, strict=True)]
+    rows = [(n, " ".join(map(chance.choice, kinds * 9)), "a") for n in range(600)]
+    settings = ModelSettings(classes=4, core_words=10, min_count=3)
+    classes = ClassModel.fit(documents(spark, rows), settings).tables.value.classes
+    found = [set(classes.of_unit[classes.units(pa.array(kind))]) for kind in kinds]
+    assert sorted(map(list, found)) == [[1], [2], [3]]
+
+
 def test_exchange_ends_where_no_single_move_gains():
     chain = [0, *np.random.default_rng(0).zipf(1.3, 3000) % 14, 0]
     bigrams = np.zeros((14, 14))
