@@ -7,22 +7,21 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from seqsieve.llm import ragged
 from seqsieve.llm.words import TALLY_ENTRIES, Tally
 
-PIECES_PER_CALL = 256
-SPACE, LINE_FEED = b" \n"
+PIECES_PER_STRING = 64
+SPACE, LINE_FEED, STOP, COMMA = b" \n.,"
 
 
 class PieceTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for whole texts.
 
-    The standard byte-level split never joins a character with white space that follows it, so a
-    text can be cut there, and the ids of the most used pieces are remembered. With any other kind
-    of tokenizer, texts are encoded whole.
+    The standard byte-level split never joins a character with white space that follows it, nor a
+    letter with punctuation. So a text can be cut there, and the ids of the most used pieces are
+    remembered. With any other kind of tokenizer, texts are encoded whole.
     """
 
     def __init__(self, definition: str, capacity: int = TALLY_ENTRIES) -> None:
@@ -56,40 +55,52 @@ class PieceTokenizer:
         return ragged.join_lists(self.ids.take(places), counts)
 
     def _encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
-        """Tokens spell their piece byte for byte, so their lengths show where each piece ends."""
+        """Encode ``pieces`` in long strings, joined wherever the join could be cut again.
+
+        Tokens spell their text byte for byte, so their lengths show where each piece ends.
+        """
+        data, sizes = ragged.from_strings(pieces)
+        bounds = ragged.offsets(sizes)
+        opens_string = ~_may_cut_before(data)[bounds[:-1]]
+        opens_string[::PIECES_PER_STRING] = True
         encodings = (
-            self.tokenizer.encode_batch_fast(
-                [pieces[start : start + PIECES_PER_CALL].to_numpy(zero_copy_only=False).tolist()],
-                is_pretokenized=True,
-                add_special_tokens=False,
-            )[0]
-            for start in range(0, len(pieces), PIECES_PER_CALL)
+            self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0]
+            for joined in _strings_from(data, bounds[:-1][opens_string]).to_pylist()
         )
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-        piece_bounds = ragged.offsets(pc.binary_length(pieces).to_numpy())
-        bounds = np.searchsorted(ragged.offsets(self.token_bytes[ids]), piece_bounds)
-        return ragged.to_lists(ids, np.diff(bounds))
+        ends = np.searchsorted(ragged.offsets(self.token_bytes[ids]), bounds)
+        return ragged.to_lists(ids, np.diff(ends))
 
 
 def _cut(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut before each space or line feed that surely follows no white space. Copies no text."""
+    """The pieces of all texts, and how many each has. No text is copied."""
     data, sizes = ragged.from_strings(texts)
-    bounds = ragged.offsets(sizes)
-    is_start = (data == SPACE) | (data == LINE_FEED)
-    is_start[1:] &= data[:-1] > SPACE
-    # The first bytes of all white space beyond ASCII: C2 for two bytes, E1 to E3 for three.
-    is_start[2:] &= data[:-2] != 0xC2
-    is_start[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    bounds, is_start = ragged.offsets(sizes), _may_cut_before(data)
     is_start[bounds[:-1][sizes > 0]] = True
     starts = np.flatnonzero(is_start)
-    pieces = ragged.to_binary(data, np.diff(starts, append=len(data))).view(pa.string())
-    return pieces, np.diff(np.searchsorted(starts, bounds))
+    return _strings_from(data, starts), np.diff(np.searchsorted(starts, bounds))
+
+
+def _may_cut_before(data: np.ndarray) -> np.ndarray:
+    """True at a space or line feed after no white space, and at a stop or comma after a letter."""
+    may_cut = (data == SPACE) | (data == LINE_FEED)
+    may_cut[1:] &= data[:-1] > SPACE
+    # The first bytes of all white space beyond ASCII: C2 for two bytes, E1 to E3 for three.
+    may_cut[2:] &= data[:-2] != 0xC2
+    may_cut[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    follows_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    may_cut[1:] |= follows_letter & ((data[1:] == STOP) | (data[1:] == COMMA))
+    return may_cut
+
+
+def _strings_from(data: np.ndarray, starts: np.ndarray) -> pa.StringArray:
+    return ragged.to_binary(data, np.diff(starts, append=len(data))).view(pa.string())
 
 
 def _splits_at_white_space(settings: dict) -> bool:
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     has_plain_specials = all(
-        all("!" <= letter <= "~" for letter in token["content"])
+        all("!" <= letter <= "~" and letter not in ".," for letter in token["content"])
         and not (token["lstrip"] or token["rstrip"])
         for token in settings["added_tokens"]
     )
