@@ -137,3 +137,17 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and its group of fingerprints within three bits."""
     spelt = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return simhash_groups(read_table(spark, data_dir)).withColumn("fingerprint", spelt)
+
+
+REPORTS = [
+    source_mix,
+    embedding_duplicates,
+    secret_findings,
+    license_findings,
+    bpe_round_trip,
+    class_model_scores,
+    record_round_trip,
+    quality_verdicts,
+    page_texts,
+    simhash_duplicates,
+]

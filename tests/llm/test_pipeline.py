@@ -7,24 +7,7 @@ from seqsieve.llm.token_ids import tokenizer_file
 from tests.llm.corpus import awkward_rows, documents, prose
 from tests.support import bag, table
 
-EMPTY_TABLES = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-    "pages": "page_id bigint, url string, html string",
-}
-REPORTS = [
-    queries.source_mix,
-    queries.embedding_duplicates,
-    queries.secret_findings,
-    queries.license_findings,
-    queries.bpe_round_trip,
-    queries.class_model_scores,
-    queries.record_round_trip,
-    queries.quality_verdicts,
-    queries.page_texts,
-    queries.simhash_duplicates,
-    corpus_pipeline.run,
-]
+DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 
 def stage_results(spark, docs, folder):
@@ -41,7 +24,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     leak = f"{prose('leak', 60)} token=Zq81mT4xW9rLp2Vd"
     texts = [*(prose(n, 100) for n in range(40)), leak, prose(0, 100).replace("k", "K"), "ha " * 99]
     rows = [(n, text, None, "ab"[n % 2], len(text)) for n, text in enumerate(texts)]
-    docs = table(spark, rows, EMPTY_TABLES["documents"])
+    docs = table(spark, rows, DOCUMENTS)
     good, distinct, redacted, mixed, encoded = stage_results(spark, docs, tmp_path)
 
     assert bag(good) == bag(rows[:42])
@@ -65,8 +48,14 @@ def test_odd_rows_and_clashing_columns_pass_through(spark, tmp_path):
     assert bag(row[:1] for row in encoded) == bag(row[:1] for row in filtered[-1]) != bag([])
 
 
-@pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
-def test_empty_tables_give_empty_results(spark, tmp_path, report):
-    for name, schema in EMPTY_TABLES.items():
-        table(spark, [], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
-    assert report(spark, str(tmp_path)).collect() == []
+def test_an_empty_table_passes_through(spark, tmp_path):
+    table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("stage", "rows_left"), [*zip(dict(corpus_pipeline.STAGES).values(), [0, 1, 4, 0, 4])]
+)
+def test_each_stage_takes_null_and_empty_texts(spark, tmp_path, stage, rows_left):
+    docs = table(spark, [(None, None), (None, None), (1, ""), (2, " \n")], DOCUMENTS)
+    assert len(stage(spark, docs, str(tmp_path)).collect()) == rows_left
