@@ -1,7 +1,7 @@
 """Connected components of a graph with 64-bit node ids.
 
-This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-MapReduce and Beyond" (2014), whose passes grow with the log of a chain's length. Between passes
+This alternates the small-star and large-star steps of Kiveris et al., "Connected Components in
+MapReduce and Beyond" (2014), whose passes grow with the log of a chain's length. Between the steps
 each task also collapses the links that it happens to hold, which saves most of those passes.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqsieve.mining.link_batches import collapse_links
-from seqsieve.runtime import checkpoint, ship_package
+from seqsieve.runtime import checkpoint, checkpoint_with, ship_package
 
 LINK_SCHEMA = "node bigint, parent bigint"
 
@@ -19,42 +19,46 @@ LINK_SCHEMA = "node bigint, parent bigint"
 def smallest_connected(links: DataFrame) -> DataFrame:
     """Point every node at the smallest node of its component.
 
-    Both ``links`` and the result have ``node > parent``, so that smallest node has no row.
+    Both ``links`` and the stored result have ``node > parent``, so that smallest node has no row.
     """
     ship_package(links.sparkSession)
+    links = _collapsed(links)
     while True:
-        # Ranges bring the links of one parent together and split those of a hot one. The order
-        # also makes a task that is run again cut the same batches.
-        clustered = links.orderBy("parent", "node")
-        links = checkpoint(clustered.mapInArrow(collapse_links, LINK_SCHEMA).distinct())
-        if _is_settled(links):
+        lowest, has_forks = _lowest_parents(links)
+        links, has_moved = _large_star(links if has_forks else lowest, lowest)
+        if has_forks:
+            links = _collapsed(_small_star(links, _lowest_parents(links)[0]))
+        elif not has_moved:
             return links
-        links = checkpoint(_small_star(_large_star(links)))
 
 
-def _is_settled(links: DataFrame) -> bool:
-    """Whether every node has at most one parent, and no parent has one."""
-    roles = links.select("node", F.lit(True).alias("is_child")).unionByName(
-        links.select(F.col("parent").alias("node"), F.lit(False).alias("is_child"))
-    )
-    tallies = roles.groupBy("node").agg(
-        F.bool_or("is_child").alias("is_child"), F.count("*").alias("links")
-    )
-    return tallies.where(F.col("is_child") & (F.col("links") > 1)).isEmpty()
+def _collapsed(links: DataFrame) -> DataFrame:
+    # Ranges bring the links of one node together and split those of a hot one. The order also
+    # makes a task that is run again cut the same batches.
+    return checkpoint(links.orderBy("node", "parent").mapInArrow(collapse_links, LINK_SCHEMA))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Hand each node's larger neighbours to its smallest neighbour."""
-    joined = links.join(_lowest_parents(links).toDF("parent", "lowest"), "parent", "left")
-    return joined.select("node", F.coalesce("lowest", "parent").alias("parent"))
+def _lowest_parents(links: DataFrame) -> tuple[DataFrame, bool]:
+    """Each node's link to its lowest parent, and whether some node has another parent too.
 
+    They are stored, so that adaptive execution can split a hot node in the join that follows.
+    """
+    extremes = F.min("parent").alias("parent"), F.max("parent").alias("top")
+    parents = links.groupBy("node").agg(*extremes)
+    stored, measured = checkpoint_with(parents, forks=F.count_if(F.col("parent") != F.col("top")))
+    return stored.drop("top"), measured["forks"] > 0
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Hand each node and its smaller neighbours to the smallest of them."""
-    moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    return links.join(_lowest_parents(links), "node").select(moved, "lowest").toDF("node", "parent")
 
+def _large_star(links: DataFrame, lowest: DataFrame) -> tuple[DataFrame, bool]:
+    """Hand each node's larger neighbours to its smallest neighbour, and say whether any moved."""
+    joined = links.join(lowest.toDF("parent", "lowest").hint("merge"), "parent", "left")
+    stored, measured = checkpoint_with(joined, moved=F.count("lowest"))
+    handed = stored.select("node", F.coalesce("lowest", "parent").alias("parent"))
+    return handed, measured["moved"] > 0
 
-def _lowest_parents(links: DataFrame) -> DataFrame:
-    """Stored first, so that adaptive execution can split a hot node in the join that follows."""
-    return checkpoint(links.groupBy("node").agg(F.min("parent").alias("lowest"))).hint("merge")
+
+def _small_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
+    """Hand each node and its smaller neighbours to the smallest of them."""
+    moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
+    joined = links.join(lowest.toDF("node", "lowest").hint("merge"), "node")
+    return checkpoint(joined.select(moved, "lowest").toDF("node", "parent").distinct())
