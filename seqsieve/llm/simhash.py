@@ -27,6 +27,7 @@ from seqsieve.llm import bk_trees, ragged
 from seqsieve.llm.groups import spanning_links, with_leaders
 from seqsieve.llm.texts import boxed, map_texts, row_key
 from seqsieve.mining.components import LINK_SCHEMA
+from seqsieve.mining.link_batches import collapse_links
 from seqsieve.operators.joins import Lookup, row_bytes
 from seqsieve.runtime import checkpoint, checkpoint_with, ship_package
 
@@ -101,8 +102,11 @@ def near_links(nodes: DataFrame, count: int, settings: SimHash = SimHash()) -> D
         shared_trees = Lookup.of_stored(split, measured["travelling"]).rows
         visits = visitors.join(shared_trees, ["bucket", "shard"])
         searches = searches.union(visits.select(searches.columns))
-    search = partial(_search_trees, radius=settings.max_distance)
-    return checkpoint(searches.mapInArrow(search, LINK_SCHEMA))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return collapse_links(_search_trees(batches, settings.max_distance))
+
+    return checkpoint(searches.mapInArrow(search, LINK_SCHEMA).distinct())
 
 
 def block_masks(count: int, radius: int) -> list[int]:
