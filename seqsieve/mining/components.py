@@ -61,4 +61,4 @@ def _small_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
     joined = links.join(lowest.toDF("node", "lowest").hint("merge"), "node")
-    return checkpoint(joined.select(moved, "lowest").toDF("node", "parent").distinct())
+    return joined.select(moved, "lowest").toDF("node", "parent").distinct()
