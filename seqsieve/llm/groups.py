@@ -22,8 +22,8 @@ def spanning_links(left: np.ndarray, right: np.ndarray) -> Iterator[pa.RecordBat
 def with_leaders(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``leader``, the smallest ``first`` among all the ``nodes`` that each can reach.
 
-    ``links`` must be stored, and so is the result. Every join on a key that may be
-    hot reads both sides from storage, so that adaptive execution can split it.
+    ``links`` must be stored. The join on a group, which may be hot, reads both sides from storage,
+    so that adaptive execution can split it.
     """
     parents = smallest_connected(links).hint("merge")
     rooted = checkpoint(
@@ -32,4 +32,4 @@ def with_leaders(nodes: DataFrame, links: DataFrame) -> DataFrame:
     groups = rooted.groupBy("parent").agg(F.min("first").alias("leader"), F.count("*").alias("n"))
     leaders = checkpoint(groups.where(F.col("n") > 1).drop("n")).hint("merge")
     led = rooted.join(leaders, "parent", "left")
-    return checkpoint(led.select(*nodes.columns, F.coalesce("leader", "first").alias("leader")))
+    return led.select(*nodes.columns, F.coalesce("leader", "first").alias("leader"))

@@ -19,7 +19,7 @@ from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -38,7 +38,7 @@ HASHES_AT_ONCE = 2**16
 MEAN_BUCKET_SIZE = 64
 MAX_AGREEING_BLOCKS = 3
 
-_TREES = "bucket bigint, shard bigint, is_split boolean, points array<bigint>, slots array<int>"
+_TREES = "bucket bigint, shard bigint, points array<bigint>, slots array<int>"
 
 
 @dataclass(frozen=True)
@@ -86,27 +86,18 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 def near_links(nodes: DataFrame, count: int, settings: SimHash = SimHash()) -> DataFrame:
     """Stored links that connect all near pairs among ``count`` distinct fingerprints (``node``)."""
     ship_package(nodes.sparkSession)
-    shards = _shards(nodes, block_masks(count, settings.max_distance), settings.shard_size)
-    trees = shards.mapInArrow(_plant_trees, _TREES)
-    trees, measured = checkpoint_with(
-        trees, travelling=F.sum(F.when(F.col("is_split"), row_bytes(trees)))
-    )
-    searches = trees.select("points", "slots", F.col("points").alias("queries"))
-    if measured["travelling"]:
-        split = trees.where("is_split")
-        visitors = split.where(F.col("shard") > 0).select(
-            "bucket",
-            F.explode(F.sequence(F.lit(0), F.col("shard") - 1)).alias("shard"),
-            F.col("points").alias("queries"),
-        )
-        shared_trees = Lookup.of_stored(split, measured["travelling"]).rows
-        visits = visitors.join(shared_trees, ["bucket", "shard"])
-        searches = searches.union(visits.select(searches.columns))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return collapse_links(_search_trees(batches, settings.max_distance))
-
-    return checkpoint(searches.mapInArrow(search, LINK_SCHEMA).distinct())
+    node, radius = F.col("node"), settings.max_distance
+    masks = map(F.lit, block_masks(count, radius))
+    buckets = F.array(*(F.xxhash64(mask, node.bitwiseAND(mask)) for mask in masks))
+    entries = nodes.select(node, F.explode(buckets).alias("bucket"))
+    shards = F.ceil(F.count("*") / settings.shard_size).alias("shards")
+    sizes = entries.groupBy("bucket").agg(shards)
+    crowded, measured = checkpoint_with(sizes.where("shards > 1"), size=F.sum(row_bytes(sizes)))
+    if not measured["size"]:
+        return checkpoint(_within_buckets(entries, radius).distinct())
+    entries = entries.join(Lookup.of_stored(crowded, measured["size"]).rows, "bucket", "left")
+    links = _within_buckets(entries.where(F.isnull("shards")), radius)
+    return checkpoint(links.union(_across_shards(entries.dropna(), radius)).distinct())
 
 
 def block_masks(count: int, radius: int) -> list[int]:
@@ -133,18 +124,34 @@ def _grouped(docs: DataFrame, settings: SimHash) -> DataFrame:
     return rows.join(led.select("node", "leader").hint("merge"), "node")
 
 
-def _shards(nodes: DataFrame, masks: list[int], shard_size: int) -> DataFrame:
-    node = F.col("node")
-    buckets = (F.xxhash64(F.lit(mask), node.bitwiseAND(F.lit(mask))) for mask in masks)
-    entries = nodes.select(node, F.explode(F.array(*buckets)).alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
-    crowded = Lookup.of(sizes.where(F.col("shards") > 1)).rows
-    shard = F.pmod(F.xxhash64(node), F.coalesce("shards", F.lit(1))).alias("shard")
-    return (
-        entries.join(crowded, "bucket", "left")
-        .groupBy("bucket", shard, F.isnotnull("shards").alias("is_split"))
-        .agg(F.sort_array(F.collect_list(node)).alias("points"))
-        .where(F.col("is_split") | (F.size("points") > 1))
+def _points() -> Column:
+    return F.sort_array(F.collect_list("node")).alias("points")
+
+
+def _within_buckets(entries: DataFrame, radius: int) -> DataFrame:
+    """Links in buckets of one shard, whose tree never has to leave its task."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return collapse_links(_search_trees(_plant_trees(batches), "points", radius))
+
+    shards = entries.groupBy("bucket").agg(_points()).where(F.size("points") > 1)
+    return shards.mapInArrow(search, LINK_SCHEMA)
+
+
+def _across_shards(entries: DataFrame, radius: int) -> DataFrame:
+    """Links in crowded buckets, where each shard searches its own tree and those before it."""
+    shard = F.pmod(F.xxhash64("node"), F.col("shards")).alias("shard")
+    trees = entries.groupBy("bucket", shard).agg(_points()).mapInArrow(_plant_trees, _TREES)
+    trees, measured = checkpoint_with(trees, size=F.sum(row_bytes(trees)))
+    visitors = trees.select(
+        "bucket",
+        F.explode(F.sequence(F.lit(0), F.col("shard"))).alias("shard"),
+        F.col("points").alias("queries"),
+    )
+    shared_trees = Lookup.of_stored(trees, measured["size"]).rows
+    visits = visitors.join(shared_trees, ["bucket", "shard"])
+    return visits.mapInArrow(
+        lambda batches: collapse_links(_search_trees(batches, "queries", radius)), LINK_SCHEMA
     )
 
 
@@ -157,12 +164,14 @@ def _plant_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[portion].append_column("slots", slots)
 
 
-def _search_trees(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
+def _search_trees(
+    batches: Iterator[pa.RecordBatch], query_column: str, radius: int
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         weights = batch["points"].value_lengths().to_numpy()
         for portion in ragged.portions(weights, bk_trees.MAX_FRONTIER):
             (points, sizes), (slots, _), (queries, counts) = map(
-                ragged.from_lists, batch[portion].columns
+                ragged.from_lists, batch[portion].select(["points", "slots", query_column]).columns
             )
             forest = bk_trees.Forest(points, slots, sizes)
             for pairs in forest.search(queries, ragged.owners(counts), radius):
