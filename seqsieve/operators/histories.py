@@ -109,19 +109,16 @@ def history_runs(pieces: DataFrame, finder: RunFinder, size: int = CHUNK_TOKENS)
 def flag_histories(
     pieces: DataFrame, matcher: TransitionMatcher, size: int = CHUNK_TOKENS
 ) -> DataFrame:
-    """``history_id, token_count, line, matched`` under the transition rule.
+    """``history_id, token_count, matched`` under the transition rule.
 
-    Cocounts add up across chunks, and each chunk is spelt on its own. Only the text of ``line``
-    is ever put together; leave that column out, and Spark drops the step.
+    Cocounts add up across chunks, so no history is ever put together.
     """
     chunks = history_chunks(pieces, size, overlap=1).withColumnRenamed("history_id", "seq_id")
     own_tokens = window(F.col("tokens"), 0, size)
     topics = F.concat(transitions(F.col("tokens")), singletons(own_tokens))
     hits = matcher.match_postings(postings(chunks, topics, "seq_id").drop("pos"))
-    spelt = F.struct("chunk", join_tokens(own_tokens).alias("text"))
-    totals = chunks.groupBy("seq_id").agg(
-        F.sum(F.size(own_tokens)).alias("token_count"),
-        join_tokens(F.sort_array(F.collect_list(spelt))["text"]).alias("line"),
+    totals = pieces.groupBy(F.col("history_id").alias("seq_id")).agg(
+        F.sum(F.size("tokens")).alias("token_count")
     )
     return with_flag(totals, hits).withColumnRenamed("seq_id", "history_id")
 
@@ -143,3 +140,12 @@ def concatenate_by_time(
     by_hour = pieces.withColumn("_hour", hour_start(F.col(time)))
     hours = concatenate(by_hour, [*keys, "_hour"], [time, tie_breaker])
     return concatenate(hours, keys, ["_hour"])
+
+
+def spell_histories(pieces: DataFrame) -> DataFrame:
+    """``history_id, line``. Each hour is spelt on its own, so only text is brought together."""
+    by_hour = pieces.where(F.size("tokens") > 0).withColumn("hour", hour_start(F.col("logged_at")))
+    hours = concatenate(by_hour, ["history_id", "hour"], ["logged_at", "piece_id"])
+    spelt = F.struct("hour", join_tokens(F.col("tokens")).alias("text"))
+    line = join_tokens(F.sort_array(F.collect_list(spelt))["text"])
+    return hours.groupBy("history_id").agg(line.alias("line"))

@@ -7,7 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqsieve.operators.histories import flag_histories, history_runs, source_pieces, trail_pieces
+from seqsieve.operators.histories import (
+    flag_histories,
+    history_runs,
+    source_pieces,
+    spell_histories,
+    trail_pieces,
+)
 from seqsieve.operators.passages import fastest_passages
 from seqsieve.operators.runs import RunFinder
 from seqsieve.operators.transitions import TransitionMatcher
@@ -53,7 +59,9 @@ def trail_match(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     pieces = checkpoint(trail_pieces(tables.read("token_events")))
     flags = flag_histories(pieces, TransitionMatcher(tables.watch_patterns()))
-    return flags.withColumnRenamed("history_id", "trail_id")
+    return flags.join(spell_histories(pieces), "history_id", "left").select(
+        F.col("history_id").alias("trail_id"), "token_count", "line", "matched"
+    )
 
 
 TRAIL_MATCH_SQL = f"""
