@@ -33,9 +33,11 @@ from seqsieve.llm.texts import map_texts, store_scan
 from seqsieve.llm.word_classes import (
     FIRST_WORD,
     WordClasses,
+    chained,
     cluster_words,
     ending_unit,
     ending_units,
+    places_in,
 )
 from seqsieve.llm.words import most_frequent, split_words, word_counts
 from seqsieve.runtime import checkpoint_columnar
@@ -82,8 +84,8 @@ class ClassTables:
     def score(self, texts: pa.StringArray) -> pa.StructArray:
         """All that can be scored without the counts of the ``unlisted`` words."""
         words, n_words = split_words(pc.ascii_lower(texts))
-        classes = self.classes.of_unit[self.classes.chain(words, n_words)]
-        places = pc.index_in(words, self.listed).fill_null(-1).to_numpy()
+        places = places_in(words, self.listed)
+        classes = self.classes.of_unit[chained(self.classes.units(words, places), n_words)]
         n_listed = ragged.sums(places >= 0, n_words)
         return ragged.to_structs(
             n_tokens=n_words + 1,

@@ -29,7 +29,7 @@ from seqsieve.llm.words import TALLY_PORTION_BYTES, split_words
 # A word's ending is its last two bytes, as a number modulo this prime.
 ENDINGS = 509
 FIRST_WORD = 1 + ENDINGS
-CELLS_AT_ONCE = 2**21
+CELLS_AT_ONCE = 2**22
 _COUNTS = "cell bigint, count bigint"
 
 
@@ -41,14 +41,21 @@ class WordClasses:
     of_unit: np.ndarray
     count: int
 
-    def units(self, words: pa.StringArray) -> np.ndarray:
-        """The unit of each word."""
-        places = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        return np.where(places >= 0, FIRST_WORD + places, ending_units(words))
+    def units(self, words: pa.StringArray, places: np.ndarray | None = None) -> np.ndarray:
+        """The unit of each word. Its place in a list that begins with ``self.words`` saves time."""
+        places = places_in(words, self.words) if places is None else places
+        is_own = (places >= 0) & (places < len(self.words))
+        return np.where(is_own, FIRST_WORD + places, ending_units(words))
 
-    def chain(self, words: pa.StringArray, n_words: np.ndarray) -> np.ndarray:
-        """The units of several texts, with a boundary before, between and after them."""
-        return np.insert(self.units(words), ragged.offsets(n_words), exchange.BOUNDARY)
+
+def places_in(words: pa.StringArray, listed: pa.StringArray) -> np.ndarray:
+    """The place of each word among the ``listed``, or -1."""
+    return pc.index_in(words, listed).fill_null(-1).to_numpy()
+
+
+def chained(units: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """The units of several texts, with a boundary before, between and after them."""
+    return np.insert(units, ragged.offsets(n_words), exchange.BOUNDARY)
 
 
 def cluster_words(
@@ -123,7 +130,8 @@ def _summed(tallies: DataFrame) -> DataFrame:
 def _chains(batches: Iterator[pa.RecordBatch], classes: WordClasses) -> Iterator[np.ndarray]:
     for batch in batches:
         for texts in text_portions(batch["text"], TALLY_PORTION_BYTES):
-            yield classes.chain(*split_words(pc.ascii_lower(texts)))
+            words, n_words = split_words(pc.ascii_lower(texts))
+            yield chained(classes.units(words), n_words)
 
 
 def _tally_pairs(batches: Iterator, classes: WordClasses) -> Iterator[pa.RecordBatch]:
@@ -145,7 +153,8 @@ def _tally_contexts(
         own, following, preceding = units[at], units[at + 1], units[at - 1]
         after = np.where(following == own, width - 1, classes.of_unit[following])
         before = classes.count + classes.of_unit[preceding]
-        held += [own * width + after, (own * width + before)[preceding != own]]
+        cells = np.append(own * width + after, (own * width + before)[preceding != own])
+        held.append(cells.astype(np.min_scalar_type(len(classes.of_unit) * width)))
         if sum(map(len, held)) >= CELLS_AT_ONCE:
             yield _counted(held)
             held = []
@@ -154,7 +163,8 @@ def _tally_contexts(
 
 
 def _counted(cells: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.record_batch(list(np.unique_counts(np.concatenate(cells))), names=["cell", "count"])
+    distinct, counts = np.unique_counts(np.concatenate(cells))
+    return pa.record_batch({"cell": distinct.astype(np.int64), "count": counts})
 
 
 def _choose(batches: Iterator, classes: WordClasses, pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
