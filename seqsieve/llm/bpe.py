@@ -1,8 +1,9 @@
 """BPE encoding through a transducer lexicon of the corpus's frequent words, and decoding.
 
-Spark counts all words. The frequent ones are merged once and compiled with their ids into a
-lexicon, which every executor fetches once and memory-maps. Any other word is merged exactly, so
-the lexicon changes the speed and never the ids. Encoding needs no shuffle.
+Spark counts all words, without the capitals and closing marks that the tokenizer would take off.
+The frequent ones are merged once and compiled with their ids into a lexicon, which every executor
+fetches once and memory-maps. Any other word is merged exactly, so the lexicon changes the speed and
+never the ids. Encoding needs no shuffle.
 
 A null or blank text has no ids and decodes to the empty text. Rows are encoded one by one, so ids
 may be null and repeated rows stay repeated. The text of a special token becomes that token.
@@ -10,7 +11,7 @@ may be null and repeated rows stay repeated. The text of a special token becomes
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -47,7 +48,8 @@ class BpeCodec:
         spark = docs.sparkSession
         vocabulary = Vocabulary(Path(tokenizer).read_text(encoding="utf-8"))
         with scratch_scope():
-            recurring = checkpoint_columnar(word_counts(docs).where(F.col("count") > 1))
+            counts = word_counts(docs, fold=vocabulary.fold)
+            recurring = checkpoint_columnar(counts.where(F.col("count") > 1))
             words = most_frequent(recurring, lexicon_words)["word"]
         lexicon = compile_lexicon(words, vocabulary.encode_words(words))
         return cls(spark.sparkContext.broadcast(vocabulary), ship_file(spark, "lexicon", lexicon))
@@ -79,10 +81,20 @@ class BpeCodec:
         return F.arrow_udf(decode_lists, "string")(token_ids)
 
     def _encode(self, texts: pa.StringArray) -> pa.ListArray:
-        words, n_words = split_words(texts)
-        coded = words.dictionary_encode()
-        is_listed, listed = Lexicon(SparkFiles.get(self.lexicon_file)).lookup(coded.dictionary)
-        unseen = self.vocabulary.value.encode_words(coded.dictionary.filter(~is_listed))
-        places = np.where(is_listed, is_listed.cumsum(), len(listed) + (~is_listed).cumsum()) - 1
-        ids = pa.concat_arrays([listed, unseen]).take(places[coded.indices.to_numpy()])
-        return ragged.join_lists(ids, n_words)
+        return _once_each(self._encode_words, *split_words(texts))
+
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        return _once_each(self._encode_folded, *self.vocabulary.value.fold(words))
+
+    def _encode_folded(self, words: pa.StringArray) -> pa.ListArray:
+        is_listed, listed = Lexicon(SparkFiles.get(self.lexicon_file)).lookup(words)
+        unseen = self.vocabulary.value.encode_words(words.filter(~is_listed))
+        return ragged.interleave(is_listed, listed, unseen)
+
+
+def _once_each(
+    encode: Callable[[pa.StringArray], pa.ListArray], parts: pa.StringArray, counts: np.ndarray
+) -> pa.ListArray:
+    """The ids of every ``count`` successive ``parts``. Equal parts are encoded once."""
+    coded = parts.dictionary_encode()
+    return ragged.join_lists(encode(coded.dictionary).take(coded.indices), counts)

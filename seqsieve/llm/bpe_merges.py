@@ -12,7 +12,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from seqsieve.llm import ragged
+from seqsieve.llm import plain_words, ragged
+from seqsieve.llm.words import Fold, unfolded
 
 # Byte-level pieces use lower code points only. From here on, one stands for a special token.
 FIRST_SPECIAL = 0x200
@@ -24,6 +25,8 @@ class Vocabulary:
 
     It must be a byte-level BPE that drops white space, marks the ends of words and has no decoder.
     Normalising and splitting are left to the file's own rules, so Unicode is treated the same.
+    Plain words skip those rules if a trial shows that the rules only fold them. Either way,
+    ``fold`` gives parts that have the same ids as their words.
     """
 
     def __init__(self, definition: str) -> None:
@@ -54,10 +57,13 @@ class Vocabulary:
         self.ranks = np.argsort(pairs).astype(np.int32)
         self.pairs = pairs[self.ranks]
 
+        self.byte_letters = self._try_plain_words()
+        self.fold: Fold = unfolded if self.byte_letters is None else plain_words.fold
+
     def encode_words(self, words: pa.StringArray) -> pa.ListArray:
         """The ids of each word as it stands in a text, with its capitals and punctuation."""
         portions = ragged.portions(pc.binary_length(words).to_numpy(), MERGE_BYTES_AT_ONCE)
-        encoded = [self._encode(words[portion].to_pylist()) for portion in portions]
+        encoded = [self._encode(words[portion]) for portion in portions]
         return pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
 
     def spell(self, lists: pa.ListArray) -> pa.StringArray:
@@ -67,18 +73,42 @@ class Vocabulary:
         tokens = self.tokens.take(ids[known])
         return pc.binary_join(ragged.to_lists(tokens, ragged.sums(known, counts.to_numpy())), " ")
 
-    def _encode(self, words: list[str]) -> pa.ListArray:
+    def _try_plain_words(self) -> np.ndarray | None:
+        """The letter that stands for each byte of a folded word; None if the rules do not fold."""
+        letters = "".join(re.findall(plain_words.LETTER, "".join(map(chr, range(256)))))
+        folded = letters.lower()
+        [(piece, _)] = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(folded)
+        could_be_plain = re.compile(f"{plain_words.LETTER}*[{plain_words.MARKS}]?").fullmatch
+        if any(map(could_be_plain, self.specials)) or any(
+            list(self._pieces(letters + mark)) != [piece, mark] for mark in plain_words.MARKS
+        ):
+            return None
+        byte_letters = np.zeros(256, dtype=np.uint32)
+        byte_letters[list(folded.encode())] = list(map(ord, piece))
+        return byte_letters
+
+    def _encode(self, words: pa.StringArray) -> pa.ListArray:
+        if self.byte_letters is None:
+            return self._encode_by_rules(words)
+        is_piece = plain_words.is_folded(words)
+        data, lengths = ragged.from_strings(words.filter(is_piece))
+        direct = self._encode_pieces(self.byte_letters[data], lengths)
+        return ragged.interleave(is_piece, direct, self._encode_by_rules(words.filter(~is_piece)))
+
+    def _encode_by_rules(self, words: pa.StringArray) -> pa.ListArray:
         pieces, ends = [], [0]
-        for word in words:
+        for word in words.to_pylist():
             pieces += self._pieces(word)
             ends.append(len(pieces))
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         letters = np.frombuffer("".join(pieces).encode("utf-32-le"), "<u4")
+        return ragged.join_lists(self._encode_pieces(letters, lengths), np.diff(ends))
+
+    def _encode_pieces(self, letters: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
         symbols, last = self.inner_ids[letters], ragged.offsets(lengths)[1:] - 1
         symbols[last] = self.final_ids[letters[last]]
         survives = self._merge(symbols, lengths)
-        counts = ragged.sums(survives, ragged.sums(lengths, np.diff(ends)))
-        return ragged.to_lists(symbols[survives], counts)
+        return ragged.to_lists(symbols[survives], ragged.sums(survives, lengths))
 
     def _pieces(self, word: str) -> Iterator[str]:
         for part in self.special_pattern.split(word):

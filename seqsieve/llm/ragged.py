@@ -57,6 +57,12 @@ def join_lists(lists: pa.Array, counts: np.ndarray) -> pa.ListArray:
     return to_lists(lists.flatten(), sums(lists.value_lengths().to_numpy(), counts))
 
 
+def interleave(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The values of ``first`` in the places where ``is_first``, and of ``second`` in the others."""
+    places = np.where(is_first, is_first.cumsum(), len(first) + (~is_first).cumsum()) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
 def to_binary(data: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
     """An Arrow column in which each value holds the bytes of ``count`` items of ``data``."""
     bounds = pa.array(offsets(counts) * data.itemsize, pa.int32())

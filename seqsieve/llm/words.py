@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,9 @@ MAX_LISTED_BYTES = 64
 TALLY_ENTRIES = 2**19
 TALLY_PORTION_BYTES = 2**22
 
+# Turns words into parts that have fewer spellings, and says how many parts each word has.
+Fold = Callable[[pa.StringArray], tuple[pa.StringArray, np.ndarray]]
+
 
 def count_words(text: str) -> Column:
     """The number of words in a column of texts; 0 for null."""
@@ -36,6 +38,11 @@ def split_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     return words.filter(filled), ragged.sums(filled, parts.value_lengths().to_numpy())
 
 
+def unfolded(words: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """The ``Fold`` that leaves every word as it is."""
+    return words, np.ones(len(words), dtype=np.int64)
+
+
 class Tally:
     """The distinct strings that a task has met, in order of appearance, with their counts."""
 
@@ -58,24 +65,33 @@ class Tally:
         self.values, self.counts = self.values.take(places), self.counts[places]
 
 
-def word_counts(docs: DataFrame, lower_case: bool = False) -> DataFrame:
+def word_counts(docs: DataFrame, lower_case: bool = False, fold: Fold = unfolded) -> DataFrame:
     """``word, count`` over all texts. Each task adds up its own words before the shuffle."""
     ship_package(docs.sparkSession)
     partial_counts = docs.select(F.col("text").cast("string")).mapInArrow(
-        partial(_tally_words, lower_case=lower_case), "word string, count bigint"
+        lambda batches: (_part_counts(tally, fold) for tally in _tallies(batches, lower_case)),
+        "word string, count bigint",
     )
     return partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _tally_words(batches: Iterator[pa.RecordBatch], lower_case: bool) -> Iterator[pa.RecordBatch]:
+def _tallies(batches: Iterator[pa.RecordBatch], lower_case: bool) -> Iterator[Tally]:
     tally = Tally()
     for batch in batches:
         for texts in text_portions(batch["text"], TALLY_PORTION_BYTES):
             tally.add(split_words(pc.ascii_lower(texts) if lower_case else texts)[0])
             if len(tally.values) > TALLY_ENTRIES:
-                yield pa.record_batch({"word": tally.values, "count": tally.counts})
+                yield tally
                 tally = Tally()
-    yield pa.record_batch({"word": tally.values, "count": tally.counts})
+    yield tally
+
+
+def _part_counts(tally: Tally, fold: Fold) -> pa.RecordBatch:
+    parts, n_parts = fold(tally.values)
+    coded = parts.dictionary_encode()
+    counts = np.zeros(len(coded.dictionary), dtype=np.int64)
+    np.add.at(counts, coded.indices.to_numpy(), np.repeat(tally.counts, n_parts))
+    return pa.record_batch({"word": coded.dictionary, "count": counts})
 
 
 def most_frequent(counts: DataFrame, limit: int) -> pa.RecordBatch:

@@ -1,4 +1,5 @@
 import hashlib
+import json
 import random
 from itertools import product
 
@@ -65,6 +66,41 @@ def test_merging_equals_the_library_on_any_text(library, vocabulary, text):
     assert vocabulary.encode_words(words).flatten().to_pylist() == library.encode(text).ids
 
 
+def folded_ids(vocabulary, text):
+    parts, _ = vocabulary.fold(split_words(pa.array([text]))[0])
+    return vocabulary.encode_words(parts).flatten().to_pylist()
+
+
+def test_only_plain_words_are_folded(vocabulary):
+    parts, n_parts = vocabulary.fold(pa.array(["Été,", "IT'S", "So", "?", "No..", "ß!"]))
+    assert parts.to_pylist() == ["été", ",", "IT'S", "so", "?", "No..", "ß", "!"]
+    assert n_parts.tolist() == [2, 1, 1, 1, 1, 2]
+
+
+def test_folding_keeps_the_ids_around_every_latin_character(library, vocabulary):
+    # A small j composes with the caron that follows it, and a capital one does not.
+    frames = ["{}", "{}.", "A{}b,", "J{}", "{}\u030c", "x.{}", "x{}!"]
+    text = " ".join(frame.format(chr(point)) for point in range(0x370) for frame in frames)
+    assert folded_ids(vocabulary, text) == library.encode(text).ids
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.text("aJÉßÿ×'s1.,!\u030c "))
+def test_folding_keeps_the_ids_of_any_text(library, vocabulary, text):
+    assert folded_ids(vocabulary, text) == library.encode(text).ids
+
+
+@pytest.mark.parametrize("change", ["keeps capitals", "has a plain special token"])
+def test_words_are_not_folded_where_the_rules_differ(library, change):
+    definition = json.loads(library.to_str())
+    if change == "keeps capitals":
+        definition["normalizer"] = None
+    else:
+        definition["added_tokens"] += [definition["added_tokens"][0] | {"content": "END"}]
+    changed, text = Tokenizer.from_str(json.dumps(definition)), "The END, the end. Été"
+    assert folded_ids(Vocabulary(changed.to_str()), text) == changed.encode(text).ids
+
+
 def test_spelling_skips_null_and_unknown_ids(vocabulary):
     lists = pa.array([None, [], [0, None, -1, 10**6, 1]], ID_LISTS)
     assert vocabulary.spell(lists).to_pylist() == ["", "", '! "']
