@@ -21,7 +21,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqsieve.functions.numbers import floor_div
 from seqsieve.llm import exchange, ragged
 from seqsieve.llm.texts import text_portions
 from seqsieve.llm.words import TALLY_PORTION_BYTES, split_words
@@ -30,7 +29,10 @@ from seqsieve.llm.words import TALLY_PORTION_BYTES, split_words
 ENDINGS = 509
 FIRST_WORD = 1 + ENDINGS
 CELLS_AT_ONCE = 2**22
+# The contexts of this many units are shuffled as one row, and added up in one small matrix.
+BLOCK_UNITS = 64
 _COUNTS = "cell bigint, count bigint"
+_BLOCK_COUNTS = "block bigint, cells array<int>, counts array<int>"
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,11 @@ class WordClasses:
     of_unit: np.ndarray
     count: int
 
+    @property
+    def contexts(self) -> int:
+        """A unit has a context for each class after it, each before it, and its own repeats."""
+        return 2 * self.count + 1
+
     def units(self, words: pa.StringArray, places: np.ndarray | None = None) -> np.ndarray:
         """The unit of each word. Its place in a list that begins with ``self.words`` saves time."""
         places = places_in(words, self.words) if places is None else places
@@ -100,20 +107,15 @@ def _count_pairs(docs: DataFrame, classes: WordClasses) -> np.ndarray:
 def _exchange_at_once(
     docs: DataFrame, classes: WordClasses, pairs: np.ndarray, first_moving: int
 ) -> WordClasses:
-    shared, width = docs.sparkSession.sparkContext.broadcast(classes), 2 * classes.count + 1
+    shared = docs.sparkSession.sparkContext.broadcast(classes)
+
+    def choose(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _choose(block, shared.value, pairs)
+
     tallies = _texts(docs).mapInArrow(
-        lambda batches: _tally_contexts(batches, shared.value, first_moving), _COUNTS
-    )
-    moves = (
-        _summed(tallies)
-        .select(floor_div(F.col("cell"), width), F.struct(F.col("cell") % width, "count"))
-        .toDF("unit", "context")
-        .repartition("unit")
-        .groupBy("unit")
-        .agg(F.collect_list("context").alias("contexts"))
-        .mapInArrow(lambda batches: _choose(batches, shared.value, pairs), "unit bigint, to bigint")
-        .toArrow()
+        lambda batches: _tally_contexts(batches, shared.value, first_moving), _BLOCK_COUNTS
     )
+    moves = tallies.groupBy("block").applyInArrow(choose, "unit bigint, to bigint").toArrow()
     of_unit = classes.of_unit.copy()
     of_unit[moves["unit"].to_numpy()] = moves["to"].to_numpy()
     return replace(classes, of_unit=of_unit)
@@ -146,8 +148,8 @@ def _tally_pairs(batches: Iterator, classes: WordClasses) -> Iterator[pa.RecordB
 def _tally_contexts(
     batches: Iterator, classes: WordClasses, first_moving: int
 ) -> Iterator[pa.RecordBatch]:
-    """A moving unit has a cell for each class after it, each before it, and for its own repeats."""
-    width, held = 2 * classes.count + 1, []
+    """How often each moving unit has each context. Such a pair is a *cell*."""
+    width, held = classes.contexts, []
     for units in _chains(batches, classes):
         at = np.flatnonzero(units >= first_moving)
         own, following, preceding = units[at], units[at + 1], units[at - 1]
@@ -156,23 +158,29 @@ def _tally_contexts(
         cells = np.append(own * width + after, (own * width + before)[preceding != own])
         held.append(cells.astype(np.min_scalar_type(len(classes.of_unit) * width)))
         if sum(map(len, held)) >= CELLS_AT_ONCE:
-            yield _counted(held)
+            yield _counted(held, BLOCK_UNITS * width)
             held = []
     if held:
-        yield _counted(held)
-
-
-def _counted(cells: list[np.ndarray]) -> pa.RecordBatch:
-    distinct, counts = np.unique_counts(np.concatenate(cells))
-    return pa.record_batch({"cell": distinct.astype(np.int64), "count": counts})
-
-
-def _choose(batches: Iterator, classes: WordClasses, pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        cells, counts = (field.to_numpy() for field in batch["contexts"].flatten().flatten())
-        contexts = np.zeros((len(batch), 2 * classes.count + 1))
-        contexts[ragged.owners(batch["contexts"].value_lengths().to_numpy()), cells] = counts
-        after, before = np.hsplit(contexts[:, :-1], 2)
-        units = zip(classes.of_unit[batch["unit"].to_numpy()], after, before, contexts[:, -1])
-        chosen = [exchange.best_class(pairs, *unit) for unit in units]
-        yield pa.record_batch({"unit": batch["unit"], "to": np.array(chosen, dtype=np.int64)})
+        yield _counted(held, BLOCK_UNITS * width)
+
+
+def _counted(cells: list[np.ndarray], block_cells: int) -> pa.RecordBatch:
+    distinct, counts = np.unique(np.concatenate(cells), return_counts=True)
+    of_cell, within = np.divmod(distinct.astype(np.int64), block_cells)
+    blocks, sizes = np.unique(of_cell, return_counts=True)
+    lists = (ragged.to_lists(values.astype(np.int32), sizes) for values in (within, counts))
+    return pa.record_batch([blocks, *lists], ["block", "cells", "counts"])
+
+
+def _choose(block: Iterator, classes: WordClasses, pairs: np.ndarray) -> pa.RecordBatch:
+    """The best class for each unit of a block, whose tallies are streamed and never held."""
+    contexts = np.zeros((BLOCK_UNITS, classes.contexts))
+    for batch in block:
+        first_unit = batch["block"][0].as_py() * BLOCK_UNITS
+        cells, counts = (batch[name].flatten().to_numpy() for name in ("cells", "counts"))
+        contexts += np.bincount(cells, counts, contexts.size).reshape(contexts.shape)
+    seen = np.flatnonzero(contexts.any(axis=1))
+    after, before = np.hsplit(contexts[seen, :-1], 2)
+    units = zip(classes.of_unit[first_unit + seen], after, before, contexts[seen, -1], strict=True)
+    chosen = [exchange.best_class(pairs, *unit) for unit in units]
+    return pa.record_batch({"unit": first_unit + seen, "to": np.array(chosen, dtype=np.int64)})
