@@ -12,8 +12,9 @@ too. Clustering has two phases:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +24,14 @@ from pyspark.sql import functions as F
 
 from seqsieve.llm import exchange, ragged
 from seqsieve.llm.texts import text_portions
-from seqsieve.llm.words import TALLY_PORTION_BYTES, split_words
+from seqsieve.llm.words import split_words
 
 # A word's ending is its last two bytes, as a number modulo this prime.
 ENDINGS = 509
 FIRST_WORD = 1 + ENDINGS
 CELLS_AT_ONCE = 2**22
-# The contexts of this many units are shuffled as one row, and added up in one small matrix.
-BLOCK_UNITS = 64
-_COUNTS = "cell bigint, count bigint"
+# This many rows of a matrix of counts are shuffled as one value and added up together.
+BLOCK_ROWS = 64
 _BLOCK_COUNTS = "block bigint, cells array<int>, counts array<int>"
 
 
@@ -96,72 +96,94 @@ def ending_unit(word: Column) -> Column:
 
 
 def _count_pairs(docs: DataFrame, classes: WordClasses) -> np.ndarray:
-    shared = docs.sparkSession.sparkContext.broadcast(classes)
-    tallies = _texts(docs).mapInArrow(lambda batches: _tally_pairs(batches, shared.value), _COUNTS)
-    pairs = np.zeros(classes.count**2)
-    for batch in _summed(tallies).toArrow().to_batches():
-        pairs[batch["cell"].to_numpy()] = batch["count"].to_numpy()
-    return pairs.reshape(classes.count, classes.count)
+    def listed(rows: np.ndarray, counts: np.ndarray) -> pa.Array:
+        return ragged.to_lists(counts.ravel(), np.full(len(rows), counts.shape[1]))
+
+    found = _per_row(docs, classes, _pair_cells, classes.count, listed, "array<double>")
+    pairs = np.zeros((classes.count, classes.count))
+    for batch in found.to_batches():
+        counts = batch["value"].flatten().to_numpy()
+        pairs[batch["row"].to_numpy()] = counts.reshape(-1, classes.count)
+    return pairs
 
 
 def _exchange_at_once(
     docs: DataFrame, classes: WordClasses, pairs: np.ndarray, first_moving: int
 ) -> WordClasses:
-    shared = docs.sparkSession.sparkContext.broadcast(classes)
+    present = classes.of_unit
 
-    def choose(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _choose(block, shared.value, pairs)
+    def choose(units: np.ndarray, contexts: np.ndarray) -> pa.Array:
+        after, before = np.hsplit(contexts[:, :-1], 2)
+        cases = zip(present[units], after, before, contexts[:, -1], strict=True)
+        return pa.array([exchange.best_class(pairs, *case) for case in cases], pa.int64())
 
-    tallies = _texts(docs).mapInArrow(
-        lambda batches: _tally_contexts(batches, shared.value, first_moving), _BLOCK_COUNTS
-    )
-    moves = tallies.groupBy("block").applyInArrow(choose, "unit bigint, to bigint").toArrow()
-    of_unit = classes.of_unit.copy()
-    of_unit[moves["unit"].to_numpy()] = moves["to"].to_numpy()
+    cells = partial(_context_cells, first_moving=first_moving)
+    moves = _per_row(docs, classes, cells, classes.contexts, choose, "bigint")
+    of_unit = present.copy()
+    of_unit[moves["row"].to_numpy()] = moves["value"].to_numpy()
     return replace(classes, of_unit=of_unit)
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("text").cast("string"))
+def _pair_cells(classes: WordClasses, units: np.ndarray) -> np.ndarray:
+    chain = classes.of_unit[units]
+    return chain[:-1] * classes.count + chain[1:]
+
+
+def _context_cells(classes: WordClasses, units: np.ndarray, first_moving: int) -> np.ndarray:
+    at, width = np.flatnonzero(units >= first_moving), classes.contexts
+    own, following, preceding = units[at], units[at + 1], units[at - 1]
+    after = np.where(following == own, width - 1, classes.of_unit[following])
+    before = classes.count + classes.of_unit[preceding]
+    return np.append(own * width + after, (own * width + before)[preceding != own])
+
+
+def _per_row(
+    docs: DataFrame,
+    classes: WordClasses,
+    cells: Callable[[WordClasses, np.ndarray], np.ndarray],
+    width: int,
+    finish: Callable[[np.ndarray, np.ndarray], pa.Array],
+    returns: str,
+) -> pa.Table:
+    """Count the ``cells`` that the texts' units give, in a matrix of ``width`` columns.
 
+    Tasks ``finish`` the rows that have a count, and only the ``row, value`` so made are fetched.
+    """
+    shared, block_cells = docs.sparkSession.sparkContext.broadcast(classes), BLOCK_ROWS * width
 
-def _summed(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("cell").agg(F.sum("count").alias("count"))
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (cells(shared.value, units) for units in _chains(batches, shared.value))
+        return _tally_blocks(found, block_cells)
+
+    def add_up(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((BLOCK_ROWS, width))
+        for batch in block:
+            rows = batch["block"][0].as_py() * BLOCK_ROWS + np.arange(BLOCK_ROWS)
+            places, counts = (batch[name].flatten().to_numpy() for name in ("cells", "counts"))
+            totals += np.bincount(places, counts, block_cells).reshape(totals.shape)
+        seen = totals.any(axis=1)
+        yield pa.record_batch({"row": rows[seen], "value": finish(rows[seen], totals[seen])})
+
+    tallies = docs.select(F.col("text").cast("string")).mapInArrow(tally, _BLOCK_COUNTS)
+    return tallies.groupBy("block").applyInArrow(add_up, f"row bigint, value {returns}").toArrow()
 
 
 def _chains(batches: Iterator[pa.RecordBatch], classes: WordClasses) -> Iterator[np.ndarray]:
     for batch in batches:
-        for texts in text_portions(batch["text"], TALLY_PORTION_BYTES):
+        for texts in text_portions(batch["text"]):
             words, n_words = split_words(pc.ascii_lower(texts))
             yield chained(classes.units(words), n_words)
 
 
-def _tally_pairs(batches: Iterator, classes: WordClasses) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(classes.count**2, dtype=np.int64)
-    for units in _chains(batches, classes):
-        chain = classes.of_unit[units]
-        np.add.at(counts, chain[:-1] * classes.count + chain[1:], 1)
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells, "count": counts[cells]})
-
-
-def _tally_contexts(
-    batches: Iterator, classes: WordClasses, first_moving: int
-) -> Iterator[pa.RecordBatch]:
-    """How often each moving unit has each context. Such a pair is a *cell*."""
-    width, held = classes.contexts, []
-    for units in _chains(batches, classes):
-        at = np.flatnonzero(units >= first_moving)
-        own, following, preceding = units[at], units[at + 1], units[at - 1]
-        after = np.where(following == own, width - 1, classes.of_unit[following])
-        before = classes.count + classes.of_unit[preceding]
-        cells = np.append(own * width + after, (own * width + before)[preceding != own])
-        held.append(cells.astype(np.min_scalar_type(len(classes.of_unit) * width)))
+def _tally_blocks(found: Iterator[np.ndarray], block_cells: int) -> Iterator[pa.RecordBatch]:
+    held = []
+    for cells in found:
+        held.append(cells.astype(np.min_scalar_type(cells.max(initial=0))))
         if sum(map(len, held)) >= CELLS_AT_ONCE:
-            yield _counted(held, BLOCK_UNITS * width)
+            yield _counted(held, block_cells)
             held = []
     if held:
-        yield _counted(held, BLOCK_UNITS * width)
+        yield _counted(held, block_cells)
 
 
 def _counted(cells: list[np.ndarray], block_cells: int) -> pa.RecordBatch:
@@ -170,17 +192,3 @@ def _counted(cells: list[np.ndarray], block_cells: int) -> pa.RecordBatch:
     blocks, sizes = np.unique(of_cell, return_counts=True)
     lists = (ragged.to_lists(values.astype(np.int32), sizes) for values in (within, counts))
     return pa.record_batch([blocks, *lists], ["block", "cells", "counts"])
-
-
-def _choose(block: Iterator, classes: WordClasses, pairs: np.ndarray) -> pa.RecordBatch:
-    """The best class for each unit of a block, whose tallies are streamed and never held."""
-    contexts = np.zeros((BLOCK_UNITS, classes.contexts))
-    for batch in block:
-        first_unit = batch["block"][0].as_py() * BLOCK_UNITS
-        cells, counts = (batch[name].flatten().to_numpy() for name in ("cells", "counts"))
-        contexts += np.bincount(cells, counts, contexts.size).reshape(contexts.shape)
-    seen = np.flatnonzero(contexts.any(axis=1))
-    after, before = np.hsplit(contexts[seen, :-1], 2)
-    units = zip(classes.of_unit[first_unit + seen], after, before, contexts[seen, -1], strict=True)
-    chosen = [exchange.best_class(pairs, *unit) for unit in units]
-    return pa.record_batch({"unit": first_unit + seen, "to": np.array(chosen, dtype=np.int64)})
