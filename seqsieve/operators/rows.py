@@ -5,10 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqsieve.functions.tokens import tokenize
+from seqsieve.runtime import checkpoint_with
+
+TASK_ROWS_SETTING = "spark.seqsieve.rowsPerTask"
+DEFAULT_TASK_ROWS = 500_000
 
 
 def with_tokens(lines: DataFrame) -> DataFrame:
@@ -37,6 +41,21 @@ def deal_out(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), key)
 
 
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks to use all cores, and to sort or group ``row_count`` rows in fixed memory."""
+    per_task = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(row_count // per_task + 1, spark.sparkContext.defaultParallelism)
+
+
+def deal_by_count(rows: DataFrame, *keys: str) -> DataFrame:
+    """Store and count ``rows``, and partition them by ``keys`` over :func:`task_count` tasks.
+
+    Adaptive execution goes by compressed bytes, and rows of ids take many times that in memory.
+    """
+    stored, measured = checkpoint_with(rows, rows=F.count("*"))
+    return stored.repartition(task_count(rows.sparkSession, measured["rows"]), *keys)
+
+
 def fold_copies(rows: DataFrame, id_column: str, *content: str) -> DataFrame:
     """One row per distinct ``content``, with its smallest id and its number of ``copies``.
 

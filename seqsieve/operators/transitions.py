@@ -28,7 +28,7 @@ from seqsieve.operators.postings import (
     sequence_postings,
 )
 from seqsieve.operators.prefix_index import PrefixIndex
-from seqsieve.operators.rows import with_flags, with_hits, with_pinned
+from seqsieve.operators.rows import deal_by_count, task_count, with_flags, with_hits, with_pinned
 from seqsieve.runtime import checkpoint
 
 # A topic is crowded when more rows of a broadcast side have it than this. A shuffled join makes
@@ -108,6 +108,10 @@ class TransitionMatcher:
         This suits sequences too long to be one row. With ``fold``, one row may stand for several
         patterns.
         """
+        # Otherwise a join back to the sequences would inherit tasks sized for the pairs alone.
+        return self._match_by_crowding(offered, fold).repartition("seq_id")
+
+    def _match_by_crowding(self, offered: DataFrame, fold: bool) -> DataFrame:
         if self._profile.fan_out <= self._pattern_fan_out:
             return self._join(offered, self._wanted)
         ordinary, crowded = self._by_crowding
@@ -168,24 +172,30 @@ class TransitionMatcher:
         is_crowded = F.col("fan_out") > self._pattern_fan_out
         topics = Lookup.of(_per_topic(self._wanted, PATTERN_TOPIC).where(is_crowded)).rows
         has_crowded = F.count("fan_out").over(Window.partitionBy("pattern_id")) > 0
+        tasks = task_count(self._patterns.sparkSession, self._profile.rows)
         marked = checkpoint(
             self._wanted.withColumn("topic_hash", F.xxhash64(*PATTERN_TOPIC))
             .join(topics, "topic_hash", "left")
+            .drop("topic_hash")
+            .repartition(tasks, "pattern_id")
             .select(*self._wanted.columns, has_crowded.alias("has_crowded"))
         )
         return marked.where("NOT has_crowded"), marked.where("has_crowded")
 
 
 class _Profile(NamedTuple):
-    """One side's counted postings: their bytes, their topics, and the most rows on one topic."""
+    """One side's counted postings: their bytes, rows and topics, and the most rows on a topic."""
 
     size: int
+    rows: int
     topics: int
     fan_out: int
 
     @classmethod
     def of(cls, counted: DataFrame, topic: list[str]) -> _Profile:
-        totals = _per_topic(counted, topic).agg(F.sum("size"), F.count("*"), F.max("fan_out"))
+        totals = _per_topic(counted, topic).agg(
+            F.sum("size"), F.sum("fan_out"), F.count("*"), F.max("fan_out")
+        )
         return cls(*(total or 0 for total in totals.first()))
 
 
@@ -196,4 +206,6 @@ def _per_topic(counted: DataFrame, topic: list[str]) -> DataFrame:
 
 
 def _reaching_threshold(joined: DataFrame) -> DataFrame:
-    return cocounts(joined, "weight").where("matched").select("seq_id", "pattern_id", "weight")
+    shared = joined.select("seq_id", "pattern_id", "pattern_len", "weight", "pattern_postings")
+    pairs = cocounts(deal_by_count(shared, "seq_id"), "weight")
+    return pairs.where("matched").select("seq_id", "pattern_id", "weight")
