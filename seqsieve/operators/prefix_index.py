@@ -11,6 +11,9 @@ in exactly one *prefix* of that order. Two things follow.
   *node*. Hot topics come first, so that all their patterns fold into a few nodes.
 * The sum over ``i`` occurrences reaches the threshold only if the sequence has some topic at least
   ``threshold / i`` times. A sequence without repeats thus meets a pattern only at its rarest topic.
+
+Nodes and sequences also have a bit for each of their topics. The bits bound the sum from above,
+which rules out most of the remaining candidates inside the join that would make them.
 """
 
 from __future__ import annotations
@@ -19,10 +22,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqsieve.functions.arrays import window
+from seqsieve.functions.numbers import one_bit
 from seqsieve.functions.topics import match_threshold
-from seqsieve.operators.joins import Lookup
+from seqsieve.operators.joins import Lookup, row_bytes
 from seqsieve.operators.postings import PATTERN_TOPIC, same_topic
-from seqsieve.runtime import checkpoint
+from seqsieve.operators.rows import deal_by_count, task_count, with_pinned
+from seqsieve.runtime import checkpoint_with
 
 # Prefixes grow one occurrence at a time and then double, which keeps the index linear in size.
 PREFIX_ENDS = [*range(8), *(2**power for power in range(3, 31))]
@@ -38,33 +43,29 @@ class PrefixIndex:
     def __init__(self, wanted: DataFrame, fold: bool):
         shares = wanted.groupBy(*PATTERN_TOPIC).agg(F.count("*").alias("shared_by"))
         numbered = shares.withColumn("topic_id", F.monotonically_increasing_id())
-        self._topics = Lookup.of(numbered).rows
-        nodes = _nodes(wanted.join(self._topics, PATTERN_TOPIC), fold)
+        topics, measured = checkpoint_with(
+            numbered, size=F.sum(row_bytes(numbered)), postings=F.sum("shared_by")
+        )
+        self._topics = Lookup.of_stored(topics, measured["size"]).rows
+        tasks = task_count(wanted.sparkSession, measured["postings"])
+        by_pattern = wanted.join(self._topics, PATTERN_TOPIC).repartition(tasks, "pattern_id")
+        nodes = _nodes(by_pattern, fold).repartition(tasks, "pattern_id")
         self._members = Lookup.of(_node_topics(nodes)).rows
 
     def matches(self, offered: DataFrame) -> DataFrame:
         """``seq_id, pattern_id, weight`` for the sequence postings in ``offered``."""
-        held = checkpoint(
-            offered.join(self._topics, same_topic())
-            .repartition("seq_id")
-            .groupBy("seq_id", "topic_id")
-            .agg(F.count("*").alias("held"))
-            .withColumn("peak", F.max("held").over(Window.partitionBy("seq_id")))
-        )
-        entries = self._members.where(F.col("peak_needed").isNotNull()).select(
-            "node_id", "topic_id", "peak_needed", _level(F.col("peak_needed")).alias("level")
-        )
-        candidates = (
-            held.withColumn("level", F.explode(F.sequence(F.lit(0), _level(F.col("peak")))))
-            .join(entries, ["topic_id", "level"])
-            .where(F.col("peak") >= F.col("peak_needed"))
-            .select("seq_id", "node_id")
-            .distinct()
-        )
-        threshold = F.col("threshold")
+        held, own = checkpoint_with(self._held(offered), rows=F.count("*"))
+        candidates, asked = checkpoint_with(self._candidates(held), rows=F.sum("prefix_size"))
+        tasks = task_count(offered.sparkSession, own["rows"] + asked["rows"])
+        key, threshold = ["seq_id", "topic_id"], F.col("threshold")
         return (
-            candidates.join(self._members, "node_id")
-            .join(held.hint("merge"), ["seq_id", "topic_id"])
+            candidates.drop("prefix_size")
+            .repartition(tasks, "seq_id", "node_id")
+            .distinct()
+            .join(self._members, "node_id")
+            .repartition(tasks, *key)
+            .join(held.repartition(tasks, *key).hint("merge"), key)
+            .repartition(tasks, "seq_id")
             .groupBy("seq_id", "node_id", "pattern_id", "weight", "threshold")
             .agg(
                 F.sum(F.col("held") * F.col("in_parent")).alias("before"),
@@ -74,6 +75,29 @@ class PrefixIndex:
             .select("seq_id", "pattern_id", "weight")
         )
 
+    def _held(self, offered: DataFrame) -> DataFrame:
+        """How often each sequence has each indexed topic, with a summary of all that it has."""
+        met = offered.join(self._topics, same_topic()).select("seq_id", "topic_id")
+        counted = deal_by_count(met, "seq_id").groupBy(*met.columns).agg(F.count("*").alias("held"))
+        bit, sequence = _bit(F.col("topic_id")), Window.partitionBy("seq_id")
+        repeated_bit = F.when(F.col("held") > 1, bit).otherwise(0)
+        return counted.select(
+            "*",
+            F.max("held").over(sequence).alias("peak"),
+            F.bit_or(bit).over(sequence).alias("held_bits"),
+            F.bit_or(repeated_bit).over(sequence).alias("repeated_bits"),
+        )
+
+    def _candidates(self, held: DataFrame) -> DataFrame:
+        """The nodes at which each sequence might reach a threshold, possibly with repeats."""
+        entries = self._members.where(F.col("peak_needed").isNotNull())
+        return (
+            held.withColumn("level", F.explode(F.sequence(F.lit(0), _level(F.col("peak")))))
+            .join(entries.withColumn("level", _level(F.col("peak_needed"))), ["topic_id", "level"])
+            .where(_may_reach_threshold())
+            .select("seq_id", "node_id", "prefix_size")
+        )
+
 
 def _nodes(wanted: DataFrame, fold: bool) -> DataFrame:
     """One row per distinct threshold and prefix. ``parent_len`` is the previous prefix's length."""
@@ -99,7 +123,10 @@ def _nodes(wanted: DataFrame, fold: bool) -> DataFrame:
 
 def _node_topics(nodes: DataFrame) -> DataFrame:
     """One row per node and topic. Topics that the node adds to its parent have ``peak_needed``."""
-    node = ["node_id", "pattern_id", "weight", "threshold"]
+    node = ["node_id", "pattern_id", "weight", "threshold", "prefix_size", "prefix_bits"]
+    no_bits = F.lit(0).cast("long")
+    bits = F.aggregate("prefix", no_bits, lambda so_far, topic: so_far.bitwiseOR(_bit(topic)))
+    nodes = with_pinned(nodes.withColumn("prefix_size", F.size("prefix")), "prefix_bits", bits)
     in_parent = F.col("at") < F.col("parent_len")
     peak_needed = F.ceil(F.col("threshold") / (F.col("at") + 1))
     return (
@@ -113,6 +140,19 @@ def _node_topics(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _bit(topic_id: Column) -> Column:
+    return one_bit(F.xxhash64(topic_id))
+
+
+def _may_reach_threshold() -> Column:
+    """Whether the prefix's occurrences that a sequence may have could add up to the threshold."""
+    bits = F.col("prefix_bits")
+    lacking = F.bit_count(bits.bitwiseAND(F.bitwise_not("held_bits")))
+    most = F.when(bits.bitwiseAND(F.col("repeated_bits")) != 0, F.col("peak")).otherwise(1)
+    could_add_up = (F.col("prefix_size") - lacking) * most >= F.col("threshold")
+    return (most >= F.col("peak_needed")) & could_add_up
+
+
 def _level(repeats: Column) -> Column:
     """A coarse class of a repeat count, so that most of the repeat test is part of the join key."""
     return F.ceil(F.log2(repeats)).cast("int")

@@ -68,3 +68,11 @@ def test_more_pairs_are_added_up_in_more_tasks(spark, configure, movement, count
     flags = matcher.flag(sequences_of(spark, lines)).select("matched")
     assert movement.run(flags) == {(True,): count}
     assert movement.most_tasks() >= count / 1000
+
+
+def test_crowded_patterns_are_not_paired_with_sequences_that_lack_a_topic(spark, movement):
+    patterns = patterns_of(spark, [f"x{i},y,z{j}" for i in range(40) for j in range(40)])
+    lines = ["x0,y,z1", *(numbered("x#,y", 40) + numbered("y,z#", 40)) * 25]
+    found = TransitionMatcher(patterns, Strategy.SHUFFLE).pairs(sequences_of(spark, lines))
+    assert movement.run(found) == bag([(0, 1)])
+    assert movement.largest_shuffle() < 10_000
