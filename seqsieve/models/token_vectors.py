@@ -5,17 +5,23 @@ Two tokens are alike when the same tokens come before and after them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from seqsieve.mining.flow import transition_counts
 from seqsieve.operators.joins import Lookup
-from seqsieve.operators.rows import deal_out
-from seqsieve.runtime import checkpoint
+from seqsieve.operators.ordering import with_sum_before
+from seqsieve.operators.rows import task_count
+from seqsieve.runtime import checkpoint, checkpoint_with, ship_package
 
 VISITS = 512
 SHORTLISTED_PER_NEIGHBOUR = 2
 
+_ENDS = ("token", "neighbour")
+
 
 def learn_vectors(sequences: DataFrame) -> DataFrame:
     """A sparse vector of length 1 for every token that has a context, one row per component.
@@ -55,52 +61,130 @@ def nearest_tokens(vectors: DataFrame, count: int = 5, visits: int = VISITS) ->
     token shares out its ``visits`` among its contexts by squared weight, and in each visits the
     tokens that weigh most there. The tests hold its recall to 0.95; more visits raise it.
     """
-    vectors = checkpoint(vectors)
-    shortlist = _best(_partial_cosines(vectors, visits), count * SHORTLISTED_PER_NEIGHBOUR)
-    nearest = _best(_cosines(vectors, shortlist), count)
-    tokens = vectors.select("token", "support").distinct()
-    return tokens.join(nearest.hint("merge"), "token", "left").select(
+    spark = vectors.sparkSession
+    vectors, measured = checkpoint_with(vectors, rows=F.count("*"))
+    tokens = _numbered_tokens(vectors)
+    names = Lookup.of_stored(tokens.select("token", "number")).rows
+    components = checkpoint(
+        vectors.join(names, "token").select(F.col("number").alias("token"), "context", "weight")
+    )
+    tasks = task_count(spark, measured["rows"])
+    visited = _partial_cosines(components, visits, tasks, tokens.count())
+    shortlist = _best(visited, count * SHORTLISTED_PER_NEIGHBOUR)
+    nearest = _best(_cosines(components, _unordered(shortlist, tokens), tasks), count)
+    named = nearest.withColumnsRenamed({"token": "number", "neighbour": "other"}).join(
+        names.toDF("neighbour", "other"), "other"
+    )
+    return tokens.join(named.hint("merge"), "number", "left").select(
         "token", "place", "neighbour", "similarity", "support"
     )
 
 
-def _partial_cosines(vectors: DataFrame, visits: int) -> DataFrame:
-    """The part of each visited pair's cosine that its visited contexts make up."""
-    # Spark applies the limit on the rank before the shuffle, so a hot context arrives short.
+def _numbered_tokens(vectors: DataFrame) -> DataFrame:
+    """``token, support``, the ``size`` of its vector, and a ``number`` that sorts as it does."""
+    tokens = checkpoint(vectors.groupBy("token", "support").agg(F.count("*").alias("size")))
+    numbered = with_sum_before(tokens, "number", F.lit(1), [], ["token"])
+    narrowest = "int" if tokens.count() < 2**31 else "long"
+    return checkpoint(numbered.withColumn("number", F.col("number").cast(narrowest)))
+
+
+def _partial_cosines(vectors: DataFrame, visits: int, tasks: int, token_count: int) -> DataFrame:
+    """The part of each visited pair's cosine that its visited contexts make up.
+
+    A token's visits to one context travel as two plain arrays, and become rows only in the task
+    that adds them up.
+    """
+    by_context = vectors.repartition(tasks, "context")
     heaviest_first = Window.partitionBy("context").orderBy(F.desc("weight"), "token")
-    host = F.struct("rank", "token", "support", "weight")
+    host = F.struct("rank", "token", F.col("weight").cast("float").alias("weight"))
     hosts = (
-        vectors.withColumn("rank", F.row_number().over(heaviest_first))
+        by_context.withColumn("rank", F.row_number().over(heaviest_first))
         .where(F.col("rank") <= visits + 1)
         .groupBy("context")
         .agg(F.sort_array(F.collect_list(host)).alias("hosts"))
+        .select("context", F.col("hosts.token").alias("hosts"), F.col("hosts.weight").alias("own"))
     )
     share = F.ceil(visits * F.col("weight") ** 2).cast("int") + 1
     return (
-        deal_out(vectors, "token")
-        .join(Lookup.of(hosts).rows, "context")
-        .withColumn("host", F.explode(F.slice("hosts", 1, share)))
-        .where(F.col("host.token") != F.col("token"))
-        .groupBy("token", F.col("host.token").alias("neighbour"))
-        .agg(
-            F.sum(F.col("weight") * F.col("host.weight")).cast("float").alias("similarity"),
-            F.bool_or(F.col("support") <= F.col("host.support")).alias("is_rarer"),
+        by_context.join(hosts.hint("shuffle_hash"), "context")
+        .select(
+            "token",
+            "weight",
+            F.slice("hosts", 1, share).alias("neighbour"),
+            F.slice("own", 1, share).alias("other_weight"),
         )
+        .repartition(task_count(vectors.sparkSession, token_count * visits), "token")
+        .select("token", "weight", F.inline(F.arrays_zip("neighbour", "other_weight")))
+        .where(F.col("neighbour") != F.col("token"))
+        .groupBy("token", "neighbour")
+        .agg(F.sum(F.col("weight") * F.col("other_weight")).cast("float").alias("similarity"))
+    )
+
+
+def _unordered(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Each pair once, as its ``shorter`` and ``longer`` vector, with the ``askers`` among them."""
+    sizes = Lookup.of_stored(tokens.select("number", "size")).rows
+    ends = [F.struct(F.col(f"{end}_size").alias("size"), F.col(end).alias("id")) for end in _ENDS]
+    for end in _ENDS:
+        pairs = pairs.join(sizes.toDF(end, f"{end}_size"), end)
+    return pairs.groupBy(
+        F.least(*ends).id.alias("shorter"), F.greatest(*ends).id.alias("longer")
+    ).agg(
+        F.array_distinct(F.array(F.min("token"), F.max("token"))).alias("askers"),
+        F.min(F.least("token_size", "neighbour_size")).alias("size"),
     )
 
 
-def _cosines(vectors: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The whole cosine of each pair, summed over the contexts of its rarer token."""
-    ends = F.when(F.col("is_rarer"), F.array("token", "neighbour"))
-    ends = ends.otherwise(F.array("neighbour", "token"))
-    components = Lookup.of_stored(vectors.select("token", "context", "weight")).rows
+def _cosines(vectors: DataFrame, pairs: DataFrame, tasks: int) -> DataFrame:
+    """The whole cosine of each pair. The shorter vector travels, packed, to the longer one."""
+    spark = vectors.sparkSession
+    ship_package(spark)
+    pairs, measured = checkpoint_with(pairs, size=F.sum("size"))
+    blocks = max(task_count(spark, measured["size"]), tasks)
+    packed = (
+        vectors.repartition(tasks, "token")
+        .groupBy("token")
+        .agg(F.collect_list(F.struct("context", "weight")).alias("vector"))
+        .select("token", "vector.context", "vector.weight")
+    )
+
+    def by_block(rows: DataFrame) -> GroupedData:
+        block = F.pmod("longer", F.lit(blocks))
+        return rows.withColumn("block", block).repartition(blocks, "block").groupBy("block")
+
+    sent = packed.toDF("shorter", "context", "weight").hint("shuffle_hash")
+    asked = by_block(pairs.drop("size").repartition(tasks, "shorter").join(sent, "shorter"))
+    schema = pairs.select("shorter", "longer", "askers", F.lit(0.0).alias("similarity")).schema
+    kept = by_block(packed.toDF("longer", "context", "weight"))
+    other_end = F.when(F.col("token") == F.col("shorter"), F.col("longer"))
     return (
-        pairs.select("token", "neighbour", ends[0].alias("rarer"), ends[1].alias("commoner"))
-        .join(components.toDF("rarer", "context", "weight"), "rarer")
-        .join(components.toDF("commoner", "context", "other_weight"), ["commoner", "context"])
-        .groupBy("token", "neighbour")
-        .agg(F.round(F.sum(F.col("weight") * F.col("other_weight")), 5).alias("similarity"))
+        asked.cogroup(kept)
+        .applyInArrow(_dot_products, schema)
+        .withColumn("token", F.explode("askers"))
+        .withColumn("neighbour", other_end.otherwise(F.col("shorter")))
+        .select(*_ENDS, F.round("similarity", 5).alias("similarity"))
+    )
+
+
+def _dot_products(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
+    """The product of the vector that each pair brings with that of its ``longer`` token."""
+    result = pairs.select(["shorter", "longer", "askers"])
+    if not pairs.num_rows:
+        return result.append_column("similarity", pa.array([], pa.float64()))
+
+    def components(rows: pa.Table, weight: str) -> pa.Table:
+        row = pc.list_parent_indices(rows["context"].combine_chunks())
+        flat = (pc.list_flatten(rows[name]) for name in ("context", "weight"))
+        columns = [row, rows["longer"].take(row), *flat]
+        return pa.table(columns, ["row", "longer", "context", weight])
+
+    theirs = components(vectors, "theirs").drop_columns("row")
+    shared = components(pairs, "ours").join(
+        theirs, ["longer", "context"], join_type="inner", use_threads=False
     )
+    products = shared["ours"].to_numpy() * shared["theirs"].to_numpy()
+    sums = np.bincount(shared["row"].to_numpy(), products, pairs.num_rows)
+    return result.append_column("similarity", pa.array(sums, pa.float64()))
 
 
 def _best(pairs: DataFrame, count: int) -> DataFrame:

@@ -3,6 +3,8 @@
 import pytest
 
 from seqsieve import Strategy, TransitionMatcher
+from seqsieve.models.token_vectors import learn_vectors, nearest_tokens
+from seqsieve.operators.joins import BROADCAST_SETTING
 from seqsieve.operators.rows import TASK_ROWS_SETTING
 from tests.support import bag, patterns_of, sequences_of, table
 
@@ -76,3 +78,11 @@ def test_crowded_patterns_are_not_paired_with_sequences_that_lack_a_topic(spark,
     found = TransitionMatcher(patterns, Strategy.SHUFFLE).pairs(sequences_of(spark, lines))
     assert movement.run(found) == bag([(0, 1)])
     assert movement.largest_shuffle() < 10_000
+
+
+def test_token_neighbours_shuffle_no_more_rows_than_components(spark, configure, movement):
+    configure({BROADCAST_SETTING: "0"})
+    lines = [f"a{i},b{j}" for i in range(20) for j in range(100)]
+    nearest = nearest_tokens(learn_vectors(sequences_of(spark, lines)))
+    assert movement.run(nearest.select("similarity")) == {(1.0,): 5 * 120}
+    assert movement.largest_shuffle() <= 2 * len(lines)
