@@ -8,7 +8,7 @@ length, and each is filed under a few short windows of itself, its *anchors*.
 2. The stretches so proposed are joined with the whole needles.
 
 No body is ever paired with a needle that it does not contain, and the work per body does not
-depend on the number of needles.
+depend on the number of needles. Short needles that are too many to broadcast skip the first join.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqsieve.functions.arrays import integers, literal, window
@@ -29,6 +29,7 @@ from seqsieve.runtime import checkpoint_with
 
 ANCHOR_ROW_BYTES = 96
 MAX_ANCHOR_WIDTH = 64
+MAX_SHORT_NEEDLE = 7
 STRIDE_DIVISOR = 4
 TIER_BITS = 5
 TIERS_TYPE = "array<struct<number:bigint,shortest:int,longest:int,width:int,stride:int>>"
@@ -88,12 +89,11 @@ class NeedleIndex:
         )
         self.longest: int = max(measured["lengths"], default=0)
         tiers = unit.tiers_for(measured["lengths"])
-        if len(tiers) < 2 or fits_broadcast(needles.sparkSession, measured["size"]):
-            groups = [(tiers, measured["size"])]
+        if not tiers or fits_broadcast(needles.sparkSession, measured["size"]):
+            self._groups = [_TierGroup(self.needles, unit, tiers, measured["size"])]
         else:
             size_by_length = dict(self.needles.groupBy(length).agg(size).collect())
-            groups = _small_and_large(needles.sparkSession, tiers, size_by_length)
-        self._groups = [_TierGroup(self.needles, unit, *group) for group in groups]
+            self._groups = _groups_by_size(self.needles, unit, tiers, size_by_length)
 
     def search(self, bodies: DataFrame, keep_body: bool = False) -> DataFrame:
         """Every occurrence in ``bodies`` (``seq_id``, ``body``), overlapping ones included.
@@ -105,10 +105,10 @@ class NeedleIndex:
         return reduce(DataFrame.unionByName, found)
 
 
-def _small_and_large(
-    spark: SparkSession, tiers: list[Tier], size_by_length: dict[int, int]
-) -> list[tuple[list[Tier], int]]:
-    """The smallest tiers that fit in one broadcast, and the others, each with their bytes."""
+def _groups_by_size(
+    needles: DataFrame, unit: Unit, tiers: list[Tier], size_by_length: dict[int, int]
+) -> list[_TierGroup | _ShortGroup]:
+    """The smallest tiers that fit in one broadcast, and of the others the long and the short."""
 
     def size_of(*chosen: Tier) -> int:
         return sum(
@@ -117,10 +117,45 @@ def _small_and_large(
             if any(tier.shortest <= length <= tier.longest for tier in chosen)
         )
 
-    small, large = [], []
+    small, short, long = [], [], []
     for tier in sorted(tiers, key=size_of):
-        (small if fits_broadcast(spark, size_of(*small, tier)) else large).append(tier)
-    return [(group, size_of(*group)) for group in (small, large) if group]
+        if fits_broadcast(needles.sparkSession, size_of(*small, tier)):
+            small.append(tier)
+        else:
+            (short if tier.longest <= MAX_SHORT_NEEDLE else long).append(tier)
+    groups = [_TierGroup(needles, unit, group, size_of(*group)) for group in (small, long) if group]
+    lengths = [n for tier in short for n in size_by_length if tier.shortest <= n <= tier.longest]
+    return [*groups, _ShortGroup(needles, unit, sorted(lengths))] if short else groups
+
+
+class _ShortGroup:
+    """One join for needles of a few short ``lengths`` that are too many to broadcast.
+
+    Among so many, nearly every narrow window would open some needle. So each is its own anchor,
+    and a stretch of a body is shuffled only if a filter of the whole needles lets it pass.
+    """
+
+    def __init__(self, needles: DataFrame, unit: Unit, lengths: list[int]):
+        self._unit = unit
+        self._lengths = lengths
+        own = needles.where(unit.length(F.col("needle")).isin(lengths))
+        self._needles = own.withColumn("anchor", F.xxhash64("needle"))
+        self._filter = KeyFilter(self._needles, F.col("anchor"), own.count())
+
+    def search(self, bodies: DataFrame, keep_body: bool) -> DataFrame:
+        body, length, unit = F.col("body"), F.col("needle_len"), self._unit
+        stretch = unit.window(body, F.col("start_pos"), length)
+        sized = bodies.withColumn("needle_len", F.explode(F.lit(self._lengths)))
+        probes = sized.withColumn("start_pos", F.explode(integers(0, unit.length(body) - length)))
+        found = (
+            self._filter.thin(probes, F.xxhash64(stretch))
+            .withColumn("stretch", stretch)
+            .withColumn("anchor", F.xxhash64("stretch"))
+            .join(self._needles.hint("merge"), "anchor")
+            .where(F.col("stretch").between(F.col("needle"), F.col("needle")))
+            .drop("anchor", "stretch")
+        )
+        return rejoin(found, bodies) if keep_body else found.drop("body")
 
 
 class _TierGroup:
@@ -129,7 +164,6 @@ class _TierGroup:
     def __init__(self, needles: DataFrame, unit: Unit, tiers: list[Tier], size: int):
         self._unit = unit
         self._tiers = literal([tier._asdict() for tier in tiers], TIERS_TYPE)
-        self._most_anchors = size // ANCHOR_ROW_BYTES
         tiered = (
             needles.withColumn("tier", F.explode(self._tiers))
             .withColumn("needle_len", unit.length(F.col("needle")))
@@ -142,6 +176,9 @@ class _TierGroup:
             .agg(F.collect_set(F.struct("lead", "needle_len")).alias("shapes"))
         )
         self._anchors = Lookup.of(anchors, at_most=size)
+        if not self._anchors.is_broadcast:
+            stored = self._anchors.rows
+            self._filter = KeyFilter(stored, F.col("anchor"), stored.count())
         self._needles = Lookup.of(tiered.select(*needles.columns), at_most=size)
 
     def search(self, bodies: DataFrame, keep_body: bool) -> DataFrame:
@@ -166,10 +203,9 @@ class _TierGroup:
             nearby, start = body, F.col("start_pos")
         else:
             # A probe takes along just the part of its body that a needle of its tier can reach.
-            anchors = KeyFilter(self._anchors.rows, F.col("anchor"), self._most_anchors)
             origin = F.col("origin")
             probes = (
-                anchors.thin(probes, F.col("anchor"))
+                self._filter.thin(probes, F.col("anchor"))
                 .withColumn("origin", F.greatest(place + 1 - F.col("tier.stride"), F.lit(0)))
                 .withColumn("reach", place - origin + F.col("tier.longest"))
                 .withColumn("nearby", unit.window(body, origin, F.col("reach")))

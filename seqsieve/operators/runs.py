@@ -9,7 +9,9 @@ from seqsieve.functions.arrays import after, integers, window
 from seqsieve.functions.tokens import fenced, join_tokens
 from seqsieve.operators.anchors import TOKENS, NeedleIndex
 from seqsieve.operators.inline_needles import contains_listed
-from seqsieve.operators.rows import fold_copies, unfold_copies, with_flags
+from seqsieve.operators.key_filter import KeyFilter
+from seqsieve.operators.rows import fold_copies, with_flags
+from seqsieve.runtime import checkpoint_with
 
 
 class RunFinder:
@@ -186,8 +188,14 @@ def containers(sequences: DataFrame) -> DataFrame:
         .groupBy(F.col("inner_id").alias("pattern_id"))
         .agg(F.min("outer_id").alias("container_id"))
     )
-    return (
-        unfold_copies(as_patterns, finder.patterns, smallest)
-        .where(F.col("container_id").isNotNull())
-        .select(F.col("pattern_id").alias("seq_id"), "container_id")
+    contained = _join_few(finder.patterns, smallest, "pattern_id").select("tokens", "container_id")
+    return _join_few(as_patterns, contained, "tokens").select(
+        F.col("pattern_id").alias("seq_id"), "container_id"
     )
+
+
+def _join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """An inner join that shuffles hardly any of the ``rows`` that have no partner."""
+    few, measured = checkpoint_with(few, rows=F.count("*"))
+    keys = KeyFilter(few, F.xxhash64(key), measured["rows"])
+    return keys.thin(rows, F.xxhash64(key)).join(few.hint("merge"), key)

@@ -1,11 +1,14 @@
 """How many rows the operators shuffle and broadcast, and how many tasks share them."""
 
+import random
+
 import pytest
 
 from seqsieve import Strategy, TransitionMatcher
 from seqsieve.models.token_vectors import learn_vectors, nearest_tokens
 from seqsieve.operators.joins import BROADCAST_SETTING
 from seqsieve.operators.rows import TASK_ROWS_SETTING
+from seqsieve.operators.runs import containers
 from tests.support import bag, patterns_of, sequences_of, table
 
 
@@ -86,3 +89,12 @@ def test_token_neighbours_shuffle_no_more_rows_than_components(spark, configure,
     nearest = nearest_tokens(learn_vectors(sequences_of(spark, lines)))
     assert movement.run(nearest.select("similarity")) == {(1.0,): 5 * 120}
     assert movement.largest_shuffle() <= 2 * len(lines)
+
+
+def test_a_self_match_does_not_shuffle_every_window(spark, configure, movement):
+    configure({BROADCAST_SETTING: "100000"})
+    draw = random.Random(3)
+    lines = [",".join(draw.choices("abcdefghijklmnopqrst", k=7)) for _ in range(4000)]
+    first = next(n for n, line in enumerate(lines) if "a,b" in line)
+    assert movement.run(containers(sequences_of(spark, [*lines, "a,b"]))) == bag([(4000, first)])
+    assert movement.largest_shuffle() < 2 * len(lines)
