@@ -24,11 +24,12 @@ from seqsieve.operators.postings import (
     cocounts,
     counted_pattern_postings,
     counted_postings,
+    postings,
     same_topic,
-    sequence_postings,
 )
 from seqsieve.operators.prefix_index import PrefixIndex
 from seqsieve.operators.rows import deal_by_count, task_count, with_flags, with_hits, with_pinned
+from seqsieve.operators.signatures import may_match, with_pattern_signature, with_signature
 from seqsieve.runtime import checkpoint
 
 # A topic is crowded when more rows of a broadcast side have it than this. A shuffled join makes
@@ -49,7 +50,7 @@ class TransitionMatcher:
     The measurements choose among three routes that give the same answers:
 
     * a short list is inlined into the plan, and the sequences are not shuffled at all;
-    * a longer list is joined on topics;
+    * a longer list is joined on topics, without the pairs that their signatures rule out;
     * except its patterns that have a *crowded* topic, which go through a :class:`PrefixIndex`.
 
     Patterns may have a ``weight``, which they add to ``hits`` in place of 1.
@@ -120,18 +121,21 @@ class TransitionMatcher:
         return self._join(offered, ordinary).unionByName(self._indexes[fold].matches(offered))
 
     def _join(self, offered: DataFrame, wanted: DataFrame) -> DataFrame:
+        meets = same_topic() & may_match() if "signature" in offered.columns else same_topic()
         if self._broadcasts_patterns:
-            return _reaching_threshold(offered.join(F.broadcast(wanted), same_topic()))
+            return _reaching_threshold(offered.join(F.broadcast(wanted), meets))
         topics = KeyFilter(wanted, F.xxhash64(*PATTERN_TOPIC), self._profile.topics)
         thinned = topics.thin(offered, F.xxhash64(*TOPIC))
-        return _reaching_threshold(thinned.join(wanted.hint("merge"), same_topic()))
+        return _reaching_threshold(thinned.join(wanted.hint("merge"), meets))
 
     def _match_sequences(self, sequences: DataFrame, fold: bool) -> DataFrame:
-        offered = sequence_postings(sequences, self._marker).drop("pos")
+        topics = sequence_topics(F.col("tokens"), self._marker)
+        signed = with_signature(sequences.select("seq_id", "tokens"))
+        offered = postings(signed, topics, "seq_id", "signature").drop("pos")
         if self._strategy is not Strategy.BROADCAST_SEQUENCES:
             return self.match_postings(offered, fold)
 
-        few = counted_postings(sequences, sequence_topics(F.col("tokens"), self._marker), "seq_id")
+        few = counted_postings(sequences, topics, "seq_id")
         profile = _Profile.of(few, TOPIC)
         if not fits_broadcast(sequences.sparkSession, profile.size):
             return self.match_postings(offered, fold)
@@ -150,7 +154,8 @@ class TransitionMatcher:
 
     @cached_property
     def _wanted(self) -> DataFrame:
-        return counted_pattern_postings(self._patterns, "weight", marker=self._marker)
+        signed = with_pattern_signature(self._patterns, self._marker)
+        return counted_pattern_postings(signed, "weight", "pattern_signature", marker=self._marker)
 
     @cached_property
     def _profile(self) -> _Profile:

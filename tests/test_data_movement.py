@@ -9,6 +9,7 @@ from seqsieve.models.token_vectors import learn_vectors, nearest_tokens
 from seqsieve.operators.joins import BROADCAST_SETTING
 from seqsieve.operators.rows import TASK_ROWS_SETTING
 from seqsieve.operators.runs import containers
+from tests.brute_force import by_transition
 from tests.support import bag, patterns_of, sequences_of, table
 
 
@@ -98,3 +99,20 @@ def test_a_self_match_does_not_shuffle_every_window(spark, configure, movement):
     first = next(n for n, line in enumerate(lines) if "a,b" in line)
     assert movement.run(containers(sequences_of(spark, [*lines, "a,b"]))) == bag([(4000, first)])
     assert movement.largest_shuffle() < 2 * len(lines)
+
+
+def test_pairs_that_cannot_reach_the_threshold_are_not_shuffled(spark, movement):
+    matcher = TransitionMatcher(patterns_of(spark, numbered("a,b,#,c", 16)), Strategy.SHUFFLE)
+    found = matcher.pairs(sequences_of(spark, numbered("a,b,#,c", 3000)))
+    assert movement.run(found) == bag((n, n) for n in range(16))
+    assert movement.largest_shuffle() < 10_000
+
+
+def test_pairs_that_match_by_repeats_or_the_marker_are_kept(spark):
+    draw = random.Random(4)
+    wanted = ["a,b,c", "a,a,a,b", "a,a,a,a,b,c", "a,b,a,b,c", "a,NA", "b,a,NA", "NA,c", "c", None]
+    lines = [",".join(draw.choices(["a", "b", "c", "NA"], k=n % 9)) for n in range(400)] + [None]
+    matcher = TransitionMatcher(patterns_of(spark, wanted), Strategy.SHUFFLE)
+    assert bag(matcher.pairs(sequences_of(spark, lines))) == bag(
+        (s, p) for s, a in enumerate(lines) for p, b in enumerate(wanted) if by_transition(a, b)
+    )
