@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqsieve.functions.topics import TOPIC, transitions
-from seqsieve.operators.joins import Lookup, fits_broadcast, row_bytes
+from seqsieve.operators.joins import Lookup, row_bytes
 from seqsieve.operators.postings import marked_postings, postings, topic_totals
 from seqsieve.runtime import checkpoint, checkpoint_with
 
@@ -46,15 +46,16 @@ def rank_tokens(sequences: DataFrame, iterations: int = 20, damping: float = 0.8
     token_count, size = max(measured["rows"], 1), measured["size"]
 
     edges, measured = checkpoint_with(_edges(sequences, tokens, size), rows=F.count("*"))
-    if fits_broadcast(sequences.sparkSession, size):
-        # No iteration then shuffles, and no token has more edges than there are broadcast scores.
-        edges = edges.repartition(measured["rows"] // EDGES_PER_TASK + 1, "target")
-    edges.persist()
+    # The edges stay where they are and the scores are shuffled to them. A broadcast would pass all
+    # scores through one process in every iteration.
+    edges = edges.repartition(measured["rows"] // EDGES_PER_TASK + 2, "node").persist()
     scores = tokens.select("node", F.lit(1 / token_count).alias("score"))
     try:
+        # Only a cache that has been filled tells the planner how it is partitioned.
+        edges.count()
         for _ in range(iterations):
             inflow = (
-                edges.join(Lookup.of_stored(scores, size).rows, "node")
+                edges.join(scores.hint("shuffle_hash"), "node")
                 .groupBy(F.col("target").alias("node"))
                 .agg((damping * F.sum(F.col("score") * F.col("probability"))).alias("score"))
             )

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from seqsieve import Strategy, TransitionMatcher
+from seqsieve.mining.flow import rank_tokens
 from seqsieve.models.token_vectors import learn_vectors, nearest_tokens
 from seqsieve.operators.joins import BROADCAST_SETTING
 from seqsieve.operators.rows import TASK_ROWS_SETTING
@@ -116,3 +117,12 @@ def test_pairs_that_match_by_repeats_or_the_marker_are_kept(spark):
     assert bag(matcher.pairs(sequences_of(spark, lines))) == bag(
         (s, p) for s, a in enumerate(lines) for p, b in enumerate(wanted) if by_transition(a, b)
     )
+
+
+def test_rank_iterations_broadcast_nothing(spark, movement):
+    sequences, totals = sequences_of(spark, numbered("a,#,b", 50)), []
+    for iterations in (1, 3):
+        movement.steps.clear()
+        movement.run(rank_tokens(sequences, iterations))
+        totals.append(movement.rows_broadcast())
+    assert totals[0] == totals[1]
