@@ -126,3 +126,11 @@ def test_rank_iterations_broadcast_nothing(spark, movement):
         movement.run(rank_tokens(sequences, iterations))
         totals.append(movement.rows_broadcast())
     assert totals[0] == totals[1]
+
+
+def test_hits_of_a_broadcast_list_are_added_up_in_sized_tasks(spark, configure, movement):
+    configure({TASK_ROWS_SETTING: "2000"})
+    lines = numbered("a,#", 30_000)
+    found = TransitionMatcher(patterns_of(spark, lines)).hits(sequences_of(spark, lines))
+    assert movement.run(found.select("hits")) == {(1,): len(lines)}
+    assert movement.most_tasks() >= 15
