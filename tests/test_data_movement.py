@@ -8,6 +8,7 @@ from seqsieve import Strategy, TransitionMatcher
 from seqsieve.mining.flow import rank_tokens
 from seqsieve.models.token_vectors import learn_vectors, nearest_tokens
 from seqsieve.operators.joins import BROADCAST_SETTING
+from seqsieve.operators.reports import sole_matches
 from seqsieve.operators.rows import TASK_ROWS_SETTING
 from seqsieve.operators.runs import containers
 from tests.brute_force import by_transition
@@ -134,3 +135,11 @@ def test_hits_of_a_broadcast_list_are_added_up_in_sized_tasks(spark, configure,
     found = TransitionMatcher(patterns_of(spark, lines)).hits(sequences_of(spark, lines))
     assert movement.run(found.select("hits")) == {(1,): len(lines)}
     assert movement.most_tasks() >= 15
+
+
+def test_sole_matches_are_added_up_in_sized_tasks(spark, configure, movement):
+    configure({TASK_ROWS_SETTING: "2000"})
+    lines = numbered("a,#", 30_000)
+    found = sole_matches(sequences_of(spark, lines), patterns_of(spark, [*lines, "a,0"]))
+    assert movement.run(found.select("seq_count")) == {(1,): len(lines) - 1, (0,): 2}
+    assert movement.most_tasks() >= 15
