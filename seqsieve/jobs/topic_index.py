@@ -36,7 +36,12 @@ class TopicIndex:
 
     def __init__(self, spark: SparkSession, path: str):
         self._postings = VersionedTable(
-            spark, f"{path}/postings", POSTINGS_SCHEMA, ["seq_id"], arrange=_cluster_by_topic
+            spark,
+            f"{path}/postings",
+            POSTINGS_SCHEMA,
+            ["seq_id"],
+            arrange=_cluster_by_topic,
+            many_per_key=True,
         )
         self._edited = EditedLines(spark, f"{path}/edited", "seq_id")
 
@@ -94,7 +99,11 @@ def _index_rows(sequences: DataFrame) -> DataFrame:
 
 def _cluster_by_topic(rows: DataFrame) -> DataFrame:
     """Give each file one range of topic hashes. A hot topic spans several files, by ``seq_id``."""
-    return rows.orderBy("topic_hash", "seq_id")
+    # Hashes do not compress, so they are computed again instead of being shuffled.
+    topic_hash = F.xxhash64(*TOPIC)
+    ranged = rows.drop("topic_hash").repartitionByRange(topic_hash, "seq_id")
+    hashed = ranged.withColumn("topic_hash", topic_hash).select(*rows.columns)
+    return hashed.sortWithinPartitions("topic_hash", "seq_id")
 
 
 def _having_topics(postings: DataFrame, hashes: list[int]) -> DataFrame:

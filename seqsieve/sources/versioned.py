@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from seqsieve.operators.joins import Lookup
 from seqsieve.sources.commits import (
     INCREMENT,
     MARK_SUCCESS,
@@ -34,6 +35,9 @@ class VersionedTable:
 
     With ``keys``, an increment replaces all earlier rows of the keys that it has. Without, it is
     simply appended. ``arrange`` partitions and sorts the rows of every write.
+
+    Set ``many_per_key`` if a key has many rows. A read then first measures the replaced keys, and
+    if they can be broadcast it leaves the snapshot unshuffled.
     """
 
     def __init__(
@@ -43,7 +47,9 @@ class VersionedTable:
         schema: str,
         keys: Sequence[str] = (),
         arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        many_per_key: bool = False,
     ):
+        self._many_per_key = many_per_key
         self._arrange = arrange
         self._spark = spark
         self._path = path
@@ -123,7 +129,10 @@ class VersionedTable:
     def _applied(self, snapshots: list[Commit], changes: DataFrame, newest: DataFrame) -> DataFrame:
         unchanged = self._scan(snapshots)
         if self._keys:
-            unchanged = unchanged.join(changes, self._keys, "left_anti")
+            replaced = changes.select(*self._keys)
+            if self._many_per_key:
+                replaced = Lookup.of_stored(replaced.distinct()).rows
+            unchanged = unchanged.join(replaced, self._keys, "left_anti")
         return newest.where("NOT _removed").unionByName(unchanged)
 
     def _write(self, rows: DataFrame, version: int, kind: str, since: int | None = None) -> None:

@@ -1,16 +1,19 @@
 """How many rows the operators shuffle and broadcast, and how many tasks share them."""
 
 import random
+from datetime import datetime
 
 import pytest
 
 from seqsieve import Strategy, TransitionMatcher
+from seqsieve.jobs.topic_index import TopicIndex
 from seqsieve.mining.flow import rank_tokens
 from seqsieve.models.token_vectors import learn_vectors, nearest_tokens
 from seqsieve.operators.joins import BROADCAST_SETTING
 from seqsieve.operators.reports import sole_matches
 from seqsieve.operators.rows import TASK_ROWS_SETTING
 from seqsieve.operators.runs import containers
+from seqsieve.sources.tables import SCHEMAS
 from tests.brute_force import by_transition
 from tests.support import bag, patterns_of, sequences_of, table
 
@@ -129,6 +132,14 @@ def test_rank_iterations_broadcast_nothing(spark, movement):
     assert totals[0] == totals[1]
 
 
+def test_an_edited_index_is_read_without_shuffling_its_postings(spark, movement, tmp_path):
+    index, moment = TopicIndex(spark, str(tmp_path)), datetime(2025, 3, 3)
+    index.create(sequences_of(spark, ["a"] * 5000))
+    index.apply(table(spark, [(1, 0, "delete", None, moment, moment)], SCHEMAS["seq_edits"]))
+    assert movement.run(index.topics()) == bag([("a", "NA", 4999, 4999, 1, 4999)])
+    assert movement.largest_shuffle() < 100
+
+
 def test_hits_of_a_broadcast_list_are_added_up_in_sized_tasks(spark, configure, movement):
     configure({TASK_ROWS_SETTING: "2000"})
     lines = numbered("a,#", 30_000)
