@@ -4,12 +4,14 @@ import random
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from seqsieve import Strategy, TransitionMatcher
 from seqsieve.jobs.topic_index import TopicIndex
 from seqsieve.mining.flow import rank_tokens
 from seqsieve.models.token_vectors import learn_vectors, nearest_tokens
 from seqsieve.operators.joins import BROADCAST_SETTING
+from seqsieve.operators.lifetimes import run_hits_at, unedited_lifetimes
 from seqsieve.operators.reports import sole_matches
 from seqsieve.operators.rows import TASK_ROWS_SETTING
 from seqsieve.operators.runs import containers
@@ -140,6 +142,15 @@ def test_an_edited_index_is_read_without_shuffling_its_postings(spark, movement,
     assert movement.largest_shuffle() < 100
 
 
+def test_as_of_matching_does_not_shuffle_every_common_opening(spark, configure, movement):
+    configure({BROADCAST_SETTING: "50000"})
+    lifetimes = unedited_lifetimes(patterns_of(spark, [*numbered("a,b,#", 2000), "c,d"]))
+    sequences = sequences_of(spark, numbered("a,b," * 10 + "#", 2000))
+    found = run_hits_at(sequences, F.lit(None).cast("timestamp_ntz"), lifetimes)
+    assert movement.run(found.drop("line", "tokens")) == bag((n, 1, n) for n in range(2000))
+    assert movement.largest_shuffle() < 5000
+
+
 def test_hits_of_a_broadcast_list_are_added_up_in_sized_tasks(spark, configure, movement):
     configure({TASK_ROWS_SETTING: "2000"})
     lines = numbered("a,#", 30_000)
