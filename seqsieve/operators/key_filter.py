@@ -8,36 +8,57 @@ from pyspark.sql import functions as F
 from seqsieve.functions.numbers import one_bit
 from seqsieve.operators.joins import ROW_OVERHEAD, WORD, fits_broadcast
 
-# Eight keys per 64-bit word and three bits per key let about one foreign key in 25 pass.
-KEYS_PER_WORD = 8
+# With three bits per key, these loads of a 64-bit word let about one foreign key in 100, 25 and 6
+# pass. The lightest that fits the broadcast budget is used.
+KEYS_PER_WORD = (4, 8, 16)
 BIT_SELECTORS = (40, 46, 52)
+WORD_SELECTOR = 36
+WORDS_PER_BLOCK = 16
+BLOCK_BYTES = ROW_OVERHEAD + (4 + WORDS_PER_BLOCK) * WORD
 
 
 class KeyFilter:
-    """The ``hashes`` of a side that is too large to broadcast, in six bytes of memory per key.
+    """The ``hashes`` of a side that is too large to broadcast, in at most three bytes per key.
 
-    The filter is a table of 64-bit words. If even that exceeds the budget, every row passes.
+    The filter is a table of blocks of words. If even that exceeds the budget, every row passes.
     """
 
     def __init__(self, rows: DataFrame, hashes: Column, key_count: int):
-        self._word_count = key_count // KEYS_PER_WORD + 1
-        self._words = None
-        if fits_broadcast(rows.sparkSession, self._word_count * (ROW_OVERHEAD + 2 * WORD)):
-            words = rows.groupBy(self._word(hashes).alias("_word"))
-            self._words = F.broadcast(words.agg(F.bit_or(_bits(hashes)).alias("_bits")))
+        counts = (key_count // (load * WORDS_PER_BLOCK) + 1 for load in KEYS_PER_WORD)
+        fitting = (n for n in counts if fits_broadcast(rows.sparkSession, n * BLOCK_BYTES))
+        self._block_count = next(fitting, 0)
+        self._blocks = self._filled(rows, hashes) if self._block_count else None
 
     def thin(self, rows: DataFrame, hashes: Column) -> DataFrame:
         """``rows`` without most of those whose hash is not in the filter. Drops no other."""
-        if self._words is None:
+        if self._blocks is None:
             return rows
         rows, hashes = rows.withColumn("_hash", hashes), F.col("_hash")
-        has_bits = _bits(hashes).bitwiseAND(F.bitwise_not("_bits")) == 0
-        is_its_word = self._word(hashes) == F.col("_word")
-        # An inner join: Catalyst would move a semi-join below ``hashes`` and compute it four times.
-        return rows.join(self._words, is_its_word & has_bits).drop("_hash", "_word", "_bits")
+        has_bits = _bits(hashes).bitwiseAND(F.bitwise_not(F.get("_bits", _word(hashes)))) == 0
+        is_its_block = self._block(hashes) == F.col("_block")
+        # An inner join: Catalyst would move a semi-join below ``hashes`` and compute it five times.
+        return rows.join(self._blocks, is_its_block & has_bits).drop("_hash", "_block", "_bits")
 
-    def _word(self, hashes: Column) -> Column:
-        return F.pmod(hashes, F.lit(self._word_count))
+    def _filled(self, rows: DataFrame, hashes: Column) -> DataFrame:
+        rows, hashes = rows.select(hashes.alias("_hash")), F.col("_hash")
+        words = (
+            F.bit_or(F.when(F.col("_word") == nth, F.col("_own")).otherwise(0))
+            for nth in range(WORDS_PER_BLOCK)
+        )
+        return F.broadcast(
+            rows.withColumn("_block", self._block(hashes))
+            .repartition("_block")
+            .withColumns({"_word": _word(hashes), "_own": _bits(hashes)})
+            .groupBy("_block")
+            .agg(F.array(*words).alias("_bits"))
+        )
+
+    def _block(self, hashes: Column) -> Column:
+        return F.pmod(hashes, F.lit(self._block_count))
+
+
+def _word(hashes: Column) -> Column:
+    return F.shiftright(hashes, WORD_SELECTOR).bitwiseAND(WORDS_PER_BLOCK - 1).cast("int")
 
 
 def _bits(hashes: Column) -> Column:

@@ -12,6 +12,7 @@ from seqsieve.mining.flow import rank_tokens
 from seqsieve.models.token_vectors import learn_vectors, nearest_tokens
 from seqsieve.operators.joins import BROADCAST_SETTING
 from seqsieve.operators.lifetimes import run_hits_at, unedited_lifetimes
+from seqsieve.operators.pattern_lists import run_support
 from seqsieve.operators.reports import sole_matches
 from seqsieve.operators.rows import TASK_ROWS_SETTING
 from seqsieve.operators.runs import containers
@@ -151,6 +152,16 @@ def test_as_of_matching_does_not_shuffle_every_common_opening(spark, configure,
     assert movement.largest_shuffle() < 5000
 
 
+def test_support_is_filtered_even_under_a_tight_budget(spark, configure, movement):
+    configure({BROADCAST_SETTING: "4000"})
+    patterns = patterns_of(spark, numbered("a,b,#", 2000))
+    sequences = sequences_of(spark, numbered("c,#,d,e,#,f,g,#,a,b,#", 2000))
+    logged = sequences.selectExpr("*", "1L AS source_id", "timestamp_ntz '2025-03-03' AS logged_at")
+    found = run_support(logged, patterns).drop("last_logged_at")
+    assert movement.run(found) == bag((n, 1, 1) for n in range(2000))
+    assert movement.largest_shuffle() < 5000
+
+
 def test_hits_of_a_broadcast_list_are_added_up_in_sized_tasks(spark, configure, movement):
     configure({TASK_ROWS_SETTING: "2000"})
     lines = numbered("a,#", 30_000)
