@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seqsieve.functions.numbers import one_bit
 from seqsieve.operators.joins import ROW_OVERHEAD, WORD, fits_broadcast
+from seqsieve.runtime import checkpoint
 
 # With three bits per key, these loads of a 64-bit word let about one foreign key in 100, 25 and 6
 # pass. The lightest that fits the broadcast budget is used.
@@ -45,13 +46,14 @@ class KeyFilter:
             F.bit_or(F.when(F.col("_word") == nth, F.col("_own")).otherwise(0))
             for nth in range(WORDS_PER_BLOCK)
         )
-        return F.broadcast(
+        blocks = (
             rows.withColumn("_block", self._block(hashes))
             .repartition("_block")
             .withColumns({"_word": _word(hashes), "_own": _bits(hashes)})
             .groupBy("_block")
             .agg(F.array(*words).alias("_bits"))
         )
+        return F.broadcast(checkpoint(blocks))
 
     def _block(self, hashes: Column) -> Column:
         return F.pmod(hashes, F.lit(self._block_count))

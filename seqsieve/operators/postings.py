@@ -21,6 +21,8 @@ from seqsieve.functions.topics import (
     sequence_topics,
 )
 from seqsieve.operators.joins import UNBOUNDED, Lookup, hashed_equal
+from seqsieve.operators.key_filter import KeyFilter
+from seqsieve.operators.sized_join import sized_join
 
 PATTERN_TOPIC = ["pattern_from", "pattern_to"]
 SHORT_STREAK = 32
@@ -148,6 +150,12 @@ def same_topic() -> Column:
     return hashed_equal(TOPIC, PATTERN_TOPIC)
 
 
+def shuffled_topic_join(offered: DataFrame, wanted: DataFrame, rows: int, topics: int) -> DataFrame:
+    """Join on :func:`same_topic` a side whose ``rows``, on ``topics`` topics, are not broadcast."""
+    listed = KeyFilter(wanted, F.xxhash64(*PATTERN_TOPIC), topics)
+    return sized_join(listed.thin(offered, F.xxhash64(*TOPIC)), TOPIC, wanted, PATTERN_TOPIC, rows)
+
+
 def join_topics(
     offered: DataFrame, wanted: DataFrame, strategy: Strategy = Strategy.BROADCAST_PATTERNS
 ) -> DataFrame:

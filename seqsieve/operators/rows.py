@@ -41,10 +41,19 @@ def deal_out(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), key)
 
 
+def one_sequence_in(rows: DataFrame, step: int) -> DataFrame:
+    """The rows of about one in ``step`` sequences. The others are dropped before any explode."""
+    return rows.where(F.pmod(F.xxhash64("seq_id"), F.lit(step)) == 0)
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows one task should sort or group."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def task_count(spark: SparkSession, row_count: int) -> int:
     """Enough tasks to use all cores, and to sort or group ``row_count`` rows in fixed memory."""
-    per_task = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-    return max(row_count // per_task + 1, spark.sparkContext.defaultParallelism)
+    return max(row_count // rows_per_task(spark) + 1, spark.sparkContext.defaultParallelism)
 
 
 def deal_by_count(rows: DataFrame, *keys: str) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from seqsieve.functions.topics import MARKER, TOPIC, sequence_topics
 from seqsieve.operators.inline_list import InlineList
 from seqsieve.operators.joins import Lookup, fits_broadcast, row_bytes
-from seqsieve.operators.key_filter import KeyFilter
 from seqsieve.operators.postings import (
     PATTERN_TOPIC,
     Strategy,
@@ -26,6 +25,7 @@ from seqsieve.operators.postings import (
     counted_postings,
     postings,
     same_topic,
+    shuffled_topic_join,
 )
 from seqsieve.operators.prefix_index import PrefixIndex
 from seqsieve.operators.rows import deal_by_count, task_count, with_flags, with_hits, with_pinned
@@ -121,12 +121,11 @@ class TransitionMatcher:
         return self._join(offered, ordinary).unionByName(self._indexes[fold].matches(offered))
 
     def _join(self, offered: DataFrame, wanted: DataFrame) -> DataFrame:
-        meets = same_topic() & may_match() if "signature" in offered.columns else same_topic()
+        is_hopeful = may_match() if "signature" in offered.columns else F.lit(True)
         if self._broadcasts_patterns:
-            return _reaching_threshold(offered.join(F.broadcast(wanted), meets))
-        topics = KeyFilter(wanted, F.xxhash64(*PATTERN_TOPIC), self._profile.topics)
-        thinned = topics.thin(offered, F.xxhash64(*TOPIC))
-        return _reaching_threshold(thinned.join(wanted.hint("merge"), meets))
+            return _reaching_threshold(offered.join(F.broadcast(wanted), same_topic() & is_hopeful))
+        joined = shuffled_topic_join(offered, wanted, self._profile.rows, self._profile.topics)
+        return _reaching_threshold(joined.where(is_hopeful))
 
     def _match_sequences(self, sequences: DataFrame, fold: bool) -> DataFrame:
         topics = sequence_topics(F.col("tokens"), self._marker)

@@ -13,6 +13,11 @@ from seqsieve.models.token_vectors import learn_vectors, nearest_tokens
 from seqsieve.operators.joins import BROADCAST_SETTING
 from seqsieve.operators.lifetimes import run_hits_at, unedited_lifetimes
 from seqsieve.operators.pattern_lists import run_support
+from seqsieve.operators.postings import (
+    counted_pattern_postings,
+    sequence_postings,
+    shuffled_topic_join,
+)
 from seqsieve.operators.reports import sole_matches
 from seqsieve.operators.rows import TASK_ROWS_SETTING
 from seqsieve.operators.runs import containers
@@ -176,3 +181,40 @@ def test_sole_matches_are_added_up_in_sized_tasks(spark, configure, movement):
     found = sole_matches(sequences_of(spark, lines), patterns_of(spark, [*lines, "a,0"]))
     assert movement.run(found.select("seq_count")) == {(1,): len(lines) - 1, (0,): 2}
     assert movement.most_tasks() >= 15
+
+
+def rows_per_sorting_task(movement):
+    """The most rows that one side of a sort-merge join brought to a task, on average."""
+
+    def loads(node, is_joined):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from loads(node.executedPlan(), is_joined)
+        elif kind.endswith("QueryStageExec"):
+            yield from loads(node.plan(), is_joined)
+        elif kind == "ShuffleExchangeExec" and is_joined:
+            yield node.metrics().apply("shuffleRecordsWritten").value() / node.numPartitions()
+            is_joined = False
+        for nth in range(node.children().size()):
+            yield from loads(node.children().apply(nth), is_joined or kind == "SortMergeJoinExec")
+
+    plans = (step._jdf.queryExecution().executedPlan() for step in movement.steps)
+    return max(load for plan in plans for load in loads(plan, False))
+
+
+def test_a_shuffled_topic_join_has_tasks_of_a_fixed_size(spark, configure, movement):
+    configure({TASK_ROWS_SETTING: "2000", BROADCAST_SETTING: "100000"})
+    lines = numbered("a,#,b", 10_000)
+    found = TransitionMatcher(patterns_of(spark, lines)).hits(sequences_of(spark, lines))
+    assert bag(found.select("hits")) == {(1,): len(lines)}
+    assert rows_per_sorting_task(movement) <= 2000
+
+
+def test_a_hot_topic_is_joined_in_several_tasks(spark, configure):
+    configure({TASK_ROWS_SETTING: "1000"})
+    offered = sequence_postings(sequences_of(spark, ["a,b"] * 20_000 + ["c,d"]))
+    wanted = counted_pattern_postings(patterns_of(spark, ["a,b", "c,d"]))
+    joined = shuffled_topic_join(offered, wanted, rows=2, topics=2)
+    found = joined.select("seq_id", "pattern_id", F.spark_partition_id()).collect()
+    assert bag(row[:2] for row in found) == bag((n, n // 20_000) for n in range(20_001))
+    assert max(bag(row[2:] for row in found).values()) < 5000
