@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from seqsieve.functions.arrays import window
 from seqsieve.functions.numbers import one_bit
 from seqsieve.functions.topics import match_threshold
-from seqsieve.operators.joins import Lookup, row_bytes
-from seqsieve.operators.postings import PATTERN_TOPIC, same_topic
+from seqsieve.operators.joins import Lookup, fits_broadcast, row_bytes
+from seqsieve.operators.postings import PATTERN_TOPIC, same_topic, shuffled_topic_join
 from seqsieve.operators.rows import deal_by_count, task_count, with_pinned
+from seqsieve.operators.sized_join import sized_join
 from seqsieve.runtime import checkpoint_with
 
 # Prefixes grow one occurrence at a time and then double, which keeps the index linear in size.
@@ -43,14 +44,16 @@ class PrefixIndex:
     def __init__(self, wanted: DataFrame, fold: bool):
         shares = wanted.groupBy(*PATTERN_TOPIC).agg(F.count("*").alias("shared_by"))
         numbered = shares.withColumn("topic_id", F.monotonically_increasing_id())
-        topics, measured = checkpoint_with(
-            numbered, size=F.sum(row_bytes(numbered)), postings=F.sum("shared_by")
+        self._topics, measured = checkpoint_with(
+            numbered, postings=F.sum("shared_by"), **_extent(numbered)
         )
-        self._topics = Lookup.of_stored(topics, measured["size"]).rows
+        self._topic_count = measured["rows"]
+        self._topic_lookup = Lookup.of_stored(self._topics, measured["size"])
         tasks = task_count(wanted.sparkSession, measured["postings"])
-        by_pattern = wanted.join(self._topics, PATTERN_TOPIC).repartition(tasks, "pattern_id")
-        nodes = _nodes(by_pattern, fold).repartition(tasks, "pattern_id")
-        self._members = Lookup.of(_node_topics(nodes)).rows
+        with_ids = wanted.join(self._topic_lookup.rows, PATTERN_TOPIC)
+        nodes = _nodes(with_ids.repartition(tasks, "pattern_id"), fold)
+        members = _node_topics(nodes.repartition(tasks, "pattern_id"))
+        self._members, self._member_extent = checkpoint_with(members, **_extent(members))
 
     def matches(self, offered: DataFrame) -> DataFrame:
         """``seq_id, pattern_id, weight`` for the sequence postings in ``offered``."""
@@ -58,11 +61,9 @@ class PrefixIndex:
         candidates, asked = checkpoint_with(self._candidates(held), rows=F.sum("prefix_size"))
         tasks = task_count(offered.sparkSession, own["rows"] + asked["rows"])
         key, threshold = ["seq_id", "topic_id"], F.col("threshold")
+        distinct = candidates.drop("prefix_size").repartition(tasks, "seq_id", "node_id").distinct()
         return (
-            candidates.drop("prefix_size")
-            .repartition(tasks, "seq_id", "node_id")
-            .distinct()
-            .join(self._members, "node_id")
+            self._join_members(distinct, self._members, "node_id")
             .repartition(tasks, *key)
             .join(held.repartition(tasks, *key).hint("merge"), key)
             .repartition(tasks, "seq_id")
@@ -77,7 +78,12 @@ class PrefixIndex:
 
     def _held(self, offered: DataFrame) -> DataFrame:
         """How often each sequence has each indexed topic, with a summary of all that it has."""
-        met = offered.join(self._topics, same_topic()).select("seq_id", "topic_id")
+        if self._topic_lookup.is_broadcast:
+            joined = offered.join(self._topic_lookup.rows, same_topic())
+        else:
+            count = self._topic_count
+            joined = shuffled_topic_join(offered, self._topics, rows=count, topics=count)
+        met = joined.select("seq_id", "topic_id")
         counted = deal_by_count(met, "seq_id").groupBy(*met.columns).agg(F.count("*").alias("held"))
         bit, sequence = _bit(F.col("topic_id")), Window.partitionBy("seq_id")
         repeated_bit = F.when(F.col("held") > 1, bit).otherwise(0)
@@ -91,13 +97,26 @@ class PrefixIndex:
     def _candidates(self, held: DataFrame) -> DataFrame:
         """The nodes at which each sequence might reach a threshold, possibly with repeats."""
         entries = self._members.where(F.col("peak_needed").isNotNull())
+        entries = entries.withColumn("level", _level(F.col("peak_needed")))
+        probes = held.withColumn("level", F.explode(F.sequence(F.lit(0), _level(F.col("peak")))))
         return (
-            held.withColumn("level", F.explode(F.sequence(F.lit(0), _level(F.col("peak")))))
-            .join(entries.withColumn("level", _level(F.col("peak_needed"))), ["topic_id", "level"])
+            self._join_members(probes, entries, "topic_id", "level")
             .where(_may_reach_threshold())
             .select("seq_id", "node_id", "prefix_size")
         )
 
+    def _join_members(self, probes: DataFrame, members: DataFrame, *keys: str) -> DataFrame:
+        if fits_broadcast(probes.sparkSession, self._member_extent["size"]):
+            return probes.join(F.broadcast(members), list(keys))
+        theirs = [f"member_{key}" for key in keys]
+        members = members.withColumnsRenamed(dict(zip(keys, theirs, strict=True)))
+        joined = sized_join(probes, list(keys), members, theirs, self._member_extent["rows"])
+        return joined.drop(*theirs)
+
+
+def _extent(rows: DataFrame) -> dict[str, Column]:
+    return {"size": F.sum(row_bytes(rows)), "rows": F.count("*")}
+
 
 def _nodes(wanted: DataFrame, fold: bool) -> DataFrame:
     """One row per distinct threshold and prefix. ``parent_len`` is the previous prefix's length."""

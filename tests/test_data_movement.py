@@ -218,3 +218,11 @@ def test_a_hot_topic_is_joined_in_several_tasks(spark, configure):
     found = joined.select("seq_id", "pattern_id", F.spark_partition_id()).collect()
     assert bag(row[:2] for row in found) == bag((n, n // 20_000) for n in range(20_001))
     assert max(bag(row[2:] for row in found).values()) < 5000
+
+
+def test_sole_matches_of_crowded_patterns_are_joined_in_sized_tasks(spark, configure, movement):
+    configure({TASK_ROWS_SETTING: "2000", BROADCAST_SETTING: "5000"})
+    lines = numbered("a,b,#", 1500)
+    found = sole_matches(sequences_of(spark, lines * 8), patterns_of(spark, [*lines, "a,b,0"]))
+    assert bag(found.select("seq_count")) == {(8,): len(lines) - 1, (0,): 2}
+    assert rows_per_sorting_task(movement) <= 2000
