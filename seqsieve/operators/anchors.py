@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 from seqsieve.functions.arrays import integers, literal, window
 from seqsieve.operators.joins import Lookup, fits_broadcast, hashed_equal, rejoin, row_bytes
 from seqsieve.operators.key_filter import KeyFilter
-from seqsieve.runtime import checkpoint_with
+from seqsieve.operators.rows import one_sequence_in
+from seqsieve.runtime import checkpoint, checkpoint_with
 
 ANCHOR_ROW_BYTES = 96
 MAX_ANCHOR_WIDTH = 64
 MAX_SHORT_NEEDLE = 7
+SAMPLE_STEP = 32
 STRIDE_DIVISOR = 4
 TIER_BITS = 5
 TIERS_TYPE = "array<struct<number:bigint,shortest:int,longest:int,width:int,stride:int>>"
@@ -83,7 +85,7 @@ class NeedleIndex:
 
     def __init__(self, needles: DataFrame, unit: Unit):
         length = unit.length(F.col("needle"))
-        size = F.sum(row_bytes(needles) + (F.floor(length / STRIDE_DIVISOR) + 1) * ANCHOR_ROW_BYTES)
+        size = _indexed_bytes(needles, unit)
         self.needles, measured = checkpoint_with(
             needles.where(length > 0), lengths=F.collect_set(length), size=size
         )
@@ -105,6 +107,12 @@ class NeedleIndex:
         return reduce(DataFrame.unionByName, found)
 
 
+def _indexed_bytes(needles: DataFrame, unit: Unit) -> Column:
+    """The aggregate of what ``needles`` and their anchors take in a broadcast."""
+    anchors = F.floor(unit.length(F.col("needle")) / STRIDE_DIVISOR) + 1
+    return F.sum(row_bytes(needles) + anchors * ANCHOR_ROW_BYTES)
+
+
 def _groups_by_size(
     needles: DataFrame, unit: Unit, tiers: list[Tier], size_by_length: dict[int, int]
 ) -> list[_TierGroup | _ShortGroup]:
@@ -133,6 +141,9 @@ class _ShortGroup:
 
     Among so many, nearly every narrow window would open some needle. So each is its own anchor,
     and a stretch of a body is shuffled only if a filter of the whole needles lets it pass.
+
+    The occurrences of common needles grow with the bodies times the needles. So those needles that
+    a sample of the bodies shows to be the commonest are broadcast, and only the rest are shuffled.
     """
 
     def __init__(self, needles: DataFrame, unit: Unit, lengths: list[int]):
@@ -143,15 +154,47 @@ class _ShortGroup:
         self._filter = KeyFilter(self._needles, F.col("anchor"), own.count())
 
     def search(self, bodies: DataFrame, keep_body: bool) -> DataFrame:
+        common, size = self._commonest(bodies)
+        if not size:
+            return self._shuffled(self._probes(bodies), bodies, keep_body)
+        # An outer join: Catalyst would move an anti-join below the filter, to see every stretch.
+        marks = F.broadcast(common.select("anchor", F.lit(True).alias("_common")).distinct())
+        probes = self._probes(bodies).join(marks, "anchor", "left")
+        rare = self._shuffled(probes.where("_common IS NULL").drop("_common"), bodies, keep_body)
+        tiers = self._unit.tiers_for(self._lengths)
+        in_place = _TierGroup(common.drop("anchor"), self._unit, tiers, size)
+        return rare.unionByName(in_place.search(bodies, keep_body))
+
+    def _commonest(self, bodies: DataFrame) -> tuple[DataFrame | None, int]:
+        """As many of the needles that recur in a sample as fit in a broadcast, and their bytes."""
+        spark = bodies.sparkSession
+        if not fits_broadcast(spark, ANCHOR_ROW_BYTES):
+            return None, 0
+        seen = self._probes(one_sequence_in(bodies, SAMPLE_STEP)).groupBy("anchor").count()
+        ranks = seen.where("count > 1").select("anchor", F.floor(F.log2("count")).alias("_rank"))
+        ranked = checkpoint(self._needles.join(Lookup.of(ranks).rows, "anchor"))
+        sizes = ranked.groupBy("_rank").agg(_indexed_bytes(self._needles, self._unit)).collect()
+        common, total = None, 0
+        for rank, size in sorted(sizes, reverse=True):
+            if not fits_broadcast(spark, total + size):
+                break
+            common, total = ranked.where(F.col("_rank") >= rank).drop("_rank"), total + size
+        return common, total
+
+    def _probes(self, bodies: DataFrame) -> DataFrame:
         body, length, unit = F.col("body"), F.col("needle_len"), self._unit
         stretch = unit.window(body, F.col("start_pos"), length)
         sized = bodies.withColumn("needle_len", F.explode(F.lit(self._lengths)))
         probes = sized.withColumn("start_pos", F.explode(integers(0, unit.length(body) - length)))
-        found = (
+        return (
             self._filter.thin(probes, F.xxhash64(stretch))
             .withColumn("stretch", stretch)
             .withColumn("anchor", F.xxhash64("stretch"))
-            .join(self._needles.hint("merge"), "anchor")
+        )
+
+    def _shuffled(self, probes: DataFrame, bodies: DataFrame, keep_body: bool) -> DataFrame:
+        found = (
+            probes.join(self._needles.hint("merge"), "anchor")
             .where(F.col("stretch").between(F.col("needle"), F.col("needle")))
             .drop("anchor", "stretch")
         )

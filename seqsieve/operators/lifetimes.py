@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from seqsieve.functions.arrays import integers
 from seqsieve.functions.numbers import DAWN, FOREVER, epoch_micros
 from seqsieve.operators.edits import PUT, STAMP, is_valid_edit
-from seqsieve.operators.joins import Lookup
+from seqsieve.operators.joins import Lookup, row_bytes
+from seqsieve.operators.key_filter import KeyFilter
 from seqsieve.operators.ordering import with_min_before
 from seqsieve.operators.rows import with_hits, with_tokens
 from seqsieve.operators.runs import RunFinder
@@ -61,42 +62,70 @@ def run_hits_at(
     """``sequences`` with ``hits`` and ``first_pattern_id`` of the patterns that they hold as runs
     and that were alive at ``moment``. A null moment lies before all edits.
 
-    Equal patterns are searched for once. If they have many different lifetimes, those are cut
-    into aligned cells whose lengths are powers of two and summed per cell. A sequence then reads
-    one cell per length, however many copies of the pattern have come and gone.
+    Equal patterns are searched for once, and their lifetimes are added up where they are found.
+    If there are many, they are cut into aligned cells whose lengths are powers of two and summed
+    per cell. A sequence then reads one cell per length, however many copies have come and gone.
     """
     spans = checkpoint(
         lifetimes.groupBy("tokens", "born", "ended").agg(
             F.min("pattern_id").alias("pattern_id"), F.count("*").alias("copies")
         )
     )
-    crowded = spans.groupBy("tokens").count().where(F.col("count") > max_scanned)
-    crowded, measured = checkpoint_with(
-        crowded.select("tokens", F.monotonically_increasing_id().alias("run_id")), runs=F.count("*")
-    )
+    counted, most = _with_span_counts(spans)
     timed = sequences.withColumn("at", F.coalesce(epoch_micros(moment), F.lit(DAWN)))
-    if measured["runs"]:
-        scanned = _alive_by_scan(timed, spans.join(crowded, "tokens", "left_anti"))
-        alive = scanned.unionByName(_alive_by_cell(timed, spans, crowded))
-    else:
-        alive = _alive_by_scan(timed, spans)
+    is_crowded = F.col("span_count") > max_scanned
+    alive = _alive_by_scan(timed, counted.where(~is_crowded))
+    if most > max_scanned:
+        alive = alive.unionByName(_alive_by_cell(timed, counted.where(is_crowded)))
     return with_hits(sequences, alive, "copies")
 
 
+def _with_span_counts(spans: DataFrame) -> tuple[DataFrame, int]:
+    """``spans`` with their run's ``span_count``, and the greatest of those.
+
+    Only hashes are shuffled. A collision overstates a count, which merely changes a run's route.
+    """
+    hashed = spans.withColumn("run_hash", F.xxhash64("tokens"))
+    several = hashed.groupBy("run_hash").count().where(F.col("count") > 1)
+    several, measured = checkpoint_with(
+        several, size=F.sum(row_bytes(several)), most=F.max("count")
+    )
+    counted = hashed.join(Lookup.of_stored(several, measured["size"]).rows, "run_hash", "left")
+    span_count = F.coalesce("count", F.lit(1)).alias("span_count")
+    return counted.select(*spans.columns, span_count), max(measured["most"], 1)
+
+
 def _alive_by_scan(timed: DataFrame, spans: DataFrame) -> DataFrame:
+    def add(total: Column, span: Column) -> Column:
+        is_alive = (span.born <= F.col("at")) & (F.col("at") < span.ended)
+        first = F.least(total.pattern_id, span.pattern_id).alias("pattern_id")
+        more = F.struct(first, (total.copies + span.copies).alias("copies"))
+        return F.when(is_alive, more).otherwise(total)
+
+    span, is_only = F.struct("pattern_id", "copies", "born", "ended"), F.col("span_count") == 1
+    runs = (
+        spans.where(~is_only)
+        .groupBy("tokens")
+        .agg(F.min("pattern_id").alias("pattern_id"), F.collect_list(span).alias("spans"))
+        .union(spans.where(is_only).select("tokens", "pattern_id", F.array(span)))
+    )
+    no_id = F.lit(None).cast(spans.schema["pattern_id"].dataType)
+    nothing = F.struct(no_id.alias("pattern_id"), F.lit(0).cast("long").alias("copies"))
     return (
-        RunFinder(spans, "copies", "born", "ended")
+        RunFinder(runs, "spans")
         .occurrences(timed, "at")
-        .where((F.col("born") <= F.col("at")) & (F.col("at") < F.col("ended")))
-        .select("seq_id", "pattern_id", "copies")
+        .select("seq_id", F.inline(F.array(F.aggregate("spans", nothing, add))))
+        .where(F.col("copies") > 0)
         .distinct()
     )
 
 
-def _alive_by_cell(timed: DataFrame, spans: DataFrame, runs: DataFrame) -> DataFrame:
+def _alive_by_cell(timed: DataFrame, spans: DataFrame) -> DataFrame:
     def cell_of(time: Column) -> Column:
         return F.call_function("shiftright", time, F.col("level"))
 
+    distinct = spans.select("tokens").distinct()
+    runs = checkpoint(distinct.withColumn("run_id", F.monotonically_increasing_id()))
     # Of the cells of one level that lie inside a lifetime, only the outer two can lack the
     # neighbour with which they would make a cell of the next level.
     first, beyond = -cell_of(-F.col("born")), cell_of(F.col("ended"))
@@ -111,11 +140,14 @@ def _alive_by_cell(timed: DataFrame, spans: DataFrame, runs: DataFrame) -> DataF
         .groupBy("run_id", "level", "cell")
         .agg(F.min("pattern_id").alias("pattern_id"), F.sum("copies").alias("copies"))
     )
-    return (
+    probes = (
         RunFinder(runs.withColumnRenamed("run_id", "pattern_id"))
         .held(timed, "at")
         .select("seq_id", "at", F.col("pattern_id").alias("run_id"), levels.alias("level"))
         .withColumn("cell", cell_of(F.col("at")))
-        .join(Lookup.of(cells).rows, ["run_id", "level", "cell"])
-        .select("seq_id", "pattern_id", "copies")
     )
+    key, lookup = ["run_id", "level", "cell"], Lookup.of(cells)
+    if not lookup.is_broadcast:
+        filled = KeyFilter(lookup.rows, F.xxhash64(*key), lookup.rows.count())
+        probes = filled.thin(probes, F.xxhash64(*key))
+    return probes.join(lookup.rows, key).select("seq_id", "pattern_id", "copies")

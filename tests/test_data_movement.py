@@ -226,3 +226,21 @@ def test_sole_matches_of_crowded_patterns_are_joined_in_sized_tasks(spark, confi
     found = sole_matches(sequences_of(spark, lines * 8), patterns_of(spark, [*lines, "a,b,0"]))
     assert bag(found.select("seq_count")) == {(8,): len(lines) - 1, (0,): 2}
     assert rows_per_sorting_task(movement) <= 2000
+
+
+def test_as_of_matching_does_not_shuffle_the_occurrences_of_common_runs(spark, configure, movement):
+    configure({BROADCAST_SETTING: "50000"})
+    lifetimes = unedited_lifetimes(patterns_of(spark, [*numbered("b,#", 2000), "a,b"]))
+    sequences = sequences_of(spark, numbered("a,b," * 10 + "#", 2000))
+    found = run_hits_at(sequences, F.lit(None).cast("timestamp_ntz"), lifetimes)
+    assert movement.run(found.drop("line", "tokens")) == bag((n, 2, n) for n in range(2000))
+    assert movement.largest_shuffle() < 5000
+
+
+def test_the_lifetimes_of_a_run_are_added_up_before_the_shuffle(spark, movement):
+    copies = unedited_lifetimes(patterns_of(spark, ["a,b"] * 50))
+    lifetimes = copies.withColumn("ended", F.col("pattern_id"))
+    moment = F.expr("timestamp_ntz '1970-01-01 00:00:00.000009'")
+    found = run_hits_at(sequences_of(spark, ["a,b"] * 1000), moment, lifetimes)
+    assert movement.run(found.select("hits", "first_pattern_id")) == {(40, 10): 1000}
+    assert movement.largest_shuffle() <= 1000
