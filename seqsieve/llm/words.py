@@ -14,7 +14,8 @@ from seqsieve.llm import ragged
 from seqsieve.llm.texts import text_portions
 from seqsieve.runtime import ship_package
 
-WORD = r"[^\x20\x09-\x0D]+"
+# Any run of white space but a single space.
+ODD_GAP = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]++|(?<!\x20))"
 
 # Longer words are never listed as frequent, so that a list's size in bytes is bounded.
 MAX_LISTED_BYTES = 64
@@ -26,8 +27,15 @@ Fold = Callable[[pa.StringArray], tuple[pa.StringArray, np.ndarray]]
 
 
 def count_words(text: str) -> Column:
-    """The number of words in a column of texts; 0 for null."""
-    return F.zeroifnull(F.regexp_count(text, F.lit(WORD))).cast("long")
+    """The number of words in a column of texts; 0 for null.
+
+    It counts the gaps around them. ``regexp_count`` would first make objects of all words, which
+    take many times the memory of their text.
+    """
+    space = F.lit(" ")
+    spaced = F.regexp_replace(F.concat(space, text, space), ODD_GAP, " ")
+    gaps = F.octet_length(spaced) - F.octet_length(F.replace(spaced, space))
+    return F.greatest(gaps - 1, F.lit(0)).cast("long")
 
 
 def split_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:

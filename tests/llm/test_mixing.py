@@ -5,7 +5,7 @@ import pytest
 
 from seqsieve.llm.mixing import Mix, allot_copies, cyclic_weights, mix_sources, named_weights
 from tests.llm.corpus import awkward_rows, documents, sample_rows, words_of
-from tests.support import bag
+from tests.support import bag, executed_plan
 
 MIX = Mix(cyclic_weights(5, 2, 1))
 
@@ -79,3 +79,15 @@ def test_mixed_rows_are_the_allotted_copies_under_any_partitioning(spark):
     mixed = mixed.collect()
     assert {tuple(row) for row in mixed} <= {(*row, *clashing) for row in rows}
     assert Counter((row.doc_id, len(words_of(row.text))) for row in mixed) == +allotted
+
+
+def test_mixing_sizes_texts_without_listing_their_words(spark):
+    # Made up for the test: jumbles of letters, ASCII white space and its look-alikes.
+    chance, alphabet = random.Random(1), "aé   \t\n\x0b\x0c\r\x1c\x85\xa0"
+    texts = [None, *("".join(chance.choices(alphabet, k=n % 12)) for n in range(600))]
+    docs = documents(spark, [(n, text, "a") for n, text in enumerate(texts)])
+    sizes = allot_copies(docs, MIX).select("doc_id", "size")
+    assert bag(sizes) == bag((n, len(words_of(text))) for n, text in enumerate(texts))
+    mixed = mix_sources(docs.repartition(2), MIX).select("text")
+    assert bag(mixed) == bag((text,) for text in texts if words_of(text))
+    assert "regexp_extract_all" not in executed_plan(mixed)
