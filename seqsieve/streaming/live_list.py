stream_live_list_match: read each micro-batch once

Symptom: The live list read every delivered sequence and edit six times, because each action on a micro-batch scans all its sources again.
Evidence: On 1M sequences the job read 11,723,908 rows in 50 file scans and 101 stages; the frontier, the test for edits, the edit log, the edited ids, the ready rows and the waiting rows each scanned the batch.
Fix: Store the batch once in place of its ready rows, count its edits in that pass, feed the edit steps from a small table of their own, and size the edited ids while storing them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1300 -> 1008 s, shuffle 2.62 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 1.94 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 475 -> 126 MB; at 6 GB of input CPU 5530 -> 4638 s, shuffle 16.37 -> 8.24 GB, spill 7.27 -> 0.00 GB, read 28.98 -> 11.63 GB, longest task 55 -> 47 s, peak JVM execution memory of a task 1107 -> 302 MB; with hot keys, at 1 GB of input CPU 1248 -> 1144 s, shuffle 2.62 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 1.94 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 475 -> 126 MB.

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqsieve.functions.arrays import integers, window
-from seqsieve.functions.numbers import epoch_micros
-from seqsieve.operators.edits import is_valid_edit
-from seqsieve.operators.joins import Lookup
+from seqsieve.functions.numbers import FOREVER, epoch_micros
+from seqsieve.operators.edits import STAMP, is_valid_edit
+from seqsieve.operators.joins import Lookup, row_bytes
 from seqsieve.operators.lifetimes import pattern_lifetimes, run_hits_at, unedited_lifetimes
 from seqsieve.operators.rows import with_tokens
 from seqsieve.runtime import checkpoint, checkpoint_with
@@ -17,6 +17,8 @@ from seqsieve.streaming.job import FrontierJob
 
 WAITING_SCHEMA = "seq_id bigint, line string, arrived_at timestamp_ntz"
 INDEX_SCHEMA = "pattern_id bigint, opening bigint, tokens array<string>, born bigint, ended bigint"
+# The columns of the edits, and of the marks that say how far their feed is complete.
+FEED_COLUMNS = ["pattern_id", "edit_kind", "line", *STAMP, "arrived_at", "complete_before"]
 # A pattern is filed under the hash of at most this many of its first tokens.
 OPENING_TOKENS = 3
 
@@ -43,19 +45,27 @@ class LiveListFlags(FrontierJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         arrival, is_edit = epoch_micros(F.col("arrived_at")), F.col("edit_id").isNotNull()
-        _, frontier = self._advance(batch, F.when(is_edit, arrival), version)
+        is_valid, is_sequence = is_edit & is_valid_edit("pattern_id"), F.col("seq_id").isNotNull()
+        # Each action on a micro-batch reads all its sources again, whatever it filters or selects.
+        stored, measured = checkpoint_with(
+            with_tokens(batch.select("seq_id", *FEED_COLUMNS)),
+            edits=F.count_if(is_valid),
+            earliest=F.coalesce(F.min(F.when(is_sequence, arrival)), F.lit(FOREVER)),
+        )
+        is_mark = F.col("complete_before").isNotNull()
+        feed = checkpoint(stored.where(is_edit | is_mark).select(*FEED_COLUMNS))
+        _, frontier = self._advance(feed, F.when(is_edit, arrival), version)
         self._index.replace(_filed(unedited_lifetimes(self._patterns)), 0)
-        edits = batch.where(is_edit & is_valid_edit("pattern_id"))
-        if not edits.isEmpty():
-            self._apply(edits, version)
+        if measured["edits"]:
+            self._apply(feed.where(is_valid), version)
 
         is_ready = arrival < frontier
-        released = self._waiting.read(as_of=version - 1).where(is_ready)
-        arrived = batch.dropna(subset="seq_id").select(*released.columns)
-        ready, measured = checkpoint_with(
-            with_tokens(released.unionByName(arrived.where(is_ready))), rows=F.count("*")
+        released, waited = checkpoint_with(
+            with_tokens(self._waiting.read(as_of=version - 1).where(is_ready)), rows=F.count("*")
         )
-        if measured["rows"]:
+        arrived = stored.where(is_sequence).select(*released.columns)
+        if waited["rows"] or measured["earliest"] < frontier:
+            ready = released.unionByName(arrived.where(is_ready))
             self._flags.append(self._flag(ready, version), version)
         self._waiting.upsert(released.unionByName(arrived.where(~is_ready)), version, is_ready)
 
@@ -64,8 +74,9 @@ class LiveListFlags(FrontierJob):
 
     def _apply(self, edits: DataFrame, version: int) -> None:
         self._edits.append(edits, version)
-        edited = checkpoint(edits.select("pattern_id").distinct())
-        wanted = Lookup.of_stored(edited).rows
+        ids = edits.select("pattern_id").distinct()
+        edited, measured = checkpoint_with(ids, size=F.sum(row_bytes(ids)))
+        wanted = Lookup.of_stored(edited, measured["size"]).rows
         originals, history = (
             rows.join(wanted, "pattern_id", "left_semi")
             for rows in (self._patterns, self._edits.read(version))

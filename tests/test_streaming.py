@@ -218,3 +218,28 @@ def test_sequences_wait_for_an_edit_feed_that_lags(spark, tmp_path):
     job.declare_complete(before=at(40))
     job.catch_up(lines.stream(), edits.stream())
     assert bag(job.result()) == bag([(5, True), (10, False), (30, False)])
+
+
+def test_the_live_list_reads_each_batch_once(spark, tmp_path):
+    lines, edits = Feed(spark, tmp_path, "seq_lines"), Feed(spark, tmp_path, "pattern_edits")
+    job = LiveListFlags(spark, str(tmp_path / "job"), patterns_of(spark, ["1"]))
+    lines.send(*[(minute, "1", 7, None, at(minute)) for minute in range(30)])
+    edits.send((1, 0, "delete", None, at(10), at(10)), (2, 5, "put", "2", at(20), at(20)))
+    query = job.start(lines.stream(), edits.stream(), availableNow=True)
+    query.awaitTermination()
+    assert bag(job.result()) == bag((minute, minute < 10) for minute in range(20))
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 32
+
+
+def test_the_live_list_takes_nulls_repeated_ids_and_invalid_edits(spark, tmp_path, any_size):
+    lines, edits = Feed(spark, tmp_path, "seq_lines"), Feed(spark, tmp_path, "pattern_edits")
+    job = LiveListFlags(spark, str(tmp_path / "job"), patterns_of(spark, ["a", "", None]))
+    odd = [(1, "a"), (1, "b"), (2, None), (3, ""), (4, ",,"), (None, "a")]
+    lines.send(*[(*row, 7, None, at(1)) for row in odd], (5, "a", 7, None, None))
+    lines.send(*[(6, "b,a", 7, None, at(9))] * 2)
+    edits.send((1, 0, "DELETE", None, at(0), at(0)), (2, None, "put", "b", at(5), at(5)))
+    job.catch_up(lines.stream(), edits.stream())
+    early = [(1, True), (1, True), (2, False), (3, True), (4, False)]
+    assert bag(job.result()) == bag(early)
+    job.finish(lines.stream(), edits.stream())
+    assert bag(job.result()) == bag([*early, (6, True), (6, True)])
