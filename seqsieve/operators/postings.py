@@ -22,7 +22,10 @@ from seqsieve.functions.topics import (
 )
 from seqsieve.operators.joins import UNBOUNDED, Lookup, hashed_equal
 from seqsieve.operators.key_filter import KeyFilter
-from seqsieve.operators.sized_join import sized_join
+from seqsieve.operators.rows import one_sequence_in
+from seqsieve.operators.signatures import HotTopicScreen
+from seqsieve.operators.sized_join import sample_step, sized_join
+from seqsieve.runtime import checkpoint
 
 PATTERN_TOPIC = ["pattern_from", "pattern_to"]
 SHORT_STREAK = 32
@@ -150,10 +153,20 @@ def same_topic() -> Column:
     return hashed_equal(TOPIC, PATTERN_TOPIC)
 
 
-def shuffled_topic_join(offered: DataFrame, wanted: DataFrame, rows: int, topics: int) -> DataFrame:
-    """Join on :func:`same_topic` a side whose ``rows``, on ``topics`` topics, are not broadcast."""
-    listed = KeyFilter(wanted, F.xxhash64(*PATTERN_TOPIC), topics)
-    return sized_join(listed.thin(offered, F.xxhash64(*TOPIC)), TOPIC, wanted, PATTERN_TOPIC, rows)
+def shuffled_topic_join(
+    offered: DataFrame, wanted: DataFrame, rows: int, topics: int, signed: bool = False
+) -> DataFrame:
+    """Join on :func:`same_topic` a side whose ``rows``, on ``topics`` topics, are not broadcast.
+
+    If both sides are ``signed``, pairs that their signatures rule out may be left out.
+    """
+    key, wanted_key = F.xxhash64(*TOPIC), F.xxhash64(*PATTERN_TOPIC)
+    probes = KeyFilter(wanted, wanted_key, topics).thin(offered, key)
+    if not signed:
+        return sized_join(probes, TOPIC, wanted, PATTERN_TOPIC, rows)
+    sample = checkpoint(one_sequence_in(probes, sample_step(offered.sparkSession)))
+    screen = HotTopicScreen(sample, key, wanted, wanted_key)
+    return sized_join(screen.thin(probes), TOPIC, wanted, PATTERN_TOPIC, rows, screen.thin(sample))
 
 
 def join_topics(

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from seqsieve.functions.arrays import bind, window
 from seqsieve.functions.numbers import one_bit
+from seqsieve.operators.joins import ROW_OVERHEAD, WORD, Lookup, fits_broadcast
 from seqsieve.operators.rows import with_pinned
+from seqsieve.runtime import checkpoint_with
+
+# A topic is hot if it has more than one in this many postings, so there are never as many.
+MAX_HOT_TOPICS = 2**16
 
 
 def with_signature(sequences: DataFrame) -> DataFrame:
@@ -29,7 +34,54 @@ def with_pattern_signature(patterns: DataFrame, marker: str) -> DataFrame:
 
 def may_match() -> Column:
     """False only if ``signature`` and ``pattern_signature`` prove the cocount to be too low."""
-    offered, wanted = F.col("signature"), F.col("pattern_signature")
+    return _may_match(F.col("signature"), F.col("pattern_signature"))
+
+
+class HotTopicScreen:
+    """The test of :func:`may_match`, made ahead of a shuffled join for the postings of hot topics.
+
+    ``sample`` is some of the sequence postings, ``wanted`` all pattern postings, and each key is
+    the hash of its side's topic. The sample decides only which postings are tested early.
+    """
+
+    def __init__(self, sample: DataFrame, key: Column, wanted: DataFrame, wanted_key: Column):
+        self._key = key
+        self._signatures: Lookup | None = None
+        hot = _hot_topics(sample, key)
+        if hot is not None:
+            # A hot topic that no pattern has gets an empty list, which lets nothing pass.
+            self._signatures = Lookup.of(
+                wanted.select(wanted_key.alias("_topic"), "pattern_signature")
+                .join(F.broadcast(hot), "_topic", "left_semi")
+                .unionByName(hot, allowMissingColumns=True)
+                .groupBy("_topic")
+                .agg(F.collect_set("pattern_signature").alias("_signatures"))
+            )
+
+    def thin(self, offered: DataFrame) -> DataFrame:
+        """``offered`` without the postings of hot topics that none of their patterns may match."""
+        if self._signatures is None or not self._signatures.is_broadcast:
+            return offered
+        is_hopeful = F.exists("_signatures", lambda wanted: _may_match(F.col("signature"), wanted))
+        return (
+            offered.join(self._signatures.rows, self._key == F.col("_topic"), "left")
+            .where(F.col("_signatures").isNull() | is_hopeful)
+            .drop("_topic", "_signatures")
+        )
+
+
+def _hot_topics(sample: DataFrame, key: Column) -> DataFrame | None:
+    """The ``_topic`` keys that are hot in ``sample``, if there are any and a broadcast fits."""
+    if not fits_broadcast(sample.sparkSession, MAX_HOT_TOPICS * (ROW_OVERHEAD + WORD)):
+        return None
+    seen, measured = checkpoint_with(
+        sample.groupBy(key.alias("_topic")).count(), rows=F.sum("count"), most=F.max("count")
+    )
+    least = max(1, measured["rows"] / MAX_HOT_TOPICS)
+    return seen.where(F.col("count") > least).select("_topic") if measured["most"] > least else None
+
+
+def _may_match(offered: Column, wanted: Column) -> Column:
     lacking = F.bit_count(wanted.bits.bitwiseAND(F.bitwise_not(offered.bits)))
     most_gained = offered.repeats.cast("long") * (wanted.repeats + 1)
     return lacking <= F.when(wanted.bits.bitwiseAND(offered.again) != 0, most_gained).otherwise(0)

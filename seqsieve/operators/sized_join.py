@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqsieve.operators.joins import hashed_equal
@@ -12,23 +12,35 @@ from seqsieve.runtime import checkpoint_with
 SAMPLED_ROWS_PER_TASK = 2000
 
 
+def sample_step(spark: SparkSession) -> int:
+    """The probes of one in this many sequences are counted to size a join."""
+    return max(1, rows_per_task(spark) // SAMPLED_ROWS_PER_TASK)
+
+
 def sized_join(
-    probes: DataFrame, keys: list[str], lookup: DataFrame, lookup_keys: list[str], lookup_rows: int
+    probes: DataFrame,
+    keys: list[str],
+    lookup: DataFrame,
+    lookup_keys: list[str],
+    lookup_rows: int,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """The inner equi-join of ``probes``, which have a ``seq_id``, with a large ``lookup``.
 
     Adaptive execution sizes tasks by compressed bytes, and never makes more than the session's
     shuffle partitions. Here their number follows from the rows. A key with more probes than fit in
     a task is cut into shares, each of which gets the key's lookup rows. The probes are counted on
-    a sample, which decides only where rows meet.
+    a sample, which decides only where rows meet. A caller that has already drawn it, at
+    :func:`sample_step`, can pass it as ``sample``.
     """
     spark = probes.sparkSession
     ours, theirs = [F.xxhash64(*keys)], [F.xxhash64(*lookup_keys)]
     meets, per_task = hashed_equal(keys, lookup_keys), rows_per_task(spark)
-    step = max(1, per_task // SAMPLED_ROWS_PER_TASK)
-    sample = one_sequence_in(probes, step).groupBy(ours[0].alias("_key"))
+    step = sample_step(spark)
+    sample = one_sequence_in(probes, step) if sample is None else sample
+    by_key = sample.groupBy(ours[0].alias("_key"))
     loads, measured = checkpoint_with(
-        sample.agg((F.count("*") * step).alias("load")), rows=F.sum("load"), heaviest=F.max("load")
+        by_key.agg((F.count("*") * step).alias("load")), rows=F.sum("load"), heaviest=F.max("load")
     )
     if measured["heaviest"] > per_task:
         cut = loads.select("_key", F.ceil(F.col("load") / per_task).alias("_shares"))

@@ -28,9 +28,16 @@ from seqsieve.operators.postings import (
     shuffled_topic_join,
 )
 from seqsieve.operators.prefix_index import PrefixIndex
-from seqsieve.operators.rows import deal_by_count, task_count, with_flags, with_hits, with_pinned
+from seqsieve.operators.rows import (
+    deal_by_count,
+    fold_copies,
+    task_count,
+    with_flags,
+    with_hits,
+    with_pinned,
+)
 from seqsieve.operators.signatures import may_match, with_pattern_signature, with_signature
-from seqsieve.runtime import checkpoint
+from seqsieve.runtime import checkpoint, checkpoint_with
 
 # A topic is crowded when more rows of a broadcast side have it than this. A shuffled join makes
 # all of a topic's pairs in few tasks, so it allows only a fraction of that.
@@ -113,18 +120,20 @@ class TransitionMatcher:
         return self._match_by_crowding(offered, fold).repartition("seq_id")
 
     def _match_by_crowding(self, offered: DataFrame, fold: bool) -> DataFrame:
-        if self._profile.fan_out <= self._pattern_fan_out:
-            return self._join(offered, self._wanted)
         ordinary, crowded = self._by_crowding
+        matches = self._join(offered, self._folded if fold else ordinary)
+        if crowded is None:
+            return matches
         if fold not in self._indexes:
             self._indexes[fold] = PrefixIndex(crowded, fold)
-        return self._join(offered, ordinary).unionByName(self._indexes[fold].matches(offered))
+        return matches.unionByName(self._indexes[fold].matches(offered))
 
     def _join(self, offered: DataFrame, wanted: DataFrame) -> DataFrame:
-        is_hopeful = may_match() if "signature" in offered.columns else F.lit(True)
+        signed, profile = "signature" in offered.columns, self._profile
+        is_hopeful = may_match() if signed else F.lit(True)
         if self._broadcasts_patterns:
             return _reaching_threshold(offered.join(F.broadcast(wanted), same_topic() & is_hopeful))
-        joined = shuffled_topic_join(offered, wanted, self._profile.rows, self._profile.topics)
+        joined = shuffled_topic_join(offered, wanted, profile.rows, profile.topics, signed)
         return _reaching_threshold(joined.where(is_hopeful))
 
     def _match_sequences(self, sequences: DataFrame, fold: bool) -> DataFrame:
@@ -156,9 +165,13 @@ class TransitionMatcher:
         signed = with_pattern_signature(self._patterns, self._marker)
         return counted_pattern_postings(signed, "weight", "pattern_signature", marker=self._marker)
 
+    @cached_property
+    def _stored(self) -> DataFrame:
+        return checkpoint(self._wanted)
+
     @cached_property
     def _profile(self) -> _Profile:
-        return _Profile.of(self._wanted, PATTERN_TOPIC)
+        return _Profile.of(self._stored, PATTERN_TOPIC)
 
     @cached_property
     def _broadcasts_patterns(self) -> bool:
@@ -171,36 +184,76 @@ class TransitionMatcher:
         return math.ceil(self._fan_out * share)
 
     @cached_property
-    def _by_crowding(self) -> tuple[DataFrame, DataFrame]:
-        """The postings of the patterns without a crowded topic, and of those with one."""
-        is_crowded = F.col("fan_out") > self._pattern_fan_out
-        topics = Lookup.of(_per_topic(self._wanted, PATTERN_TOPIC).where(is_crowded)).rows
-        has_crowded = F.count("fan_out").over(Window.partitionBy("pattern_id")) > 0
-        tasks = task_count(self._patterns.sparkSession, self._profile.rows)
-        marked = checkpoint(
-            self._wanted.withColumn("topic_hash", F.xxhash64(*PATTERN_TOPIC))
-            .join(topics, "topic_hash", "left")
-            .drop("topic_hash")
-            .repartition(tasks, "pattern_id")
-            .select(*self._wanted.columns, has_crowded.alias("has_crowded"))
-        )
-        return marked.where("NOT has_crowded"), marked.where("has_crowded")
+    def _by_crowding(self) -> tuple[DataFrame, DataFrame | None]:
+        """The postings of the patterns without a crowded topic, and of any with one."""
+        if self._profile.fan_out <= self._pattern_fan_out:
+            return self._stored, None
+        return self._split(self._stored, self._pattern_fan_out)
+
+    @cached_property
+    def _folded(self) -> DataFrame:
+        """The postings that are joined on topics, with each large group of copies as one pattern.
+
+        Such a group gives its topics a large fan-out, so no other pattern is shuffled to find it.
+        """
+        ordinary, few = self._by_crowding[0], math.ceil(self._fan_out * SHUFFLED_FAN_OUT_SHARE)
+        if min(self._profile.fan_out, self._pattern_fan_out) <= few:
+            return ordinary
+        quiet, busy = self._split(ordinary, few)
+        tasks = task_count(busy.sparkSession, self._profile.rows)
+        return quiet.unionByName(checkpoint(_fold_equal(busy.repartition(tasks, "pattern_id"))))
+
+    def _split(self, wanted: DataFrame, fan_out: int) -> tuple[DataFrame, DataFrame]:
+        """The postings of the patterns that have no topic beyond ``fan_out``, and of the others."""
+        beyond = self._profile.per_topic.where(F.col("fan_out") > fan_out)
+        topics = Lookup.of(beyond.select("topic_hash", F.lit(True).alias("busy"))).rows
+        tagged = wanted.join(topics, F.xxhash64(*PATTERN_TOPIC) == F.col("topic_hash"), "left")
+        ids = Lookup.of(tagged.where("busy").selectExpr("pattern_id AS busy_id", "busy").distinct())
+        if ids.is_broadcast:
+            marked = wanted.join(ids.rows, F.col("pattern_id").eqNullSafe(F.col("busy_id")), "left")
+        else:
+            tasks = task_count(wanted.sparkSession, self._profile.rows)
+            any_busy = F.max("busy").over(Window.partitionBy("pattern_id"))
+            dealt = tagged.drop("topic_hash").repartition(tasks, "pattern_id")
+            marked = checkpoint(dealt.withColumn("busy", any_busy))
+        marked = marked.select(*wanted.columns, "busy")
+        return marked.where("busy IS NULL").drop("busy"), marked.where("busy").drop("busy")
 
 
 class _Profile(NamedTuple):
-    """One side's counted postings: their bytes, rows and topics, and the most rows on a topic."""
+    """One side's counted postings: their bytes, rows and topics, and the most rows on a topic.
+
+    ``per_topic`` is the stored table that these add up.
+    """
 
     size: int
     rows: int
     topics: int
     fan_out: int
+    per_topic: DataFrame
 
     @classmethod
     def of(cls, counted: DataFrame, topic: list[str]) -> _Profile:
-        totals = _per_topic(counted, topic).agg(
-            F.sum("size"), F.sum("fan_out"), F.count("*"), F.max("fan_out")
+        per_topic, totals = checkpoint_with(
+            _per_topic(counted, topic),
+            size=F.sum("size"),
+            rows=F.sum("fan_out"),
+            topics=F.count("*"),
+            fan_out=F.max("fan_out"),
         )
-        return cls(*(total or 0 for total in totals.first()))
+        return cls(per_topic=per_topic, **totals)
+
+
+def _fold_equal(wanted: DataFrame) -> DataFrame:
+    """Patterns with equal postings as one, which has their smallest id and their total weight."""
+    posting = F.struct(*wanted.drop("pattern_id").columns)
+    whole = wanted.groupBy("pattern_id").agg(F.sort_array(F.collect_list(posting)).alias("content"))
+    return (
+        fold_copies(whole, "pattern_id", "content")
+        .select("pattern_id", "copies", F.inline("content"))
+        .withColumn("weight", F.col("weight") * F.col("copies"))
+        .drop("copies")
+    )
 
 
 def _per_topic(counted: DataFrame, topic: list[str]) -> DataFrame:

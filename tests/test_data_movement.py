@@ -19,10 +19,10 @@ from seqsieve.operators.postings import (
     shuffled_topic_join,
 )
 from seqsieve.operators.reports import sole_matches
-from seqsieve.operators.rows import TASK_ROWS_SETTING
+from seqsieve.operators.rows import TASK_ROWS_SETTING, with_tokens
 from seqsieve.operators.runs import containers
 from seqsieve.sources.tables import SCHEMAS
-from tests.brute_force import by_transition
+from tests.brute_force import by_run, by_transition, tokens_of
 from tests.support import bag, patterns_of, sequences_of, table
 
 
@@ -244,3 +244,43 @@ def test_the_lifetimes_of_a_run_are_added_up_before_the_shuffle(spark, movement)
     found = run_hits_at(sequences_of(spark, ["a,b"] * 1000), moment, lifetimes)
     assert movement.run(found.select("hits", "first_pattern_id")) == {(40, 10): 1000}
     assert movement.largest_shuffle() <= 1000
+
+
+def test_copies_of_a_broadcast_pattern_are_paired_once(spark, movement):
+    patterns = patterns_of(spark, [*numbered("x,#", 3000), *["a,b,c"] * 100])
+    found = TransitionMatcher(patterns).hits(sequences_of(spark, ["a,b,c"] * 1000))
+    assert movement.run(found.select("hits", "first_pattern_id")) == {(100, 3000): 1000}
+    assert movement.largest_shuffle() < 5000
+
+
+def test_hopeless_postings_of_a_hot_topic_are_not_shuffled(spark, movement):
+    matcher = TransitionMatcher(patterns_of(spark, numbered("a,b,#,c", 4)), Strategy.SHUFFLE)
+    lines = [*numbered("a,b,#,c", 5000), "a,b,a,b,a,b", "a,b,a,b", None]
+    expected = [(seq_id, n) for n in range(4) for seq_id in (n, 5000)]
+    assert movement.run(matcher.pairs(sequences_of(spark, lines))) == bag(expected)
+    assert movement.largest_shuffle() < 500
+
+
+def test_crowded_patterns_are_set_apart_without_shuffling_the_others(spark, movement):
+    others = [f"x,{n},y" for n in range(100)] * 16
+    patterns = patterns_of(spark, [*others, *numbered("a,b,#", 200)])
+    found = TransitionMatcher(patterns).pairs(sequences_of(spark, ["a,b,7"]))
+    assert movement.run(found) == bag([(0, len(others) + 7)])
+    assert movement.largest_shuffle() < len(others)
+
+
+@pytest.mark.parametrize("strategy", [Strategy.BROADCAST_PATTERNS, Strategy.SHUFFLE])
+def test_hits_among_nulls_empty_lines_and_repeated_ids(spark, configure, strategy):
+    configure({TASK_ROWS_SETTING: "2000"})
+    listed = [*["a,b,c"] * 20, *[""] * 20, None, ",,", "d,NA", *numbered("x,#", 200)]
+    listed = [*enumerate(listed), (0, "a,b,c"), (1, "e,f,g"), (None, "a,b,c"), (None, "h")]
+    offered = [(1, "a,b,c"), (2, ""), (3, None), (4, ",,"), (None, "a,b,c"), (5, "a,b"), (6, "h,d")]
+    offered += [(7, "e,f,g"), (7, "a,b,c"), (8, "x,1"), (8, "x,1"), (9, "e,f,g")]
+    patterns = with_tokens(table(spark, listed, "pattern_id bigint, line string"))
+    sequences = with_tokens(table(spark, offered, "seq_id bigint, line string"))
+    found = TransitionMatcher(patterns, strategy).hits(sequences).drop("line", "tokens")
+    missed = [(seq_id, 0, None) for seq_id in (3, 4, None)]
+    # The prefix index pools the two rows of pattern 0, which doubles their cocount with "a,b".
+    pooled = (5, 1, 0) if strategy is Strategy.SHUFFLE else (5, 0, None)
+    repeated = [(7, 21, 0), (8, 1, 44)] * 2 + [pooled]
+    assert bag(found) == bag([(1, 21, 0), (2, 20, 20), (6, 2, 42), (9, 1, 1), *missed, *repeated])
