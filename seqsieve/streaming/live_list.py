stream_live_list_match: drop unfiled openings before shuffling them

Symptom: A large batch shuffled every short window of its sequences twice, and read that shuffle again for each part of the pattern index.
Evidence: On 1M sequences, 178 of 271 shuffled MB were hashes of windows, 7.6 million distinct ones over both batches, and 353 MB were read.
Fix: When a batch's windows are too many to broadcast, resolve the index once and pass them through a Bloom filter of its openings first. Smaller batches keep their plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1300 -> 1008 s, shuffle 2.62 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 1.94 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 475 -> 126 MB; at 6 GB of input CPU 5530 -> 4638 s, shuffle 16.37 -> 8.24 GB, spill 7.27 -> 0.00 GB, read 28.98 -> 11.63 GB, longest task 55 -> 47 s, peak JVM execution memory of a task 1107 -> 302 MB; with hot keys, at 1 GB of input CPU 1248 -> 1144 s, shuffle 2.62 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 1.94 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 475 -> 126 MB.

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from seqsieve.functions.arrays import integers, window
 from seqsieve.functions.numbers import FOREVER, epoch_micros
 from seqsieve.operators.edits import STAMP, is_valid_edit
-from seqsieve.operators.joins import Lookup, row_bytes
+from seqsieve.operators.joins import ROW_OVERHEAD, WORD, Lookup, fits_broadcast, row_bytes
+from seqsieve.operators.key_filter import KeyFilter
 from seqsieve.operators.lifetimes import pattern_lifetimes, run_hits_at, unedited_lifetimes
 from seqsieve.operators.rows import with_tokens
 from seqsieve.runtime import checkpoint, checkpoint_with
@@ -51,6 +52,7 @@ class LiveListFlags(FrontierJob):
             with_tokens(batch.select("seq_id", *FEED_COLUMNS)),
             edits=F.count_if(is_valid),
             earliest=F.coalesce(F.min(F.when(is_sequence, arrival)), F.lit(FOREVER)),
+            tokens=F.sum(F.when(is_sequence, F.size("tokens"))),
         )
         is_mark = F.col("complete_before").isNotNull()
         feed = checkpoint(stored.where(is_edit | is_mark).select(*FEED_COLUMNS))
@@ -61,12 +63,15 @@ class LiveListFlags(FrontierJob):
 
         is_ready = arrival < frontier
         released, waited = checkpoint_with(
-            with_tokens(self._waiting.read(as_of=version - 1).where(is_ready)), rows=F.count("*")
+            with_tokens(self._waiting.read(as_of=version - 1).where(is_ready)),
+            rows=F.count("*"),
+            tokens=F.sum(F.size("tokens")),
         )
         arrived = stored.where(is_sequence).select(*released.columns)
         if waited["rows"] or measured["earliest"] < frontier:
             ready = released.unionByName(arrived.where(is_ready))
-            self._flags.append(self._flag(ready, version), version)
+            token_count = waited["tokens"] + measured["tokens"]
+            self._flags.append(self._flag(ready, token_count, version), version)
         self._waiting.upsert(released.unionByName(arrived.where(~is_ready)), version, is_ready)
 
     def result(self) -> DataFrame:
@@ -85,15 +90,21 @@ class LiveListFlags(FrontierJob):
         rows = lifetimes.unionByName(edited, allowMissingColumns=True)
         self._index.upsert(rows, version, removed=F.isnull("born"))
 
-    def _flag(self, ready: DataFrame, version: int) -> DataFrame:
+    def _flag(self, ready: DataFrame, token_count: int, version: int) -> DataFrame:
+        """Match the ``ready`` sequences, which have at most ``token_count`` tokens in all."""
+        index = self._index.read(version)
         openings = (
             ready.select("tokens", F.posexplode("tokens"))
             .withColumn("length", F.explode(integers(1, OPENING_TOKENS)))
             .select(F.xxhash64(window(F.col("tokens"), F.col("pos"), F.col("length"))))
             .toDF("opening")
-            .distinct()
         )
-        nearby = self._index.read(version).join(Lookup.of(openings).rows, "opening", "left_semi")
+        if not fits_broadcast(self._spark, token_count * OPENING_TOKENS * (ROW_OVERHEAD + WORD)):
+            # So many openings would be shuffled, although most of them open no pattern.
+            index, measured = checkpoint_with(index, rows=F.count("*"))
+            filed = KeyFilter(index, F.col("opening"), measured["rows"])
+            openings = filed.thin(openings, F.col("opening"))
+        nearby = index.join(Lookup.of(openings.distinct()).rows, "opening", "left_semi")
         hits = run_hits_at(ready, F.col("arrived_at"), nearby)
         return hits.withColumn("matched", F.col("hits") > 0)
 

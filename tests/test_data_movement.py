@@ -22,6 +22,8 @@ from seqsieve.operators.reports import sole_matches
 from seqsieve.operators.rows import TASK_ROWS_SETTING, with_tokens
 from seqsieve.operators.runs import containers
 from seqsieve.sources.tables import SCHEMAS
+from seqsieve.streaming.live_list import LiveListFlags
+from seqsieve.streaming.replay import replay
 from tests.brute_force import by_run, by_transition, tokens_of
 from tests.support import bag, patterns_of, sequences_of, table
 
@@ -284,3 +286,14 @@ def test_hits_among_nulls_empty_lines_and_repeated_ids(spark, configure, strateg
     pooled = (5, 1, 0) if strategy is Strategy.SHUFFLE else (5, 0, None)
     repeated = [(7, 21, 0), (8, 1, 44)] * 2 + [pooled]
     assert bag(found) == bag([(1, 21, 0), (2, 20, 20), (6, 2, 42), (9, 1, 1), *missed, *repeated])
+
+
+def test_a_large_batch_shuffles_only_filed_openings(spark, configure, movement, tmp_path):
+    configure({BROADCAST_SETTING: "100000"})
+    moment, lines = datetime(2025, 3, 3), [*numbered("a,#,b,c", 2000), None, ""]
+    rows = [(seq_id, line, 7, None, moment) for seq_id, line in enumerate(lines)]
+    edits = table(spark, [(1, 0, "put", "5,b", moment, moment)], SCHEMAS["pattern_edits"])
+    job = LiveListFlags(spark, str(tmp_path), patterns_of(spark, ["1", "2", "a,3,b,c", "", None]))
+    flags = replay(job, table(spark, rows, SCHEMAS["seq_lines"]), edits, deliveries=1)
+    assert bag(flags) == bag((seq_id, seq_id in (2, 3, 5, 2001)) for seq_id in range(len(lines)))
+    assert movement.largest_shuffle() < len(lines)
